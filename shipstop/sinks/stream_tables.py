@@ -1,0 +1,95 @@
+"""Parquet tables that a stream adds to, one folder per micro-batch.
+
+A batch writes only its own rows, however large the table is. It counts once its marker is
+stored; a replayed batch overwrites its unfinished folder or finds its marker and writes nothing.
+A table belongs to one query and its checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shipstop import storage
+from shipstop.operators.joins import drop_matches, lookup, stack
+
+# Every so many batches a keyed table is written out whole, so that reading it stays cheap.
+COMPACT_EVERY = 50
+
+_BATCH, _ENTRY = "batch", "entry"
+
+
+class AppendTable:
+    """A table to which every batch adds rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of a batch exactly once, and return them as stored."""
+        if not storage.exists(self._spark, self._marker(batch_id)):
+            rows.select(self._columns).write.parquet(self._path(batch_id), mode="overwrite")
+            storage.write_text(self._spark, self._marker(batch_id), "")
+        return self.read_batches([batch_id]).drop(_BATCH)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` the given one."""
+        return self.read_batches(self.batches(before)).drop(_BATCH)
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The ids of all finished batches, or of those ``before`` the given one, ascending."""
+        markers = storage.list_names(self._spark, storage.child(self._folder, "_finished"))
+        return sorted(found for found in map(int, markers) if before is None or found < before)
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, each with its ``batch``."""
+        reader = self._spark.read.schema(f"{self._schema}, {_BATCH} bigint")
+        if batch_ids:
+            reader = reader.option("basePath", self._folder)
+        return reader.parquet(*[storage.literal_path(self._path(each)) for each in batch_ids])
+
+    def _path(self, batch_id: int) -> str:
+        return storage.child(self._folder, f"{_BATCH}={batch_id}")
+
+    def _marker(self, batch_id: int) -> str:
+        return storage.child(self._folder, "_finished", str(batch_id))
+
+
+class KeyedTable:
+    """A table in which a batch replaces all earlier rows of the keys that it writes."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
+        self._log = AppendTable(spark, folder, f"{schema}, {_ENTRY} string")
+        self._key = list(key)
+
+    def upsert(self, rows: DataFrame, batch_id: int, clear: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of the keys in ``rows``, and remove those of other keys in ``clear``.
+
+        Returns ``rows`` as stored.
+        """
+        entries = rows.withColumn(_ENTRY, F.lit("written"))
+        if clear is not None:
+            entries = stack([entries, clear.select(*self._key, F.lit("cleared").alias(_ENTRY))])
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            untouched = drop_matches(self.read(before=batch_id), entries, self._key)
+            entries = stack([entries, untouched.withColumn(_ENTRY, F.lit("carried"))])
+        return self._log.append(entries, batch_id).where(F.col(_ENTRY) == "written").drop(_ENTRY)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` the given batch."""
+        finished = self._log.batches(before)
+        last_whole = max((each for each in finished if each % COMPACT_EVERY == 0), default=0)
+        needed = [each for each in finished if each >= last_whole]
+        entries = self._log.read_batches(needed)
+        if len(needed) > 1:
+            # Only later batches can replace anything, and they are the smaller part.
+            rewrites = self._log.read_batches(needed[1:]).groupBy(self._key)
+            entries = lookup(entries, rewrites.agg(F.max(_BATCH).alias("_latest")), self._key)
+            entries = entries.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH))
+        return entries.where(F.col(_ENTRY) != "cleared").drop(_BATCH, _ENTRY, "_latest")
