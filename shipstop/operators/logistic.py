@@ -33,7 +33,9 @@ def fit_logistic(
     training = materialize(stack([observed, blanks]))
     learner = LogisticRegression(regParam=penalty, tol=1e-5)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+    weights = zip([INTERCEPT, *features], [model.intercept, *model.coefficients])
+    # The last digits vary with the order in which tasks finish.
+    return {name: round(float(weight), 4) for name, weight in weights}
 
 
 def log_odds(weights: Mapping[str, float]) -> Column:

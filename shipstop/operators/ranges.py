@@ -1,0 +1,17 @@
+"""Narrowing a large table to the range of values that a smaller one can match.
+
+The range is turned into constants, so the filter reaches the source: Parquet skips the files
+and row groups outside it, and a database can use its index.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The least and greatest value of ``column`` as constants; null if it has no values."""
+    kind = rows.schema[column].dataType
+    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.lit(least).cast(kind), F.lit(greatest).cast(kind)

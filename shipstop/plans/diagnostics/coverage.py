@@ -12,6 +12,7 @@ from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.intervals import reach_by_day
 from shipstop.operators.joins import flag_matches, lookup
 from shipstop.plans.lines import (
+    DEFAULT_RULES,
     KEY,
     cancelled_orders,
     dated_lines,
@@ -31,13 +32,12 @@ def explain_lines(
 
     The shop is reduced to one row per order number and one per key, so no line is multiplied.
     """
-    selected = is_cancelled() & window.holds_day(F.col("created_at"))
     numbers = (
         numbered_orders(orders)
         .groupBy("order_no")
         .agg(
             F.max(is_true(is_cancelled())).alias("cancelled"),
-            F.max(is_true(selected)).alias("selected"),
+            F.max(is_true(DEFAULT_RULES.selects_order(window))).alias("selected"),
         )
     )
     lines = lookup(typed_lines(report), numbers, ["order_no"])

@@ -31,8 +31,11 @@ NUMBER_TYPO_SHARE = 0.1
 CODE_TYPO_CHANCE = 0.3
 
 # An unknown number is often an order that the shop does not have at all. For this share of the
-# mistyped numbers the right order is withheld, so that the model learns to doubt weak evidence.
-WITHHELD_SHARE = 0.5
+# drills the right order is withheld, so that the model learns what chance likenesses look like.
+WITHHELD_SHARE = 0.1
+
+# Rarity is the negative log of a chance. Beyond this, a longer basket adds no more certainty.
+DECISIVE_RARITY = 30.0
 
 FEATURES = ("code_change", "number_changed", "basket_share", "basket_rarity")
 
@@ -53,9 +56,10 @@ def link_lines(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
     lines = materialize(keys.withColumnsRenamed(dict(zip(KEY, _LINE))))
     shop = shop.withColumnRenamed("order_no", "increment_id")
 
-    found = stack([_same_number(lines, shop), _same_code(lines, shop, shop_size)])
-    candidates = materialize(found.fillna(0, FEATURES))
-    weights = fit_logistic(_labelled_drills(candidates), FEATURES, "is_right")
+    candidates = _find_candidates(lines, shop, shop_size)
+    is_right = F.expr("sales_order_no = increment_id AND item_code = sku")
+    drills = candidates.where("is_drill").withColumn("is_right", is_right)
+    weights = fit_logistic(drills, FEATURES, "is_right")
 
     scored = candidates.where(~F.col("is_drill")).withColumn("odds", F.exp(log_odds(weights)))
     links = scored.groupBy(_LINE).agg(
@@ -82,9 +86,23 @@ def learned_line_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_clean_key(keys: DataFrame) -> DataFrame:
-    return keys.withColumns(
-        {"number": clean_key(F.col("order_no")), "code": clean_key(F.col("sku"))}
-    )
+    # Leading zeros go from every key, since a typo may have put a letter among its digits.
+    def cleaned(name: str) -> Column:
+        return F.ltrim(clean_key(F.col(name)), F.lit("0"))
+
+    return keys.withColumns({"number": cleaned("order_no"), "code": cleaned("sku")})
+
+
+def _find_candidates(lines: DataFrame, shop: DataFrame, shop_size: int) -> DataFrame:
+    """Look in a line's own order first, and in orders with a close number if that finds nothing."""
+    withheld = F.col("is_drill") & (_chance("withheld", "sales_order_no") < WITHHELD_SHARE)
+    at_home = materialize(_same_number(lines.where(~withheld), shop))
+    rarities = shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity"))
+    # A code that the shop has never sold speaks neither for nor against any order.
+    sold = lookup(lines, rarities, ["code"], "inner")
+    baskets = sold.groupBy("number").agg(F.count("*").alias("basket"))
+    strays = materialize(lookup(drop_matches(sold, at_home, _LINE), baskets, ["number"]))
+    return stack([at_home, _same_code(strays, shop)]).fillna(0, FEATURES)
 
 
 def _same_number(lines: DataFrame, shop: DataFrame) -> DataFrame:
@@ -101,47 +119,44 @@ def _same_number(lines: DataFrame, shop: DataFrame) -> DataFrame:
         .join(close, ["number", "probe"])
         .join(shop.withColumnRenamed("code", "target"), ["number", "target"])
         .select(*_CANDIDATE, (F.col("distance") / length).alias("code_change"))
+        .where(F.col("code_change") < 1)
     )
 
 
-def _same_code(lines: DataFrame, shop: DataFrame, shop_size: int) -> DataFrame:
-    """Candidates for unknown numbers, in orders with a close number and the same product.
+def _same_code(strays: DataFrame, shop: DataFrame) -> DataFrame:
+    """Candidates in other orders that have a close number and the same product.
 
     Order numbers are dense, so closeness proves little. The evidence is the rest of the basket:
     the share of the warehouse order's products that the shop order has, and how rare they are.
     """
-    strays = materialize(drop_matches(lines, shop, ["number"]))
     close = close_pairs_by_signature(
         strays.select(F.col("number").alias("probe")).distinct(),
         shop.select(F.col("number").alias("target")).distinct(),
         [],
         MAX_NUMBER_EDITS,
     )
-    rarities = shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity"))
     pairs = materialize(
-        lookup(strays, rarities, ["code"], "inner")
-        .join(close.withColumnRenamed("probe", "number"), "number")
+        strays.join(close.where("distance > 0").withColumnRenamed("probe", "number"), "number")
         .join(shop.withColumnRenamed("number", "target"), ["target", "code"])
+        .select(*_CANDIDATE, "number", "basket", "rarity")
     )
-    order_pair = ["sales_order_no", "increment_id"]
-    shared = pairs.groupBy(order_pair).agg(F.count("*").alias("shared"), F.sum("rarity").alias("sum"))
-    baskets = lookup(shared, strays.groupBy("sales_order_no").count(), ["sales_order_no"])
-    return lookup(pairs, baskets, order_pair).select(
-        *_CANDIDATE,
+    order_pair = ["number", "increment_id"]
+    evidence = pairs.groupBy(order_pair).agg(
         F.lit(1.0).alias("number_changed"),
-        F.least(F.col("shared") / F.col("count"), F.lit(1.0)).alias("basket_share"),
-        F.log1p("sum").alias("basket_rarity"),
+        F.least(F.count("*") / F.max("basket"), F.lit(1.0)).alias("basket_share"),
+        F.least(F.sum("rarity"), F.lit(DECISIVE_RARITY)).alias("basket_rarity"),
     )
+    return lookup(pairs, evidence, order_pair).drop("number", "basket", "rarity")
 
 
 def _mistype_drills(keys: DataFrame) -> DataFrame:
-    """Give a drill a typo in its number, as all lines of its order, or up to two in its code."""
+    """Mistype the number of some drills, alike on all lines of an order, and some codes."""
     is_drill = F.col("is_drill")
     number_typo = _chance("number", "order_no") < NUMBER_TYPO_SHARE
     keys = _mistype(keys, "number", is_drill & number_typo, "order_no")
     for attempt in ("first", "second"):
         code_typo = _chance(attempt, *KEY) < CODE_TYPO_CHANCE
-        keys = _mistype(keys, "code", is_drill & ~number_typo & code_typo, "order_no", "code")
+        keys = _mistype(keys, "code", is_drill & code_typo, "order_no", "code")
     return keys
 
 
@@ -154,12 +169,6 @@ def _mistype(keys: DataFrame, column: str, chosen: Column, *seed: str) -> DataFr
     return keys.withColumn(column, F.when(chosen, mistyped).otherwise(F.col(column)))
 
 
-def _labelled_drills(candidates: DataFrame) -> DataFrame:
-    is_right = F.expr("sales_order_no = increment_id AND item_code = sku")
-    withheld = (F.col("number_changed") > 0) & (_chance("withheld", "sales_order_no") < WITHHELD_SHARE)
-    return candidates.where(F.col("is_drill") & ~(is_right & withheld)).withColumn("is_right", is_right)
-
-
 def _chance(purpose: str, *seed: str) -> Column:
     """A number from 0 up to 1 that depends only on ``seed``, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *seed), 32) / 2**32

@@ -92,7 +92,8 @@ def _order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def _effect(lost: Column, seen: Column, base_rate: float) -> Column:
     """How far a trait's smoothed rate lies above the overall one; 0 for an unseen trait."""
-    return or_zero((lost - seen * base_rate) / (seen + PRIOR_ORDERS))
+    # Decimals add up exactly, so a score does not depend on the order in which rows arrive.
+    return or_zero((lost - seen * base_rate) / (seen + PRIOR_ORDERS)).cast("decimal(7,6)")
 
 
 def _features(traits: DataFrame, effect: Column) -> DataFrame:

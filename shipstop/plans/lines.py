@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.date_window import DateWindow
@@ -39,6 +39,19 @@ class Rules:
     whole_end_day: bool = False
     created_from: date | None = None
 
+    def selects_order(self, window: DateWindow | None) -> Column:
+        """Whether an order has one of the statuses and, given a window, was created in it."""
+        selected = has_status(F.col("status"), self.statuses, self.lenient_status)
+        if window is None:
+            return selected
+        created_in = replace(window, start=self.created_from or window.start)
+        return selected & created_in.holds_day(F.col("created_at"))
+
+    def selects_line(self, window: DateWindow) -> Column:
+        """Whether a typed line is due in the window."""
+        holds = window.holds_day if self.whole_end_day else window.holds_time
+        return holds(F.col("requested_ts"))
+
 
 DEFAULT_RULES = Rules()
 
@@ -75,8 +88,7 @@ def unreadable_times(report: DataFrame) -> DataFrame:
 
 def due_lines(report: DataFrame, window: DateWindow, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The warehouse side: the ``typed_lines`` that are due in the window."""
-    holds = window.holds_day if rules.whole_end_day else window.holds_time
-    return typed_lines(report).where(holds(F.col("requested_ts")))
+    return typed_lines(report).where(rules.selects_line(window))
 
 
 def numbered_orders(orders: DataFrame) -> DataFrame:
@@ -88,11 +100,7 @@ def cancelled_orders(
     orders: DataFrame, window: DateWindow | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The ``numbered_orders`` that must not ship and, given a window, were created in it."""
-    selected = has_status(F.col("status"), rules.statuses, rules.lenient_status)
-    if window:
-        created_in = replace(window, start=rules.created_from or window.start)
-        selected &= created_in.holds_day(F.col("created_at"))
-    return numbered_orders(orders.where(selected))
+    return numbered_orders(orders.where(rules.selects_order(window)))
 
 
 def typed_items(items: DataFrame) -> DataFrame:

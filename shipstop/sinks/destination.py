@@ -29,6 +29,10 @@ class Summary(NamedTuple):
     csv_name: str
     output_length: int
 
+    def to_json(self) -> str:
+        """The summary as one line of JSON."""
+        return json.dumps(self._asdict())
+
 
 class Destination:
     """Publishes under ``uri``, or without one under a new folder in the shared folder."""
@@ -54,16 +58,16 @@ class Destination:
         if self.summary(csv_name):
             storage.write_text(self._spark, summary_file, "")
         summary = Summary(csv_name, write_csv(df, folder))
-        storage.write_text(self._spark, summary_file, json.dumps(summary._asdict()) + "\n")
+        storage.write_text(self._spark, summary_file, summary.to_json() + "\n")
         return summary
 
-    def store(self, df: DataFrame, table: str) -> DataFrame:
+    def store(self, df: DataFrame, *names: str) -> DataFrame:
         """Write ``df`` as a Parquet table in place of an earlier one, and reopen it."""
-        return storage.write_table(df, self.path(table))
+        return storage.write_table(df, self.path(*names))
 
     def quarantine(self, df: DataFrame, *names: str) -> DataFrame:
         """Set rows aside under ``names``, in place of those of an earlier run, and reopen them."""
-        return storage.write_table(df, self.path("quarantine", *names))
+        return self.store(df, "quarantine", *names)
 
     def summary(self, csv_name: str) -> Summary | None:
         """The summary of a finished output; ``None`` if it is missing or unfinished."""

@@ -33,7 +33,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a batch exactly once, and return them as stored."""
-        if not storage.exists(self._spark, self._marker(batch_id)):
+        if storage.exists(self._spark, self._marker(batch_id)):
+            # A stateful query saves its state only while the rows of the batch are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             rows.select(self._columns).write.parquet(self._path(batch_id), mode="overwrite")
             storage.write_text(self._spark, self._marker(batch_id), "")
         return self.read_batches([batch_id]).drop(_BATCH)

@@ -40,6 +40,7 @@ def read_csv(
         enforceSchema=False,
         multiLine=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         lineSep=line_end,
         mode="FAILFAST",
         # Spark takes an empty string for null unless some other text stands for null.

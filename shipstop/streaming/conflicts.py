@@ -11,6 +11,7 @@ from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.dates import plus_days
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import stack
+from shipstop.operators.ranges import span
 from shipstop.plans.feed.changes import is_delete
 from shipstop.plans.lines import (
     KEY,
@@ -27,7 +28,7 @@ from shipstop.sinks.stream_tables import AppendTable
 from shipstop.sources.tables import Tables
 from shipstop.storage import literal_path, materialize
 from shipstop.streaming.orders import record_new_changes
-from shipstop.streaming.runner import drain, span
+from shipstop.streaming.runner import drain
 
 # A cancellation concerns the lines due from so many days before it through so many after it.
 DAYS_BEFORE, DAYS_AFTER = 7, 30

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shipstop.operators.ranges import span
 from shipstop.session import apply_defaults
 from shipstop.sinks.destination import Destination
 
@@ -33,19 +34,8 @@ def drain(spark: SparkSession, destination: Destination, **writers: DataStreamWr
             query.stop()
 
 
-def span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest value of ``column`` as constants; null if it has no values.
-
-    A range filter made of them reaches the Parquet scan, which then skips every file and row
-    group of the history that lies outside it.
-    """
-    kind = rows.schema[column].dataType
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(ends[0]).cast(kind), F.lit(ends[1]).cast(kind)
-
-
 def near(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of ``history`` that lies within the ``span`` of ``rows`` in ``column``."""
+    """The part of a stored ``history`` that ``rows`` can match in ``column``."""
     if not history.inputFiles():
         return history.limit(0)
     return history.where(F.col(column).between(*span(rows, column)))
