@@ -46,7 +46,8 @@ def _reconcile(options: argparse.Namespace) -> None:
     else:
         report = tables.report
     if options.database:
-        orders, items = extract_shop(Databases.from_environment(spark), options.database, window, rules)
+        databases = Databases.from_environment(spark)
+        orders, items = extract_shop(databases, options.database, window, rules)
     else:
         orders, items = tables.orders, tables.items
     destination = Destination(spark, options.destination)

@@ -13,6 +13,7 @@ from shipstop.functions.dates import DATE_PATTERN, date_literal, midnight
 
 # The name under which a window's result is published, filled with its start and end.
 OUTPUT_NAME = "Open + Refunded %s - %s.csv"
+OUTPUT_NAME_PATTERN = re.escape(OUTPUT_NAME).replace("%s", f"({DATE_PATTERN})")
 
 
 def to_day(value: str | date) -> date:
@@ -49,6 +50,11 @@ class DateWindow:
         """The name of this window's published result."""
         return OUTPUT_NAME % (self.start, self.end)
 
+    @property
+    def day_count(self) -> int:
+        """The number of days in the window."""
+        return max((self.end - self.start).days + 1, 0)
+
     def holds_day(self, time: Column) -> Column:
         """The shop's rule: any time on a day of the window, the whole end day included."""
         return time.cast("date").between(date_literal(self.start), date_literal(self.end))
@@ -59,11 +65,11 @@ class DateWindow:
 
     def dates(self) -> list[date]:
         """The days of the window, in order."""
-        return [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
+        return [self.start + timedelta(offset) for offset in range(self.day_count)]
 
     def days(self, spark: SparkSession, name: str) -> DataFrame:
         """One row for each day of the window, in the column ``name``."""
-        offsets = spark.range(max((self.end - self.start).days + 1, 0), numPartitions=1)
+        offsets = spark.range(self.day_count, numPartitions=1)
         day = F.date_add(date_literal(self.start), F.col("id").cast("int"))
         return offsets.select(day.alias(name))
 

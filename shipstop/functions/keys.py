@@ -26,7 +26,9 @@ def text_key(df: DataFrame, name: str) -> Column:
 
 def upper_ascii(text: Column) -> Column:
     """Upper-case the letters a to z and no others."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    slow_path = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(is_ascii, F.upper(text)).otherwise(slow_path)
 
 
 def clean_key(text: Column) -> Column:
@@ -35,7 +37,9 @@ def clean_key(text: Column) -> Column:
     Outer spaces and letter case are dropped. A key made of digits also loses its leading zeros
     and a final ``.0``.
     """
-    return F.regexp_replace(upper_ascii(F.trim(text)), r"\A(?:0(?=\d))*+(\d++)(?:\.0)?\z", "$1")
+    plain = upper_ascii(F.trim(text))
+    number = F.regexp_replace(plain, r"\A(?:0(?=\d))*+(\d++)(?:\.0)?\z", "$1")
+    return F.when(plain.startswith("0") | plain.endswith(".0"), number).otherwise(plain)
 
 
 def is_blank(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A Bloom filter kept as a table, so that no task or driver ever holds all of it.
+"""A Bloom filter kept as a table, so that no single process ever holds all of it.
 
 The filter is blocked: a key sets all its bits in one 64-bit word. Building it is one grouped
 ``bit_or``, and probing it is one equi-join on the word's number.

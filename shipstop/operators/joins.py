@@ -2,31 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
+from shipstop.operators.salting import HotKeys, add_salt, find_hot_keys
 
 _KEY = "_lookup_key"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
+) -> DataFrame:
+    """An inner join that spreads the hot keys of either side, and of both as a grid of tasks."""
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    left, right, row = add_salt(left, right, keys, hot_left, "_row")
+    right, left, column = add_salt(right, left, keys, hot_right, "_column")
+    return left.join(right, [*keys, *row, *column]).drop("_row", "_column")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that holds each key at most once. Null keys match nothing.
 
     Adaptive execution can split a hot key only if both sides reach the join through a shuffle
     of its own. A table that was just grouped by ``keys`` would arrive without one, and all rows
     of the key would go to a single task. Joining on the keys packed into a struct prevents that.
     Spark still broadcasts the table when it has measured it to be small.
+
+    Give ``hot`` where ``rows`` may hold masses of identical copies.
     """
-    packed = F.struct(*keys)
     values = [name for name in table.columns if name not in keys]
-    table = table.dropna(subset=list(keys)).select(packed.alias(_KEY), *values)
     if how in ("inner", "left_semi"):
         rows = rows.dropna(subset=list(keys))
-    return rows.join(table, packed == F.col(_KEY), how).drop(_KEY)
+    rows, table, salt = add_salt(rows, table.dropna(subset=list(keys)), keys, hot, "_piece")
+    packed = F.struct(*keys, *salt)
+    table = table.select(packed.alias(_KEY), *values)
+    return rows.join(table, packed == F.col(_KEY), how).drop(_KEY, *salt)
 
 
 def keep_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,19 +63,22 @@ def drop_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """All ``rows``, once each, with a column ``name`` telling whether ``other`` has their key."""
     found = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, found, keys).withColumn(name, is_true(F.col(name)))
+    return lookup(rows, found, keys, hot=hot).withColumn(name, is_true(F.col(name)))
 
 
 def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left outer join that stays parallel when one parent has most of the children.
 
-    Adaptive execution never splits the right side of an outer join, but it splits either side of
-    an inner one. So this is an inner join, followed by the parents without children.
+    The right side of an outer join can be neither split nor salted, but that of an inner one
+    can. So this is an inner join, followed by the parents without children.
     """
-    return stack([parents.join(children, list(keys)), drop_matches(parents, children, keys)])
+    families = salted_join(parents, children, keys, hot_right=find_hot_keys(children, keys))
+    return stack([families, drop_matches(parents, children, keys)])
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -61,3 +88,8 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     aggregates in one shuffle, with repeats combined before it.
     """
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
+
+
+def stack_labelled(parts: Mapping[object, DataFrame], name: str) -> DataFrame:
+    """``stack``, with each part's label in a first column ``name``."""
+    return stack(part.select(F.lit(label).alias(name), "*") for label, part in parts.items())

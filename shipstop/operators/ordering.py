@@ -198,10 +198,11 @@ def _has_hot_group(df: DataFrame, group: Sequence[str]) -> bool:
 def _sorted_slices(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
     """Store the rows in consecutive sorted slices, each row with its slice and place in it."""
     keys = [key.column() for key in order]
-    # Ranging over the source partition too lets a large run of tied rows span many slices.
+    # Ranging over the source partition too lets a large run of tied rows span many slices. Their
+    # number is fixed, or adaptive execution would merge slices of well-compressed copies again.
     ranged = (
         df.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*keys, _ORIGIN)
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *keys, _ORIGIN)
         .drop(_ORIGIN)
         .sortWithinPartitions(*keys)
     )

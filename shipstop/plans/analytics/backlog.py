@@ -12,7 +12,15 @@ from shipstop.functions.dates import date_literal
 from shipstop.functions.statuses import CANCELLED, PAID, has_status, is_cancelled
 from shipstop.operators.joins import flag_matches, lookup
 from shipstop.operators.ordering import number_within
-from shipstop.plans.lines import cancelled_orders, dated_lines, numbered_orders, typed_lines
+from shipstop.operators.salting import find_hot_keys
+from shipstop.plans.lines import (
+    KEY,
+    cancelled_orders,
+    dated_lines,
+    line_keys,
+    numbered_orders,
+    typed_lines,
+)
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
 
@@ -21,7 +29,6 @@ DEFAULT_REPORT_DAY = date(2021, 7, 16)
 
 def age_lines(report: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """Count each product's lines by days overdue, apart for cancelled orders and all others."""
-    lines = typed_lines(report).dropna(subset="sku")
     age = F.date_diff(date_literal(as_of), "requested_date")
     bands = {
         "not_overdue": age <= 0,
@@ -30,10 +37,16 @@ def age_lines(report: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
         "overdue_31_plus": age >= 31,
         "undated": age.isNull(),
     }
+    keys = (
+        typed_lines(report)
+        .dropna(subset="sku")
+        .groupBy(KEY)
+        .agg(*[F.count_if(in_band).alias(name) for name, in_band in bands.items()])
+    )
     return (
-        flag_matches(lines, cancelled_orders(orders), ["order_no"], "cancelled")
+        flag_matches(keys, cancelled_orders(orders), ["order_no"], "cancelled")
         .groupBy("sku", "cancelled")
-        .agg(*[F.count_if(in_band).alias(name) for name, in_band in bands.items()])
+        .agg(*[F.sum(name).alias(name) for name in bands])
     )
 
 
@@ -46,7 +59,8 @@ def reallocate(report: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.max(is_cancelled()).alias("freed"))
     )
     lines = dated_lines(report).dropna(subset="sku").select("sku", "requested_ts", "order_no")
-    queued = materialize(lookup(lines, numbers, ["order_no"], "inner"))
+    hot = find_hot_keys(report, ["order_no"], line_keys)
+    queued = materialize(lookup(lines, numbers, ["order_no"], "inner", hot))
     queues = number_within(queued, ["sku", "freed"], ["requested_ts", "order_no"], "line_no")
     freed = queues.where("freed").select("sku", "line_no", F.col("order_no").alias("from_order_no"))
     waiting = queues.where(~F.col("freed")).select(

@@ -36,10 +36,14 @@ def conflict_counts(
 
 def trend_by_day(lines: DataFrame, shop: DataFrame, window: DateWindow) -> DataFrame:
     """For each day of the window: its lines, those in conflict, and their trailing rate."""
+    keys = lines.groupBy(*KEY, "requested_date").count()
     daily = (
-        flag_matches(lines, shop, KEY, "in_conflict")
+        flag_matches(keys, shop, KEY, "matched")
         .groupBy("requested_date")
-        .agg(F.count("*").alias("lines"), F.count_if("in_conflict").alias("in_conflict"))
+        .agg(
+            F.sum("count").alias("lines"),
+            F.sum(F.col("count") * F.col("matched").cast("int")).alias("in_conflict"),
+        )
     )
     is_today = F.col("days_ago") == 0
     # Each day is also counted under the six that follow it, which needs no unpartitioned window.

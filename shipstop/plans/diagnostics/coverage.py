@@ -11,11 +11,13 @@ from shipstop.functions.dates import day_ceiling
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.intervals import reach_by_day
 from shipstop.operators.joins import flag_matches, lookup
+from shipstop.operators.salting import find_hot_keys
 from shipstop.plans.lines import (
     DEFAULT_RULES,
     KEY,
     cancelled_orders,
     dated_lines,
+    line_keys,
     match_lines,
     numbered_orders,
     shop_lines,
@@ -40,8 +42,11 @@ def explain_lines(
             F.max(is_true(DEFAULT_RULES.selects_order(window))).alias("selected"),
         )
     )
-    lines = lookup(typed_lines(report), numbers, ["order_no"])
-    lines = flag_matches(lines, shop_lines(cancelled_orders(orders, window), items), KEY, "ordered")
+    shop = shop_lines(cancelled_orders(orders, window), items)
+    hot_numbers, hot_keys = (find_hot_keys(report, keys, line_keys) for keys in (["order_no"], KEY))
+    lines = typed_lines(report).select(*KEY, "requested_ts")
+    lines = lookup(lines, numbers, ["order_no"], hot=hot_numbers)
+    lines = flag_matches(lines, shop, KEY, "ordered", hot_keys)
     outcome = (
         F.when(F.col("requested_ts").isNull(), "unreadable_time")
         .when(~window.holds_time(F.col("requested_ts")), "due_outside")
@@ -59,13 +64,14 @@ def uncovered_conflicts(
     windows: DataFrame, report: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
     """The conflicts of all time whose due time and creation day no single window holds."""
-    shop = shop_lines(cancelled_orders(orders).dropna(subset="created_at"), items)
-    pairs = match_lines(dated_lines(report), shop, "created_at")
+    dated_orders = cancelled_orders(orders).dropna(subset="created_at")
+    pairs = match_lines(report, dated_lines, dated_orders, items, "created_at")
     due_from, due_to = F.col("requested_date"), day_ceiling(F.col("requested_ts"))
     created = F.col("created_at").cast("date")
     reach = reach_by_day(windows)
 
-    pairs = _flag_held(pairs, F.least(due_from, created), F.greatest(due_to, created), reach, "both")
+    first, last = F.least(due_from, created), F.greatest(due_to, created)
+    pairs = _flag_held(pairs, first, last, reach, "both")
     pairs = _flag_held(pairs.where(~F.col("both")), due_from, due_to, reach, "due_held")
     pairs = _flag_held(pairs, created, created, reach, "created_held")
     reason = (

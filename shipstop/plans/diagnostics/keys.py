@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.columns import or_zero
 from shipstop.functions.statuses import PAID
-from shipstop.operators.joins import drop_matches, flag_matches, stack
+from shipstop.operators.joins import drop_matches, flag_matches, stack_labelled
 from shipstop.plans.lines import (
     KEY,
     cancelled_orders,
@@ -24,18 +24,14 @@ from shipstop.sources.tables import Tables
 
 def balance_keys(lines: DataFrame, shop: DataFrame) -> DataFrame:
     """Count each key's lines on both sides, and the conflicts they make, without making them."""
-    both = stack(
-        [
-            lines.select(*KEY, F.lit(True).alias("is_line")),
-            shop.select(*KEY, F.lit(False).alias("is_line"), "item_qty_refunded"),
-        ]
-    )
+    sides = {True: lines.select(KEY), False: shop.select(*KEY, "item_qty_refunded")}
     open_rows, shop_rows = F.count_if("is_line"), F.count_if(~F.col("is_line"))
     side = (
         F.when(shop_rows == 0, "warehouse_only").when(open_rows == 0, "shop_only").otherwise("both")
     )
     return (
-        both.dropna(subset=KEY)
+        stack_labelled(sides, "is_line")
+        .dropna(subset=KEY)
         .groupBy(KEY)
         .agg(
             open_rows.alias("open_rows"),
@@ -57,10 +53,10 @@ def trace_unknown_orders(
         "copy": numbered_orders(order_copy).select("order_no"),
         "changes": numbered_orders(changes).select("order_no"),
     }
-    mentions = stack(rows.withColumn("origin", F.lit(name)) for name, rows in tables.items())
     rows_in = {name: F.count_if(F.col("origin") == name) for name in tables}
     numbers = (
-        mentions.dropna(subset="order_no")
+        stack_labelled(tables, "origin")
+        .dropna(subset="order_no")
         .groupBy("order_no")
         .agg(
             rows_in["report"].alias("open_rows"),

@@ -8,7 +8,7 @@ strays AS (
 ),
 measured AS (
     SELECT order_no, item_code, sku,
-           array_to_string(list_sort(list_distinct(string_split(item_code || sku, ''))), '') AS used,
+           array_to_string(list_sort(list_distinct(split(item_code || sku, ''))), '') AS used,
            array_to_string([chr(CAST(i AS INTEGER)) FOR i IN range(1, 128)], '') AS narrow,
            levenshtein(translate(item_code, used, narrow), translate(sku, used, narrow)) AS edits
     FROM strays JOIN candidates USING (order_no)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shipstop.functions.columns import evaluate_once
 from shipstop.functions.keys import clean_key
 from shipstop.operators.edit_distance import close_pairs
-from shipstop.operators.joins import stack
+from shipstop.operators.joins import stack_labelled
 from shipstop.plans.lines import KEY, cancelled_orders, line_keys, shop_lines
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
@@ -33,10 +33,9 @@ def match_cleaned_keys(report: DataFrame, shop: DataFrame) -> DataFrame:
     shop_keys = keys.where("in_shop").select(
         *_CLEAN_KEY, F.col("order_no").alias("increment_id"), "sku"
     )
-    return (
-        warehouse_keys.join(shop_keys, _CLEAN_KEY)
-        .where("sales_order_no != increment_id OR item_code != sku")
-        .select("sales_order_no", "item_code", "increment_id", "sku", "open_rows", "has_exact_match")
+    pairs = warehouse_keys.join(shop_keys, _CLEAN_KEY)
+    return pairs.where("sales_order_no != increment_id OR item_code != sku").select(
+        "sales_order_no", "item_code", "increment_id", "sku", "open_rows", "has_exact_match"
     )
 
 
@@ -73,14 +72,9 @@ def sku_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_keys(report: DataFrame, shop: DataFrame) -> DataFrame:
     """Each non-null key of either side once, with its ``open_rows`` and the flag ``in_shop``."""
-    both = stack(
-        [
-            line_keys(report).withColumn("in_shop", F.lit(False)),
-            shop.select(KEY).withColumn("in_shop", F.lit(True)),
-        ]
-    )
     return (
-        both.dropna(subset=KEY)
+        stack_labelled({False: line_keys(report), True: shop.select(KEY)}, "in_shop")
+        .dropna(subset=KEY)
         .groupBy(KEY)
         .agg(F.count_if(~F.col("in_shop")).alias("open_rows"), F.max("in_shop").alias("in_shop"))
     )

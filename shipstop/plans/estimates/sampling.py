@@ -38,6 +38,6 @@ def audit_sample(
     """Draw a repeatable random sample of the reported orders from every store."""
     tables = Tables(spark, data_dir)
     shop = shop_lines(cancelled_orders(tables.orders, window), tables.items)
-    reported = keep_matches(shop, due_lines(tables.report, window), KEY)
-    orders = reported.select("entity_id", "store_id", "order_no").distinct()
+    products = shop.select("entity_id", "store_id", *KEY).distinct()
+    orders = keep_matches(products, due_lines(tables.report, window), KEY).drop("sku").distinct()
     return sample_by_store(orders, one_in, seed)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shipstop.functions.dates import seconds_between
 from shipstop.operators.intervals import WINDOW, join_windows
+from shipstop.operators.joins import salted_join
+from shipstop.operators.salting import find_hot_keys
 from shipstop.plans.lines import cancelled_orders, dated_lines, numbered_orders, shop_lines
 from shipstop.plans.reconciliation.requests import requested_windows
 from shipstop.sources.tables import Tables
@@ -55,11 +57,12 @@ def estimate_window_sizes(windows: DataFrame, report: DataFrame) -> DataFrame:
 def estimate_lead_times(report: DataFrame, orders: DataFrame) -> DataFrame:
     """Per store, percentiles of the seconds from an order's creation to its lines' due times."""
     placed = numbered_orders(orders).select("order_no", "store_id", "created_at").dropna()
+    lines, by_number = dated_lines(report).select("order_no", "requested_ts"), ["order_no"]
+    hot_lines = find_hot_keys(report, by_number, dated_lines)
     lead = seconds_between(F.col("created_at"), F.col("requested_ts"))
     leads = F.percentile_approx(lead, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        dated_lines(report)
-        .join(placed, "order_no")
+        salted_join(lines, placed, by_number, hot_lines, find_hot_keys(placed, by_number))
         .groupBy("store_id")
         .agg(
             F.count("*").alias("pairs"),

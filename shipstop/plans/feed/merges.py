@@ -40,16 +40,14 @@ def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
     A deleted order stays as a marked row, and every row remembers the change that it came from.
     The feed may therefore be merged in any pieces, in any order and any number of times.
     """
-    changed = [*COPIED, "change_id", "deleted"]
-    latest = latest_changes(
-        changes.withColumn("deleted", is_delete()), "deleted", "increment_id", "created_at", "status"
-    ).withColumnRenamed("changed_at", "updated_at")
+    marked = changes.withColumns({"deleted": is_delete(), "updated_at": F.col("changed_at")})
+    latest = latest_changes(marked, *COPIED, "deleted")
     merged = tracked.alias("old").join(latest.alias("new"), "entity_id", "full")
     # Null sorts first inside a struct, so a missing order, time or change never wins.
-    applies = F.struct("new.updated_at", "new.change_id") > F.struct("old.updated_at", "old.change_id")
+    old, new = (F.struct(f"{side}.updated_at", f"{side}.change_id") for side in ("old", "new"))
     values = [
-        F.when(applies, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-        for name in changed
+        F.when(new > old, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name in (*COPIED, "change_id", "deleted")
     ]
     return merged.select("entity_id", "store_id", *values).select(tracked.columns)
 
@@ -70,8 +68,8 @@ def refresh_copy(order_copy: DataFrame, orders: DataFrame, mark: str | None) ->
         .when(F.col("old").isNull(), "inserted")
         .otherwise("replaced")
     )
-    rows = sides.select("entity_id", F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-    return rows.select("entity_id", "row.*", "outcome")
+    newest = sides.withColumn("row", F.coalesce("new", "old"))
+    return newest.select("entity_id", "row.*", outcome.alias("outcome"))
 
 
 def find_cases(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -123,15 +121,16 @@ def conflict_ledger_merge(
     """
     tables = Tables(spark, data_dir)
     table = SnapshotTable(spark, Destination(spark, destination).path("conflict_ledger"))
-    ledger = table.current() or table.commit(
-        find_cases(tables.report, tables.orders, tables.items).withColumn("case_state", F.lit("new"))
-    )
+    ledger = table.current()
+    if ledger is None:
+        cases = find_cases(tables.report, tables.orders, tables.items)
+        ledger = table.commit(cases.withColumn("case_state", F.lit("new")))
     merge_id = merge_id or _feed_extent(tables.changes)
     if ledger.notes.get("merge_id") == merge_id:
         return ledger.rows
     orders = existing_orders(apply_changes(tracked_orders(tables.orders), tables.changes))
-    merged = merge_cases(ledger.rows, find_cases(tables.report, orders, tables.items))
-    return table.commit(merged, merge_id=merge_id).rows
+    cases = find_cases(tables.report, orders, tables.items)
+    return table.commit(merge_cases(ledger.rows, cases), merge_id=merge_id).rows
 
 
 def _feed_extent(changes: DataFrame) -> str:

@@ -19,7 +19,8 @@ def group_codes(report: DataFrame) -> DataFrame:
     """
     codes = report.select(F.col("item_code").alias("sku"), "item_name").where(F.col("sku") != "")
     namings = materialize(codes.distinct())
-    hubs = namings.where(F.col("item_name") != "").groupBy("item_name").agg(F.min("sku").alias("hub"))
+    names = namings.where(F.col("item_name") != "").groupBy("item_name")
+    hubs = names.agg(F.min("sku").alias("hub"))
     links = lookup(namings, hubs, ["item_name"], "inner").select("sku", "hub")
     members = connected_components(links).toDF("sku", "family_sku")
 

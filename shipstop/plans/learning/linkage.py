@@ -165,7 +165,8 @@ def _mistype(keys: DataFrame, column: str, chosen: Column, *seed: str) -> DataFr
     place = (_chance("place", *seed) * F.length(column)).cast("int") + 1
     digit = (_chance("digit", *seed) * 10).cast("int").cast("string")
     kind = (_chance("kind", *seed) * 3).cast("int")
-    mistyped = F.overlay(column, F.when(kind == 1, "").otherwise(digit), place, (kind < 2).cast("int"))
+    typed, overwritten = F.when(kind == 1, "").otherwise(digit), (kind < 2).cast("int")
+    mistyped = F.overlay(column, typed, place, overwritten)
     return keys.withColumn(column, F.when(chosen, mistyped).otherwise(F.col(column)))
 
 

@@ -53,13 +53,17 @@ def score_orders(orders: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     model = SnapshotTable(orders.sparkSession, folder).require()
     effect = _effect(F.col("lost"), F.col("seen"), model.notes["base_rate"])
     features = _features(lookup(_order_traits(orders, items), model.rows, _TRAIT), effect)
-    return features.select("entity_id", "cancelled", probability(model.notes["weights"]).alias("risk"))
+    risk = probability(model.notes["weights"])
+    return features.select("entity_id", "cancelled", risk.alias("risk"))
 
 
 def cancellation_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    destination: str | None = None,
 ) -> DataFrame:
-    """Learn from the orders before ``cutoff`` and score the later ones, to check before shipping."""
+    """Learn from older orders which new ones are likely to be cancelled or closed."""
     tables = Tables(spark, data_dir)
     folder = Destination(spark, destination).path("cancellation_risk_model")
     is_history = F.col("created_at") < midnight(date_literal(cutoff))

@@ -7,8 +7,10 @@ deduplicated: m lines and n items with one key are m times n conflicts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from shipstop.functions.columns import evaluate_once, named, or_zero
 from shipstop.functions.dates import parse_due_time
 from shipstop.functions.keys import text_key, whole_quantity
 from shipstop.functions.statuses import CANCELLED, has_status
+from shipstop.operators.joins import salted_join
+from shipstop.operators.ranges import span
+from shipstop.operators.salting import HotKeys, find_hot_keys
 from shipstop.schemas import REPORT_FIELDS
 
 KEY = ["order_no", "sku"]
@@ -103,6 +108,14 @@ def cancelled_orders(
     return numbered_orders(orders.where(rules.selects_order(window)))
 
 
+def items_around(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The items within the range of ids of the given orders, by a filter that reaches the source.
+
+    Ids rise with time, so a run for a recent week skips almost all of the largest table.
+    """
+    return items.where(F.col("order_id").between(*span(orders, "entity_id")))
+
+
 def typed_items(items: DataFrame) -> DataFrame:
     """The items under their order's ``entity_id``.
 
@@ -118,7 +131,7 @@ def typed_items(items: DataFrame) -> DataFrame:
 
 def shop_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The shop side: the ``typed_items`` of the given orders, with their order's columns."""
-    return orders.join(typed_items(items), "entity_id")
+    return _join_items(orders, items, _hot_orders(items))
 
 
 def product_totals(orders: DataFrame, items: DataFrame, *keep: str) -> DataFrame:
@@ -130,13 +143,25 @@ def product_totals(orders: DataFrame, items: DataFrame, *keep: str) -> DataFrame
     )
 
 
-def match_lines(lines: DataFrame, shop: DataFrame, *keep: str) -> DataFrame:
-    """Pair warehouse and shop lines by key: the line, the quantity and the shop columns ``keep``.
+def match_lines(
+    report: DataFrame,
+    lines_of: Callable[[DataFrame], DataFrame],
+    orders: DataFrame,
+    items: DataFrame,
+    *keep: str,
+) -> DataFrame:
+    """Pair the lines that ``lines_of`` takes from the report with the items of ``orders``.
 
-    Both sides reach the join through its own shuffle, so adaptive execution splits a hot key on
-    either of them.
+    A row has the line, the item's quantity and the order columns ``keep``. Keys that repeat
+    heavily on either side are salted.
     """
-    return lines.join(shop, KEY).select(*map(named, lines.columns), "item_qty_refunded", *keep)
+    hot_orders, hot_shop_keys = _hot_orders(items), None
+    if hot_orders or find_hot_keys(orders, ["order_no"]):
+        hot_shop_keys = find_hot_keys(items, KEY, partial(_join_items, orders))
+    lines, shop_columns = lines_of(report), ["item_qty_refunded", *keep]
+    shop = _join_items(orders, items, hot_orders).select(*KEY, *shop_columns)
+    pairs = salted_join(lines, shop, KEY, find_hot_keys(report, KEY, lines_of), hot_shop_keys)
+    return pairs.select(*map(named, lines.columns), *shop_columns)
 
 
 def conflicts(
@@ -148,5 +173,13 @@ def conflicts(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The conflicts of a window: extra report columns, ``CONFLICT``, the order columns ``keep``."""
-    shop = shop_lines(cancelled_orders(orders, window, rules), items)
-    return match_lines(due_lines(report, window, rules), shop, *keep)
+    lines_of = partial(due_lines, window=window, rules=rules)
+    return match_lines(report, lines_of, cancelled_orders(orders, window, rules), items, *keep)
+
+
+def _hot_orders(items: DataFrame) -> HotKeys:
+    return find_hot_keys(items, ["entity_id"], typed_items)
+
+
+def _join_items(orders: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    return salted_join(orders, typed_items(items), ["entity_id"], hot_right=hot)

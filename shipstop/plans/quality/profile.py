@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shipstop.functions.columns import named, or_zero
-from shipstop.operators.joins import stack
+from shipstop.operators.joins import stack, stack_labelled
 from shipstop.schemas import REPORT_FIELDS
 from shipstop.sources.tables import Tables
 
@@ -51,4 +51,4 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         table: profile_columns(tables.read(table).select(*columns))
         for table, columns in PROFILED_COLUMNS.items()
     }
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items())
+    return stack_labelled(profiles, "table_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop import schemas
-from shipstop.date_window import DateWindow, output_name
+from shipstop.date_window import OUTPUT_NAME_PATTERN, DateWindow, output_name
 from shipstop.functions.dates import day_ceiling
 from shipstop.operators.intervals import WINDOW, join_windows
 from shipstop.plans.lines import CONFLICT, Rules, conflicts
@@ -96,11 +97,19 @@ def run_backfill(tables: Tables, destination: Destination, resume: bool = False)
     return published
 
 
+def read_windows(destination: Destination) -> DataFrame:
+    """The records of every finished window in a destination, after their ``csv_name``."""
+    names = [name for name, _ in destination.finished() if re.fullmatch(OUTPUT_NAME_PATTERN, name)]
+    return destination.read(schemas.CONFLICTS, names)
+
+
 def published_conflicts(destination: Destination) -> DataFrame:
-    """The records of every finished window in a destination, after the window's two dates."""
-    dates = F.regexp_extract_all("csv_name", F.lit(r"\d{4}-\d\d-\d\d"), 0).cast("array<date>")
-    bounds = [F.get(dates, place).alias(name) for place, name in enumerate(WINDOW)]
-    return destination.read(schemas.CONFLICTS).select(*bounds, *CONFLICT)
+    """The rows of ``read_windows``, with the window's two dates in place of its name."""
+    bounds = [
+        F.regexp_extract("csv_name", OUTPUT_NAME_PATTERN, group).cast("date").alias(name)
+        for group, name in enumerate(WINDOW, start=1)
+    ]
+    return read_windows(destination).select(*bounds, *CONFLICT)
 
 
 def reconcile_backfill(
@@ -132,4 +141,4 @@ def republish_window(
     if missing := [other for other in published if not output.summary(other.csv_name)]:
         publish_windows(tables, missing, output)
     run_reconciliation(tables.report, tables.orders, tables.items, window, output, rules)
-    return output.read(schemas.CONFLICTS)
+    return read_windows(output)

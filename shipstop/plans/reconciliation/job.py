@@ -19,6 +19,7 @@ from shipstop.plans.lines import (
     cancelled_orders,
     conflicts,
     due_lines,
+    items_around,
     typed_items,
     unreadable_times,
 )
@@ -59,6 +60,7 @@ def run_reconciliation(
     Report rows without a readable due time are quarantined. If ``strict``, any of them that has
     a due text stops the run before the published result is touched.
     """
+    items = items_around(cancelled_orders(orders, window, rules), items)
     result = conflicts(report, orders, items, window, rules)
     set_aside = quarantine_unreadable(report, destination, window.csv_name)
     if strict and (example := set_aside.select("requested_delivery_date").dropna().first()):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.keys import whole_quantity
 from shipstop.functions.statuses import is_cancelled
-from shipstop.operators.joins import lookup, stack
+from shipstop.operators.joins import lookup, stack_labelled
 from shipstop.operators.ordering import desc, ordered_groups, sum_after, sum_before
 from shipstop.plans.lines import (
     CONFLICT,
@@ -46,15 +46,11 @@ def widened_conflicts(
 def pair_one_to_one(lines: DataFrame, shop: DataFrame) -> DataFrame:
     """Within each key on both sides, pair the n-th due line with the n-th largest item."""
     is_line = F.col("is_line")
-    both = stack(
-        [
-            lines.select(*KEY, F.lit(True).alias("is_line"), "requested_ts"),
-            shop.select(*KEY, F.lit(False).alias("is_line"), "qty_ordered"),
-        ]
-    )
+    sides = {True: lines.select(*KEY, "requested_ts"), False: shop.select(*KEY, "qty_ordered")}
+    both = materialize(stack_labelled(sides, "is_line").dropna(subset=KEY))
     # A key's lines sort before its items, so counts before and after a row see both sides.
     order = [desc("is_line"), "requested_ts", desc("qty_ordered")]
-    counted = ordered_groups(materialize(both.dropna(subset=KEY)), KEY, order).with_running(
+    counted = ordered_groups(both, KEY, order).with_running(
         lines_before=sum_before(is_line.cast("int")),
         items_before=sum_before((~is_line).cast("int")),
         items_after=sum_after((~is_line).cast("int")),

@@ -10,7 +10,8 @@ from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.columns import or_zero
 from shipstop.operators.ordering import number_rows
 from shipstop.plans.diagnostics.keys import key_balance
-from shipstop.plans.lines import conflicts, match_lines, numbered_orders, shop_lines, typed_lines
+from shipstop.plans.lines import conflicts, match_lines, numbered_orders, typed_lines
+from shipstop.plans.reconciliation.backfill import read_windows
 from shipstop.plans.reconciliation.job import INDEX_ORDER, run_reconciliation
 from shipstop.sinks.csv_files import write_csv
 from shipstop.sinks.destination import Destination
@@ -23,8 +24,8 @@ REVERSED_WINDOW = DateWindow(DEFAULT_WINDOW.end, DEFAULT_WINDOW.start)
 def all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every warehouse line with every item of its key, whatever the dates and the status."""
     tables = Tables(spark, data_dir)
-    shop = shop_lines(numbered_orders(tables.orders), tables.items)
-    return match_lines(typed_lines(tables.report), shop, "status")
+    orders = numbered_orders(tables.orders)
+    return match_lines(tables.report, typed_lines, orders, tables.items, "status")
 
 
 def conflict_count(
@@ -58,7 +59,7 @@ def published_records(
     destination: str | None = None,
 ) -> DataFrame:
     """Publish a window, and list all that its destination then holds, by output name."""
-    return _publish(spark, data_dir, window, destination).read(schemas.CONFLICTS)
+    return read_windows(_publish(spark, data_dir, window, destination))
 
 
 def published_summary(

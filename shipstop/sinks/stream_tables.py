@@ -29,7 +29,7 @@ class AppendTable:
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self.columns = StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a batch exactly once, and return them as stored."""
@@ -37,7 +37,7 @@ class AppendTable:
             # A stateful query saves its state only while the rows of the batch are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.select(self._columns).write.parquet(self._path(batch_id), mode="overwrite")
+            rows.select(self.columns).write.parquet(self._path(batch_id), mode="overwrite")
             storage.write_text(self._spark, self._marker(batch_id), "")
         return self.read_batches([batch_id]).drop(_BATCH)
 
@@ -80,6 +80,7 @@ class KeyedTable:
         if clear is not None:
             entries = stack([entries, clear.select(*self._key, F.lit("cleared").alias(_ENTRY))])
         if batch_id and batch_id % COMPACT_EVERY == 0:
+            entries = storage.materialize(entries)
             untouched = drop_matches(self.read(before=batch_id), entries, self._key)
             entries = stack([entries, untouched.withColumn(_ENTRY, F.lit("carried"))])
         return self._log.append(entries, batch_id).where(F.col(_ENTRY) == "written").drop(_ENTRY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,9 @@ from shipstop.session import shuffle_partitions
 PageFetcher = Callable[..., str]
 
 
-def fetch_pages(readings: DataFrame, fetch: PageFetcher, request: Mapping[str, object]) -> DataFrame:
+def fetch_pages(
+    readings: DataFrame, fetch: PageFetcher, request: Mapping[str, object]
+) -> DataFrame:
     """Fetch pages 1 to ``page_count`` of every row of ``readings``.
 
     The other columns of ``readings``, such as a site, tell the readings apart. ``fetch`` gets
@@ -24,7 +26,7 @@ def fetch_pages(readings: DataFrame, fetch: PageFetcher, request: Mapping[str, o
 
     The result has one row per page: those other columns, ``page_num`` and ``detail``.
     """
-    scope: Sequence[str] = [name for name in readings.columns if name != "page_count"]
+    scope = [name for name in readings.columns if name != "page_count"]
     page_numbers = F.sequence(F.lit(1), F.col("page_count").cast("int"))
     pages = (
         readings.where(F.col("page_count") > 0)

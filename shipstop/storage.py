@@ -10,6 +10,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Spark hands out files by their size, and a file of identical rows is tiny however many it has.
+ROWS_PER_FILE = 2_000_000
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be any Hadoop URI."""
@@ -55,7 +58,7 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
-    df.write.partitionBy(*partition_by).parquet(folder)
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(literal_path(folder))

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shipstop import schemas
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.dates import plus_days
 from shipstop.functions.statuses import is_cancelled
-from shipstop.operators.joins import stack
+from shipstop.operators.joins import salted_join, stack
 from shipstop.operators.ranges import span
+from shipstop.operators.salting import find_hot_keys
 from shipstop.plans.feed.changes import is_delete
 from shipstop.plans.lines import (
     KEY,
     cancelled_orders,
     dated_lines,
     due_lines,
-    match_lines,
     numbered_orders,
     shop_lines,
     unreadable_times,
@@ -26,7 +27,7 @@ from shipstop.plans.lines import (
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.stream_tables import AppendTable
 from shipstop.sources.tables import Tables
-from shipstop.storage import literal_path, materialize
+from shipstop.storage import materialize
 from shipstop.streaming.orders import record_new_changes
 from shipstop.streaming.runner import drain
 
@@ -39,9 +40,10 @@ _CHANGE = "change_id bigint, changed_at timestamp_ntz"
 
 def match_alerts(cancellations: DataFrame, lines: DataFrame) -> DataFrame:
     """Pair each cancellation with the lines of its order that are due around its time."""
-    at = F.col("changed_at")
-    due_around = F.col("requested_ts").between(plus_days(at, -DAYS_BEFORE), plus_days(at, DAYS_AFTER))
-    return cancellations.join(lines, "order_no").where(due_around)
+    at, due = F.col("changed_at"), F.col("requested_ts")
+    due_around = due.between(plus_days(at, -DAYS_BEFORE), plus_days(at, DAYS_AFTER))
+    hot = [find_hot_keys(side, ["order_no"]) for side in (cancellations, lines)]
+    return salted_join(cancellations, lines, ["order_no"], *hot).where(due_around)
 
 
 class AlertJoin:
@@ -88,23 +90,27 @@ def stream_reconcile(
 ) -> DataFrame:
     """Reconcile warehouse lines as they arrive against the shop, appending to a conflict table.
 
-    The shop side is prepared once per run, not once per batch. Spark's file sink makes both the
-    conflicts and the quarantine exactly-once.
+    The shop side is prepared once per run, not once per batch.
     """
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
-    report = tables.stream("open_report", files_per_batch)
-    shop = shop_lines(cancelled_orders(tables.orders, window), tables.items)
-    shop = materialize(shop.select(*KEY, "item_qty_refunded"))
-    table = output.path("conflicts")
-    drain(
+    found = AppendTable(spark, output.path("conflicts"), schemas.CONFLICTS)
+    quarantine = AppendTable(
         spark,
-        output,
-        conflicts=_appending(match_lines(due_lines(report, window), shop), table),
-        unreadable_times=_appending(
-            unreadable_times(report), output.path("quarantine", "conflicts", "unreadable_times")
-        ),
+        output.path("quarantine", "conflicts", "unreadable_times"),
+        schemas.TABLES["open_report"],
     )
-    return spark.read.schema(schemas.CONFLICTS).parquet(literal_path(table))
+    shop = shop_lines(cancelled_orders(tables.orders, window), tables.items)
+    shop = materialize(shop.select(*KEY, "item_qty_refunded"))
+    hot_in_shop, lines_of = find_hot_keys(shop, KEY), partial(due_lines, window=window)
+
+    def reconcile_batch(report: DataFrame, batch_id: int) -> None:
+        quarantine.append(unreadable_times(report), batch_id)
+        hot_in_batch = find_hot_keys(report, KEY, lines_of)
+        found.append(salted_join(lines_of(report), shop, KEY, hot_in_batch, hot_in_shop), batch_id)
+
+    arrivals = tables.stream("open_report", files_per_batch)
+    drain(arrivals, reconcile_batch, output.path("checkpoints", "conflicts"))
+    return found.read()
 
 
 def stream_cancellation_alerts(
@@ -125,9 +131,5 @@ def stream_cancellation_alerts(
         ]
     )
     join = AlertJoin(spark, output)
-    drain(spark, output, alerts=events.dropna(subset="order_no").writeStream.foreachBatch(join))
+    drain(events.dropna(subset="order_no"), join, output.path("checkpoints", "alerts"))
     return join.alerts.read()
-
-
-def _appending(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").option("path", folder)

@@ -30,7 +30,7 @@ def record_new_changes(seen: AppendTable, batch: DataFrame, batch_id: int) -> Da
     Unlike a streaming ``dropDuplicates``, this merges copies before it shuffles them.
     """
     earlier = near(seen.read(before=batch_id), batch, "change_id")
-    delivered = batch.select(earlier.columns).distinct()
+    delivered = batch.select(seen.columns).distinct()
     return seen.append(delivered.join(earlier, "change_id", "left_anti"), batch_id)
 
 
@@ -72,8 +72,7 @@ def stream_order_state(
     )
     changes = Tables(spark, data_dir).stream("order_changes", files_per_batch)
     latest = latest_changes(changes, "increment_id", "status", "change_type")
-    writer = latest.writeStream.outputMode("update").foreachBatch(table.upsert)
-    drain(spark, output, order_state=writer)
+    drain(latest, table.upsert, output.path("checkpoints", "order_state"))
     existing = table.read().where(~is_delete()).drop("change_type")
     return existing.withColumn("cancelled", is_true(is_cancelled()))
 
@@ -95,8 +94,8 @@ def stream_hourly_cancellations(
         sums = [F.sum(name).alias(name) for name in added.drop("hour_start").columns]
         hourly.upsert(stack([before, added]).groupBy("hour_start").agg(*sums), batch_id)
 
-    changes = Tables(spark, data_dir).stream("order_changes", files_per_batch)
-    drain(spark, output, hourly_cancellations=changes.writeStream.foreachBatch(count_batch))
+    feed = Tables(spark, data_dir).stream("order_changes", files_per_batch).select(seen.columns)
+    drain(feed, count_batch, output.path("checkpoints", "hourly_cancellations"))
     return hourly.read()
 
 
@@ -125,6 +124,6 @@ def stream_reopened_orders(
         outdated = of_touched_orders(reopened.read(before=batch_id))
         reopened.upsert(find_reopenings(changes), batch_id, clear=outdated)
 
-    feed = Tables(spark, data_dir).stream("order_changes", files_per_batch)
-    drain(spark, output, reopened_orders=feed.writeStream.foreachBatch(revise_orders))
+    feed = Tables(spark, data_dir).stream("order_changes", files_per_batch).select(seen.columns)
+    drain(feed, revise_orders, output.path("checkpoints", "reopened_orders"))
     return reopened.read()

@@ -69,7 +69,8 @@ class ResponseLoader:
     def _newer_replies(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's best reply for each page, unless a later one is loaded already."""
         loaded = near(self._loaded.read(before=batch_id), batch, "pulled_at")
-        offered = lookup(chosen_replies(batch), loaded.withColumnRenamed("response_id", "had"), PAGE)
+        loaded = loaded.withColumnRenamed("response_id", "had")
+        offered = lookup(chosen_replies(batch), loaded, PAGE)
         return offered.where(F.col("had").isNull() | (F.col("had") < F.col("response_id")))
 
 
@@ -83,7 +84,7 @@ def stream_response_ingest(
     output = Destination(spark, destination)
     loader = ResponseLoader(spark, output)
     responses = Tables(spark, data_dir).stream("report_responses", files_per_batch)
-    drain(spark, output, report_lines=responses.writeStream.foreachBatch(loader))
+    drain(responses, loader, output.path("checkpoints", "report_lines"))
     return loader.lines.read()
 
 
@@ -108,6 +109,5 @@ def stream_pull_completion(
         pulls.upsert(pull_states(of_changed_pulls), batch_id)
 
     states = page_states(Tables(spark, data_dir).stream("report_responses", files_per_batch))
-    writer = states.writeStream.outputMode("update").foreachBatch(update_pulls)
-    drain(spark, output, pull_progress=writer)
+    drain(states, update_pulls, output.path("checkpoints", "pull_progress"))
     return pulls.read()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shipstop.operators.ranges import span
 from shipstop.session import apply_defaults
-from shipstop.sinks.destination import Destination
 
 # State has one entry per order or page, so it is kept on disk and not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -19,19 +19,22 @@ STATE_DEFAULTS = {
 }
 
 
-def drain(spark: SparkSession, destination: Destination, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side until they have consumed all input that has arrived."""
-    apply_defaults(spark, STATE_DEFAULTS)
-    queries = []
+def drain(
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], checkpoint: str
+) -> None:
+    """Hand over, batch by batch, all rows that are new or changed since the ``checkpoint``."""
+    apply_defaults(stream.sparkSession, STATE_DEFAULTS)
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", destination.path("checkpoints", name))
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def near(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:

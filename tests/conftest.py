@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from shipstop.operators import ordering
+from shipstop.operators import ordering, salting
 from shipstop.session import build_session
 from tests.datasets import edge_case_tables, messy_tables, write_tables
 
@@ -70,6 +70,15 @@ def force_slices(configure, monkeypatch):
     monkeypatch.setattr(ordering, "_has_hot_group", lambda *_: True)
 
 
+@pytest.fixture
+def force_salting(configure, monkeypatch):
+    """Treat every repeated key as a hot one, and every table as too large to broadcast."""
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(salting, "PIECE_ROWS", 1)
+    monkeypatch.setattr(salting, "MEASURED_SHARE", 1.0)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at the middle scale."""

@@ -198,7 +198,8 @@ class _Messy(Random):
     def changes(self) -> list[tuple]:
         feed = []
         for change_id in self.sample(range(1000), 300):
-            kind, made = self.choice(["insert", "update", "update", "delete", "Delete"]), self.time()
+            kind = self.choice(["insert", "update", "update", "delete", "Delete"])
+            made = self.time()
             delay = timedelta(seconds=self.choice([-1.5, 0, 3600, 3600.9, 3601, 4_000_000]))
             _, number, created, status, *_ = self.order(0)
             entity_id = self.choice([5, self.randint(90, 125), self.randint(90, 125)])
@@ -251,4 +252,5 @@ class _Messy(Random):
             (" 2021-03-01", "2021-03-02 00:00:00"),
             ("", None),
         ]
-        return [(run_id, *window, self.time()) for run_id, window in enumerate(windows + windows[:3])]
+        windows += windows[:3]
+        return [(run_id, *window, self.time()) for run_id, window in enumerate(windows)]

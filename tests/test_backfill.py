@@ -38,9 +38,9 @@ def single_runs(tables, windows) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("windows_per_pass", [2, 1000])
-def test_a_backfill_equals_a_run_per_window(spark, tables, destination, monkeypatch, windows_per_pass):
-    monkeypatch.setattr(backfill, "WINDOWS_PER_PASS", windows_per_pass)
+@pytest.mark.parametrize("per_pass", [2, 1000])
+def test_a_backfill_equals_a_run_per_window(spark, tables, destination, monkeypatch, per_pass):
+    monkeypatch.setattr(backfill, "WINDOWS_PER_PASS", per_pass)
     summaries = backfill.run_backfill(tables, destination)
 
     assert sorted(summaries) == sorted((w.csv_name, len(single_runs(tables, [w]))) for w in WINDOWS)

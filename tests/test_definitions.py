@@ -24,6 +24,16 @@ ORDERING_JOBS = [
     "stock_reallocation",
     "stream_reopened_orders",
 ]
+SALTING_JOBS = [
+    "cancelled_lines",
+    "open_line_outcomes",
+    "reconcile",
+    "refund_worklist",
+    "schedule_blind_spots",
+    "stock_reallocation",
+    "stream_cancellation_alerts",
+    "stream_reconcile",
+]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -38,5 +48,10 @@ def test_result_is_the_same_when_groups_are_split(spark, messy_dir, force_slices
     assert_matches_sql(getattr(jobs, name)(spark, messy_dir), messy_dir, definition(name))
 
 
+@pytest.mark.parametrize("name", SALTING_JOBS)
+def test_result_is_the_same_when_keys_are_salted(spark, messy_dir, force_salting, name):
+    assert_matches_sql(getattr(jobs, name)(spark, messy_dir), messy_dir, definition(name))
+
+
 def test_every_definition_belongs_to_a_job():
     assert STATED - set(jobs.__all__) == {"shared_views"}

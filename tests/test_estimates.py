@@ -101,7 +101,8 @@ def test_the_saved_screen_misses_nothing_and_shows_no_keys(spark, data_dir, tmp_
 
 
 def test_the_sample_takes_a_twentieth_of_each_store(spark, data_dir):
-    population = exactly(data_dir, "SELECT DISTINCT entity_id, store_id, order_no FROM conflict_pairs")
+    reported = "SELECT DISTINCT entity_id, store_id, order_no FROM conflict_pairs"
+    population = exactly(data_dir, reported)
     sizes = Counter(store for _, store, _ in population)
     drawn = rows(jobs.audit_sample(spark, data_dir))
 

@@ -84,8 +84,9 @@ def test_linkage_repairs_damaged_keys_and_doubts_strangers(spark, tmp_path):
     }
     strangers = {(number, sku) for number in numbers[200:250] for sku in baskets.pop(number)}
     intact = [(number, sku) for number in numbers[250:] for sku in baskets[number]]
+    listed = [*truth, *strangers, *intact, (None, "A")]
     tables = {
-        "open_report": [(n, None, None, sku) for n, sku in [*truth, *strangers, *intact, (None, "A")]],
+        "open_report": [(number, None, None, sku) for number, sku in listed],
         "sales_order": [(int(n), n, None, "processing", None, 1, None) for n in baskets],
         "sales_order_item": [(int(n), sku, None) for n in baskets for sku in baskets[n]],
     }
@@ -97,6 +98,8 @@ def test_linkage_repairs_damaged_keys_and_doubts_strangers(spark, tmp_path):
     assert len(strangers & set(accepted)) <= 0.05 * len(strangers)
 
 
-@pytest.mark.parametrize("name", ["cancellation_risk", "cancellation_forecast", "learned_line_linkage"])
+@pytest.mark.parametrize(
+    "name", ["cancellation_risk", "cancellation_forecast", "learned_line_linkage"]
+)
 def test_models_cope_without_data(spark, empty_dir, name):
     assert getattr(jobs, name)(spark, empty_dir).isEmpty()

@@ -20,7 +20,8 @@ def levenshtein(one: str, other: str) -> int:
     for row, a in enumerate(one, start=1):
         current = [row]
         for place, b in enumerate(other):
-            current.append(min(previous[place] + (a != b), previous[place + 1] + 1, current[-1] + 1))
+            replaced, dropped = previous[place] + (a != b), previous[place + 1] + 1
+            current.append(min(replaced, dropped, current[-1] + 1))
         previous = current
     return previous[-1]
 

@@ -52,10 +52,8 @@ def test_running_totals_match_a_loop(spark, request, split):
     if split:
         request.getfixturevalue("force_slices")
     draw = Random(3)
-    values = [
-        (draw.choice([None, 1, 1, 1, 1, 2, 3, 100 + step]), step, draw.choice([None, *range(-5, 6)]))
-        for step in range(200)
-    ]
+    groups = [draw.choice([None, 1, 1, 1, 1, 2, 3, 100 + step]) for step in range(200)]
+    values = [(group, n, draw.choice([None, *range(-5, 6)])) for n, group in enumerate(groups)]
     expected = []
     for group, step, value in values:
         peers = [(s, v) for g, s, v in values if g == group and v is not None]

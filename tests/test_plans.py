@@ -10,7 +10,7 @@ from shipstop.date_window import DEFAULT_WINDOW
 from shipstop.operators import joins
 from shipstop.plans.lines import conflicts
 from shipstop.sources.tables import Tables
-from tests.support import executed_plan
+from tests.support import executed_plan, rows
 
 
 @pytest.fixture
@@ -58,8 +58,36 @@ def test_payloads_are_read_once(spark, sample_dir, name):
     ],
     ids=["keep", "drop", "flag", "lookup", "left join", "join then group"],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(spark, as_if_large, join):
+def test_a_hot_key_is_split_even_without_salt(spark, as_if_large, monkeypatch, join):
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *_: {})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     hot = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     other = spark.range(0, 90_000, 2, numPartitions=4).toDF("key")
     assert "skew=true" in executed_plan(join(hot, other))
+
+
+@pytest.mark.parametrize("hot_side", ["report", "items"])
+def test_identical_copies_are_reconciled_by_many_tasks(spark, configure, hot_side):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def order_ids(side):
+        copies = (F.col("id") % 3 == 0) & F.lit(side == hot_side)
+        order_id = F.when(copies, 0).otherwise(F.col("id")).alias("id")
+        return spark.range(600_000, numPartitions=32).select(order_id)
+
+    report = order_ids("report").select(
+        F.col("id").alias("sales_order_no"),
+        F.lit("'1/3/2021 0:0:0'").alias("requested_delivery_date"),
+        F.lit("Mug").alias("item_name"),
+        F.lit("A").alias("item_code"),
+    )
+    orders = order_ids("orders").selectExpr(
+        "id entity_id", "id increment_id", "TIMESTAMP_NTZ '2021-3-1' created_at", "'closed' status"
+    )
+    items = order_ids("items").selectExpr("id order_id", "'A' sku", "1 qty_ordered")
+
+    found = conflicts(report, orders, items, DEFAULT_WINDOW)
+    per_task = [count for _, count in rows(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600_000
+    assert max(per_task) < 0.15 * 600_000

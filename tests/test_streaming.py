@@ -1,4 +1,4 @@
-"""A stream ends with the result of its definition, however its input arrives and whenever it stops."""
+"""A stream ends with its defined result, however its input arrives and whenever it stops."""
 
 from random import Random
 
@@ -14,12 +14,13 @@ from tests.support import assert_matches_sql, rows
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 FEEDS = ("open_report", "report_responses", "order_changes")
 
-# For each stream that writes its own tables, the one that a batch writes last.
+# For each stream, the table that a batch writes last.
 LAST_TABLES = {
     "stream_cancellation_alerts": "alerts",
     "stream_hourly_cancellations": "hourly_cancellations",
     "stream_order_state": "order_state",
     "stream_pull_completion": "pull_progress",
+    "stream_reconcile": "conflicts",
     "stream_reopened_orders": "reopened_orders",
     "stream_response_ingest": "report_lines",
 }
