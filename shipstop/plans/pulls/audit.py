@@ -64,7 +64,7 @@ def payload_rows(spark: SparkSession, data_dir: str, destination: str | None = N
     """Expand the CSV inside all stored replies into rows, setting malformed records aside."""
     records = materialize(page_records(Tables(spark, data_dir).responses))
     output = Destination(spark, destination)
-    output.quarantine(malformed(records, "response_id"), "payload_rows", "malformed_records")
+    output.quarantine("payload_rows", malformed_records=malformed(records, "response_id"))
     return well_formed(records).select(*PAGE, "record_no", *REPORT_FIELDS)
 
 

@@ -73,7 +73,8 @@ def report_validation(
     )
     output.store(usable, "usable_lines")
     rejected = checked.where(~is_usable).select(*REPORT_FIELDS, "reasons")
-    return output.quarantine(rejected, "report_validation")
+    (quarantined,) = output.quarantine("report_validation", broken_rules=rejected)
+    return quarantined
 
 
 def shop_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +15,10 @@ from shipstop import schemas
 from shipstop.date_window import OUTPUT_NAME_PATTERN, DateWindow, output_name
 from shipstop.functions.dates import day_ceiling
 from shipstop.operators.intervals import WINDOW, join_windows
-from shipstop.plans.lines import CONFLICT, Rules, conflicts
-from shipstop.plans.reconciliation.job import quarantine_unreadable, run_reconciliation
+from shipstop.plans.lines import CONFLICT, Rules, conflicts, unreadable_times
+from shipstop.plans.reconciliation.job import run_reconciliation
 from shipstop.plans.reconciliation.requests import invalid_requests, requested_windows
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination, Summary
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
@@ -26,9 +26,6 @@ from shipstop.storage import materialize
 # More windows than this are published in several passes.
 WINDOWS_PER_PASS = 1_000
 
-# A short window does not fill a cluster, so several are written at a time.
-PARALLEL_WRITES = 8
-
 SECOND_QUARTER = (
     DateWindow.parse("2021-04-01", "2021-04-30"),
     DateWindow.parse("2021-05-01", "2021-05-31"),
@@ -46,9 +43,8 @@ def conflicts_by_window(
     every window that holds both its due time and the day its order was created.
     """
     starts, ends = [window.start for window in windows], [window.end for window in windows]
-    found = conflicts(
-        report, orders, items, DateWindow(min(starts), max(ends)), keep=("created_at",)
-    )
+    overall = DateWindow(min(starts), max(ends))
+    found = conflicts(report, orders, items, overall, keep=("created_at",))
     bounds = pa.table([range(len(windows)), starts, ends], ["window_no", *WINDOW])
     created = F.col("created_at").cast("date")
     return join_windows(
@@ -67,13 +63,12 @@ def publish_windows(
     # Rebalancing gathers a small window into one file and still splits a large one.
     staged = materialize(found.hint("rebalance", "window_no"), "window_no")
 
-    @inheritable_thread_target(staged.sparkSession)
     def publish(number: int) -> Summary:
         rows = staged.where(F.col("window_no") == number).select(CONFLICT)
         return destination.publish(rows, windows[number].csv_name)
 
-    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-        return list(pool.map(publish, range(len(windows))))
+    writes = [partial(publish, number) for number in range(len(windows))]
+    return side_by_side(staged.sparkSession, *writes)
 
 
 def run_backfill(tables: Tables, destination: Destination, resume: bool = False) -> list[Summary]:
@@ -87,8 +82,11 @@ def run_backfill(tables: Tables, destination: Destination, resume: bool = False)
         windows = (window for window in windows if not destination.summary(window.csv_name))
     pending = list(islice(windows, WINDOWS_PER_PASS))
     if pending or not resume:
-        destination.quarantine(invalid_requests(tables.requests), "backfill", "invalid_requests")
-        quarantine_unreadable(tables.report, destination, "backfill")
+        destination.quarantine(
+            "backfill",
+            invalid_requests=invalid_requests(tables.requests),
+            unreadable_times=unreadable_times(tables.report),
+        )
 
     published: list[Summary] = []
     while pending:

@@ -23,6 +23,7 @@ from shipstop.plans.lines import (
     typed_items,
     unreadable_times,
 )
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination, Summary
 from shipstop.sources.csv_files import read_report_files
 from shipstop.sources.responses import PULL, latest_complete_pulls, page_records
@@ -60,9 +61,12 @@ def run_reconciliation(
     Report rows without a readable due time are quarantined. If ``strict``, any of them that has
     a due text stops the run before the published result is touched.
     """
-    items = items_around(cancelled_orders(orders, window, rules), items)
-    result = conflicts(report, orders, items, window, rules)
-    set_aside = quarantine_unreadable(report, destination, window.csv_name)
+    selected = cancelled_orders(orders, window, rules)
+    result, (set_aside,) = side_by_side(
+        report.sparkSession,
+        lambda: conflicts(report, orders, items_around(selected, items), window, rules),
+        lambda: destination.quarantine(window.csv_name, unreadable_times=unreadable_times(report)),
+    )
     if strict and (example := set_aside.select("requested_delivery_date").dropna().first()):
         raise UnreadableTimeError(
             f"unreadable due times such as {example[0]!r}; see {destination.path('quarantine')}"
@@ -70,11 +74,6 @@ def run_reconciliation(
     return destination.publish(result, window.csv_name)
 
 
-def quarantine_unreadable(report: DataFrame, destination: Destination, run: str) -> DataFrame:
-    """Set the report rows without a readable due time aside, under the name of the ``run``."""
-    return destination.quarantine(unreadable_times(report), run, "unreadable_times")
-
-
 def reconcile(
     spark: SparkSession,
     data_dir: str,
@@ -126,16 +125,16 @@ def reconcile_responses(
     Sites without one are listed in the quarantine, as are malformed records.
     """
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
-    name = window.csv_name
     pulls = materialize(latest_complete_pulls(tables.responses).select(PULL))
-    unread_sites = pulls.where(F.col("pulled_at").isNull()).select("site_id")
-    output.quarantine(unread_sites, name, "sites_without_complete_pull")
-
     records = materialize(page_records(tables.responses, pulls))
-    output.quarantine(malformed(records, "site_id", "response_id"), name, "malformed_records")
+    output.quarantine(
+        window.csv_name,
+        sites_without_complete_pull=pulls.where(F.col("pulled_at").isNull()).select("site_id"),
+        malformed_records=malformed(records, "site_id", "response_id"),
+    )
     report = well_formed(records).select("site_id", *schemas.REPORT_FIELDS)
     run_reconciliation(report, tables.orders, tables.items, window, output)
-    return output.reopen(f"site_id bigint, {schemas.CONFLICTS}", name)
+    return output.reopen(f"site_id bigint, {schemas.CONFLICTS}", window.csv_name)
 
 
 def reconcile_indexed_export(
@@ -161,7 +160,8 @@ def open_lines(
 ) -> DataFrame:
     """Stage the warehouse side: typed lines due in the window, with unreadable times set aside."""
     report = Tables(spark, data_dir).report
-    quarantine_unreadable(report, Destination(spark, destination), "open_lines")
+    output = Destination(spark, destination)
+    output.quarantine("open_lines", unreadable_times=unreadable_times(report))
     return due_lines(report, window, rules)
 
 

@@ -83,8 +83,9 @@ def load_report_files(spark: SparkSession, folder: str, destination: Destination
     Files with a foreign header and malformed records are listed in the quarantine.
     """
     scan = scan_report_files(spark, folder)
-    destination.quarantine(scan.rejected_files, "report_files", "rejected_files")
-    destination.quarantine(scan.malformed_records, "report_files", "malformed_records")
+    destination.quarantine(
+        "report_files", rejected_files=scan.rejected_files, malformed_records=scan.malformed_records
+    )
     return scan.rows
 
 

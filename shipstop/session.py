@@ -1,9 +1,12 @@
-"""Spark settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and running actions concurrently."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Adaptive execution splits the hot partitions of a join. By default it declines when a later
@@ -12,6 +15,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A small write does not fill a cluster, so up to this many run at a time.
+CONCURRENT_ACTIONS = 8
+
+Result = TypeVar("Result")
+
 
 def apply_defaults(
     spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS
@@ -32,3 +40,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions concurrently, and return their results once all are done."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        # Each thread inherits the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

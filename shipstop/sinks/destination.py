@@ -2,16 +2,17 @@
 
 ::
 
-    <destination>/<name>.csv/part-*.csv       a published result
-    <destination>/summaries/<name>.json       its summary, there only while the result is whole
-    <destination>/quarantine/<...>/           rows that were set aside, as Parquet
-    <destination>/<table>/                    other tables, as Parquet
+    <destination>/<name>.csv/part-*.csv         a published result
+    <destination>/summaries/<name>.json         its summary, blank unless the result is whole
+    <destination>/quarantine/<run>/<reason>/    rows that were set aside, as Parquet
+    <destination>/<table>/                      other tables, as Parquet
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipstop import schemas, storage
+from shipstop.session import side_by_side
 from shipstop.sinks.csv_files import LINE_END, write_csv
 from shipstop.sources.csv_files import read_csv
 
@@ -65,9 +67,13 @@ class Destination:
         """Write ``df`` as a Parquet table in place of an earlier one, and reopen it."""
         return storage.write_table(df, self.path(*names))
 
-    def quarantine(self, df: DataFrame, *names: str) -> DataFrame:
-        """Set rows aside under ``names``, in place of those of an earlier run, and reopen them."""
-        return self.store(df, "quarantine", *names)
+    def quarantine(self, run: str, **rows_by_reason: DataFrame) -> list[DataFrame]:
+        """Set rows aside under the name of a ``run``, replacing its earlier ones; reopen them."""
+        writes = [
+            partial(self.store, rows, "quarantine", run, reason)
+            for reason, rows in rows_by_reason.items()
+        ]
+        return side_by_side(self._spark, *writes)
 
     def summary(self, csv_name: str) -> Summary | None:
         """The summary of a finished output; ``None`` if it is missing or unfinished."""

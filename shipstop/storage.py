@@ -111,5 +111,5 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
 
 def _locate(spark: SparkSession, uri: str):
     """The Hadoop file system and path for ``uri``; PySpark has no wrapper for them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
