@@ -17,6 +17,10 @@ DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 # A due time in the warehouse report, 'd/M/yyyy H:m:s' with its single quotes.
 DUE_TIME_PATTERN = r"\A'(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?:\d\d?)'\z"
 
+# Its longest form, and the start and length there of day, month, year and the clock with its space.
+_PADDED_DUE_TIME = "'dd/MM/yyyy HH:mm:ss'"
+_PADDED_PLACES = ((2, 2), (5, 2), (8, 4), (12, 9))
+
 
 def parse_date(text: Column) -> Column:
     """The day written ``yyyy-M-d``; null for any other text and for impossible days."""
@@ -25,7 +29,12 @@ def parse_date(text: Column) -> Column:
 
 def parse_due_time(text: Column) -> Column:
     """The time written ``'d/M/yyyy H:m:s'``; null for any other text and for impossible times."""
-    year_first = F.regexp_replace(text, DUE_TIME_PATTERN, "$3-$2-$1 $4")
+    # Nearly all texts are fully padded, and cutting those by position is several times faster.
+    day, month, year, clock = (text.substr(*place) for place in _PADDED_PLACES)
+    year_first = F.when(
+        F.octet_length(text) == len(_PADDED_DUE_TIME),
+        F.concat(year, F.lit("-"), month, F.lit("-"), day, clock),
+    ).otherwise(F.regexp_replace(text, DUE_TIME_PATTERN, "$3-$2-$1 $4"))
     return F.when(text.rlike(DUE_TIME_PATTERN), year_first.try_cast("timestamp_ntz"))
 
 

@@ -24,22 +24,16 @@ def text_key(df: DataFrame, name: str) -> Column:
     return named(name).cast("string")
 
 
-def upper_ascii(text: Column) -> Column:
-    """Upper-case the letters a to z and no others."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    slow_path = F.translate(text, ascii_lowercase, ascii_uppercase)
-    return F.when(is_ascii, F.upper(text)).otherwise(slow_path)
-
-
 def clean_key(text: Column) -> Column:
     """Undo what spreadsheets do to a key.
 
     Outer spaces and letter case are dropped. A key made of digits also loses its leading zeros
     and a final ``.0``.
     """
-    plain = upper_ascii(F.trim(text))
-    number = F.regexp_replace(plain, r"\A(?:0(?=\d))*+(\d++)(?:\.0)?\z", "$1")
-    return F.when(plain.startswith("0") | plain.endswith(".0"), number).otherwise(plain)
+    plain = F.trim(text)
+    digits = F.ltrim(F.substring_index(plain, ".", 1), F.lit("0"))
+    number = F.when(digits == "", "0").otherwise(digits)
+    return F.when(plain.rlike(r"\A\d++(?:\.0)?\z"), number).otherwise(_upper_ascii(plain))
 
 
 def is_blank(text: Column) -> Column:
@@ -50,3 +44,9 @@ def is_blank(text: Column) -> Column:
 def whole_quantity(quantity: Column) -> Column:
     """The quantity truncated toward zero; null stays null."""
     return quantity.cast("bigint")
+
+
+def _upper_ascii(text: Column) -> Column:
+    """Upper-case the letters a to z and no others. Most keys have none, and are not rebuilt."""
+    translated = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(text.rlike("[a-z]"), translated).otherwise(text)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shipstop.functions.keys import upper_ascii
-
 # The shop's statuses: orders that must not ship, orders that still may, and paid orders.
 CANCELLED = ("canceled", "closed")
 LIVE = ("pending", "processing", "holded")
@@ -23,7 +22,7 @@ def has_status(status: Column, wanted: Sequence[str], lenient: bool = False) ->
     """
     if not lenient:
         return status.isin(*wanted)
-    return upper_ascii(F.rtrim(status)).isin(*[upper_ascii(F.lit(name)) for name in wanted])
+    return status.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, wanted))}) *\z")
 
 
 def is_cancelled(status: Column | str = "status") -> Column:

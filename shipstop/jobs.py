@@ -10,13 +10,10 @@ from shipstop.plans.analytics.conflicts import (
 from shipstop.plans.diagnostics.coverage import open_line_outcomes, schedule_blind_spots
 from shipstop.plans.diagnostics.keys import key_balance, unknown_orders, unsent_order_lines
 from shipstop.plans.diagnostics.spelling import near_miss_keys, sku_typo_candidates
+from shipstop.plans.estimates.lead_times import approx_lead_times
 from shipstop.plans.estimates.sampling import audit_sample
 from shipstop.plans.estimates.screen import cancelled_key_screen
-from shipstop.plans.estimates.sketches import (
-    approx_heavy_skus,
-    approx_lead_times,
-    approx_window_sizes,
-)
+from shipstop.plans.estimates.sketches import approx_heavy_skus, approx_window_sizes
 from shipstop.plans.feed.changes import feed_lateness, order_status_history
 from shipstop.plans.feed.merges import conflict_ledger_merge, copy_refresh, order_upsert
 from shipstop.plans.graphs.families import item_code_families

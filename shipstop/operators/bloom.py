@@ -31,7 +31,7 @@ class BloomFilter(NamedTuple):
     def build(cls, rows: DataFrame, keys: Sequence[str]) -> BloomFilter:
         """A filter sized for the distinct ``keys`` of ``rows``."""
         hashes = rows.select(F.xxhash64(*keys).alias("hash")).distinct()
-        hashes, count = materialize_counting(hashes, F.lit(True))
+        hashes, count = materialize_counting(hashes)
         length = count // KEYS_PER_WORD + 1
         by_word = hashes.groupBy(F.pmod("hash", F.lit(length)).alias("word"))
         return cls(by_word.agg(F.bit_or(_mask(F.col("hash"))).alias("bits")), length)

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges, moved = materialize_counting(edges.distinct(), F.lit(True))
+    edges, moved = materialize_counting(edges.distinct())
     while moved:
         edges, moved = materialize_counting(_small_star(_large_star(edges)), F.col("moved"))
     return edges.select("node", "root")

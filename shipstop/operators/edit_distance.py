@@ -35,7 +35,7 @@ def close_pairs(
     sizes = stack([probes, targets]).groupBy(*group)
     smaller_side = F.least(F.count("probe"), F.count("target")).alias("texts")
     crowded, crowded_count = materialize_counting(
-        sizes.agg(smaller_side).where(F.col("texts") > DIRECT_PARTNERS), F.lit(True)
+        sizes.agg(smaller_side).where(F.col("texts") > DIRECT_PARTNERS)
     )
     if not crowded_count:
         return _verified(probes.join(targets, group), max_distance)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
 from shipstop.operators.salting import HotKeys, add_salt, find_hot_keys
+from shipstop.operators.sizing import is_small, measure
 
 _KEY = "_lookup_key"
 
@@ -28,6 +29,50 @@ def salted_join(
     return left.join(right, [*keys, *row, *column]).drop("_row", "_column")
 
 
+class ChildJoin:
+    """Joins a selection of parents, such as orders, to the far larger table of their children.
+
+    The parents are measured first. Only children within the range of their keys are read, and
+    keys rise with time, so a recent week skips almost the whole table. If the parents fit in
+    memory, they are broadcast and the children stay where they are. If not, both are shuffled
+    and the parents with the most children are salted.
+    """
+
+    def __init__(self, parents: DataFrame, children: DataFrame, key: str) -> None:
+        self._parents, self._children, self._keys = parents, children, [key]
+        self._is_broadcast = is_small(parents)
+        if not self._is_broadcast:
+            extent = measure(parents, key)
+            self._children = children.where(F.col(key).between(extent.least, extent.greatest))
+            self._is_broadcast = extent.fits_broadcast
+
+    def inner(self) -> DataFrame:
+        """Each child of the parents, with its parent's columns."""
+        return self._join(self._children, None if self._is_broadcast else self._hot_parents)
+
+    def left(self) -> DataFrame:
+        """``inner``, followed by the parents without children.
+
+        An outer join would give the same rows, but its right side can be neither split nor
+        salted, and its left side cannot be broadcast.
+        """
+        return stack([self.inner(), drop_matches(self._parents, self._children, self._keys)])
+
+    def hot_keys(self, parent_column: str, child_column: str) -> HotKeys:
+        """The hot pairs of values in ``inner``, estimated without computing it."""
+        if not (self._hot_parents or find_hot_keys(self._parents, [parent_column])):
+            return {}
+        return find_hot_keys(self._children, [parent_column, child_column], self._join)
+
+    @cached_property
+    def _hot_parents(self) -> HotKeys:
+        return find_hot_keys(self._children, self._keys)
+
+    def _join(self, children: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        parents = F.broadcast(self._parents) if self._is_broadcast else self._parents
+        return salted_join(parents, children, self._keys, hot_right=hot)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -71,16 +116,6 @@ def flag_matches(
     return lookup(rows, found, keys, hot=hot).withColumn(name, is_true(F.col(name)))
 
 
-def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left outer join that stays parallel when one parent has most of the children.
-
-    The right side of an outer join can be neither split nor salted, but that of an inner one
-    can. So this is an inner join, followed by the parents without children.
-    """
-    families = salted_join(parents, children, keys, hot_right=find_hot_keys(children, keys))
-    return stack([families, drop_matches(parents, children, keys)])
-
-
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``parts``, matched by column name; columns a part lacks are null.
 

@@ -1,8 +1,8 @@
 """Row numbers and running totals that never put a whole table or a hot group into one task.
 
-Rows are range-partitioned into sorted *slices* and stored, which fixes their places for good.
-Each slice is then processed on its own, and a short table with a row or two per slice carries
-what the other slices add.
+Such rows are range-partitioned into *slices* and stored, which fixes their slices for good. Each
+slice is then processed on its own, and a short table with a row or two per slice carries what
+the other slices add.
 """
 
 from __future__ import annotations
@@ -10,20 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import named, or_zero
+from shipstop.operators.salting import MEASURED_SHARE
 from shipstop.session import shuffle_partitions
 from shipstop.storage import materialize
 
 # A group of up to this many rows is never worth splitting.
 SMALL_GROUP_ROWS = 10_000
 
-_SLICE, _PLACE, _ORIGIN, _GROUP = "_slice", "_place", "_origin", "_group"
+_SLICE, _PLACE, _ORIGIN, _PIECE = "_slice", "_place", "_origin", "_piece"
 
 
 class SortKey(NamedTuple):
@@ -63,42 +63,49 @@ def total_order(df: DataFrame, order: Order) -> list[SortKey]:
 
 def number_rows(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Prepend a column ``name`` that counts the rows from ``start`` in ``order``, without gaps."""
-    sliced = _sorted_slices(df, total_order(df, order))
+    keys = total_order(df, order)
+    # The lower 33 bits of the generated id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    in_order = _ranges(df, keys).sortWithinPartitions(*[key.column() for key in keys])
+    sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+
     # One row per slice, and there are no more slices than shuffle partitions.
-    sizes = dict(sorted(sliced.groupBy(_SLICE).count().collect()))
-    firsts = list(accumulate(sizes.values(), initial=start))[:-1]
-    offsets = pa.table(
-        {_SLICE: pa.array(list(sizes), pa.int32()), "_first": pa.array(firsts, pa.int64())}
-    )
-    numbered = sliced.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), _SLICE)
-    return numbered.select((F.col("_first") + F.col(_PLACE)).alias(name), *map(named, df.columns))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    slices = range(max(sizes, default=0))
+    firsts = F.lit(list(accumulate((sizes.get(each, 0) for each in slices), initial=start)))
+    number = F.get(firsts, _SLICE) + F.col(_PLACE)
+    return sliced.select(number.alias(name), *map(named, df.columns))
 
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """An aggregate of ``value`` over the rows of a group before, or after, the current one."""
+    """An aggregate of ``value`` over a group's rows before or after the current one, or all.
+
+    ``combine`` merges the aggregate within a slice with the same aggregate over the slices.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    after: bool = False
+    rows: Literal["before", "after", "all"] = "before"
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[SortKey]) -> Column:
         """Apply the aggregate to ``value`` as a window function."""
         # Spark recomputes a following frame for every row, so look backward in reverse order.
-        keys = [key.flipped() if self.after else key for key in order]
+        keys = [key.flipped() if self.rows == "after" else key for key in order]
         window = Window.partitionBy(*partition).orderBy(*[key.column() for key in keys])
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        last = Window.unboundedFollowing if self.rows == "all" else -1
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; 0 if there are none."""
-    return Running(value, F.sum, _add)
+    return Running(value, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
 
 
-def sum_after(value: Column) -> Running:
-    """The sum over the later rows; 0 if there are none."""
-    return Running(value, F.sum, _add, after=True)
+def sum_of_group(value: Column) -> Running:
+    """The sum over all rows of the group; 0 if all values are null."""
+    return Running(value, F.sum, lambda own, carried: F.coalesce(carried, own, F.lit(0)), "all")
 
 
 def max_before(value: Column) -> Running:
@@ -108,7 +115,7 @@ def max_before(value: Column) -> Running:
 
 def min_after(value: Column) -> Running:
     """The least later value."""
-    return Running(value, F.min, F.least, after=True)
+    return Running(value, F.min, F.least, "after")
 
 
 @dataclass(frozen=True, eq=False)
@@ -119,68 +126,69 @@ class OrderedGroups:
     sequence. Null is a group like any other.
     """
 
-    _rows: DataFrame
+    _whole_groups: DataFrame
     _group: list[str]
     _order: list[SortKey]
-    _split_groups: DataFrame | None = None
+    _slices: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        if self._slices is None:
+            return self._whole_groups
+        return self._whole_groups.unionByName(self._slices.drop(_SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later running totals see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+        slices = None if self._slices is None else self._slices.where(condition)
+        return replace(self, _whole_groups=self._whole_groups.where(condition), _slices=slices)
 
     def with_running(self, **totals: Running) -> OrderedGroups:
         """Add one column for each running total."""
-        is_split = self._split_groups is not None
-        partition = [*self._group, _SLICE] if is_split else self._group
-        rows = self._rows.withColumns(
-            {name: run.over(run.value, partition, self._order) for name, run in totals.items()}
+        whole_groups = self._whole_groups.withColumns(
+            {
+                name: run.combine(run.over(run.value, self._group, self._order), F.lit(None))
+                for name, run in totals.items()
+            }
         )
-        columns = rows.columns
-        carried = dict.fromkeys(totals, F.lit(None))
-        if is_split:
-            carries = F.broadcast(self._carries(totals))
-            rows = self._with_packed_group(rows).join(carries, [_GROUP, _SLICE], "left")
-            carried = {name: F.col(f"_carried_{name}") for name in totals}
-        rows = rows.withColumns(
-            {name: run.combine(F.col(name), carried[name]) for name, run in totals.items()}
+        slices = None if self._slices is None else self._across_slices(self._slices, totals)
+        return replace(self, _whole_groups=whole_groups, _slices=slices)
+
+    def _across_slices(self, slices: DataFrame, totals: dict[str, Running]) -> DataFrame:
+        """Total each piece of a hot group on its own, and add what its other pieces carry over."""
+        piece, packed = [*self._group, _SLICE], F.struct(*self._group, _SLICE)
+        pieces = slices.groupBy(piece).agg(
+            *[run.aggregate(run.value).alias(name) for name, run in totals.items()]
         )
-        return replace(self, _rows=rows.select(*columns))
-
-    def _carries(self, totals: dict[str, Running]) -> DataFrame:
-        """What the other slices add to each piece of a split group: under two rows per slice."""
-        pieces = (
-            self._with_packed_group(self._rows)
-            .join(F.broadcast(self._split_groups), _GROUP, "left_semi")
-            .groupBy(_GROUP, _SLICE)
-            .agg(*[run.aggregate(run.value).alias(name) for name, run in totals.items()])
+        carried = {name: f"_carried_{name}" for name in totals}
+        carries = pieces.select(
+            packed.alias(_PIECE),
+            *[
+                run.over(F.col(name), self._group, [SortKey(_SLICE)]).alias(carried[name])
+                for name, run in totals.items()
+            ],
         )
-        carried = [
-            run.over(F.col(name), [_GROUP], [SortKey(_SLICE)]).alias(f"_carried_{name}")
-            for name, run in totals.items()
-        ]
-        return pieces.select(_GROUP, _SLICE, *carried)
-
-    def _with_packed_group(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_GROUP, F.struct(*self._group))
+        own = {name: run.over(run.value, piece, self._order) for name, run in totals.items()}
+        combined = {
+            name: run.combine(F.col(name), F.col(carried[name])) for name, run in totals.items()
+        }
+        # There are fewer pieces than twice the number of shuffle partitions.
+        joined = slices.withColumns(own).join(F.broadcast(carries), packed == F.col(_PIECE))
+        return joined.withColumns(combined).drop(_PIECE, *carried.values())
 
 
 def ordered_groups(df: DataFrame, group: Sequence[str], order: Order) -> OrderedGroups:
-    """Prepare ``df`` for running totals per ``group``.
+    """Prepare ``df`` for running totals per ``group``. It is read more than once.
 
-    One pass over the group columns measures the groups. If none outweighs an average shuffle
-    partition, plain windows do the work. Otherwise the rows are cut into slices.
+    Groups that outweigh an average shuffle partition are cut into slices. Plain windows do the
+    work for all others.
     """
     group, order = list(group), sort_keys(order)
-    if not _has_hot_group(df, group):
+    is_hot = _in_hot_group(df, group)
+    if is_hot is None:
         return OrderedGroups(df, group, order)
-    sliced = _sorted_slices(df, sort_keys(group) + order)
-    # A group can span slices only if it opens one of them: at most one row per slice.
-    split_groups = sliced.where(F.col(_PLACE) == 0).select(F.struct(*group).alias(_GROUP))
-    return OrderedGroups(sliced.drop(_PLACE), group, order, split_groups)
+    ranged = _ranges(df.where(is_hot), sort_keys(group) + order)
+    slices = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedGroups(df.where(~is_hot), group, order, slices)
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -189,27 +197,25 @@ def number_within(df: DataFrame, group: Sequence[str], order: Order, name: str)
     return counted.rows().withColumn(name, F.col(name) + 1)
 
 
-def _has_hot_group(df: DataFrame, group: Sequence[str]) -> bool:
-    sizes = df.groupBy(*group).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(or_zero(F.max("_rows")), or_zero(F.sum("_rows"))).first()
-    return largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(df.sparkSession))
+def _in_hot_group(df: DataFrame, group: Sequence[str]) -> Column | None:
+    """A test for the rows of the groups that are estimated to be hot; ``None`` if none is."""
+    tasks, group_hash = shuffle_partitions(df.sparkSession), F.xxhash64(*group)
+    measured = df.sample(MEASURED_SHARE, seed=0).select(group_hash.alias("hash"))
+    large = measured.rollup("hash").count().where(f"count > {SMALL_GROUP_ROWS * MEASURED_SHARE}")
+    # The total comes under a null hash, and fewer groups than tasks can outweigh an average task.
+    sizes = dict(large.orderBy(F.desc("count"), "hash").take(tasks))
+    total = sizes.pop(None, 0)
+    hot = [each for each, rows in sizes.items() if rows > total / tasks]
+    return group_hash.isin(hot) if hot else None
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
-    """Store the rows in consecutive sorted slices, each row with its slice and place in it."""
+def _ranges(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
+    """Partition the rows into consecutive ranges of ``order``."""
     keys = [key.column() for key in order]
-    # Ranging over the source partition too lets a large run of tied rows span many slices. Their
-    # number is fixed, or adaptive execution would merge slices of well-compressed copies again.
-    ranged = (
+    # Ranging over the source partition too lets a large run of tied rows span many ranges. Their
+    # number is fixed, or adaptive execution would merge ranges of well-compressed copies again.
+    return (
         df.withColumn(_ORIGIN, F.spark_partition_id())
         .repartitionByRange(shuffle_partitions(df.sparkSession), *keys, _ORIGIN)
         .drop(_ORIGIN)
-        .sortWithinPartitions(*keys)
     )
-    # The lower 33 bits of the generated id count the rows of a partition.
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
-
-
-def _add(left: Column, right: Column) -> Column:
-    return or_zero(left) + or_zero(right)

@@ -14,7 +14,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import named
+from shipstop.functions.columns import named, or_zero
+from shipstop.operators.sizing import is_small
 from shipstop.session import shuffle_partitions
 
 # A key with more rows than this is cut into pieces of about this size, at most one per task.
@@ -38,9 +39,9 @@ def find_hot_keys(
     """Estimate which ``keys`` of ``prepare(table)`` need salting.
 
     ``table`` should be a plain scan. Costly steps belong in ``prepare``, which sees only the
-    measured rows. A table that one task reads whole has nothing to spread, and is not measured.
+    measured rows. A table small enough to broadcast has nothing to spread, and is not measured.
     """
-    if table.rdd.getNumPartitions() <= 1:
+    if is_small(table):
         return {}
     measured = prepare(table.sample(MEASURED_SHARE, seed=0))
     piece = PIECE_ROWS * MEASURED_SHARE
@@ -63,10 +64,10 @@ def add_salt(
     pieces_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     # Both sides must hash a key alike, even if one of them holds it in a narrower type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    pieces = F.coalesce(F.try_element_at(pieces_by_key, key_hash), F.lit(1))
+    pieces = F.try_element_at(pieces_by_key, key_hash)
     lot = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
     return (
-        rows.withColumn(salt, F.pmod(lot, pieces).cast("int")),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        rows.withColumn(salt, or_zero(F.pmod(lot, pieces)).cast("int")),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), or_zero(pieces - 1)))),
         [salt],
     )

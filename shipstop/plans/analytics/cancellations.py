@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shipstop.functions.columns import or_zero
 from shipstop.functions.dates import seconds_between, week_start
 from shipstop.functions.statuses import is_cancelled
-from shipstop.operators.ordering import ordered_groups, sum_after, sum_before
+from shipstop.operators.ordering import ordered_groups, sum_before, sum_of_group
 from shipstop.plans.lines import shop_lines
 from shipstop.sources.tables import Tables
 
@@ -40,13 +40,13 @@ def weekly_cohorts(orders: DataFrame) -> DataFrame:
         )
     )
     ranked = ordered_groups(histogram, ["week_start"], ["delay"]).with_running(
-        shorter=sum_before(F.col("delays")), longer=sum_after(F.col("delays"))
+        shorter=sum_before(F.col("delays")), all_delays=sum_of_group(F.col("delays"))
     )
     within = {
         f"within_{days}d": F.when(F.col("delay") <= days * SECONDS_PER_DAY, F.col("delays"))
         for days in COHORT_DAYS
     }
-    reaches_half = F.expr("shorter + delays >= longer")
+    reaches_half = F.expr("2 * (shorter + delays) >= all_delays")
     return (
         ranked.rows()
         .groupBy("week_start")

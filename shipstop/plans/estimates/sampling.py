@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.operators.joins import keep_matches
-from shipstop.operators.ordering import ordered_groups, sum_after, sum_before
+from shipstop.operators.ordering import ordered_groups, sum_before, sum_of_group
 from shipstop.plans.lines import KEY, cancelled_orders, due_lines, shop_lines
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
@@ -21,11 +21,10 @@ def sample_by_store(orders: DataFrame, one_in: int, seed: int) -> DataFrame:
     """
     lots = materialize(orders.withColumn("lot", F.xxhash64(F.lit(seed), "entity_id")))
     ranked = ordered_groups(lots, ["store_id"], ["lot", "entity_id"]).with_running(
-        ahead=sum_before(F.lit(1)), behind=sum_after(F.lit(1))
+        ahead=sum_before(F.lit(1)), group_size=sum_of_group(F.lit(1))
     )
-    group_size = F.col("ahead") + 1 + F.col("behind")
-    drawn = ranked.where(F.col("ahead") * one_in < group_size).rows()
-    return drawn.select(*orders.columns, group_size.alias("group_size"))
+    drawn = ranked.where(F.col("ahead") * one_in < F.col("group_size")).rows()
+    return drawn.select(*orders.columns, "group_size")
 
 
 def audit_sample(

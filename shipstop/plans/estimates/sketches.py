@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstop.functions.dates import seconds_between
 from shipstop.operators.intervals import WINDOW, join_windows
-from shipstop.operators.joins import salted_join
-from shipstop.operators.salting import find_hot_keys
-from shipstop.plans.lines import cancelled_orders, dated_lines, numbered_orders, shop_lines
+from shipstop.plans.lines import cancelled_orders, dated_lines, shop_lines
 from shipstop.plans.reconciliation.requests import requested_windows
 from shipstop.sources.tables import Tables
 
 # 2^14 buckets give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# A percentile's rank is off by at most the number of rows divided by this.
-PERCENTILE_ACCURACY = 2_000
-PERCENTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
-
 # With this many counters a count is off by under 0.03% of all rows. Cutting at 0.45% therefore
 # reports every sku that holds 0.5% of the rows and none that holds under 0.4%.
 TRACKED_SKUS = 10_000
@@ -54,23 +47,6 @@ def estimate_window_sizes(windows: DataFrame, report: DataFrame) -> DataFrame:
     return windows.join(sizes, WINDOW, "left").fillna(0)
 
 
-def estimate_lead_times(report: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per store, percentiles of the seconds from an order's creation to its lines' due times."""
-    placed = numbered_orders(orders).select("order_no", "store_id", "created_at").dropna()
-    lines, by_number = dated_lines(report).select("order_no", "requested_ts"), ["order_no"]
-    hot_lines = find_hot_keys(report, by_number, dated_lines)
-    lead = seconds_between(F.col("created_at"), F.col("requested_ts"))
-    leads = F.percentile_approx(lead, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        salted_join(lines, placed, by_number, hot_lines, find_hot_keys(placed, by_number))
-        .groupBy("store_id")
-        .agg(
-            F.count("*").alias("pairs"),
-            *[leads[place].alias(name) for place, name in enumerate(PERCENTILES)],
-        )
-    )
-
-
 def estimate_heavy_skus(lines: DataFrame) -> DataFrame:
     """The skus that hold at least ``HEAVY_SHARE`` of the lines, without shuffling the lines."""
     most_reported = F.lit(int(1 / HEAVY_SHARE) * 2)
@@ -86,12 +62,6 @@ def approx_window_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_window_sizes(requested_windows(tables.requests), tables.report)
 
 
-def approx_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate lead-time percentiles, to choose how far back the shop side must reach."""
-    tables = Tables(spark, data_dir)
-    return estimate_lead_times(tables.report, tables.orders)
-
-
 def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that dominate the lines of cancelled orders."""
     tables = Tables(spark, data_dir)

@@ -34,8 +34,12 @@ def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_previous_change(changes: DataFrame, *columns: str) -> OrderedGroups:
-    """Each change once, with the struct ``previous``: its order's change before it, if any."""
-    in_order = ordered_groups(changes.distinct(), ["entity_id"], CHANGE_ORDER)
+    """The changes, with the struct ``previous``: the row of the same order before each, if any.
+
+    A redelivered change comes right after itself, so it never shows a difference from
+    ``previous`` and need not be removed first.
+    """
+    in_order = ordered_groups(changes, ["entity_id"], CHANGE_ORDER)
     return in_order.with_running(previous=max_before(F.struct(*CHANGE_ORDER, *columns)))
 
 
@@ -65,20 +69,23 @@ def status_periods(changes: DataFrame) -> DataFrame:
 
 def lateness_by_day(changes: DataFrame) -> DataFrame:
     """Per day of arrival: changes, redeliveries, delays and changes overtaken by later ones."""
-    deliveries = changes.groupBy("entity_id", *CHANGE_ORDER, "received_at").count()
-    in_order = ordered_groups(deliveries, ["entity_id"], CHANGE_ORDER)
-    received = F.col("received_at")
+    deliveries = changes.select("entity_id", *CHANGE_ORDER, "received_at")
+    received, change = F.col("received_at"), F.struct(*CHANGE_ORDER)
+    in_order = ordered_groups(deliveries, ["entity_id"], CHANGE_ORDER).with_running(
+        next_change=min_after(change), first_later_arrival=min_after(received)
+    )
+    # The copies of a change follow each other, and the last of them stands for it.
+    counts = ~change.eqNullSafe(F.col("next_change"))
     delay = seconds_between(F.col("changed_at"), received)
     return (
-        in_order.with_running(first_later_arrival=min_after(received))
-        .rows()
+        in_order.rows()
         .groupBy(received.cast("date").alias("received_day"))
         .agg(
-            F.count("*").alias("changes"),
-            F.sum(F.col("count") - 1).alias("redeliveries"),
-            F.count_if(delay > LATE_AFTER_SECONDS).alias("late_changes"),
+            F.count_if(counts).alias("changes"),
+            F.count_if(~counts).alias("redeliveries"),
+            F.count_if(counts & (delay > LATE_AFTER_SECONDS)).alias("late_changes"),
             F.max(delay).alias("max_delay_s"),
-            F.count_if(F.col("first_later_arrival") < received).alias("overtaken"),
+            F.count_if(counts & (F.col("first_later_arrival") < received)).alias("overtaken"),
         )
     )
 

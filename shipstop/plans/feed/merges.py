@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
+from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import keep_matches
 from shipstop.plans.feed.changes import is_delete, latest_changes
 from shipstop.plans.lines import KEY, cancelled_orders, line_keys, shop_lines
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.snapshots import SnapshotTable
 from shipstop.sources.tables import Tables
+from shipstop.storage import materialize
 
 COPIED = ["increment_id", "created_at", "status", "updated_at"]
 ORDER_COLUMNS = ["entity_id", *COPIED, "store_id"]
@@ -129,7 +131,7 @@ def conflict_ledger_merge(
     if ledger.notes.get("merge_id") == merge_id:
         return ledger.rows
     orders = existing_orders(apply_changes(tracked_orders(tables.orders), tables.changes))
-    cases = find_cases(tables.report, orders, tables.items)
+    cases = find_cases(tables.report, materialize(orders.where(is_cancelled())), tables.items)
     return table.commit(merge_cases(ledger.rows, cases), merge_id=merge_id).rows
 
 

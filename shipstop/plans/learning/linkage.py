@@ -50,7 +50,7 @@ def link_lines(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
     close. The probability allows for rival candidates and for none of them being right.
     """
     shop_keys = shop_lines(numbered_orders(orders), items).select(KEY).dropna().distinct()
-    shop, shop_size = materialize_counting(_with_clean_key(shop_keys), F.lit(True))
+    shop, shop_size = materialize_counting(_with_clean_key(shop_keys))
     keys = line_keys(report).dropna().groupBy(KEY).agg(F.count("*").alias("open_rows"))
     keys = _mistype_drills(_with_clean_key(flag_matches(keys, shop, KEY, "is_drill")))
     lines = materialize(keys.withColumnsRenamed(dict(zip(KEY, _LINE))))

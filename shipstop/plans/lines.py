@@ -20,10 +20,10 @@ from shipstop.functions.columns import evaluate_once, named, or_zero
 from shipstop.functions.dates import parse_due_time
 from shipstop.functions.keys import text_key, whole_quantity
 from shipstop.functions.statuses import CANCELLED, has_status
-from shipstop.operators.joins import salted_join
-from shipstop.operators.ranges import span
-from shipstop.operators.salting import HotKeys, find_hot_keys
+from shipstop.operators.joins import ChildJoin, salted_join
+from shipstop.operators.salting import find_hot_keys
 from shipstop.schemas import REPORT_FIELDS
+from shipstop.session import side_by_side
 
 KEY = ["order_no", "sku"]
 LINE = ["order_no", "requested_ts", "item_name", "sku", "requested_date"]
@@ -108,14 +108,6 @@ def cancelled_orders(
     return numbered_orders(orders.where(rules.selects_order(window)))
 
 
-def items_around(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The items within the range of ids of the given orders, by a filter that reaches the source.
-
-    Ids rise with time, so a run for a recent week skips almost all of the largest table.
-    """
-    return items.where(F.col("order_id").between(*span(orders, "entity_id")))
-
-
 def typed_items(items: DataFrame) -> DataFrame:
     """The items under their order's ``entity_id``.
 
@@ -129,9 +121,14 @@ def typed_items(items: DataFrame) -> DataFrame:
     )
 
 
+def join_items(orders: DataFrame, items: DataFrame) -> ChildJoin:
+    """The join of the given orders to their ``typed_items``."""
+    return ChildJoin(orders, typed_items(items), "entity_id")
+
+
 def shop_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The shop side: the ``typed_items`` of the given orders, with their order's columns."""
-    return _join_items(orders, items, _hot_orders(items))
+    return join_items(orders, items).inner()
 
 
 def product_totals(orders: DataFrame, items: DataFrame, *keep: str) -> DataFrame:
@@ -155,12 +152,14 @@ def match_lines(
     A row has the line, the item's quantity and the order columns ``keep``. Keys that repeat
     heavily on either side are salted.
     """
-    hot_orders, hot_shop_keys = _hot_orders(items), None
-    if hot_orders or find_hot_keys(orders, ["order_no"]):
-        hot_shop_keys = find_hot_keys(items, KEY, partial(_join_items, orders))
+    join = join_items(orders.select("entity_id", "order_no", *keep), items)
+    hot = side_by_side(
+        report.sparkSession,
+        partial(find_hot_keys, report, KEY, lines_of),
+        partial(join.hot_keys, *KEY),
+    )
     lines, shop_columns = lines_of(report), ["item_qty_refunded", *keep]
-    shop = _join_items(orders, items, hot_orders).select(*KEY, *shop_columns)
-    pairs = salted_join(lines, shop, KEY, find_hot_keys(report, KEY, lines_of), hot_shop_keys)
+    pairs = salted_join(lines, join.inner().select(*KEY, *shop_columns), KEY, *hot)
     return pairs.select(*map(named, lines.columns), *shop_columns)
 
 
@@ -175,11 +174,3 @@ def conflicts(
     """The conflicts of a window: extra report columns, ``CONFLICT``, the order columns ``keep``."""
     lines_of = partial(due_lines, window=window, rules=rules)
     return match_lines(report, lines_of, cancelled_orders(orders, window, rules), items, *keep)
-
-
-def _hot_orders(items: DataFrame) -> HotKeys:
-    return find_hot_keys(items, ["entity_id"], typed_items)
-
-
-def _join_items(orders: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    return salted_join(orders, typed_items(items), ["entity_id"], hot_right=hot)

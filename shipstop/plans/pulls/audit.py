@@ -11,7 +11,6 @@ from shipstop.schemas import REPORT_FIELDS
 from shipstop.sinks.destination import Destination
 from shipstop.sources.responses import PAGE, PULL, page_records, page_states, pull_states
 from shipstop.sources.tables import Tables
-from shipstop.storage import materialize
 
 
 def audit_pulls(responses: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def overlapping_pages(records: DataFrame) -> DataFrame:
 
 def payload_rows(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Expand the CSV inside all stored replies into rows, setting malformed records aside."""
-    records = materialize(page_records(Tables(spark, data_dir).responses))
+    records = page_records(Tables(spark, data_dir).responses)
     output = Destination(spark, destination)
     output.quarantine("payload_rows", malformed_records=malformed(records, "response_id"))
     return well_formed(records).select(*PAGE, "record_no", *REPORT_FIELDS)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shipstop import schemas
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.operators.csv_records import malformed, well_formed
-from shipstop.operators.joins import left_join
 from shipstop.operators.ordering import number_rows
 from shipstop.plans.lines import (
     DEFAULT_RULES,
@@ -19,8 +18,7 @@ from shipstop.plans.lines import (
     cancelled_orders,
     conflicts,
     due_lines,
-    items_around,
-    typed_items,
+    join_items,
     unreadable_times,
 )
 from shipstop.session import side_by_side
@@ -61,10 +59,9 @@ def run_reconciliation(
     Report rows without a readable due time are quarantined. If ``strict``, any of them that has
     a due text stops the run before the published result is touched.
     """
-    selected = cancelled_orders(orders, window, rules)
     result, (set_aside,) = side_by_side(
         report.sparkSession,
-        lambda: conflicts(report, orders, items_around(selected, items), window, rules),
+        lambda: conflicts(report, orders, items, window, rules),
         lambda: destination.quarantine(window.csv_name, unreadable_times=unreadable_times(report)),
     )
     if strict and (example := set_aside.select("requested_delivery_date").dropna().first()):
@@ -177,5 +174,4 @@ def cancelled_lines(
     """
     tables = Tables(spark, data_dir)
     orders = cancelled_orders(tables.orders, window, rules)
-    lines = left_join(orders, typed_items(tables.items), ["entity_id"])
-    return lines.select(*KEY, "item_qty_refunded")
+    return join_items(orders, tables.items).left().select(*KEY, "item_qty_refunded")

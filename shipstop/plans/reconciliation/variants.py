@@ -11,7 +11,7 @@ from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.keys import whole_quantity
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import lookup, stack_labelled
-from shipstop.operators.ordering import desc, ordered_groups, sum_after, sum_before
+from shipstop.operators.ordering import desc, ordered_groups, sum_before, sum_of_group
 from shipstop.plans.lines import (
     CONFLICT,
     KEY,
@@ -48,22 +48,21 @@ def pair_one_to_one(lines: DataFrame, shop: DataFrame) -> DataFrame:
     is_line = F.col("is_line")
     sides = {True: lines.select(*KEY, "requested_ts"), False: shop.select(*KEY, "qty_ordered")}
     both = materialize(stack_labelled(sides, "is_line").dropna(subset=KEY))
-    # A key's lines sort before its items, so counts before and after a row see both sides.
+    # A key's lines sort before its items, so one pass numbers both sides.
     order = [desc("is_line"), "requested_ts", desc("qty_ordered")]
     counted = ordered_groups(both, KEY, order).with_running(
-        lines_before=sum_before(is_line.cast("int")),
-        items_before=sum_before((~is_line).cast("int")),
-        items_after=sum_after((~is_line).cast("int")),
+        rows_before=sum_before(F.lit(1)),
+        lines=sum_of_group(is_line.cast("int")),
+        items=sum_of_group((~is_line).cast("int")),
     )
-    other_side = F.when(is_line, F.col("items_after")).otherwise(F.col("lines_before"))
-    line_no = F.when(is_line, F.col("lines_before")).otherwise(F.col("items_before")) + 1
+    line_no = F.col("rows_before") + 1 - F.when(is_line, 0).otherwise(F.col("lines"))
     pairing = (
         F.when(F.count("*") == 2, "paired")
         .when(F.max(is_line), "extra_warehouse")
         .otherwise("extra_shop")
     )
     return (
-        counted.where(other_side > 0)
+        counted.where(F.least("lines", "items") > 0)
         .rows()
         .groupBy(*KEY, line_no.alias("line_no"))
         .agg(

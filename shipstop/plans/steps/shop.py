@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow, output_name
 from shipstop.functions.dates import midnight, week_start
 from shipstop.functions.statuses import CANCELLED, has_status
-from shipstop.operators.joins import left_join
-from shipstop.plans.lines import KEY, numbered_orders, shop_lines, typed_items
+from shipstop.plans.lines import KEY, join_items, numbered_orders, shop_lines, typed_items
 from shipstop.plans.reports.shop import ORDER_COLUMNS
 from shipstop.sources.tables import Tables
 
@@ -71,5 +70,5 @@ def numbered_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join all orders to their items; an order without items has one row with nulls."""
     tables = Tables(spark, data_dir)
-    lines = left_join(numbered_orders(tables.orders), typed_items(tables.items), ["entity_id"])
+    lines = join_items(numbered_orders(tables.orders), tables.items).left()
     return lines.select("entity_id", *KEY, "qty_ordered")

@@ -9,10 +9,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits the hot partitions of a join. By default it declines when a later
-# step would then need a shuffle of its own, which is the case in most jobs here.
 RUNTIME_DEFAULTS = {
+    # Split the hot partitions of a join even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a side whose partitions were all measured to be small. Sorting is slow for order
+    # numbers, which differ only in their last digits.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # A small write does not fill a cluster, so up to this many run at a time.

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
 from shipstop.operators.csv_records import expand_records
-from shipstop.operators.joins import lookup
+from shipstop.operators.joins import ChildJoin, lookup
+from shipstop.operators.sizing import is_small
 from shipstop.schemas import REPORT_FIELDS
 from shipstop.session import shuffle_partitions
+from shipstop.storage import materialize
 
 PULL = ["site_id", "pulled_at"]
 PAGE = [*PULL, "page_num"]
@@ -83,13 +85,15 @@ def chosen_replies(responses: DataFrame) -> DataFrame:
 def with_payloads(chosen: DataFrame, responses: DataFrame) -> DataFrame:
     """Add its ``detail`` to each of the ``chosen`` replies.
 
-    Payloads move once, spread by their unique id, so a site that holds most of the rows still
-    uses every task.
+    Only the payloads within the range of the chosen ids are read, and they move at most once,
+    spread by their unique id. A site that holds most of the rows therefore still uses every task.
     """
-    tasks = shuffle_partitions(responses.sparkSession)
-    payloads = responses.select("response_id", "detail").repartition(tasks, "response_id")
-    # The hint keeps the payloads on the streamed side of the join however well they compress.
-    return chosen.hint("shuffle_hash").join(payloads, "response_id")
+    payloads = responses.select("response_id", "detail")
+    if not is_small(responses):
+        return ChildJoin(materialize(chosen), payloads, "response_id").inner()
+    # Payloads compress so well that even a small table is worth parsing in many tasks.
+    spread = payloads.repartition(shuffle_partitions(responses.sparkSession), "response_id")
+    return chosen.hint("shuffle_hash").join(spread, "response_id")
 
 
 def page_records(responses: DataFrame, pulls: DataFrame | None = None) -> DataFrame:

@@ -64,10 +64,11 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(literal_path(folder))
 
 
-def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and in the same pass count the rows for which ``condition`` holds."""
+def materialize_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and in the same pass count the rows, or those that meet ``condition``."""
     seen = Observation()
-    stored = materialize(df.observe(seen, F.count(F.when(condition, 1)).alias("rows")))
+    counted = F.lit(1) if condition is None else F.when(condition, 1)
+    stored = materialize(df.observe(seen, F.count(counted).alias("rows")))
     return stored, seen.get["rows"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop import schemas
@@ -12,8 +12,8 @@ from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.dates import plus_days
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import salted_join, stack
-from shipstop.operators.ranges import span
 from shipstop.operators.salting import find_hot_keys
+from shipstop.operators.sizing import span
 from shipstop.plans.feed.changes import is_delete
 from shipstop.plans.lines import (
     KEY,
@@ -39,11 +39,24 @@ _CHANGE = "change_id bigint, changed_at timestamp_ntz"
 
 
 def match_alerts(cancellations: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pair each cancellation with the lines of its order that are due around its time."""
+    """Pair each cancellation with the lines of its order that are due around its time.
+
+    Time is cut into periods as long as a cancellation's reach. It meets only the lines of the two
+    periods that it touches, however long the history of its order number is.
+    """
     at, due = F.col("changed_at"), F.col("requested_ts")
-    due_around = due.between(plus_days(at, -DAYS_BEFORE), plus_days(at, DAYS_AFTER))
-    hot = [find_hot_keys(side, ["order_no"]) for side in (cancellations, lines)]
-    return salted_join(cancellations, lines, ["order_no"], *hot).where(due_around)
+    first, last = plus_days(at, -DAYS_BEFORE), plus_days(at, DAYS_AFTER)
+
+    def period(time: Column) -> Column:
+        return F.floor(F.unix_date(time.cast("date")) / (DAYS_BEFORE + DAYS_AFTER))
+
+    keys = ["order_no", "period"]
+    sides = (
+        cancellations.withColumn("period", F.explode(F.array(period(first), period(last)))),
+        lines.withColumn("period", period(due)),
+    )
+    hot = [find_hot_keys(side, keys) for side in sides]
+    return salted_join(*sides, keys, *hot).where(due.between(first, last)).drop("period")
 
 
 class AlertJoin:

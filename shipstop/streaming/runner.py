@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.operators.ranges import span
+from shipstop.operators.sizing import span
 from shipstop.session import apply_defaults
 
 # State has one entry per order or page, so it is kept on disk and not on the executors' heaps.

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
+from pyspark.sql import functions as F
 
 from shipstop.operators import ordering, salting
 from shipstop.session import build_session
@@ -67,7 +68,7 @@ def configure(spark):
 def force_slices(configure, monkeypatch):
     """Treat a few rows as the operators would treat billions: split over many slices."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(ordering, "_has_hot_group", lambda *_: True)
+    monkeypatch.setattr(ordering, "_in_hot_group", lambda *_: F.lit(True))
 
 
 @pytest.fixture

@@ -2,18 +2,22 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import timedelta
 from math import ceil
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shipstop import jobs
 from shipstop.definitions import with_shared_views
+from shipstop.plans.estimates import lead_times
 from shipstop.plans.estimates.sampling import sample_by_store
 from shipstop.plans.estimates.screen import apply_screen
 from shipstop.plans.estimates.sketches import estimate_heavy_skus
 from shipstop.sinks.snapshots import SnapshotTable
 from shipstop.sources.tables import Tables
+from tests.datasets import at, write_tables
 from tests.support import assert_rows, rows, run_sql
 
 
@@ -40,7 +44,34 @@ def test_window_sizes_are_within_five_percent(spark, data_dir):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.05)
 
 
-def test_lead_percentiles_lie_close_to_their_ranks(spark, data_dir):
+@pytest.mark.parametrize("sharing_orders", [1, 1000])
+def test_lead_percentiles_lie_close_to_their_ranks(spark, data_dir, monkeypatch, sharing_orders):
+    monkeypatch.setattr(lead_times, "SHARING_ORDERS", sharing_orders)
+    assert_lead_percentiles(spark, data_dir)
+
+
+def test_a_number_shared_by_a_third_of_both_tables_keeps_its_percentiles(spark, tmp_path):
+    draw = Random(19)
+
+    def numbered_times(count):
+        for row in range(count):
+            seconds = int(draw.expovariate(1e-6))
+            yield row, str(row if row % 3 else 0), at("2021-01-01") + timedelta(seconds=seconds)
+
+    tables = {
+        "open_report": [
+            (number, time.strftime("'%d/%m/%Y %H:%M:%S'"), None, "A")
+            for _, number, time in numbered_times(2_100)
+        ],
+        "sales_order": [
+            (row, number, time, None, None, row % 2, None)
+            for row, number, time in numbered_times(3_000)
+        ],
+    }
+    assert_lead_percentiles(spark, write_tables(tmp_path, tables))
+
+
+def assert_lead_percentiles(spark, data_dir) -> None:
     truth = dict(
         exactly(
             data_dir,

@@ -37,7 +37,7 @@ def test_null_keys_match_nothing_and_repeats_do_not_multiply(spark):
         [("a", 1, True)] * 2 + [("b", 2, False), (None, 3, False)],
     )
     assert_rows(
-        joins.left_join(left, right, ["key"]),
+        joins.ChildJoin(left, right, "key").left(),
         [("a", 1, 7), ("a", 1, 8)] * 2 + [("b", 2, None), (None, 3, None)],
     )
 

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shipstop.operators import paging
+from shipstop.operators import ordering, paging
 from shipstop.operators.ordering import (
     desc,
     max_before,
@@ -15,8 +15,8 @@ from shipstop.operators.ordering import (
     number_rows,
     number_within,
     ordered_groups,
-    sum_after,
     sum_before,
+    sum_of_group,
 )
 from tests.support import assert_rows, frame, rows
 
@@ -47,10 +47,9 @@ def test_rows_are_numbered_without_gaps_across_slices(spark, force_slices, pairs
     assert_rows(number_rows(table, [desc("a b.")], "number", start=1), expected)
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_running_totals_match_a_loop(spark, request, split):
-    if split:
-        request.getfixturevalue("force_slices")
+@pytest.mark.parametrize("hot_groups", [None, "grp <=> 1", "true"])
+def test_running_totals_match_a_loop(spark, force_slices, monkeypatch, hot_groups):
+    monkeypatch.setattr(ordering, "_in_hot_group", lambda *_: hot_groups and F.expr(hot_groups))
     draw = Random(3)
     groups = [draw.choice([None, 1, 1, 1, 1, 2, 3, 100 + step]) for step in range(200)]
     values = [(group, n, draw.choice([None, *range(-5, 6)])) for n, group in enumerate(groups)]
@@ -58,13 +57,14 @@ def test_running_totals_match_a_loop(spark, request, split):
     for group, step, value in values:
         peers = [(s, v) for g, s, v in values if g == group and v is not None]
         before, after = [v for s, v in peers if s > step], [v for s, v in peers if s < step]
-        totals = sum(before), sum(after), max(before, default=None), min(after, default=None)
+        whole = sum(v for _, v in peers)
+        totals = sum(before), whole, max(before, default=None), min(after, default=None)
         expected.append((group, step, value, *totals))
 
     value = F.col("value")
     table = frame(spark, "grp bigint, step bigint, value bigint", values)
     found = ordered_groups(table, ["grp"], [desc("step")]).with_running(
-        a=sum_before(value), b=sum_after(value), c=max_before(value), d=min_after(value)
+        a=sum_before(value), b=sum_of_group(value), c=max_before(value), d=min_after(value)
     )
     assert_rows(found.rows(), expected)
 

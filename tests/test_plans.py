@@ -53,7 +53,7 @@ def test_payloads_are_read_once(spark, sample_dir, name):
         lambda hot, other: joins.drop_matches(hot, other, ["key"]),
         lambda hot, other: joins.flag_matches(hot, other, ["key"], "found"),
         lambda hot, other: joins.lookup(hot, other.groupBy("key").count(), ["key"]),
-        lambda hot, other: joins.left_join(other, hot, ["key"]),
+        lambda hot, other: joins.ChildJoin(other, hot, "key").left(),
         lambda hot, other: hot.join(other, "key").groupBy("key").agg(F.max("payload")),
     ],
     ids=["keep", "drop", "flag", "lookup", "left join", "join then group"],
