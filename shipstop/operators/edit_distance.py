@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipstop.functions.columns import evaluate_once
 from shipstop.operators.joins import drop_matches, keep_matches, stack
 from shipstop.storage import materialize, materialize_counting
 
@@ -23,15 +24,15 @@ def close_pairs(
 ) -> DataFrame:
     """Every pair of a ``probe`` and a ``target`` of one group within ``max_distance`` edits.
 
-    Both inputs hold distinct rows of the ``group`` columns and their text, without nulls. The
-    result has the ``group`` columns, ``probe``, ``target`` and ``distance`` in code points.
+    Both inputs hold distinct rows without a null group or text, and share no other column names.
+    The result has the columns of both and ``distance``, in code points. ``probes`` is read more
+    than once.
 
     In a crowded group, texts meet only if they share a signature, and the signatures are such
     that close texts always do. No pair is lost either way.
     """
     group = list(group)
-    probes = materialize(probes.select(*group, "probe"))
-    targets = materialize(keep_matches(targets.select(*group, "target"), probes, group))
+    targets = materialize(keep_matches(targets, probes, group))
     sizes = stack([probes, targets]).groupBy(*group)
     smaller_side = F.least(F.count("probe"), F.count("target")).alias("texts")
     crowded, crowded_count = materialize_counting(
@@ -75,7 +76,8 @@ def close_pairs_by_signature(
 
 def _verified(pairs: DataFrame, max_distance: int) -> DataFrame:
     similar_length = F.abs(F.length("probe") - F.length("target")) <= max_distance
-    measured = pairs.where(similar_length).withColumn("distance", F.levenshtein("probe", "target"))
+    distance = evaluate_once(F.levenshtein("probe", "target"))
+    measured = pairs.where(similar_length).withColumn("distance", distance)
     return measured.where(F.col("distance") <= max_distance)
 
 

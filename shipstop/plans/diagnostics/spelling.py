@@ -43,8 +43,8 @@ def suggest_skus(report: DataFrame, shop: DataFrame, max_distance: int = 2) -> D
     """For each warehouse key that the shop lacks, the closest sku under the same order number."""
     keys = materialize(_distinct_keys(report, shop))
     pairs = close_pairs(
-        keys.where(~F.col("in_shop")).withColumnRenamed("sku", "probe"),
-        keys.where("in_shop").withColumnRenamed("sku", "target"),
+        keys.where(~F.col("in_shop")).select("order_no", F.col("sku").alias("probe")),
+        keys.where("in_shop").select("order_no", F.col("sku").alias("target")),
         ["order_no"],
         max_distance,
     )

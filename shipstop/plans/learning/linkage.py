@@ -1,6 +1,6 @@
 """Linking warehouse lines with a damaged order number or code to their most likely shop line.
 
-No one has labelled such links, so the model teaches itself. Lines that match exactly are
+No one has labelled such links, so the model teaches itself. Some lines that match exactly are
 mistyped on purpose and sent through the same candidate search as the damaged ones. For these
 *drills* the right candidate is known, and a regression learns from them what it looks like.
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shipstop.functions.columns import or_zero
 from shipstop.functions.keys import clean_key
 from shipstop.operators.edit_distance import close_pairs, close_pairs_by_signature
-from shipstop.operators.joins import drop_matches, flag_matches, lookup, stack
+from shipstop.operators.joins import lookup, stack
 from shipstop.operators.logistic import fit_logistic, log_odds
 from shipstop.plans.lines import KEY, line_keys, numbered_orders, shop_lines
 from shipstop.sources.tables import Tables
@@ -25,6 +25,9 @@ from shipstop.storage import materialize, materialize_counting
 MAX_CODE_EDITS = 2
 MAX_NUMBER_EDITS = 1
 
+# Whole orders are drawn as drills, about this many lines in all: plenty to fit five weights.
+DRILL_LINES = 20_000
+
 # How the drills are damaged: the share of orders with a mistyped number, and the chance of each
 # of up to two typos in a code.
 NUMBER_TYPO_SHARE = 0.1
@@ -51,12 +54,9 @@ def link_lines(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
     """
     shop_keys = shop_lines(numbered_orders(orders), items).select(KEY).dropna().distinct()
     shop, shop_size = materialize_counting(_with_clean_key(shop_keys))
-    keys = line_keys(report).dropna().groupBy(KEY).agg(F.count("*").alias("open_rows"))
-    keys = _mistype_drills(_with_clean_key(flag_matches(keys, shop, KEY, "is_drill")))
-    lines = materialize(keys.withColumnsRenamed(dict(zip(KEY, _LINE))))
-    shop = shop.withColumnRenamed("order_no", "increment_id")
+    lines = materialize(_describe_lines(report, shop, shop_size))
 
-    candidates = _find_candidates(lines, shop, shop_size)
+    candidates = _find_candidates(lines, shop.withColumnRenamed("order_no", "increment_id"))
     is_right = F.expr("sales_order_no = increment_id AND item_code = sku")
     drills = candidates.where("is_drill").withColumn("is_right", is_right)
     weights = fit_logistic(drills, FEATURES, "is_right")
@@ -67,7 +67,7 @@ def link_lines(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
         (F.max("odds") / (1 + F.sum("odds"))).alias("probability"),
     )
     return (
-        lines.where(~F.col("is_drill"))
+        lines.where(~F.col("is_exact"))
         .join(links, _LINE, "left")
         .select(
             *_LINE,
@@ -93,34 +93,39 @@ def _with_clean_key(keys: DataFrame) -> DataFrame:
     return keys.withColumns({"number": cleaned("order_no"), "code": cleaned("sku")})
 
 
-def _find_candidates(lines: DataFrame, shop: DataFrame, shop_size: int) -> DataFrame:
+def _describe_lines(report: DataFrame, shop: DataFrame, shop_size: int) -> DataFrame:
+    """Each warehouse key with its cleaned form, mistyped for drills, and its code's ``rarity``."""
+    keys = line_keys(report).dropna().groupBy(KEY).agg(F.count("*").alias("open_rows"))
+    keys = keys.join(shop.select(*KEY, F.lit(True).alias("is_exact")), KEY, "left").fillna(False)
+    is_drawn = _chance("drill", "order_no") * report.count() < DRILL_LINES
+    keys = _with_clean_key(keys).withColumn("is_drill", F.col("is_exact") & is_drawn)
+    rarities = shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity"))
+    lines = lookup(_mistype_drills(keys), rarities, ["code"])
+    return lines.withColumnsRenamed(dict(zip(KEY, _LINE)))
+
+
+def _find_candidates(lines: DataFrame, shop: DataFrame) -> DataFrame:
     """Look in a line's own order first, and in orders with a close number if that finds nothing."""
+    sought = lines.where("is_drill OR NOT is_exact")
     withheld = F.col("is_drill") & (_chance("withheld", "sales_order_no") < WITHHELD_SHARE)
-    at_home = materialize(_same_number(lines.where(~withheld), shop))
-    rarities = shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity"))
-    # A code that the shop has never sold speaks neither for nor against any order.
-    sold = lookup(lines, rarities, ["code"], "inner")
-    baskets = sold.groupBy("number").agg(F.count("*").alias("basket"))
-    strays = materialize(lookup(drop_matches(sold, at_home, _LINE), baskets, ["number"]))
-    return stack([at_home, _same_code(strays, shop)]).fillna(0, FEATURES)
+    at_home = materialize(_same_number(sought.where(~withheld), shop))
+    # A code that the shop has never sold has no rarity, and speaks for or against no order.
+    baskets = lines.groupBy("number").agg(F.count("rarity").alias("basket"))
+    strays = sought.dropna(subset="rarity").join(at_home, _LINE, "left_anti")
+    elsewhere = _same_code(materialize(lookup(strays, baskets, ["number"])), shop)
+    return stack([at_home, elsewhere]).fillna(0, FEATURES)
 
 
 def _same_number(lines: DataFrame, shop: DataFrame) -> DataFrame:
     """Candidates in the line's own order, judged by how much of the code would have to change."""
     close = close_pairs(
-        lines.select("number", F.col("code").alias("probe")).distinct(),
-        shop.select("number", F.col("code").alias("target")).distinct(),
+        lines.select(*_LINE, "is_drill", "number", F.col("code").alias("probe")),
+        shop.withColumnRenamed("code", "target"),
         ["number"],
         MAX_CODE_EDITS,
     )
-    length = F.greatest(F.length("probe"), F.length("target"), F.lit(1))
-    return (
-        lines.withColumnRenamed("code", "probe")
-        .join(close, ["number", "probe"])
-        .join(shop.withColumnRenamed("code", "target"), ["number", "target"])
-        .select(*_CANDIDATE, (F.col("distance") / length).alias("code_change"))
-        .where(F.col("code_change") < 1)
-    )
+    change = F.col("distance") / F.greatest(F.length("probe"), F.length("target"), F.lit(1))
+    return close.where(change < 1).select(*_CANDIDATE, change.alias("code_change"))
 
 
 def _same_code(strays: DataFrame, shop: DataFrame) -> DataFrame:

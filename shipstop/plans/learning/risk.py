@@ -18,6 +18,7 @@ from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import lookup, stack
 from shipstop.operators.logistic import fit_logistic, probability
 from shipstop.plans.lines import shop_lines
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.snapshots import SnapshotTable
 from shipstop.sources.tables import Tables
@@ -29,6 +30,10 @@ HOURS_PER_BAND = 3
 # A trait's rate is pulled toward the overall rate as if it had this many more average orders.
 PRIOR_ORDERS = 60
 
+# Effects are kept in millionths. Whole numbers add up exactly, whatever order rows arrive in.
+_UNITS = 1_000_000
+
+_ORDER = ["entity_id", "cancelled"]
 _TRAIT = ["kind", "value"]
 _KINDS = ("store", "hours", "sku", "product_line")
 
@@ -36,8 +41,12 @@ _KINDS = ("store", "hours", "sku", "product_line")
 def train_risk_model(orders: DataFrame, items: DataFrame, folder: str) -> None:
     """Learn from ``orders``, whose outcome is known, and save the model in ``folder``."""
     label = F.col("cancelled").cast("int")
-    base_rate = orders.agg(or_zero(F.avg(_label().cast("int")))).first()[0]
-    traits = materialize(_order_traits(orders, items))
+    products, (base_rate,) = side_by_side(
+        orders.sparkSession,
+        lambda: materialize(_products(orders, items)),
+        orders.agg(or_zero(F.avg(_label().cast("int")))).first,
+    )
+    traits = _order_traits(orders, products)
     rates = materialize(
         traits.groupBy(_TRAIT).agg(F.count("*").alias("seen"), F.sum(label).alias("lost"))
     )
@@ -52,7 +61,8 @@ def score_orders(orders: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     """Each order's ``risk`` under the model saved in ``folder``, beside its actual outcome."""
     model = SnapshotTable(orders.sparkSession, folder).require()
     effect = _effect(F.col("lost"), F.col("seen"), model.notes["base_rate"])
-    features = _features(lookup(_order_traits(orders, items), model.rows, _TRAIT), effect)
+    traits = _order_traits(orders, _products(orders, items))
+    features = _features(lookup(traits, model.rows, _TRAIT), effect)
     risk = probability(model.notes["weights"])
     return features.select("entity_id", "cancelled", risk.alias("risk"))
 
@@ -75,34 +85,35 @@ def _label() -> Column:
     return is_true(is_cancelled()).alias("cancelled")
 
 
-def _order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per order and trait. A product line is the shape of a sku, such as ``HM-9``."""
-    order = ["entity_id", "cancelled"]
+def _products(orders: DataFrame, items: DataFrame) -> DataFrame:
+    lines = shop_lines(orders.select("entity_id", _label()), items)
+    return lines.select(*_ORDER, "sku").dropna().distinct()
+
+
+def _order_traits(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order and trait. The product line of the sku ``HM-1234`` is ``HM``."""
     own = orders.select(
         "entity_id",
         _label(),
         F.col("store_id").cast("string").alias("store"),
         F.floor(F.hour("created_at") / HOURS_PER_BAND).cast("string").alias("hours"),
     )
-    products = (
-        shop_lines(own, items)
-        .select(*order, "sku")
-        .dropna()
-        .distinct()
-        .withColumn("product_line", F.regexp_replace("sku", r"\d+", "9"))
-    )
-    return stack(traits.unpivot(order, None, *_TRAIT) for traits in (own, products))
+    line = F.when(F.col("sku").contains("-"), F.substring_index("sku", "-", 1)).otherwise("")
+    bought = products.withColumn("product_line", line)
+    return stack(traits.unpivot(_ORDER, None, *_TRAIT) for traits in (own, bought))
 
 
 def _effect(lost: Column, seen: Column, base_rate: float) -> Column:
     """How far a trait's smoothed rate lies above the overall one; 0 for an unseen trait."""
-    # Decimals add up exactly, so a score does not depend on the order in which rows arrive.
-    return or_zero((lost - seen * base_rate) / (seen + PRIOR_ORDERS)).cast("decimal(7,6)")
+    return or_zero((lost - seen * base_rate) / (seen + PRIOR_ORDERS) * _UNITS).cast("bigint")
 
 
 def _features(traits: DataFrame, effect: Column) -> DataFrame:
-    of_kind = {kind: F.when(F.col("kind") == kind, effect) for kind in _KINDS}
-    return traits.groupBy("entity_id", "cancelled").agg(
-        *[or_zero(F.avg(of_kind[kind])).alias(kind) for kind in _KINDS],
-        or_zero(F.sum(of_kind["sku"])).alias("all_skus"),
+    of_kind = {kind: F.when(F.col("kind") == kind, F.col("effect")) for kind in _KINDS}
+    summaries = {kind: F.avg(of_kind[kind]) for kind in _KINDS}
+    summaries["all_skus"] = F.sum(of_kind["sku"])
+    return (
+        traits.withColumn("effect", effect)
+        .groupBy(_ORDER)
+        .agg(*[(or_zero(summary) / _UNITS).alias(name) for name, summary in summaries.items()])
     )
