@@ -50,7 +50,7 @@ def _reconcile(options: argparse.Namespace) -> None:
         orders, items = extract_shop(databases, options.database, window, rules)
     else:
         orders, items = tables.orders, tables.items
-    destination = Destination(spark, options.destination)
+    destination = Destination(spark, options.destination, options.single_file)
     summary = run_reconciliation(report, orders, items, window, destination, rules, options.strict)
     print(summary.to_json())
 
@@ -107,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("end", type=_day, help="last day, as yyyy-M-d")
     one.add_argument("--report-files", metavar="URI", help="read the report from these CSV files")
     one.add_argument("--database", metavar="NAME", help="read the shop from this database")
+    one.add_argument("--single-file", action="store_true", help="write one part if the rows fit")
     one.add_argument("--strict", action="store_true", help="fail on an unreadable due time")
     one.add_argument("--status", action="append", help="a status to select; may be repeated")
     one.add_argument("--lenient-status", action="store_true", help="ignore case and end spaces")

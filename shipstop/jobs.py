@@ -10,11 +10,13 @@ from shipstop.plans.analytics.conflicts import (
 from shipstop.plans.diagnostics.coverage import open_line_outcomes, schedule_blind_spots
 from shipstop.plans.diagnostics.keys import key_balance, unknown_orders, unsent_order_lines
 from shipstop.plans.diagnostics.spelling import near_miss_keys, sku_typo_candidates
+from shipstop.plans.diagnostics.staleness import stale_windows
 from shipstop.plans.estimates.lead_times import approx_lead_times
 from shipstop.plans.estimates.sampling import audit_sample
 from shipstop.plans.estimates.screen import cancelled_key_screen
 from shipstop.plans.estimates.sketches import approx_heavy_skus, approx_window_sizes
-from shipstop.plans.feed.changes import feed_lateness, order_status_history
+from shipstop.plans.feed.changes import feed_lateness, order_status_history, status_transitions
+from shipstop.plans.feed.losses import feed_gaps, missed_cancellations
 from shipstop.plans.feed.merges import conflict_ledger_merge, copy_refresh, order_upsert
 from shipstop.plans.graphs.families import item_code_families
 from shipstop.plans.graphs.replacements import replacement_chains
@@ -23,10 +25,12 @@ from shipstop.plans.learning.linkage import learned_line_linkage
 from shipstop.plans.learning.risk import cancellation_risk
 from shipstop.plans.pulls.audit import page_overlap, payload_rows, pull_audit
 from shipstop.plans.pulls.history import open_line_history, pull_diff, reconcile_as_of
+from shipstop.plans.pulls.sites import site_scorecard
 from shipstop.plans.quality.drift import copy_drift
 from shipstop.plans.quality.profile import input_profile
 from shipstop.plans.quality.validation import report_validation, shop_integrity
 from shipstop.plans.reconciliation.backfill import reconcile_backfill, republish_window
+from shipstop.plans.reconciliation.delta import reconcile_delta
 from shipstop.plans.reconciliation.job import (
     cancelled_lines,
     open_lines,
@@ -101,6 +105,7 @@ __all__ = [
     "due_times",
     "empty_result",
     "export_report",
+    "feed_gaps",
     "feed_lateness",
     "indexed_conflicts",
     "input_profile",
@@ -110,6 +115,7 @@ __all__ = [
     "key_balance",
     "keys_due_in_window",
     "learned_line_linkage",
+    "missed_cancellations",
     "near_miss_keys",
     "numbered_items",
     "open_line_history",
@@ -130,6 +136,7 @@ __all__ = [
     "reconcile",
     "reconcile_as_of",
     "reconcile_backfill",
+    "reconcile_delta",
     "reconcile_indexed_export",
     "reconcile_one_to_one",
     "reconcile_responses",
@@ -144,9 +151,12 @@ __all__ = [
     "republish_window",
     "schedule_blind_spots",
     "shop_integrity",
+    "site_scorecard",
     "sku_cancellation_spikes",
     "sku_typo_candidates",
     "sql_params",
+    "stale_windows",
+    "status_transitions",
     "stock_reallocation",
     "stream_cancellation_alerts",
     "stream_hourly_cancellations",

@@ -43,15 +43,30 @@ def with_previous_change(changes: DataFrame, *columns: str) -> OrderedGroups:
     return in_order.with_running(previous=max_before(F.struct(*CHANGE_ORDER, *columns)))
 
 
+def state_changes(changes: DataFrame) -> OrderedGroups:
+    """The changes that alter ``state``: whether their order is ``deleted``, and its ``status``."""
+    state = F.struct(is_delete().alias("deleted"), "status").alias("state")
+    states = with_previous_change(changes.select("entity_id", *CHANGE_ORDER, state), "state")
+    return states.where(~F.col("state").eqNullSafe(F.col("previous.state")))
+
+
+def count_transitions(changes: DataFrame) -> DataFrame:
+    """How often, and in how many orders, each status is directly followed by each other one."""
+    steps = state_changes(changes).where(F.expr("NOT state.deleted AND NOT previous.state.deleted"))
+    return (
+        steps.rows()
+        .groupBy(
+            F.col("previous.state.status").alias("from_status"),
+            F.col("state.status").alias("to_status"),
+        )
+        .agg(F.count("*").alias("transitions"), F.count_distinct("entity_id").alias("order_count"))
+    )
+
+
 def status_periods(changes: DataFrame) -> DataFrame:
     """One row per run of an order's consecutive changes with one status; a delete ends a run."""
-    state = F.struct(is_delete().alias("deleted"), "status").alias("state")
-    states = changes.select("entity_id", *CHANGE_ORDER, state)
     exists = ~F.col("state.deleted")
-    run_starts = with_previous_change(states, "state").where(
-        ~F.col("state").eqNullSafe(F.col("previous.state"))
-    )
-    periods = run_starts.with_running(
+    periods = state_changes(changes).with_running(
         earlier_periods=sum_before(exists.cast("int")), valid_to=min_after(F.col("changed_at"))
     )
     return (
@@ -98,6 +113,11 @@ def order_status_history(
     return Destination(spark, destination).store(periods, "order_status_history")
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves between statuses, to see how many orders are cancelled once already paid."""
+    return count_transitions(Tables(spark, data_dir).changes)
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late, repeated and out of order changes arrive, to tell when a window is safe."""
     return lateness_by_day(Tables(spark, data_dir).changes)

@@ -45,7 +45,7 @@ class UnreadableTimeError(ValueError):
     """A strict run met a due time that is present but cannot be read."""
 
 
-def run_reconciliation(
+def checked_conflicts(
     report: DataFrame,
     orders: DataFrame,
     items: DataFrame,
@@ -53,11 +53,11 @@ def run_reconciliation(
     destination: Destination,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
-) -> Summary:
-    """Publish the conflicts of a window as CSV with a JSON summary, from inputs of any source.
+) -> DataFrame:
+    """The conflicts of a window, once the whole report has been found readable.
 
     Report rows without a readable due time are quarantined. If ``strict``, any of them that has
-    a due text stops the run before the published result is touched.
+    a due text is an error.
     """
     result, (set_aside,) = side_by_side(
         report.sparkSession,
@@ -68,6 +68,23 @@ def run_reconciliation(
         raise UnreadableTimeError(
             f"unreadable due times such as {example[0]!r}; see {destination.path('quarantine')}"
         )
+    return result
+
+
+def run_reconciliation(
+    report: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    window: DateWindow,
+    destination: Destination,
+    rules: Rules = DEFAULT_RULES,
+    strict: bool = False,
+) -> Summary:
+    """Publish the conflicts of a window as CSV with a JSON summary, from inputs of any source.
+
+    A report that fails its checks stops the run before the published result is touched.
+    """
+    result = checked_conflicts(report, orders, items, window, destination, rules, strict)
     return destination.publish(result, window.csv_name)
 
 

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shipstop.storage import materialize_counting
+
 LINE_END = "\n"
 
 # Files with multi-line records cannot be split by a reader, so none may grow without limit.
 RECORDS_PER_FILE = 2_000_000
 
 
+def in_fewest_files(df: DataFrame) -> DataFrame:
+    """``df`` in a single partition if it is counted to fit one file, else in as few as it needs."""
+    stored, rows = materialize_counting(df)
+    return stored.coalesce(max(ceil(rows / RECORDS_PER_FILE), 1))
+
+
 def write_csv(df: DataFrame, folder: str) -> int:
     """Write RFC 4180 files with a header in place of earlier ones, and return the row count.
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shipstop import schemas, storage
 from shipstop.session import side_by_side
-from shipstop.sinks.csv_files import LINE_END, write_csv
+from shipstop.sinks.csv_files import LINE_END, in_fewest_files, write_csv
 from shipstop.sources.csv_files import read_csv
 
 
@@ -37,10 +37,17 @@ class Summary(NamedTuple):
 
 
 class Destination:
-    """Publishes under ``uri``, or without one under a new folder in the shared folder."""
+    """Publishes under ``uri``, or without one under a new folder in the shared folder.
 
-    def __init__(self, spark: SparkSession, uri: str | None = None) -> None:
+    A result has one part per task. With ``single_file`` it has just one, for a person to open,
+    unless it is too long for a file.
+    """
+
+    def __init__(
+        self, spark: SparkSession, uri: str | None = None, single_file: bool = False
+    ) -> None:
         self._spark = spark
+        self._single_file = single_file
         self.uri = str(uri) if uri else storage.new_folder(spark, "output")
 
     def path(self, *names: str) -> str:
@@ -57,6 +64,8 @@ class Destination:
         stops, a summary therefore vouches for a whole result.
         """
         folder, summary_file = self.path(csv_name), self._summary_file(csv_name)
+        if self._single_file:
+            df = in_fewest_files(df)
         if self.summary(csv_name):
             storage.write_text(self._spark, summary_file, "")
         summary = Summary(csv_name, write_csv(df, folder))

@@ -13,6 +13,7 @@ STATED = {file.stem for file in Path(shipstop.__file__).parent.rglob("*.sql")}
 EXACT_JOBS = [name for name in jobs.__all__ if name in STATED]
 ORDERING_JOBS = [
     "cancellation_cohorts",
+    "feed_gaps",
     "feed_lateness",
     "open_line_history",
     "order_status_history",
@@ -21,6 +22,7 @@ ORDERING_JOBS = [
     "reconcile_indexed_export",
     "reconcile_one_to_one",
     "report_sort",
+    "status_transitions",
     "stock_reallocation",
     "stream_reopened_orders",
 ]

@@ -152,6 +152,18 @@ def test_only_a_sites_latest_complete_pull_is_reconciled(spark, tmp_path):
     assert quarantined("unreadable_times") == [(1, "1004", "soon", "Mug", "A")]
 
 
+def test_a_delta_run_shows_only_what_changed_since_the_run_before(spark, edge_dir, tmp_path):
+    def changes(rules):
+        found = jobs.reconcile_delta(spark, edge_dir, MARCH, str(tmp_path), rules)
+        return found.select("order_no", "rows_before", "rows_after")
+
+    everything = [(conflict[0], 0, n) for conflict, n in Counter(MARCH_CONFLICTS).items()]
+    assert_rows(changes(Rules(whole_end_day=True)), [*everything, ("1004", 0, 1)])
+    assert_rows(changes(Rules(lenient_status=True)), [("1004", 1, 0), ("1014", 0, 1)])
+    assert_rows(changes(Rules(lenient_status=True)), [])
+    assert Destination(spark, str(tmp_path)).summary(MARCH_NAME).output_length == 10
+
+
 def test_the_indexed_export_has_the_reports_titles(spark, edge_dir, tmp_path):
     for _ in range(2):
         result = jobs.reconcile_indexed_export(spark, edge_dir, MARCH, str(tmp_path))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipstop import storage
-from shipstop.sinks import stream_tables
+from shipstop.sinks import csv_files, stream_tables
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.snapshots import SnapshotTable
 from tests.support import assert_rows, frame, rows
@@ -39,6 +39,16 @@ def test_names_and_folders_may_hold_special_characters(spark, tmp_path):
     assert rows(destination.read_summaries()) == [(name, 1)]
 
 
+@pytest.mark.parametrize(("length", "parts"), [(0, 1), (100, 1), (200, 2)])
+def test_a_single_file_is_written_if_the_rows_fit(spark, tmp_path, monkeypatch, length, parts):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 100)
+    destination, numbers = Destination(spark, str(tmp_path), True), spark.range(0, length, 1, 4)
+    destination.publish(numbers, "Numbers.csv")
+
+    assert len(list((tmp_path / "Numbers.csv").glob("*.csv"))) == parts
+    assert_rows(destination.reopen("id bigint", "Numbers.csv"), rows(numbers))
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other.csv"])
 def test_an_output_cannot_reach_outside_its_own_folder(spark, tmp_path, name):
     with pytest.raises(ValueError):
