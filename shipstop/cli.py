@@ -8,6 +8,8 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from shipstop import jobs
 from shipstop.date_window import DateWindow, to_day
 from shipstop.functions.statuses import CANCELLED
@@ -32,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _reconcile(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     window = DateWindow(options.start, options.end)
     rules = Rules(
         statuses=tuple(options.status or CANCELLED),
@@ -56,7 +58,7 @@ def _reconcile(options: argparse.Namespace) -> None:
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     tables, destination = Tables(spark, options.tables), Destination(spark, options.destination)
     for summary in sorted(run_backfill(tables, destination, options.resume)):
         print(summary.to_json())
@@ -75,7 +77,7 @@ def _run(options: argparse.Namespace) -> None:
     elif options.window:
         raise SystemExit(f"shipstop: {options.job} takes no window")
 
-    spark = build_session()
+    spark = _session(options)
     destination = Destination(spark, options.destination)
     destination.store(job(spark, options.tables, **arguments), "results", options.job)
     print(json.dumps({"job": options.job, "result": destination.path("results", options.job)}))
@@ -86,6 +88,10 @@ def _list_jobs(_options: argparse.Namespace) -> None:
         print(f"{name:29} {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session({"spark.ui.enabled": str(options.spark_ui).lower()})
+
+
 def _day(text: str) -> date:
     try:
         return to_day(text)
@@ -97,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--tables", default=".", metavar="URI", help="folder of the input tables")
     places.add_argument("--destination", required=True, metavar="URI", help="where to publish")
+    places.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
 
     parser = argparse.ArgumentParser(prog="shipstop")
     commands = parser.add_subparsers(required=True)

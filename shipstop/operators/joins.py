@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
 from shipstop.operators.salting import HotKeys, add_salt, find_hot_keys
-from shipstop.operators.sizing import is_small, measure
+from shipstop.operators.sizing import fits_broadcast, is_small, measure, size_of_rows
 
 _KEY = "_lookup_key"
+_WORD_BITS = 64
 
 
 def salted_join(
@@ -33,18 +34,26 @@ class ChildJoin:
     """Joins a selection of parents, such as orders, to the far larger table of their children.
 
     The parents are measured first. Only children within the range of their keys are read, and
-    keys rise with time, so a recent week skips almost the whole table. If the parents fit in
-    memory, they are broadcast and the children stay where they are. If not, both are shuffled
-    and the parents with the most children are salted.
+    keys rise with time, so a recent week skips almost the whole table. Then, by what fits:
+
+    1. The parents are broadcast, and the children stay where they are.
+    2. A bitmap of their keys is broadcast, and only their own children are shuffled.
+    3. Both sides are shuffled.
+
+    Before a shuffle, the parents with the most children are salted.
     """
 
     def __init__(self, parents: DataFrame, children: DataFrame, key: str) -> None:
-        self._parents, self._children, self._keys = parents, children, [key]
         self._is_broadcast = is_small(parents)
         if not self._is_broadcast:
-            extent = measure(parents, key)
-            self._children = children.where(F.col(key).between(extent.least, extent.greatest))
-            self._is_broadcast = extent.fits_broadcast
+            spark, extent = parents.sparkSession, measure(parents, key)
+            children = children.where(F.col(key).between(extent.least, extent.greatest))
+            bitmap_size = size_of_rows(extent.width // _WORD_BITS + 2, fields=2)
+            if fits_broadcast(spark, extent.size):
+                self._is_broadcast = True
+            elif extent.rows < extent.width / 2 and fits_broadcast(spark, bitmap_size):
+                children = _in_bitmap_of(parents, children, key)
+        self._parents, self._children, self._keys = parents, children, [key]
 
     def inner(self) -> DataFrame:
         """Each child of the parents, with its parent's columns."""
@@ -128,3 +137,13 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(parts: Mapping[object, DataFrame], name: str) -> DataFrame:
     """``stack``, with each part's label in a first column ``name``."""
     return stack(part.select(F.lit(label).alias(name), "*") for label, part in parts.items())
+
+
+def _in_bitmap_of(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Exactly the children of ``parents``, found with one bit for each whole-number key."""
+    place = F.pmod(key, F.lit(_WORD_BITS)).cast("int")
+    word = F.shiftright(key, _WORD_BITS.bit_length() - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = parents.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
+    return children.join(F.broadcast(words), is_set, "left_semi")

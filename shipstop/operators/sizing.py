@@ -10,22 +10,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shipstop.functions.columns import named, or_zero
 
 # A table is broadcast if its rows were measured to take no more memory than this.
 BROADCAST_BYTES = 128 * 2**20
 
-# What a hash table needs for each row and for each field, apart from the bytes of its texts.
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
 class Extent(NamedTuple):
-    """The least and greatest key of a table, null if it has none, and whether to broadcast it."""
+    """What ``measure`` finds out about a table and its key."""
 
     least: Column
     greatest: Column
-    fits_broadcast: bool
+    rows: int
+    size: int
+    # How many whole numbers lie from the least key through the greatest; 0 for other keys.
+    width: int
 
 
 def is_small(df: DataFrame) -> bool:
@@ -34,20 +37,34 @@ def is_small(df: DataFrame) -> bool:
     return estimate <= _broadcast_threshold(df.sparkSession)
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes may be broadcast. None may if the session has turned that off."""
+    return size <= BROADCAST_BYTES and _broadcast_threshold(spark) >= 0
+
+
+def size_of_rows(rows: int, fields: int) -> int:
+    """The memory that a broadcast needs for these rows, apart from the bytes of their texts."""
+    return rows * (_ROW_BYTES + fields * _FIELD_BYTES)
+
+
 def measure(df: DataFrame, key: str) -> Extent:
-    """Find the ``Extent`` of a table of flat columns in one pass.
+    """Find the ``Extent`` of a table of flat columns in one pass. Without keys its ends are null.
 
     Spark's own estimate ignores filters, so it takes a week's cancelled orders to be as large as
-    all orders. Nothing fits if the session has turned broadcasts off.
+    all orders.
     """
-    texts = [or_zero(F.octet_length(named(name))) for name, kind in df.dtypes if kind == "string"]
-    row_bytes = sum(texts, start=F.lit(_ROW_BYTES + _FIELD_BYTES * len(df.columns)))
-    *bounds, size = df.agg(
-        F.min(key).cast("string"), F.max(key).cast("string"), or_zero(F.sum(row_bytes))
+    kind = df.schema[key].dataType
+    texts = [F.sum(F.octet_length(named(name))) for name, each in df.dtypes if each == "string"]
+    least, greatest, rows, *text_bytes = df.agg(
+        F.min(key).cast("string"), F.max(key).cast("string"), F.count("*"), *map(or_zero, texts)
     ).first()
-    least, greatest = (F.lit(bound).cast(df.schema[key].dataType) for bound in bounds)
-    is_allowed = _broadcast_threshold(df.sparkSession) >= 0
-    return Extent(least, greatest, is_allowed and size <= BROADCAST_BYTES)
+    return Extent(
+        least=F.lit(least).cast(kind),
+        greatest=F.lit(greatest).cast(kind),
+        rows=rows,
+        size=size_of_rows(rows, len(df.columns)) + sum(text_bytes),
+        width=int(greatest) - int(least) + 1 if least and isinstance(kind, IntegralType) else 0,
+    )
 
 
 def span(rows: DataFrame, column: str) -> tuple[Column, Column]:

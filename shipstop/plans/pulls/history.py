@@ -18,14 +18,13 @@ from shipstop.storage import materialize
 _SITE_KEY = ["site_id", *KEY]
 
 
-def count_changes(responses: DataFrame) -> DataFrame:
-    """One row per complete pull and key whose count differs from the site's pull before.
+def count_changes(responses: DataFrame, pulls: DataFrame) -> DataFrame:
+    """One row for each of ``pulls`` and each key whose count differs from the site's pull before.
 
     A site's first pull is compared with nothing. Each record is counted under its own pull as
     ``rows_after`` and under the next as ``rows_before``, so the payloads are parsed once. A row
     also has its pull's ``pull_no`` within the site and ``previous_pulled_at``.
     """
-    pulls = materialize(complete_pulls(responses).select(PULL))
     timeline = ordered_groups(pulls, ["site_id"], ["pulled_at"]).with_running(
         number=sum_before(F.lit(1)),
         earlier=max_before(F.col("pulled_at")),
@@ -94,12 +93,12 @@ def cancelled_when_pulled(responses: DataFrame, changes: DataFrame) -> DataFrame
         .groupBy("site_id", F.col("pulled_at").alias("at"), "order_no")
         .agg(F.count("*").alias("open_rows"))
     )
-    changed = (
-        numbered_orders(changes.where(~is_delete()))
-        .groupBy("order_no", F.col("changed_at").alias("at"))
-        .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("change"))
+    changed = numbered_orders(changes.where(~is_delete())).select(
+        "order_no",
+        F.col("changed_at").alias("at"),
+        F.struct("changed_at", "change_id", "status").alias("change"),
     )
-    events = materialize(stack([listed, changed]).dropna(subset="order_no"))
+    events = stack([materialize(listed), changed]).dropna(subset="order_no")
     # Changes have no site and nulls sort first, so a pull sees the changes of its own instant.
     timeline = ordered_groups(events, ["order_no"], ["at", "site_id"])
     known = timeline.with_running(latest=max_before(F.col("change"))).rows()
@@ -116,13 +115,15 @@ def cancelled_when_pulled(responses: DataFrame, changes: DataFrame) -> DataFrame
 
 def pull_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the warehouse's changes from successive pulls: lines that came, went or changed."""
-    return movements(count_changes(Tables(spark, data_dir).responses))
+    responses = Tables(spark, data_dir).responses
+    return movements(count_changes(responses, materialize(complete_pulls(responses))))
 
 
 def open_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each line stayed outstanding, including lines that went and came back."""
     responses = Tables(spark, data_dir).responses
-    return spells(count_changes(responses), complete_pulls(responses))
+    pulls = materialize(complete_pulls(responses))
+    return spells(count_changes(responses, pulls), pulls)
 
 
 def reconcile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

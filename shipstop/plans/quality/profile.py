@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shipstop.functions.columns import named, or_zero
-from shipstop.operators.joins import stack, stack_labelled
+from shipstop.operators.joins import stack_labelled
 from shipstop.schemas import REPORT_FIELDS
 from shipstop.sources.tables import Tables
 
@@ -18,32 +18,25 @@ PROFILED_COLUMNS = {
 }
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column of ``df``, from one scan that counts each value before it shuffles."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    cells = F.posexplode(F.array(*[named(name).cast("string") for name in df.columns]))
-    values = df.select(cells.alias("place", "value")).groupBy("place", "value").count()
-    # A weightless row per column keeps the columns of an empty table in the result.
-    columns = df.sparkSession.range(len(df.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("place"), F.lit(0).alias("count")
-    )
-    name = F.get(F.lit(df.columns), F.col("place"))
+def profile_column(df: DataFrame, name: str) -> DataFrame:
+    """One row of statistics. Repeated values are counted before they are shuffled."""
+    values = df.groupBy(named(name).alias("value")).count()
     is_null, rows = F.col("value").isNull(), F.col("count")
-    return (
-        stack([values, columns])
-        .groupBy("place")
-        .agg(
-            name.alias("column_name"),
-            F.sum(rows).alias("row_count"),
-            or_zero(F.sum(F.when(is_null, rows))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            or_zero(F.max(F.when(~is_null, rows))).alias("top_count"),
-            F.when(name.isin(texts), F.max(F.length("value"))).alias("max_length"),
-        )
-        .drop("place")
+    is_text = isinstance(df.schema[name].dataType, StringType)
+    return values.agg(
+        or_zero(F.sum(rows)).alias("row_count"),
+        or_zero(F.sum(F.when(is_null, rows))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        or_zero(F.max(F.when(~is_null, rows))).alias("top_count"),
+        (F.max(F.length("value")) if is_text else F.lit(None).cast("int")).alias("max_length"),
     )
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row of statistics for each column of ``df``."""
+    return stack_labelled({name: profile_column(df, name) for name in df.columns}, "column_name")
+
+
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column that a run reads for nulls, distinct values, skew and length."""
     tables = Tables(spark, data_dir)

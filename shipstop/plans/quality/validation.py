@@ -10,6 +10,7 @@ from shipstop.functions.dates import parse_due_time
 from shipstop.functions.keys import is_blank
 from shipstop.operators.joins import flag_matches, stack
 from shipstop.schemas import REPORT_FIELDS
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
 from shipstop.sources.tables import Tables
 
@@ -71,9 +72,12 @@ def report_validation(
     usable = checked.where(is_usable).select(
         "sales_order_no", "requested_ts", "item_name", "item_code"
     )
-    output.store(usable, "usable_lines")
     rejected = checked.where(~is_usable).select(*REPORT_FIELDS, "reasons")
-    (quarantined,) = output.quarantine("report_validation", broken_rules=rejected)
+    _, (quarantined,) = side_by_side(
+        spark,
+        lambda: output.store(usable, "usable_lines"),
+        lambda: output.quarantine("report_validation", broken_rules=rejected),
+    )
     return quarantined
 
 

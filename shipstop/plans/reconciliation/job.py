@@ -141,13 +141,17 @@ def reconcile_responses(
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
     pulls = materialize(latest_complete_pulls(tables.responses).select(PULL))
     records = materialize(page_records(tables.responses, pulls))
-    output.quarantine(
-        window.csv_name,
-        sites_without_complete_pull=pulls.where(F.col("pulled_at").isNull()).select("site_id"),
-        malformed_records=malformed(records, "site_id", "response_id"),
-    )
     report = well_formed(records).select("site_id", *schemas.REPORT_FIELDS)
-    run_reconciliation(report, tables.orders, tables.items, window, output)
+    result, _ = side_by_side(
+        spark,
+        lambda: checked_conflicts(report, tables.orders, tables.items, window, output),
+        lambda: output.quarantine(
+            window.csv_name,
+            sites_without_complete_pull=pulls.where(F.col("pulled_at").isNull()).select("site_id"),
+            malformed_records=malformed(records, "site_id", "response_id"),
+        ),
+    )
+    output.publish(result, window.csv_name)
     return output.reopen(f"site_id bigint, {schemas.CONFLICTS}", window.csv_name)
 
 

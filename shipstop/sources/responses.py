@@ -65,8 +65,8 @@ def pull_states(pages: DataFrame) -> DataFrame:
 
 
 def complete_pulls(responses: DataFrame) -> DataFrame:
-    """The pulls of which every page was read: site, time and page count."""
-    return pull_states(page_states(responses)).where("complete").select(*PULL, "page_count")
+    """The pulls of which every page was read."""
+    return pull_states(page_states(responses)).where("complete").select(PULL)
 
 
 def latest_complete_pulls(responses: DataFrame) -> DataFrame:

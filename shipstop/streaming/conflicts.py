@@ -24,6 +24,7 @@ from shipstop.plans.lines import (
     shop_lines,
     unreadable_times,
 )
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.stream_tables import AppendTable
 from shipstop.sources.tables import Tables
@@ -75,8 +76,11 @@ class AlertJoin:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         is_change = F.col("change_id").isNotNull()
-        cancellations = record_new_changes(self._cancellations, batch.where(is_change), batch_id)
-        lines = self._lines.append(batch.where(~is_change), batch_id)
+        cancellations, lines = side_by_side(
+            batch.sparkSession,
+            lambda: record_new_changes(self._cancellations, batch.where(is_change), batch_id),
+            lambda: self._lines.append(batch.where(~is_change), batch_id),
+        )
         alerts = [match_alerts(cancellations, lines)]
         if batch_id:
             alerts.append(match_alerts(cancellations, self._earlier_lines(cancellations, batch_id)))
@@ -116,10 +120,16 @@ def stream_reconcile(
     shop = materialize(shop.select(*KEY, "item_qty_refunded"))
     hot_in_shop, lines_of = find_hot_keys(shop, KEY), partial(due_lines, window=window)
 
-    def reconcile_batch(report: DataFrame, batch_id: int) -> None:
-        quarantine.append(unreadable_times(report), batch_id)
+    def pairs_of(report: DataFrame) -> DataFrame:
         hot_in_batch = find_hot_keys(report, KEY, lines_of)
-        found.append(salted_join(lines_of(report), shop, KEY, hot_in_batch, hot_in_shop), batch_id)
+        return salted_join(lines_of(report), shop, KEY, hot_in_batch, hot_in_shop)
+
+    def reconcile_batch(report: DataFrame, batch_id: int) -> None:
+        side_by_side(
+            spark,
+            lambda: quarantine.append(unreadable_times(report), batch_id),
+            lambda: found.append(pairs_of(report), batch_id),
+        )
 
     arrivals = tables.stream("open_report", files_per_batch)
     drain(arrivals, reconcile_batch, output.path("checkpoints", "conflicts"))

@@ -9,6 +9,7 @@ from shipstop.operators.csv_records import expand_records, malformed, well_forme
 from shipstop.operators.joins import keep_matches, lookup
 from shipstop.plans.lines import typed_lines
 from shipstop.schemas import REPORT_FIELDS, TABLES
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.stream_tables import AppendTable, KeyedTable
 from shipstop.sources.responses import (
@@ -59,12 +60,15 @@ class ResponseLoader:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._failed.append(batch.where(~succeeded()), batch_id)
         newer = self._loaded.upsert(self._newer_replies(batch, batch_id), batch_id)
         records = expand_records(with_payloads(newer, batch), "detail", REPORT_FIELDS)
-        self._malformed.append(malformed(records, "response_id"), batch_id)
-        # Clearing the pages matters when a retry has no records at all.
-        self.lines.upsert(typed_lines(well_formed(records)), batch_id, clear=newer)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self._failed.append(batch.where(~succeeded()), batch_id),
+            lambda: self._malformed.append(malformed(records, "response_id"), batch_id),
+            # Clearing the pages matters when a retry has no records at all.
+            lambda: self.lines.upsert(typed_lines(well_formed(records)), batch_id, clear=newer),
+        )
 
     def _newer_replies(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's best reply for each page, unless a later one is loaded already."""

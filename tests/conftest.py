@@ -84,6 +84,12 @@ def force_salting(configure, monkeypatch):
     monkeypatch.setattr(salting, "MEASURED_SHARE", 1.0)
 
 
+@pytest.fixture
+def force_measuring(configure):
+    """Treat every table as large by its files, so that only measuring it allows a broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at the middle scale."""

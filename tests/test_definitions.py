@@ -1,5 +1,6 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 import shipstop
 from shipstop import jobs
 from shipstop.definitions import definition
+from shipstop.session import side_by_side
 from tests.support import assert_matches_sql
 
 STATED = {file.stem for file in Path(shipstop.__file__).parent.rglob("*.sql")}
@@ -29,6 +31,7 @@ ORDERING_JOBS = [
 SALTING_JOBS = [
     "cancelled_lines",
     "open_line_outcomes",
+    "payload_rows",
     "reconcile",
     "refund_worklist",
     "schedule_blind_spots",
@@ -36,23 +39,36 @@ SALTING_JOBS = [
     "stream_cancellation_alerts",
     "stream_reconcile",
 ]
+MEASURING_JOBS = ["cancelled_lines", "payload_rows", "reconcile", "stream_response_ingest"]
+
+
+def assert_as_defined(spark, name, *folders):
+    def check(data_dir):
+        assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, definition(name))
+
+    side_by_side(spark, *[partial(check, folder) for folder in folders])
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, definition(name))
+def test_job_matches_its_definition(spark, sample_dir, messy_dir, empty_dir, name):
+    assert_as_defined(spark, name, sample_dir, messy_dir, empty_dir)
 
 
 @pytest.mark.parametrize("name", ORDERING_JOBS)
 def test_result_is_the_same_when_groups_are_split(spark, messy_dir, force_slices, name):
-    assert_matches_sql(getattr(jobs, name)(spark, messy_dir), messy_dir, definition(name))
+    assert_as_defined(spark, name, messy_dir)
 
 
 @pytest.mark.parametrize("name", SALTING_JOBS)
 def test_result_is_the_same_when_keys_are_salted(spark, messy_dir, force_salting, name):
-    assert_matches_sql(getattr(jobs, name)(spark, messy_dir), messy_dir, definition(name))
+    assert_as_defined(spark, name, messy_dir)
+
+
+@pytest.mark.parametrize("name", MEASURING_JOBS)
+def test_result_is_the_same_when_tables_are_measured(
+    spark, messy_dir, empty_dir, force_measuring, name
+):
+    assert_as_defined(spark, name, messy_dir, empty_dir)
 
 
 def test_every_definition_belongs_to_a_job():

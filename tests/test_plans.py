@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shipstop import jobs
 from shipstop.date_window import DEFAULT_WINDOW
-from shipstop.operators import joins
+from shipstop.operators import joins, sizing
 from shipstop.plans.lines import conflicts
 from shipstop.sources.tables import Tables
-from tests.support import executed_plan, rows
+from tests.support import assert_rows, executed_plan, frame, rows
 
 
 @pytest.fixture
@@ -41,6 +41,36 @@ def test_the_reconciliation_pushes_its_filters_and_stays_in_the_jvm(spark, sampl
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("memory", "broadcast", "shuffles_children"),
+    [(100_000, ["Inner"], False), (5_000, ["LeftSemi"], True), (100, [], True)],
+    ids=["parents fit", "bitmap fits", "nothing fits"],
+)
+def test_only_what_was_measured_to_fit_is_broadcast(
+    spark, force_measuring, monkeypatch, memory, broadcast, shuffles_children
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", memory)
+    parents = [(key, f"parent {key}") for key in [None, *range(-700, 700, 7)]]
+    children = [(key, copy) for key in [None, *range(-1000, 1000)] for copy in range(2)]
+    joined = joins.ChildJoin(
+        frame(spark, "key bigint, name string", parents),
+        frame(spark, "key bigint, copy bigint", children),
+        "key",
+    ).inner()
+
+    plan = executed_plan(joined)
+    assert re.findall(r"BroadcastHashJoin .*?\], (\w+), Build", plan) == broadcast
+    assert bool(re.search("ShuffledHashJoin|SortMergeJoin", plan)) == shuffles_children
+    assert_rows(joined, [(*parent, copy) for parent in parents[1:] for copy in range(2)])
+
+
+def test_items_are_read_only_within_the_ids_of_their_orders(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(jobs.key_balance(spark, sample_dir))
+    assert "GreaterThanOrEqual(order_id" in plan and "LessThanOrEqual(order_id" in plan
+
+
 @pytest.mark.parametrize("name", ["pull_audit", "page_overlap", "pull_diff"])
 def test_payloads_are_read_once(spark, sample_dir, name):
     assert executed_plan(getattr(jobs, name)(spark, sample_dir)).count("detail:string") == 1
