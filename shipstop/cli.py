@@ -5,8 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
+from types import UnionType
+from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +26,15 @@ from shipstop.sources.csv_files import read_report_files
 from shipstop.sources.databases import Databases, UnknownDatabaseError
 from shipstop.sources.tables import Tables
 
+# How the text of ``--set`` is read for each type of parameter.
+_READERS = {str: str, int: int, bool: json.loads, date: to_day}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. Its results go to standard output as JSON, one document per line."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shipstop").setLevel(logging.INFO)
     try:
         options.command(options)
     except (UnreadableTimeError, UnknownDatabaseError) as error:
@@ -66,7 +74,19 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = getattr(jobs, options.job)
-    accepted = inspect.signature(job).parameters
+    try:
+        arguments = _job_arguments(get_type_hints(job), options)
+    except ValueError as error:
+        raise SystemExit(f"shipstop: {options.job}: {error}") from error
+
+    spark = _session(options)
+    destination = Destination(spark, options.destination)
+    destination.store(job(spark, options.tables, **arguments), "results", options.job)
+    print(json.dumps({"job": options.job, "result": destination.path("results", options.job)}))
+
+
+def _job_arguments(accepted: Mapping[str, type], options: argparse.Namespace) -> dict[str, object]:
+    """The options as arguments of a job whose parameters have the ``accepted`` types."""
     arguments: dict[str, object] = {}
     if "destination" in accepted:
         arguments["destination"] = options.destination
@@ -75,12 +95,16 @@ def _run(options: argparse.Namespace) -> None:
     elif options.window and "start" in accepted:
         arguments["start"], arguments["end"] = options.window
     elif options.window:
-        raise SystemExit(f"shipstop: {options.job} takes no window")
+        raise ValueError("takes no window")
 
-    spark = _session(options)
-    destination = Destination(spark, options.destination)
-    destination.store(job(spark, options.tables, **arguments), "results", options.job)
-    print(json.dumps({"job": options.job, "result": destination.path("results", options.job)}))
+    for setting in options.set:
+        name, _, text = setting.partition("=")
+        kind = accepted.get(name)
+        read = _READERS.get(get_args(kind)[0] if isinstance(kind, UnionType) else kind)
+        if read is None:
+            raise ValueError(f"has no simple parameter {name!r}")
+        arguments[name] = read(text)
+    return arguments
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
@@ -129,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="a name listed by 'jobs'")
     run.add_argument("--window", nargs=2, type=_day, metavar=("START", "END"))
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser

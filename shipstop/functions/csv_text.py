@@ -1,7 +1,7 @@
 """RFC 4180 documents held in a string column.
 
 ``from_csv`` reads one record per value, so documents are cut into records and fields with
-regular expressions. Every repetition is possessive: matching takes linear time and constant
+regular expressions. No repetition ever backtracks: matching takes linear time and constant
 stack, however long a document or a field is.
 """
 
@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# Java runs ``(?>x*)`` as a tight loop, unlike the equivalent ``x*+``.
+_INSIDE_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_UNQUOTED = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
 
 # A quote opens a field only at its start. Left open, it runs to the end of the document.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'

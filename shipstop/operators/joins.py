@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shipstop.functions.columns import is_true
 from shipstop.operators.salting import HotKeys, add_salt, find_hot_keys
 from shipstop.operators.sizing import fits_broadcast, is_small, measure, size_of_rows
+from shipstop.session import side_by_side
 
 _KEY = "_lookup_key"
 _WORD_BITS = 64
@@ -65,11 +66,19 @@ class ChildJoin:
         An outer join would give the same rows, but its right side can be neither split nor
         salted, and its left side cannot be broadcast.
         """
-        return stack([self.inner(), drop_matches(self._parents, self._children, self._keys)])
+        families = self.inner()
+        children = families if self._is_broadcast else self._children
+        return stack([families, drop_matches(self._parents, children, self._keys)])
 
     def hot_keys(self, parent_column: str, child_column: str) -> HotKeys:
         """The hot pairs of values in ``inner``, estimated without computing it."""
-        if not (self._hot_parents or find_hot_keys(self._parents, [parent_column])):
+        # A pair is hot only under a parent with many children or a value that many parents share.
+        causes = side_by_side(
+            self._parents.sparkSession,
+            lambda: self._hot_parents,
+            lambda: find_hot_keys(self._parents, [parent_column]),
+        )
+        if not any(causes):
             return {}
         return find_hot_keys(self._children, [parent_column, child_column], self._join)
 

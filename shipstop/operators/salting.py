@@ -7,6 +7,7 @@ Salting goes by row counts and covers both. It decides only where rows meet, nev
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 from math import ceil
@@ -18,6 +19,8 @@ from shipstop.functions.columns import named, or_zero
 from shipstop.operators.sizing import is_small
 from shipstop.session import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # A key with more rows than this is cut into pieces of about this size, at most one per task.
 PIECE_ROWS = 10_000
 
@@ -61,6 +64,7 @@ def add_salt(
     """
     if not hot:
         return rows, partners, []
+    _log.info("salting %d hot keys of %s into %d pieces", len(hot), keys, sum(hot.values()))
     pieces_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     # Both sides must hash a key alike, even if one of them holds it in a narrower type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])

@@ -6,6 +6,7 @@ the files and row groups outside it, and a database can use its index.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import IntegralType
 
 from shipstop.functions.columns import named, or_zero
 
+_log = logging.getLogger(__name__)
+
 # A table is broadcast if its rows were measured to take no more memory than this.
 BROADCAST_BYTES = 128 * 2**20
 
@@ -58,11 +61,13 @@ def measure(df: DataFrame, key: str) -> Extent:
     least, greatest, rows, *text_bytes = df.agg(
         F.min(key).cast("string"), F.max(key).cast("string"), F.count("*"), *map(or_zero, texts)
     ).first()
+    size = size_of_rows(rows, len(df.columns)) + sum(text_bytes)
+    _log.info("measured %d rows, %d bytes, %s from %s to %s", rows, size, key, least, greatest)
     return Extent(
         least=F.lit(least).cast(kind),
         greatest=F.lit(greatest).cast(kind),
         rows=rows,
-        size=size_of_rows(rows, len(df.columns)) + sum(text_bytes),
+        size=size,
         width=int(greatest) - int(least) + 1 if least and isinstance(kind, IntegralType) else 0,
     )
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import evaluate_once
 from shipstop.functions.keys import clean_key
 from shipstop.operators.edit_distance import close_pairs
 from shipstop.operators.joins import stack_labelled
@@ -17,12 +16,16 @@ _CLEAN_KEY = ["clean_order_no", "clean_sku"]
 
 
 def match_cleaned_keys(report: DataFrame, shop: DataFrame) -> DataFrame:
-    """Pair warehouse and shop keys that are equal once cleaned, but not as written."""
-    keys = _distinct_keys(report, shop)
-    for raw, clean in zip(KEY, _CLEAN_KEY):
-        keys = keys.withColumn(clean, evaluate_once(clean_key(F.col(raw))))
-        keys = keys.where(F.col(clean) != "")
-    keys = materialize(keys)
+    """Pair warehouse and shop keys that are equal once cleaned, but not as written.
+
+    Nearly every key has a single spelling, and only the others reach the join. The window holds
+    each spelling once, however many rows use it.
+    """
+    cleaned = [clean_key(F.col(raw)) for raw in KEY]
+    spellings = F.count("*").over(Window.partitionBy(F.xxhash64(*cleaned)))
+    keys = _distinct_keys(report, shop).withColumn("spellings", spellings).where("spellings > 1")
+    keys = materialize(keys.withColumns(dict(zip(_CLEAN_KEY, cleaned))))
+    keys = keys.where("clean_order_no != '' AND clean_sku != ''")
     warehouse_keys = keys.where(F.col("open_rows") > 0).select(
         *_CLEAN_KEY,
         F.col("order_no").alias("sales_order_no"),

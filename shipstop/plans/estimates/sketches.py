@@ -18,6 +18,9 @@ HLL_PRECISION = 14
 TRACKED_SKUS = 10_000
 HEAVY_SHARE = 0.0045
 
+# Every task makes a sketch. They are merged in two steps, so that no task receives them all.
+SKETCHES_PER_MERGE = 256
+
 
 def estimate_window_sizes(windows: DataFrame, report: DataFrame) -> DataFrame:
     """Each window's lines and its distinct orders and skus, the whole end day included.
@@ -49,9 +52,18 @@ def estimate_window_sizes(windows: DataFrame, report: DataFrame) -> DataFrame:
 
 def estimate_heavy_skus(lines: DataFrame) -> DataFrame:
     """The skus that hold at least ``HEAVY_SHARE`` of the lines, without shuffling the lines."""
-    most_reported = F.lit(int(1 / HEAVY_SHARE) * 2)
-    top = F.call_function("approx_top_k", F.col("sku"), most_reported, F.lit(TRACKED_SKUS))
-    counted = lines.dropna(subset="sku").agg(top.alias("top"), F.count("*").alias("total_rows"))
+    parts = (
+        lines.dropna(subset="sku")
+        .withColumn("part", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(sku, {TRACKED_SKUS}) sketch"), F.expr("count(*) n"))
+    )
+    sketch, most_reported = f"approx_top_k_combine(sketch, {TRACKED_SKUS})", int(2 / HEAVY_SHARE)
+    # Without a grouping key, Spark fails on a task that has no sketch to merge.
+    counted = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({sketch}, {most_reported})").alias("top"),
+        F.sum("n").alias("total_rows"),
+    )
     skus = counted.select(F.inline("top").alias("sku", "approx_rows"), "total_rows")
     return skus.where(F.col("approx_rows") >= HEAVY_SHARE * F.col("total_rows"))
 

@@ -14,8 +14,9 @@ from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import keep_matches
 from shipstop.plans.feed.changes import is_delete, latest_changes
 from shipstop.plans.lines import KEY, cancelled_orders, line_keys, shop_lines
+from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
-from shipstop.sinks.snapshots import SnapshotTable
+from shipstop.sinks.snapshots import Snapshot, SnapshotTable
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
 
@@ -123,15 +124,19 @@ def conflict_ledger_merge(
     """
     tables = Tables(spark, data_dir)
     table = SnapshotTable(spark, Destination(spark, destination).path("conflict_ledger"))
-    ledger = table.current()
-    if ledger is None:
+
+    def first_ledger() -> Snapshot:
         cases = find_cases(tables.report, tables.orders, tables.items)
-        ledger = table.commit(cases.withColumn("case_state", F.lit("new")))
-    merge_id = merge_id or _feed_extent(tables.changes)
-    if ledger.notes.get("merge_id") == merge_id:
-        return ledger.rows
-    orders = existing_orders(apply_changes(tracked_orders(tables.orders), tables.changes))
-    cases = find_cases(tables.report, materialize(orders.where(is_cancelled())), tables.items)
+        return table.commit(cases.withColumn("case_state", F.lit("new")))
+
+    def current_cases() -> DataFrame:
+        orders = existing_orders(apply_changes(tracked_orders(tables.orders), tables.changes))
+        return find_cases(tables.report, materialize(orders.where(is_cancelled())), tables.items)
+
+    stored, merge_id = table.current(), merge_id or _feed_extent(tables.changes)
+    if stored and stored.notes.get("merge_id") == merge_id:
+        return stored.rows
+    ledger, cases = side_by_side(spark, lambda: stored or first_ledger(), current_cases)
     return table.commit(merge_cases(ledger.rows, cases), merge_id=merge_id).rows
 
 

@@ -62,17 +62,20 @@ def read_report(
     predicate: str | None = None,
     layout: Sequence[str] = REPORT_TITLES,
     time_columns: Sequence[str] = (DUE_TITLE,),
+    connections: int | None = None,
+    **options: object,
 ) -> DataFrame:
     """Read a named report from its service, fetching all pages of all ``readings`` in parallel.
 
     ``readings`` has a ``page_count`` for each site or other scope; see ``fetch_pages``. The
-    fetcher is also given ``report_name``, ``columns`` and ``predicate``, and returns pages whose
-    fields follow ``layout``. Columns and predicate are applied here in any case, so a fetcher
-    may use them to ask for less, or ignore them. Records that do not fit the layout are dropped.
+    fetcher is also given ``report_name``, ``columns``, ``predicate`` and any ``options``, such as
+    a sort and a page size, and returns pages whose fields follow ``layout``. Columns and predicate
+    are applied here in any case, so a fetcher may use them to ask for less, or ignore them.
+    Records that do not fit the layout are dropped.
     """
     columns = tuple(columns or layout)
     request = {"report_name": report_name, "columns": columns, "predicate": predicate}
-    pages = fetch_pages(readings, fetch, request)
+    pages = fetch_pages(readings, fetch, {**request, **options}, connections)
     records = _type_times(well_formed(expand_records(pages, "detail", layout)), time_columns)
     return query_report(records, [*pages.drop("detail").columns, *columns], predicate)
 

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from shipstop.session import side_by_side
 from shipstop.sinks.csv_files import LINE_END, in_fewest_files, write_csv
 from shipstop.sources.csv_files import read_csv
 
+_log = logging.getLogger(__name__)
+
 
 class Summary(NamedTuple):
     """What a run hands on to whatever comes next."""
@@ -70,6 +73,7 @@ class Destination:
             storage.write_text(self._spark, summary_file, "")
         summary = Summary(csv_name, write_csv(df, folder))
         storage.write_text(self._spark, summary_file, summary.to_json() + "\n")
+        _log.info("published %d records as %s", summary.output_length, folder)
         return summary
 
     def store(self, df: DataFrame, *names: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from shipstop import storage
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_committed.json"
 
 
@@ -62,6 +65,7 @@ class SnapshotTable:
         marker = {"schema": rows.schema.jsonValue(), "notes": {**notes, **measured.get}}
         file = storage.child(self._path(number), _MARKER)
         storage.write_text(self._spark, file, json.dumps(marker))
+        _log.info("committed %d rows as %s", marker["notes"]["row_count"], self._path(number))
         return self._open(number, marker)
 
     def _open(self, number: int, marker: dict) -> Snapshot:

@@ -9,29 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shipstop.session import shuffle_partitions
-
 PageFetcher = Callable[..., str]
 
 
 def fetch_pages(
-    readings: DataFrame, fetch: PageFetcher, request: Mapping[str, object]
+    readings: DataFrame,
+    fetch: PageFetcher,
+    request: Mapping[str, object],
+    connections: int | None = None,
 ) -> DataFrame:
     """Fetch pages 1 to ``page_count`` of every row of ``readings``.
 
     The other columns of ``readings``, such as a site, tell the readings apart. ``fetch`` gets
     them, ``page_num`` and the entries of ``request`` as keyword arguments and returns the page
     as CSV text. If it raises or returns no text, the read fails. Spark may repeat a task, so it
-    must be safe to call twice for a page.
+    must be safe to call twice for a page. At most ``connections`` calls run at a time, by default
+    one on each core.
 
     The result has one row per page: those other columns, ``page_num`` and ``detail``.
     """
     scope = [name for name in readings.columns if name != "page_count"]
     page_numbers = F.sequence(F.lit(1), F.col("page_count").cast("int"))
+    tasks = connections or readings.sparkSession.sparkContext.defaultParallelism
     pages = (
         readings.where(F.col("page_count") > 0)
         .select(*scope, F.explode(page_numbers).alias("page_num"))
-        .repartition(shuffle_partitions(readings.sparkSession), *scope, "page_num")
+        .repartition(tasks, *scope, "page_num")
     )
 
     def fetch_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,8 @@ def test_wrong_arguments_stop_a_run_before_it_writes(run, edge_dir, tmp_path):
         ("reconcile", "2021-02-30", "2021-03-31"),
         ("reconcile", "2021-03-01", "2021-03-31", "--database", "nowhere"),
         ("run", "shop_integrity", "--window", "2021-03-01", "2021-03-31"),
+        ("run", "top_conflict_skus", "--set", "colour=red"),
+        ("run", "top_conflict_skus", "--set", "places=few"),
     ]:
         with pytest.raises(SystemExit):
             run(edge_dir, *arguments)
@@ -47,6 +49,12 @@ def test_any_job_can_be_run_for_a_window(spark, run, edge_dir):
     assert rows(spark.read.parquet(printed["result"])) == [(9,)]
 
 
+def test_a_jobs_own_parameters_can_be_set(spark, run, edge_dir):
+    (printed,) = run(edge_dir, "run", "backlog_ageing", "--set", "as_of=2021-3-12")
+    ages = spark.read.parquet(printed["result"]).where("sku = '007'")
+    assert rows(ages.select("overdue_1_7", "overdue_31_plus")) == [(1, 0)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shipstop import jobs
 from shipstop.definitions import with_shared_views
-from shipstop.plans.estimates import lead_times
+from shipstop.plans.estimates import lead_times, sketches
 from shipstop.plans.estimates.sampling import sample_by_store
 from shipstop.plans.estimates.screen import apply_screen
 from shipstop.plans.estimates.sketches import estimate_heavy_skus
@@ -105,7 +105,11 @@ def test_heavy_skus_are_all_found(spark, data_dir):
     assert_heavy_hitters(found, dict(exactly(data_dir, select)))
 
 
-def test_heavy_skus_stand_out_from_more_rare_ones_than_the_sketch_can_hold(spark):
+@pytest.mark.parametrize("per_merge", [3, sketches.SKETCHES_PER_MERGE])
+def test_heavy_skus_stand_out_from_more_rare_ones_than_the_sketch_can_hold(
+    spark, monkeypatch, per_merge
+):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", per_merge)
     slot = F.col("id") % 10_000
     sku = F.when(slot < 50, "just in").when(slot < 89, "just out").when(slot < 3_400, "hot")
     lines = spark.range(400_000).select(sku.otherwise(F.col("id").cast("string")).alias("sku"))

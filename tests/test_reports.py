@@ -54,6 +54,15 @@ def test_every_page_is_fetched_with_the_callers_request(readings):
     assert_rows(found, [(site, page, f"{site}-{page}", at("2021-03-01")) for site, page in pages])
 
 
+def test_options_reach_the_fetcher_and_connections_limit_its_tasks(readings):
+    def fetch(sort, page_size, **_):
+        return f"header\n{sort}/{page_size},,,\n"
+
+    found = read_report(readings, "Open", fetch, [NUMBER], connections=2, sort="code", page_size=9)
+    assert found.rdd.getNumPartitions() == 2
+    assert rows(found.select(named(NUMBER))) == [("code/9",)] * 4
+
+
 def test_a_report_may_have_its_own_layout(readings):
     found = read_report(
         readings.where("site = 2"),
