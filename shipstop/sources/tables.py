@@ -29,7 +29,9 @@ class Tables:
         reader = self._spark.readStream.schema(TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream accepts a single file only when a glob names it.
+        # A file stream accepts a single file only when a glob names it. A glob may also match
+        # nothing, so the table is first opened plainly, which fails if it is missing.
+        self.read(table)
         return reader.parquet(child(self._folder, f"{{{table}.parquet}}"))
 
     @property

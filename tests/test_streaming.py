@@ -3,7 +3,7 @@
 from random import Random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from shipstop import jobs, storage
 from shipstop.definitions import definition
@@ -78,6 +78,11 @@ def test_a_batch_that_stops_is_replayed_cleanly(spark, tmp_path, monkeypatch, na
     assert_matches_sql(result, arrivals.data_dir, definition(name))
 
 
+def test_a_missing_table_fails_instead_of_looking_empty(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="order_changes"):
+        jobs.stream_order_state(spark, str(tmp_path))
+
+
 def test_a_late_change_withdraws_a_reopening(spark, tmp_path):
     def change(day, status):
         made = at(f"2021-06-{day:02}")
