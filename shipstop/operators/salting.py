@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import named, or_zero
@@ -21,8 +21,10 @@ from shipstop.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
-# A key with more rows than this is cut into pieces of about this size, at most one per task.
+# A key with more rows than this is cut into pieces of about this size. Pieces are hashed to tasks,
+# so it takes several per task for a huge key to load them evenly.
 PIECE_ROWS = 10_000
+PIECES_PER_TASK = 8
 
 # Key sizes are estimated from this share of the rows.
 MEASURED_SHARE = 0.005
@@ -50,8 +52,8 @@ def find_hot_keys(
     piece = PIECE_ROWS * MEASURED_SHARE
     counts = measured.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > piece)
     hottest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
-    tasks = shuffle_partitions(table.sparkSession)
-    return {key_hash: min(ceil(rows / piece), tasks) for key_hash, rows in hottest}
+    most = PIECES_PER_TASK * shuffle_partitions(table.sparkSession)
+    return {key_hash: min(ceil(rows / piece), most) for key_hash, rows in hottest}
 
 
 def add_salt(
@@ -59,8 +61,9 @@ def add_salt(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal the ``rows`` of each hot key into pieces, and copy its ``partners`` to every piece.
 
-    Returns both sides and the columns to join on in addition to ``keys``. A row's piece follows
-    from its values and its source partition, so a retried task deals it the same way.
+    Returns both sides and the columns to join on in addition to ``keys``. Rows are dealt by their
+    place in the partition, which also parts identical copies. They are first sorted by a hash of
+    their values, so a retried task deals the same rows to each piece in whatever order it got them.
     """
     if not hot:
         return rows, partners, []
@@ -69,9 +72,15 @@ def add_salt(
     # Both sides must hash a key alike, even if one of them holds it in a narrower type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     pieces = F.try_element_at(pieces_by_key, key_hash)
-    lot = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+    content = F.when(pieces.isNotNull(), F.xxhash64(*map(_never_null, rows.columns)))
+    piece = or_zero(F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces)).cast("int")
     return (
-        rows.withColumn(salt, or_zero(F.pmod(lot, pieces)).cast("int")),
+        rows.sortWithinPartitions(content).withColumn(salt, piece),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), or_zero(pieces - 1)))),
         [salt],
     )
+
+
+def _never_null(name: str) -> Column:
+    """Spark's hashes skip nulls, which would make ``(a, null)`` and ``(null, a)`` look alike."""
+    return F.struct(named(name).isNull(), named(name))

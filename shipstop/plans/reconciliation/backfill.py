@@ -26,6 +26,9 @@ from shipstop.storage import materialize
 # More windows than this are published in several passes.
 WINDOWS_PER_PASS = 1_000
 
+# Every task of a pass may add a little to every window. Those bits are merged up to this size.
+ROWS_PER_PART = 50_000
+
 SECOND_QUARTER = (
     DateWindow.parse("2021-04-01", "2021-04-30"),
     DateWindow.parse("2021-05-01", "2021-05-31"),
@@ -40,7 +43,8 @@ def conflicts_by_window(
     """The conflicts of each of ``windows``, with its place among them as ``window_no``.
 
     The two sides are joined once, over the span of all windows. A conflict then belongs to
-    every window that holds both its due time and the day its order was created.
+    every window that holds both its due time and the day its order was created. The windows are
+    broadcast, so give at most ``WINDOWS_PER_PASS``.
     """
     starts, ends = [window.start for window in windows], [window.end for window in windows]
     overall = DateWindow(min(starts), max(ends))
@@ -51,7 +55,7 @@ def conflicts_by_window(
         found,
         F.least("requested_date", created),
         F.greatest(day_ceiling(F.col("requested_ts")), created),
-        report.sparkSession.createDataFrame(bounds),
+        F.broadcast(report.sparkSession.createDataFrame(bounds)),
     ).select(*CONFLICT, "window_no")
 
 
@@ -60,12 +64,13 @@ def publish_windows(
 ) -> list[Summary]:
     """Publish each window exactly as a run of its own would, without reading the inputs again."""
     found = conflicts_by_window(tables.report, tables.orders, tables.items, windows)
-    # Rebalancing gathers a small window into one file and still splits a large one.
-    staged = materialize(found.hint("rebalance", "window_no"), "window_no")
+    staged = materialize(found, "window_no")
+    sizes = dict(staged.groupBy("window_no").count().collect())
 
     def publish(number: int) -> Summary:
         rows = staged.where(F.col("window_no") == number).select(CONFLICT)
-        return destination.publish(rows, windows[number].csv_name)
+        parts = sizes.get(number, 0) // ROWS_PER_PART + 1
+        return destination.publish(rows.coalesce(parts), windows[number].csv_name)
 
     writes = [partial(publish, number) for number in range(len(windows))]
     return side_by_side(staged.sparkSession, *writes)

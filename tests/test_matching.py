@@ -1,5 +1,6 @@
 """Joins, graph walks and filters, against brute force."""
 
+from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
@@ -12,7 +13,8 @@ from shipstop.operators.bloom import BloomFilter
 from shipstop.operators.chains import follow_chains
 from shipstop.operators.components import connected_components
 from shipstop.operators.intervals import join_windows
-from tests.support import assert_rows, frame
+from shipstop.operators.salting import add_salt, find_hot_keys
+from tests.support import assert_rows, frame, rows
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -42,6 +44,19 @@ def test_null_keys_match_nothing_and_repeats_do_not_multiply(spark):
     )
 
 
+def test_salt_parts_identical_copies_alike_in_any_row_order(spark, force_salting):
+    values = [(1, "a", None)] * 300 + [(1, None, "a")] * 300 + [(n, "b", "c") for n in range(50)]
+
+    def dealt(order):
+        table = frame(spark, "key bigint, one string, other string", order).coalesce(1)
+        salted, *_ = add_salt(table, table, ["key"], find_hot_keys(table, ["key"]), "piece")
+        return salted
+
+    first_attempt = rows(dealt(values))
+    assert max(Counter(first_attempt).values()) < 30
+    assert_rows(dealt(Random(3).sample(values, len(values))), first_attempt)
+
+
 @pytest.mark.parametrize("direct_partners", [0, 10, 1000])
 @pytest.mark.parametrize("max_distance", [1, 2])
 def test_edit_join_finds_exactly_the_close_pairs(spark, monkeypatch, direct_partners, max_distance):
