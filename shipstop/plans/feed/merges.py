@@ -1,29 +1,38 @@
 """Keeping stored tables current, so that later runs need no full extract.
 
-Each table is a ``SnapshotTable`` in the destination. The first run seeds it, and later runs to
-the same destination continue from it.
+The first run seeds a table in the destination, and later runs to that destination continue from
+it. Of the two order tables they write only the rows that change.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import keep_matches
+from shipstop.operators.sizing import near
 from shipstop.plans.feed.changes import is_delete, latest_changes
 from shipstop.plans.lines import KEY, cancelled_orders, line_keys, shop_lines
+from shipstop.schemas import TABLES
 from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
+from shipstop.sinks.incremental import KeyedTable
 from shipstop.sinks.snapshots import Snapshot, SnapshotTable
 from shipstop.sources.tables import Tables
-from shipstop.storage import materialize
+from shipstop.storage import materialize, read_json, write_text
 
 COPIED = ["increment_id", "created_at", "status", "updated_at"]
 ORDER_COLUMNS = ["entity_id", *COPIED, "store_id"]
 CASE = ["entity_id", "sku"]
 
+_ORDER = TABLES["sales_order_copy"]
+_TRACKED_ORDERS = f"{_ORDER}, store_id bigint, change_id bigint, deleted boolean"
+_REFRESHED_COPY = f"{_ORDER}, outcome string, refresh_no int"
+
 
 def tracked_orders(orders: DataFrame) -> DataFrame:
     """An order extract in the form that ``apply_changes`` maintains."""
@@ -38,7 +47,7 @@ def existing_orders(tracked: DataFrame) -> DataFrame:
 
 
 def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply each order's latest change unless the stored order is newer.
+    """Apply each order's latest change unless the stored order is newer, and flag it ``applied``.
 
     A deleted order stays as a marked row, and every row remembers the change that it came from.
     The feed may therefore be merged in any pieces, in any order and any number of times.
@@ -52,25 +61,30 @@ def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(new > old, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
         for name in (*COPIED, "change_id", "deleted")
     ]
-    return merged.select("entity_id", "store_id", *values).select(tracked.columns)
+    applied = (F.col("new.change_id").isNotNull() & (new > old)).alias("applied")
+    return merged.select("entity_id", "store_id", *values, applied)
 
 
-def refresh_copy(order_copy: DataFrame, orders: DataFrame, mark: str | None) -> DataFrame:
-    """Lay the orders changed since the time ``mark`` over the copy; all of them without a mark.
+def changed_since(orders: DataFrame, mark: str | None) -> DataFrame:
+    """The orders that may have changed since the time ``mark``; all of them without a mark.
 
     The mark is a constant in the filter, so it is pushed into the scan or the database. Rows at
     the mark are fetched again, because more may have changed within that same instant.
     """
     since, updated = F.lit(mark).cast("timestamp_ntz"), F.col("updated_at")
-    fetched = orders.where(since.isNull() | updated.isNull() | (updated >= since))
-    sides = order_copy.select("entity_id", F.struct(*COPIED).alias("old")).join(
-        fetched.select("entity_id", F.struct(*COPIED).alias("new")), "entity_id", "full"
-    )
+    return orders.where(since.isNull() | updated.isNull() | (updated >= since))
+
+
+def lay_over(order_copy: DataFrame, fetched: DataFrame, with_kept: bool) -> DataFrame:
+    """The ``fetched`` orders with their ``outcome``, and on request the copy's other orders."""
+    old = order_copy.select("entity_id", F.struct(*COPIED).alias("old"))
+    new = fetched.select("entity_id", F.struct(*COPIED).alias("new"))
     outcome = (
         F.when(F.col("new").isNull(), "kept")
         .when(F.col("old").isNull(), "inserted")
         .otherwise("replaced")
     )
+    sides = old.join(new, "entity_id", "full" if with_kept else "right")
     newest = sides.withColumn("row", F.coalesce("new", "old"))
     return newest.select("entity_id", "row.*", outcome.alias("outcome"))
 
@@ -97,21 +111,34 @@ def merge_cases(ledger: DataFrame, cases: DataFrame) -> DataFrame:
 def order_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge the change feed into a stored order table and return that table."""
     tables = Tables(spark, data_dir)
-    table = SnapshotTable(spark, Destination(spark, destination).path("orders"))
-    stored = table.current() or table.commit(tracked_orders(tables.orders))
-    return existing_orders(table.commit(apply_changes(stored.rows, tables.changes)).rows)
+    folder = Destination(spark, destination).path("orders")
+    table = KeyedTable(spark, folder, _TRACKED_ORDERS, ["entity_id"])
+    if not table.next_batch():
+        table.upsert(tracked_orders(tables.orders), batch_id=0)
+    merged = apply_changes(near(table.read(), tables.changes, "entity_id"), tables.changes)
+    table.upsert(merged.where("applied"), table.next_batch())
+    return existing_orders(table.read())
 
 
 def copy_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Refresh the local order copy by fetching only the orders changed since it was loaded."""
-    tables = Tables(spark, data_dir)
-    table = SnapshotTable(spark, Destination(spark, destination).path("order_copy"))
-    latest_update = F.max("updated_at").cast("string")
-    if stored := table.current():
-        order_copy, mark = stored.rows, stored.notes["mark"]
-    else:
-        order_copy, mark = tables.order_copy, tables.order_copy.agg(latest_update).first()[0]
-    return table.commit(refresh_copy(order_copy, tables.orders, mark), mark=latest_update).rows
+    """Refresh the local order copy by fetching only the orders changed since it was loaded.
+
+    The new mark is stored after the rows. A run that stops in between fetches them once more.
+    """
+    tables, output = Tables(spark, data_dir), Destination(spark, destination)
+    table = KeyedTable(spark, output.path("order_copy"), _REFRESHED_COPY, ["entity_id"])
+    mark_file, refresh_no = output.path("order_copy", "_mark.json"), table.next_batch()
+    stored = read_json(spark, mark_file)
+    mark = stored["mark"] if stored else _latest_update(tables.order_copy)
+
+    fetched = changed_since(tables.orders, mark)
+    order_copy = near(table.read(), fetched, "entity_id") if refresh_no else tables.order_copy
+    rows = lay_over(order_copy, fetched, with_kept=not refresh_no)
+    written = table.upsert(rows.withColumn("refresh_no", F.lit(refresh_no)), refresh_no)
+    write_text(spark, mark_file, json.dumps({"mark": _latest_update(written) or mark}))
+
+    outcome = F.when(F.col("refresh_no") == refresh_no, F.col("outcome")).otherwise("kept")
+    return table.read().select("entity_id", *COPIED, outcome.alias("outcome"))
 
 
 def conflict_ledger_merge(
@@ -140,6 +167,10 @@ def conflict_ledger_merge(
     return table.commit(merge_cases(ledger.rows, cases), merge_id=merge_id).rows
 
 
+def _latest_update(orders: DataFrame) -> str | None:
+    return orders.agg(F.max("updated_at").cast("string")).first()[0]
+
+
 def _feed_extent(changes: DataFrame) -> str:
     rows, last_change = changes.agg(F.count("*"), F.max("change_id")).first()
     return f"{rows} rows up to change {last_change}"

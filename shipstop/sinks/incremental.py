@@ -1,8 +1,8 @@
-"""Parquet tables that a stream adds to, one folder per micro-batch.
+"""Parquet tables that a stream or a repeated merge adds to, one folder per batch.
 
 A batch writes only its own rows, however large the table is. It counts once its marker is
 stored; a replayed batch overwrites its unfinished folder or finds its marker and writes nothing.
-A table belongs to one query and its checkpoint.
+A table belongs to one writer, which numbers its batches from 0.
 """
 
 from __future__ import annotations
@@ -71,6 +71,10 @@ class KeyedTable:
         self._log = AppendTable(spark, folder, f"{schema}, {_ENTRY} string")
         self._key = list(key)
 
+    def next_batch(self) -> int:
+        """The id for the next batch of a writer that keeps no count of its own."""
+        return max(self._log.batches(), default=-1) + 1
+
     def upsert(self, rows: DataFrame, batch_id: int, clear: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys in ``rows``, and remove those of other keys in ``clear``.
 

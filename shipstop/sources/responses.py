@@ -14,7 +14,6 @@ from shipstop.operators.csv_records import expand_records
 from shipstop.operators.joins import ChildJoin, lookup
 from shipstop.operators.sizing import is_small
 from shipstop.schemas import REPORT_FIELDS
-from shipstop.session import shuffle_partitions
 from shipstop.storage import materialize
 
 PULL = ["site_id", "pulled_at"]
@@ -92,7 +91,8 @@ def with_payloads(chosen: DataFrame, responses: DataFrame) -> DataFrame:
     if not is_small(responses):
         return ChildJoin(materialize(chosen), payloads, "response_id").inner()
     # Payloads compress so well that even a small table is worth parsing in many tasks.
-    spread = payloads.repartition(shuffle_partitions(responses.sparkSession), "response_id")
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    spread = payloads.repartition(cores, "response_id")
     return chosen.hint("shuffle_hash").join(spread, "response_id")
 
 

@@ -26,7 +26,7 @@ from shipstop.plans.lines import (
 )
 from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
-from shipstop.sinks.stream_tables import AppendTable
+from shipstop.sinks.incremental import AppendTable
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
 from shipstop.streaming.orders import record_new_changes

@@ -9,11 +9,12 @@ from shipstop.functions.columns import is_true
 from shipstop.functions.dates import hour_start
 from shipstop.functions.statuses import CANCELLED, LIVE, has_status, is_cancelled
 from shipstop.operators.joins import keep_matches, stack
+from shipstop.operators.sizing import near
 from shipstop.plans.feed.changes import is_delete, latest_changes, with_previous_change
 from shipstop.sinks.destination import Destination
-from shipstop.sinks.stream_tables import AppendTable, KeyedTable
+from shipstop.sinks.incremental import AppendTable, KeyedTable
 from shipstop.sources.tables import Tables
-from shipstop.streaming.runner import drain, near
+from shipstop.streaming.runner import drain
 
 _CHANGE = "change_id bigint, changed_at timestamp_ntz"
 _ORDER_STATE = f"entity_id bigint, {_CHANGE}, increment_id string, status string"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shipstop.operators.csv_records import expand_records, malformed, well_formed
 from shipstop.operators.joins import keep_matches, lookup
+from shipstop.operators.sizing import near
 from shipstop.plans.lines import typed_lines
 from shipstop.schemas import REPORT_FIELDS, TABLES
 from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination
-from shipstop.sinks.stream_tables import AppendTable, KeyedTable
+from shipstop.sinks.incremental import AppendTable, KeyedTable
 from shipstop.sources.responses import (
     PAGE,
     PULL,
@@ -22,7 +23,7 @@ from shipstop.sources.responses import (
     with_payloads,
 )
 from shipstop.sources.tables import Tables
-from shipstop.streaming.runner import drain, near
+from shipstop.streaming.runner import drain
 
 _PULL = "site_id bigint, pulled_at timestamp_ntz"
 _PAGE = f"{_PULL}, page_num int"

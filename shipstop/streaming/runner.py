@@ -1,13 +1,11 @@
-"""Running streaming queries, and narrowing stored history to what a batch needs."""
+"""Running streaming queries."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shipstop.operators.sizing import span
 from shipstop.session import apply_defaults
 
 # State has one entry per order or page, so it is kept on disk and not on the executors' heaps.
@@ -35,10 +33,3 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def near(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of a stored ``history`` that ``rows`` can match in ``column``."""
-    if not history.inputFiles():
-        return history.limit(0)
-    return history.where(F.col(column).between(*span(rows, column)))

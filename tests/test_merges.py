@@ -1,10 +1,20 @@
 """Stored tables that are brought up to date run after run."""
 
-from shipstop import jobs
+import pytest
+
+from shipstop import jobs, storage
 from shipstop.definitions import definition
+from shipstop.plans.feed import merges
+from shipstop.sinks.incremental import KeyedTable
 from tests.datasets import add_file, at, edge_case_tables, messy_tables, write_tables
 from tests.support import assert_matches_sql, assert_rows, rows
 
+KEY = ["entity_id"]
+
+
+def stop(*_):
+    raise InterruptedError("stopped")
+
 
 def test_the_feed_may_be_merged_in_pieces_and_again(spark, messy_dir, tmp_path):
     tables, output = messy_tables(seed=1), str(tmp_path / "out")
@@ -15,6 +25,37 @@ def test_the_feed_may_be_merged_in_pieces_and_again(spark, messy_dir, tmp_path):
     assert_matches_sql(merged, messy_dir, definition("order_upsert"))
 
 
+def test_a_merge_writes_only_changed_orders_and_a_stopped_one_counts_for_nothing(
+    spark, tmp_path, monkeypatch
+):
+    data_dir, output = write_tables(tmp_path / "in", edge_case_tables()), tmp_path / "out"
+    before = jobs.order_upsert(spark, data_dir, str(output))
+    now = at("2021-04-01")
+    add_file(tmp_path / "in", "order_changes", [(1, "delete", now, now, 7, None, None, None)])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_text", stop)
+        jobs.order_upsert(spark, data_dir, str(output))
+    stored = KeyedTable(spark, str(output / "orders"), "entity_id bigint, deleted boolean", KEY)
+    assert_rows(stored.read().where("NOT deleted").select(KEY), rows(before.select(KEY)))
+
+    after = jobs.order_upsert(spark, data_dir, str(output))
+    assert_rows(after, rows(before.where("entity_id != 7")))
+    assert spark.read.parquet(str(output / "orders" / "batch=2")).count() == 1
+
+
+def test_a_refresh_that_stops_before_its_mark_loses_and_doubles_nothing(
+    spark, messy_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merges, "write_text", stop)
+        jobs.copy_refresh(spark, messy_dir, str(tmp_path))
+
+    restarted = jobs.copy_refresh(spark, messy_dir, str(tmp_path)).drop("outcome")
+    expected = f"SELECT * EXCLUDE (outcome) FROM ({definition('copy_refresh')})"
+    assert_matches_sql(restarted, messy_dir, expected)
+
+
 def test_a_second_refresh_continues_from_the_stored_mark(spark, tmp_path):
     def order(entity_id, day):
         return entity_id, "1", None, "closed", at(f"2021-07-{day:02}"), None, None

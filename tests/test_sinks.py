@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipstop import storage
-from shipstop.sinks import csv_files, stream_tables
+from shipstop.sinks import csv_files, incremental
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.snapshots import SnapshotTable
 from tests.support import assert_rows, frame, rows
@@ -69,7 +69,7 @@ def test_a_stopped_commit_leaves_the_earlier_snapshot_in_force(spark, tmp_path,
 
 
 def test_a_batch_is_appended_exactly_once(spark, tmp_path, failing_rows):
-    table = stream_tables.AppendTable(spark, str(tmp_path), "id bigint")
+    table = incremental.AppendTable(spark, str(tmp_path), "id bigint")
     for _ in range(2):
         table.append(spark.range(2), batch_id=0)
     with pytest.raises(Exception, match="stopped"):
@@ -83,9 +83,9 @@ def test_a_batch_is_appended_exactly_once(spark, tmp_path, failing_rows):
 
 @pytest.mark.parametrize("compact_every", [2, 50])
 def test_a_keyed_table_replaces_and_clears_keys(spark, tmp_path, monkeypatch, compact_every):
-    monkeypatch.setattr(stream_tables, "COMPACT_EVERY", compact_every)
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", compact_every)
     schema = "key string, n bigint"
-    table = stream_tables.KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table = incremental.KeyedTable(spark, str(tmp_path), schema, ["key"])
     batches = [
         ([("a", 1), ("a", 2), ("b", 3), ("c", 4), ("d", 5)], ""),
         ([("a", 6)], "ab"),

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from shipstop import jobs, storage
 from shipstop.definitions import definition
-from shipstop.sinks import stream_tables
+from shipstop.sinks import incremental
 from tests.datasets import add_file, at, messy_tables, write_tables
 from tests.support import assert_matches_sql, rows
 
@@ -48,7 +48,7 @@ class Arrivals:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_rows_and_restarts_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stream_tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
     arrivals, job = Arrivals(tmp_path / "in", pieces=4), getattr(jobs, name)
     for delivery in [(1,), (2, 3), ()]:
         arrivals.deliver(*delivery)
