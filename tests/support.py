@@ -50,11 +50,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(result, rows(expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan of ``result`` as it stands."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution settled on while running ``result``."""
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 def file_states(folder: Path) -> dict[Path, tuple[int, int]]:

@@ -1,5 +1,6 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import shipstop
 from shipstop import jobs
 from shipstop.definitions import definition
 from shipstop.session import side_by_side
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATED = {file.stem for file in Path(shipstop.__file__).parent.rglob("*.sql")}
 EXACT_JOBS = [name for name in jobs.__all__ if name in STATED]
@@ -44,7 +45,9 @@ MEASURING_JOBS = ["cancelled_lines", "payload_rows", "reconcile", "stream_respon
 
 def assert_as_defined(spark, name, *folders):
     def check(data_dir):
-        assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, definition(name))
+        result = getattr(jobs, name)(spark, data_dir)
+        assert_matches_sql(result, data_dir, definition(name))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
     side_by_side(spark, *[partial(check, folder) for folder in folders])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shipstop import jobs
 from shipstop.date_window import DEFAULT_WINDOW
 from shipstop.operators import joins, sizing
+from shipstop.operators.salting import find_hot_keys
 from shipstop.plans.lines import conflicts
 from shipstop.sources.tables import Tables
 from tests.support import assert_rows, executed_plan, frame, rows
@@ -96,6 +97,13 @@ def test_a_hot_key_is_split_even_without_salt(spark, as_if_large, monkeypatch, j
     assert "skew=true" in executed_plan(join(hot, other))
 
 
+def test_the_optimizer_keeps_the_sort_that_makes_salt_repeatable(spark, force_salting):
+    hot = spark.range(100).select((F.col("id") % 2).alias("key"), "id")
+    joined = joins.salted_join(hot, hot.select("key"), ["key"], find_hot_keys(hot, ["key"]))
+    plan = executed_plan(joined.groupBy("key").count())
+    assert re.search(r"monotonically_increasing_id.*\n.* Sort \[CASE", plan)
+
+
 @pytest.mark.parametrize("hot_side", ["report", "items"])
 def test_identical_copies_are_reconciled_by_many_tasks(spark, configure, hot_side):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
