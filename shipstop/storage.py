@@ -86,30 +86,51 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def read_bytes(spark: SparkSession, file: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, file: str) -> dict | None:
     """The content of a small control file; ``None`` if it is missing, blank or cut short."""
-    file_system, path = _locate(spark, file)
-    if not file_system.exists(path):
+    if not exists(spark, file):
         return None
-    stream = file_system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, file))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
 
 
-def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Write a small control file."""
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _locate(spark, file)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small control file."""
+    write_bytes(spark, file, text.encode())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to ``target``, which must not exist, within one file system."""
+    file_system, path = _locate(spark, target)
+    if file_system.exists(path):
+        raise FileExistsError(target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def _locate(spark: SparkSession, uri: str):
     """The Hadoop file system and path for ``uri``; PySpark has no wrapper for them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
