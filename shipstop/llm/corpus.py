@@ -21,13 +21,13 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open ``<table>.parquet`` in ``folder``, in a session that is ready for the operators."""
-    ship_library(apply_defaults(spark))
+    prepare_session(spark)
     return spark.read.parquet(child(literal_path(folder), f"{table}.parquet"))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless ``--py-files`` already has."""
-    context = spark.sparkContext
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the library's settings, and send it to the executors unless ``--py-files`` has."""
+    context = apply_defaults(spark).sparkContext
     if any(file.endswith(_LIBRARY_ARCHIVE) for file in context.listFiles):
         return
     content = io.BytesIO()

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from shipstop.llm.corpus import read_table, stage
 from shipstop.llm.decontamination import find_contamination
+from shipstop.llm.jaccard_join import similarity_classes
+from shipstop.llm.license_scan import scan_licenses
+from shipstop.llm.main_text import extract_main_text, train_extractor
 from shipstop.llm.packing import pack_pieces
+from shipstop.llm.perplexity_filter import classify_by_perplexity
+from shipstop.llm.quality_rules import apply_quality_rules
 from shipstop.llm.secret_scan import PATTERNS, find_secrets
 from shipstop.llm.tokens import token_pieces
+from shipstop.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from shipstop.llm.warc import read_warc, write_warc
 from shipstop.operators.joins import lookup
 from shipstop.storage import new_folder
@@ -20,6 +26,14 @@ from shipstop.storage import new_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def archived_pages(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Archive all pages, and list from the archives what they hold for each.
@@ -66,6 +80,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with trees that are trained for this crawl."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document. The counts and the digest cover the unencoded ones."""
     plain = F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)
@@ -81,6 +103,48 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by its repeats and its likeness to trusted text."""
+    documents = read_table(spark, data_dir, "documents")
+    return apply_quality_rules(documents, trusted_ids(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "log_ratio",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document into the class of those that near copies connect it with."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by its host's place among the links."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses that every document declares, with the containment of the best match."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_licenses"),
+        F.array_join("matches.license", ",").alias("licenses"),
+        F.array_max("matches.containment").alias("containment"),
+    )
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject every document by its perplexity under a model of the trusted ones."""
+    documents = read_table(spark, data_dir, "documents")
+    return classify_by_perplexity(documents, trusted_ids(spark, data_dir))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences; see ``packing_manifest``."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -96,6 +160,11 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as of good quality."""
+    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """These fields of each struct joined by colons, and the structs by commas."""
     each = F.transform(structs, lambda one: F.concat_ws(":", *(one[field] for field in fields)))
