@@ -129,12 +129,13 @@ class Forest:
         paragraphs = np.bincount(parent, self.marks & MARKS["paragraph"] > 0, len(nodes))
         siblings = [children, children[parent], paragraphs, paragraphs[parent]]
         siblings += [chars / chars[parent], chars / longest[parent]]
+        context = [*density[2:5], *landmarks, *siblings[-2:]]
         rows = [
             *density,
             *landmarks,
             *place,
             *siblings,
-            *(feature[parent] for feature in density[2:5] + landmarks),
+            *(feature[above] for above in (parent, parent[parent]) for feature in context),
             *(feature[root] for feature in [runs, *landmarks]),
             *(marks & mark > 0 for marks in (self.marks, self.inherited) for mark in MARKS.values()),
         ]
@@ -165,7 +166,7 @@ class _Builder(HTMLParser):
         self._blocks, self._open, self._unread = [("", root, [("", 0)])], Counter(), None
         self._pieces, self._linked, self._common = [], 0, -1
         # A marked section is a comment to a browser, but can be an error to this parser.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
         self.close()
         self._end_run()
         while self._blocks:

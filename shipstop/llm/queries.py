@@ -76,7 +76,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        _listed(F.col("spans"), "start", "end").alias("removal_spans"),
     )
 
 
@@ -98,8 +97,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(_listed(plain, "kind", "start", "end"), 256).alias("base_sha256"),
-        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+        F.sha2(_listed(plain), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 
@@ -165,7 +164,7 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
 
 
-def _listed(structs: Column, *fields: str) -> Column:
-    """These fields of each struct joined by colons, and the structs by commas."""
-    each = F.transform(structs, lambda one: F.concat_ws(":", *(one[field] for field in fields)))
+def _listed(secrets: Column) -> Column:
+    """The secrets as ``kind:start:end``, joined by commas."""
+    each = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
     return F.array_join(each, ",")
