@@ -1,8 +1,9 @@
 """Classes of near-duplicate documents, by an exact Jaccard join with adaptive prefixes.
 
 If two sets in one order overlap in ``o`` shingles, then their prefixes of ``size - o + m`` shingles
-share at least ``m``. A longer prefix costs more index probes and leaves fewer pairs to verify, so
-each document chooses its own ``m``; see Wang, Li and Feng, "Can We Beat the Prefix Filtering?"
+share at least ``m``. Pairs are found through the prefixes for one match, and are verified only if
+their lengthened prefixes have ``m``. A longer prefix costs more to compare and leaves fewer pairs,
+so each document chooses its own ``m``; see Wang, Li and Feng, "Can We Beat the Prefix Filtering?"
 (2012).
 
 Only classes are wanted, so two documents already in one class are never compared. Equal sets are
@@ -23,8 +24,6 @@ from shipstop.llm.shingle_sets import shingle_sets
 from shipstop.operators.components import connected_components
 from shipstop.operators.joins import lookup
 
-# Verifying a pair costs as much as one index probe for every so many shingles of a set.
-SHINGLES_PER_PROBE = 10
 # The probes of one shingle are cut into tiles of about this many.
 TILE_PROBES = 1_000_000
 # Further leaders are tried while the postings would each need more probes than this on average.
@@ -47,7 +46,7 @@ def similarity_classes(
     sizes, sharing = shingle_sets(documents, width, percent)
     copies = broadcast_if_small(_copies(sharing))
     sets = sharing.join(copies, "doc_id", "left_anti")
-    classes = _join(stage(_postings(sets, percent, most_matches)), sets, percent)
+    classes = _join(stage(_prefixes(sets, percent, most_matches)), sets, percent)
     represented = sizes.join(copies, "doc_id", "left").withColumn(
         "node", F.coalesce("representative", "doc_id")
     )
@@ -69,16 +68,22 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75
 def required_matches(percent: int, most_matches: int) -> Column:
     """The number of prefix matches for which a set's estimated cost is least.
 
-    A prefix costs a probe for every other occurrence of its shingles. A candidate uses up ``m`` of
-    these, so there are at most ``probes / m`` to verify.
+    A prefix meets a partner for every other occurrence of its shingles. Those met by the shortest
+    prefix each cost a comparison of prefixes. A candidate takes ``m`` meetings, which bounds how
+    many are left to cost a comparison of whole sets.
     """
     needed = _ceiling(F.col("size") * percent, 100)
 
+    def length(matches: Column | int) -> Column:
+        return (F.size("shingles") - needed + matches).cast("int")
+
+    def meetings(matches: Column | int) -> Column:
+        prefix = F.slice("frequencies", 1, length(matches))
+        return F.aggregate(prefix, F.lit(0.0), lambda total, frequency: total + frequency - 1)
+
     def cost(matches: Column) -> Column:
-        prefix = F.slice("frequencies", 1, (F.size("shingles") - needed + matches).cast("int"))
-        probes = F.aggregate(prefix, F.lit(0.0), lambda total, frequency: total + frequency - 1)
-        verifying = F.col("size") / SHINGLES_PER_PROBE / matches
-        return F.struct(probes * (1 + verifying), matches.alias("matches"))
+        surviving = F.least(F.lit(1.0), meetings(matches) / matches / meetings(1))
+        return F.struct(length(matches) + surviving * F.col("size"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(F.lit(most_matches), needed))
     return F.array_min(F.transform(choices, cost))["matches"]
@@ -88,6 +93,11 @@ def _ceiling(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend + (divisor - 1), F.lit(divisor))
 
 
+def _overlap(one_size: Column, other_size: Column, percent: int) -> Column:
+    """The fewest shingles that sets of these sizes must share to link."""
+    return _ceiling((one_size + other_size) * percent, 100 + percent)
+
+
 def _copies(sets: DataFrame) -> DataFrame:
     """The ``representative`` of each ``doc_id`` whose set a lesser id has too."""
     whole = sets.select("doc_id", "fingerprint").dropna()
@@ -96,8 +106,8 @@ def _copies(sets: DataFrame) -> DataFrame:
     return members.where(F.col("doc_id") != F.col("representative"))
 
 
-def _postings(sets: DataFrame, percent: int, most_matches: int) -> DataFrame:
-    """A row per shared prefix shingle, with the number of shingles that ``follow`` it in its set.
+def _prefixes(sets: DataFrame, percent: int, most_matches: int) -> DataFrame:
+    """For each set its ``matches``, and as ``prefix`` the first of its ``shared`` shingles.
 
     A prefix is long enough for the set's own matches against any smaller set, and for the most
     matches that a larger set can ask of it. ``oddness`` is least for the set from which the others
@@ -105,40 +115,50 @@ def _postings(sets: DataFrame, percent: int, most_matches: int) -> DataFrame:
     """
     size, shared = F.col("size"), F.size("shingles")
     probing = shared - _ceiling(size * percent, 100) + F.col("matches")
-    probed = shared - _ceiling(2 * size * percent, 100 + percent) + most_matches
+    probed = shared - _overlap(size, size, percent) + most_matches
     rarity = F.aggregate("frequencies", F.lit(0.0), lambda total, frequency: total + 1 / frequency)
-    chosen = sets.select(
+    return sets.withColumn("matches", required_matches(percent, most_matches)).select(
         "doc_id",
         "size",
-        "shingles",
-        required_matches(percent, most_matches).alias("matches"),
-        ((size - shared + rarity) / size).alias("oddness"),
+        "matches",
         shared.alias("shared"),
+        F.slice("shingles", 1, F.greatest(probing, probed).cast("int")).alias("prefix"),
+        ((size - shared + rarity) / size).alias("oddness"),
+    )
+
+
+def _postings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """A row per shingle of the shortest prefixes, with the number that ``follow`` it in its set."""
+    length = (F.col("shared") - _ceiling(F.col("size") * percent, 100) + 1).cast("int")
+    shingles = F.posexplode_outer(F.slice("prefix", 1, length)).alias("place", "shingle")
+    return prefixes.select("*", shingles).selectExpr(
+        "shingle", "doc_id", "size", "oddness", "shared - place - 1 AS follow", "doc_id AS class"
     )
-    prefix = F.slice("shingles", 1, F.greatest(probing, probed).cast("int"))
-    exploded = chosen.select("*", F.posexplode_outer(prefix).alias("place", "shingle"))
-    follow = (F.col("shared") - F.col("place") - 1).alias("follow")
-    return exploded.select("shingle", "doc_id", "size", "matches", "oddness", follow)
 
 
-def _join(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``root`` of every ``node`` that links lead to a lesser id from."""
-    classes = postings.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
-    postings, probes_before = postings.withColumn("class", F.col("doc_id")), math.inf
+    classes = prefixes.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
+    postings, probes_before = _postings(prefixes, percent), math.inf
+
+    def united(probes: DataFrame) -> DataFrame:
+        links = stage(_verified(_candidates(probes, prefixes, percent), sets, percent))
+        return classes if links.isEmpty() else connected_components(links.union(classes))
+
     for turn in count():
         precedence = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("oddness")
-        classes = _merge(classes, _against_leaders(postings, precedence), sets, percent)
+        classes = united(_against_leaders(postings, precedence))
         postings = stage(_contested(postings, classes))
         rows, probes = postings.agg(F.count("*"), F.sum("outsiders")).first()
         if not rows:
             return classes
         if probes <= PROBES_PER_POSTING * rows or 2 * probes > probes_before:
-            return _merge(classes, _across_classes(postings), sets, percent)
+            return united(_across_classes(postings))
         probes_before = probes
 
 
 def _posting() -> Column:
-    return F.struct("size", "doc_id", "matches", "follow", "class")
+    return F.struct("size", "doc_id", "follow", "class")
 
 
 def _against_leaders(postings: DataFrame, precedence: Column) -> DataFrame:
@@ -153,7 +173,7 @@ def _contested(postings: DataFrame, classes: DataFrame) -> DataFrame:
 
     Adds the ``largest`` class of the shingle, its ``postings``, and its ``outsiders`` to that class.
     """
-    plain = postings.select("shingle", "doc_id", "size", "matches", "oddness", "follow")
+    plain = postings.select("shingle", "doc_id", "size", "oddness", "follow")
     labelled = plain.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         *plain.columns, F.coalesce("root", "doc_id").alias("class")
     )
@@ -184,27 +204,34 @@ def _across_classes(contested: DataFrame) -> DataFrame:
     return everyone.join(outsiders, ["shingle", "tile"]).where(once)
 
 
-def _merge(classes: DataFrame, probes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify the pairs with enough prefix matches among ``probes``, and unite their classes."""
-    # A posting begins with its size and id, so the larger set decides the matches of a pair.
+def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Add these columns of each pair's two documents, as the structs ``small`` and ``large``."""
+    for side in ("small", "large"):
+        own = table.select(F.col("doc_id").alias(f"{side}_id"), F.struct(*columns).alias(side))
+        pairs = pairs.join(own, f"{side}_id")
+    return pairs
+
+
+def _candidates(probes: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The probed pairs whose lengthened prefixes have the matches that the larger set requires."""
+    # A posting begins with its size and id.
     small, large = F.least("one", "other"), F.greatest("one", "other")
-    overlap = _ceiling((small["size"] + large["size"]) * percent, 100 + percent)
-    matching = probes.where(
+    can_link = probes.where(
         (F.col("one.class") != F.col("other.class"))
-        & (100 * small["size"] >= percent * large["size"])
-        & (F.least("one.follow", "other.follow") >= overlap - large["matches"])
+        & (F.least("one.follow", "other.follow") + 1 >= _overlap(small["size"], large["size"], percent))
     )
-    pairs = matching.groupBy(small["doc_id"].alias("node"), large["doc_id"].alias("root"))
-    counted = pairs.agg((F.count("*") >= F.max(large["matches"])).alias("is_candidate"))
-
-    smaller = sets.selectExpr("doc_id AS node", "size AS node_size", "shingles AS node_shingles")
-    larger = sets.selectExpr("doc_id AS root", "size AS root_size", "shingles AS root_shingles")
-    common = F.size(F.array_intersect("node_shingles", "root_shingles")).cast("long")
-    links = (
-        counted.where("is_candidate")
-        .join(smaller, "node")
-        .join(larger, "root")
-        .where((100 + percent) * common >= percent * (F.col("node_size") + F.col("root_size")))
-    )
-    links = stage(links.select("node", "root"))
-    return classes if links.isEmpty() else connected_components(links.unionByName(classes))
+    pairs = can_link.select(small["doc_id"], large["doc_id"]).toDF("small_id", "large_id").distinct()
+
+    overlap, matches = _overlap(F.col("small.size"), F.col("large.size"), percent), F.col("large.matches")
+    lengthened = [
+        F.slice(f"{side}.prefix", 1, (F.col(f"{side}.shared") - overlap + matches).cast("int"))
+        for side in ("small", "large")
+    ]
+    compared = _with_both(pairs, prefixes, "size", "matches", "shared", "prefix")
+    return compared.where(F.size(F.array_intersect(*lengthened)) >= matches).select(pairs.columns)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    common = F.size(F.array_intersect("small.shingles", "large.shingles"))
+    is_link = common >= _overlap(F.col("small.size"), F.col("large.size"), percent)
+    return _with_both(pairs, sets, "size", "shingles").where(is_link).select(pairs.columns)
