@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions concurrently, and return their results once all are done."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        # Each thread inherits the caller's job group and scheduler pool.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread inherits the caller's job group, scheduler pool and scratch space.
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

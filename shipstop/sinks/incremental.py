@@ -3,11 +3,15 @@
 A batch writes only its own rows, however large the table is. It counts once its marker is
 stored; a replayed batch overwrites its unfinished folder or finds its marker and writes nothing.
 A table belongs to one writer, which numbers its batches from 0.
+
+A table may be bucketed by an id column. A reader that names the rows it is ``touching`` then opens
+only their buckets, however far apart their ids are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,64 +20,122 @@ from pyspark.sql.types import StructType
 from shipstop import storage
 from shipstop.operators.joins import drop_matches, lookup, stack
 
-# Every so many batches a keyed table is written out whole, so that reading it stays cheap.
+# Every so many batches a table's small files are merged, so that reading it stays cheap.
 COMPACT_EVERY = 50
 
-_BATCH, _ENTRY = "batch", "entry"
+# Ids rise with time. A bucket takes them in runs of this length, so a batch touches few buckets.
+IDS_PER_RUN = 2**14
+BUCKETS = 4096
 
+_BATCH, _BUCKET, _ENTRY = "batch", "bucket", "entry"
 
-class AppendTable:
-    """A table to which every batch adds rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self.columns = StructType.fromDDL(schema).names
+class _Batches:
+    """Numbered folders of rows, each with its marker."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of a batch exactly once, and return them as stored."""
-        if storage.exists(self._spark, self._marker(batch_id)):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, bucket_by: str | None):
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._bucket = None
+        if bucket_by:
+            self._bucket = F.expr(f"int(pmod(nvl({bucket_by}, 0) DIV {IDS_PER_RUN}, {BUCKETS}))")
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch exactly once, and return them as stored."""
+        marker = storage.child(self._folder, "_finished", str(batch_id))
+        rows = rows.select(StructType.fromDDL(self._schema).names)
+        if storage.exists(self._spark, marker):
             # A stateful query saves its state only while the rows of the batch are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.select(self.columns).write.parquet(self._path(batch_id), mode="overwrite")
-            storage.write_text(self._spark, self._marker(batch_id), "")
-        return self.read_batches([batch_id]).drop(_BATCH)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those ``before`` the given one."""
-        return self.read_batches(self.batches(before)).drop(_BATCH)
-
-    def batches(self, before: int | None = None) -> list[int]:
+            writer = rows.write
+            if self._bucket is not None:
+                bucketed = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+                writer = bucketed.write.partitionBy(_BUCKET)
+            writer.option("partitionOverwriteMode", "static").parquet(self._path(batch_id), "overwrite")
+            storage.write_text(self._spark, marker, "")
+        return self.read([batch_id]).drop(_BATCH)
+
+    def finished(self, before: int | None = None) -> list[int]:
         """The ids of all finished batches, or of those ``before`` the given one, ascending."""
         markers = storage.list_names(self._spark, storage.child(self._folder, "_finished"))
         return sorted(found for found in map(int, markers) if before is None or found < before)
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its ``batch``."""
+    def read(self, batch_ids: Sequence[int], buckets: set[str] | None = None) -> DataFrame:
+        """The rows of the given batches, each with its ``batch``, from all or some ``buckets``."""
+        folders = [self._path(each) for each in batch_ids]
+        if buckets is not None:
+            folders = [
+                storage.child(folder, bucket)
+                for folder in folders
+                for bucket in buckets.intersection(storage.list_names(self._spark, folder))
+            ]
         reader = self._spark.read.schema(f"{self._schema}, {_BATCH} bigint")
-        if batch_ids:
+        if folders:
             reader = reader.option("basePath", self._folder)
-        return reader.parquet(*[storage.literal_path(self._path(each)) for each in batch_ids])
+        return reader.parquet(*map(storage.literal_path, folders)).drop(_BUCKET)
+
+    def buckets_of(self, rows: DataFrame | None) -> set[str] | None:
+        """The folder names of the buckets that ``rows`` fall into; ``None`` stands for all."""
+        if rows is None or self._bucket is None:
+            return None
+        return {f"{_BUCKET}={each}" for (each,) in rows.select(self._bucket).distinct().collect()}
 
     def _path(self, batch_id: int) -> str:
         return storage.child(self._folder, f"{_BATCH}={batch_id}")
 
-    def _marker(self, batch_id: int) -> str:
-        return storage.child(self._folder, "_finished", str(batch_id))
+
+class AppendTable:
+    """A table to which every batch adds rows.
+
+    Each ``COMPACT_EVERY`` batches are merged into one batch of the next tier, so a row is rewritten
+    once per tier and a reader opens fewer than that many folders in each.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, bucket_by: str | None = None
+    ) -> None:
+        self._batches = _Batches(spark, folder, schema, bucket_by)
+        self._next_tier = partial(AppendTable, spark, f"{folder}_merged", schema, bucket_by)
+        self.columns = StructType.fromDDL(schema).names
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of a batch exactly once, and return them as stored."""
+        stored = self._batches.write(rows, batch_id)
+        group, place = divmod(batch_id, COMPACT_EVERY)
+        if place == COMPACT_EVERY - 1:
+            members = [each for each in self._batches.finished() if each // COMPACT_EVERY == group]
+            self._next_tier().append(self._batches.read(members), group)
+        return stored
+
+    def read(self, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` the given one."""
+        return self._read(before, self._batches.buckets_of(None if before == 0 else touching))
+
+    def _read(self, before: int | None, buckets: set[str] | None) -> DataFrame:
+        tier, groups_before = self._next_tier(), before and before // COMPACT_EVERY
+        merged = set(tier._batches.finished(groups_before))
+        loose = [each for each in self._batches.finished(before) if each // COMPACT_EVERY not in merged]
+        rows = self._batches.read(loose, buckets).drop(_BATCH)
+        return stack([tier._read(groups_before, buckets), rows]) if merged else rows
 
 
 class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it writes."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
-        self._log = AppendTable(spark, folder, f"{schema}, {_ENTRY} string")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+    ) -> None:
+        self._log = _Batches(spark, folder, f"{schema}, {_ENTRY} string", bucket_by)
         self._key = list(key)
 
     def next_batch(self) -> int:
         """The id for the next batch of a writer that keeps no count of its own."""
-        return max(self._log.batches(), default=-1) + 1
+        return max(self._log.finished(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int, clear: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys in ``rows``, and remove those of other keys in ``clear``.
@@ -87,17 +149,18 @@ class KeyedTable:
             entries = storage.materialize(entries)
             untouched = drop_matches(self.read(before=batch_id), entries, self._key)
             entries = stack([entries, untouched.withColumn(_ENTRY, F.lit("carried"))])
-        return self._log.append(entries, batch_id).where(F.col(_ENTRY) == "written").drop(_ENTRY)
+        return self._log.write(entries, batch_id).where(F.col(_ENTRY) == "written").drop(_ENTRY)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the given batch."""
-        finished = self._log.batches(before)
+        finished = self._log.finished(before)
         last_whole = max((each for each in finished if each % COMPACT_EVERY == 0), default=0)
         needed = [each for each in finished if each >= last_whole]
-        entries = self._log.read_batches(needed)
+        buckets = self._log.buckets_of(touching if needed else None)
+        entries = self._log.read(needed, buckets)
         if len(needed) > 1:
             # Only later batches can replace anything, and they are the smaller part.
-            rewrites = self._log.read_batches(needed[1:]).groupBy(self._key)
+            rewrites = self._log.read(needed[1:], buckets).groupBy(self._key)
             entries = lookup(entries, rewrites.agg(F.max(_BATCH).alias("_latest")), self._key)
             entries = entries.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH))
         return entries.where(F.col(_ENTRY) != "cleared").drop(_BATCH, _ENTRY, "_latest")

@@ -6,6 +6,9 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 # Spark hands out files by their size, and a file of identical rows is tiny however many it has.
 ROWS_PER_FILE = 2_000_000
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be any Hadoop URI."""
@@ -54,10 +59,11 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from the stored rows.
 
     This cuts the lineage, survives the loss of any executor and tells the optimizer the real
-    size of the rows. The folder is new, and goes when the application ends.
+    size of the rows. The folder is new, and goes when the application or ``scratch_space`` ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
+    _scratch_folders.get([]).append(folder)
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
@@ -72,6 +78,26 @@ def materialize_counting(df: DataFrame, condition: Column | None = None) -> tupl
     return stored, seen.get["rows"]
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, the folders that ``materialize`` has made inside it."""
+    made: list[str] = []
+    entered = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(entered)
+        for folder in made:
+            discard(spark, folder)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has made itself. No other path may be given."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder at ``uri``."""
     file_system, path = _locate(spark, uri)

@@ -30,7 +30,7 @@ def record_new_changes(seen: AppendTable, batch: DataFrame, batch_id: int) -> Da
 
     Unlike a streaming ``dropDuplicates``, this merges copies before it shuffles them.
     """
-    earlier = near(seen.read(before=batch_id), batch, "change_id")
+    earlier = near(seen.read(batch_id, touching=batch), batch, "change_id")
     delivered = batch.select(seen.columns).distinct()
     return seen.append(delivered.join(earlier, "change_id", "left_anti"), batch_id)
 
@@ -86,7 +86,9 @@ def stream_hourly_cancellations(
 ) -> DataFrame:
     """Count changes and cancellations per hour of event time; late changes correct their hour."""
     output = Destination(spark, destination)
-    seen = AppendTable(spark, output.path("hourly_seen_changes"), f"{_CHANGE}, status string")
+    seen = AppendTable(
+        spark, output.path("hourly_seen_changes"), f"{_CHANGE}, status string", bucket_by="change_id"
+    )
     hourly = KeyedTable(spark, output.path("hourly_cancellations"), _HOURLY, ["hour_start"])
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
@@ -109,21 +111,22 @@ def stream_reopened_orders(
     """Spot cancelled orders that come back to life, so that a stop or refund can be withdrawn.
 
     A late change can add a reopening or undo one, so each batch works out the reopenings of the
-    orders that it touches anew, from all their changes.
+    orders that it touches anew, from all their changes. It opens only the buckets of those orders.
     """
     output = Destination(spark, destination)
-    seen = AppendTable(spark, output.path("reopened_seen_changes"), _ORDER_STATE)
-    reopened = KeyedTable(spark, output.path("reopened_orders"), _REOPENINGS, ["entity_id"])
+    seen = AppendTable(spark, output.path("reopened_seen_changes"), _ORDER_STATE, "entity_id")
+    reopened = KeyedTable(
+        spark, output.path("reopened_orders"), _REOPENINGS, ["entity_id"], bucket_by="entity_id"
+    )
 
     def revise_orders(batch: DataFrame, batch_id: int) -> None:
         added = record_new_changes(seen, batch, batch_id)
 
-        def of_touched_orders(history: DataFrame) -> DataFrame:
-            return keep_matches(near(history, added, "entity_id"), added, ["entity_id"])
+        def of_touched_orders(history: AppendTable | KeyedTable) -> DataFrame:
+            return keep_matches(history.read(batch_id, touching=added), added, ["entity_id"])
 
-        changes = stack([added, of_touched_orders(seen.read(before=batch_id))])
-        outdated = of_touched_orders(reopened.read(before=batch_id))
-        reopened.upsert(find_reopenings(changes), batch_id, clear=outdated)
+        changes = stack([added, of_touched_orders(seen)])
+        reopened.upsert(find_reopenings(changes), batch_id, clear=of_touched_orders(reopened))
 
     feed = Tables(spark, data_dir).stream("order_changes", files_per_batch).select(seen.columns)
     drain(feed, revise_orders, output.path("checkpoints", "reopened_orders"))

@@ -23,6 +23,7 @@ from shipstop.sources.responses import (
     with_payloads,
 )
 from shipstop.sources.tables import Tables
+from shipstop.storage import materialize
 from shipstop.streaming.runner import drain
 
 _PULL = "site_id bigint, pulled_at timestamp_ntz"
@@ -62,7 +63,7 @@ class ResponseLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         newer = self._loaded.upsert(self._newer_replies(batch, batch_id), batch_id)
-        records = expand_records(with_payloads(newer, batch), "detail", REPORT_FIELDS)
+        records = materialize(expand_records(with_payloads(newer, batch), "detail", REPORT_FIELDS))
         side_by_side(
             batch.sparkSession,
             lambda: self._failed.append(batch.where(~succeeded()), batch_id),

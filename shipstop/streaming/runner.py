@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shipstop.session import apply_defaults
+from shipstop.storage import scratch_space
 
 # State has one entry per order or page, so it is kept on disk and not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -20,11 +21,19 @@ STATE_DEFAULTS = {
 def drain(
     stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], checkpoint: str
 ) -> None:
-    """Hand over, batch by batch, all rows that are new or changed since the ``checkpoint``."""
+    """Hand over, batch by batch, all rows that are new or changed since the ``checkpoint``.
+
+    What a batch stores on its way is freed when the batch ends.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     apply_defaults(stream.sparkSession, STATE_DEFAULTS)
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
