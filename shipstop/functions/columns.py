@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +36,8 @@ def is_true(condition: Column) -> Column:
 def or_zero(value: Column | str) -> Column:
     """``value``, with null counted as 0."""
     return F.coalesce(value, F.lit(0))
+
+
+def row_hash(names: Iterable[str]) -> Column:
+    """A hash of these columns that, unlike Spark's own, tells ``(a, null)`` from ``(null, a)``."""
+    return F.xxhash64(*[F.struct(named(name).isNull(), named(name)) for name in names])

@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
-from shipstop.operators.salting import HotKeys, add_salt, find_hot_keys
+from shipstop.operators.salting import add_salt, find_hot_keys, find_hot_products, spread
 from shipstop.operators.sizing import fits_broadcast, is_small, measure, size_of_rows
-from shipstop.session import side_by_side
 
 _KEY = "_lookup_key"
 _WORD_BITS = 64
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    hot_left: HotKeys | None = None,
-    hot_right: HotKeys | None = None,
-) -> DataFrame:
-    """An inner join that spreads the hot keys of either side, and of both as a grid of tasks."""
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join that spreads every key with a large output over a grid of tasks.
+
+    Both sides are read twice, first for their keys alone. Store a side that is costly to compute.
+    """
     left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
-    left, right, row = add_salt(left, right, keys, hot_left, "_row")
-    right, left, column = add_salt(right, left, keys, hot_right, "_column")
-    return left.join(right, [*keys, *row, *column]).drop("_row", "_column")
+    return _grid_join(left, right, keys, *find_hot_products(left, right, keys))
 
 
 class ChildJoin:
@@ -58,7 +52,10 @@ class ChildJoin:
 
     def inner(self) -> DataFrame:
         """Each child of the parents, with its parent's columns."""
-        return self._join(self._children, None if self._is_broadcast else self._hot_parents)
+        if self._is_broadcast:
+            return F.broadcast(self._parents).join(self._children, self._keys)
+        parents, children = (side.dropna(subset=self._keys) for side in (self._parents, self._children))
+        return _grid_join(parents, children, self._keys, None, find_hot_keys(children, self._keys))
 
     def left(self) -> DataFrame:
         """``inner``, followed by the parents without children.
@@ -70,33 +67,13 @@ class ChildJoin:
         children = families if self._is_broadcast else self._children
         return stack([families, drop_matches(self._parents, children, self._keys)])
 
-    def hot_keys(self, parent_column: str, child_column: str) -> HotKeys:
-        """The hot pairs of values in ``inner``, estimated without computing it."""
-        # A pair is hot only under a parent with many children or a value that many parents share.
-        causes = side_by_side(
-            self._parents.sparkSession,
-            lambda: self._hot_parents,
-            lambda: find_hot_keys(self._parents, [parent_column]),
-        )
-        if not any(causes):
-            return {}
-        return find_hot_keys(self._children, [parent_column, child_column], self._join)
-
-    @cached_property
-    def _hot_parents(self) -> HotKeys:
-        return find_hot_keys(self._children, self._keys)
-
-    def _join(self, children: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        parents = F.broadcast(self._parents) if self._is_broadcast else self._parents
-        return salted_join(parents, children, self._keys, hot_right=hot)
-
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that holds each key at most once. Null keys match nothing.
 
@@ -113,6 +90,7 @@ def lookup(
     rows, table, salt = add_salt(rows, table.dropna(subset=list(keys)), keys, hot, "_piece")
     packed = F.struct(*keys, *salt)
     table = table.select(packed.alias(_KEY), *values)
+    rows = spread(rows, packed) if salt else rows
     return rows.join(table, packed == F.col(_KEY), how).drop(_KEY, *salt)
 
 
@@ -127,7 +105,7 @@ def drop_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 
 def flag_matches(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str, hot: HotKeys | None = None
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str, hot: DataFrame | None = None
 ) -> DataFrame:
     """All ``rows``, once each, with a column ``name`` telling whether ``other`` has their key."""
     found = other.select(*keys).distinct().withColumn(name, F.lit(True))
@@ -148,6 +126,21 @@ def stack_labelled(parts: Mapping[object, DataFrame], name: str) -> DataFrame:
     return stack(part.select(F.lit(label).alias(name), "*") for label, part in parts.items())
 
 
+def _grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_left: DataFrame | None,
+    hot_right: DataFrame | None,
+) -> DataFrame:
+    left, right, row = add_salt(left, right, keys, hot_left, "_row")
+    right, left, column = add_salt(right, left, keys, hot_right, "_column")
+    cell = [*keys, *row, *column]
+    if row or column:
+        left, right = spread(left, *cell), spread(right, *cell)
+    return left.join(right, cell).drop(*row, *column)
+
+
 def _in_bitmap_of(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Exactly the children of ``parents``, found with one bit for each whole-number key."""
     place = F.pmod(key, F.lit(_WORD_BITS)).cast("int")

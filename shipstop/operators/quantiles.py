@@ -8,36 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.operators.ordering import ordered_groups, sum_before, sum_of_group
+from shipstop.storage import materialize
 
-# A summary places any rank within 1 / (2 * POINTS) + 1 / ACCURACY of the group's size: 0.135%.
+# A summary moves no rank by more than one in this many of the group's size.
 POINTS = 400
-ACCURACY = 10_000
 
 
 def summarise(rows: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
     """Reduce each group to at most ``POINTS`` of its own values, evenly spaced in rank.
 
-    The column ``weight`` is ``POINTS`` times the number of rows that a value stands for, which
-    keeps it a whole number.
+    The column ``weight`` is the number of rows that a value stands for. In a group of up to
+    ``POINTS`` rows every value stands for itself. No group's summary depends on another group.
     """
-    shares = [(point + 0.5) / POINTS for point in range(POINTS)]
-    summaries = rows.groupBy(*group).agg(
-        F.count("*").cast("decimal(19,0)").alias(weight),
-        F.percentile_approx(value, shares, ACCURACY).alias(value),
-    )
-    points = summaries.withColumn(value, F.explode(value))
-    return points.groupBy(*group, value).agg(F.sum(weight).alias(weight))
+    counted = materialize(rows.groupBy(*group, value).agg(F.count("*").alias(weight)))
+    point = F.floor(F.col("_below") / F.col("_total") * POINTS).alias("_point")
+    points = _ranked(counted, group, value, weight).groupBy(*group, point)
+    return points.agg(F.min(value).alias(value), F.sum(weight).alias(weight)).drop("_point")
 
 
 def weighted_percentiles(
     points: DataFrame, group: Sequence[str], value: str, weight: str, shares: Mapping[str, float]
 ) -> DataFrame:
     """Per group, its total ``weight`` and the least value that reaches each share of it."""
-    ranked = ordered_groups(points, group, [value]).with_running(
-        _below=sum_before(F.col(weight)), _total=sum_of_group(F.col(weight))
-    )
+    ranked = _ranked(points, group, value, weight)
     reached = (F.col("_below") + F.col(weight)) / F.col("_total")
     percentiles = [
         F.min(F.when(reached >= share, F.col(value))).alias(name) for name, share in shares.items()
     ]
-    return ranked.rows().groupBy(*group).agg(F.sum(weight).alias(weight), *percentiles)
+    return ranked.groupBy(*group).agg(F.sum(weight).alias(weight), *percentiles)
+
+
+def _ranked(points: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
+    weights = {"_below": sum_before(F.col(weight)), "_total": sum_of_group(F.col(weight))}
+    return ordered_groups(points, group, [value]).with_running(**weights).rows()

@@ -1,4 +1,4 @@
-"""Salting the hottest keys of a join.
+"""Salting the hot keys of a join.
 
 Adaptive execution judges skew by compressed bytes. It overlooks a key made of identical rows,
 which compress to almost nothing, and a key whose two modest sides multiply into a huge output.
@@ -8,56 +8,69 @@ Salting goes by row counts and covers both. It decides only where rows meet, nev
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from itertools import chain
-from math import ceil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import named, or_zero
-from shipstop.operators.sizing import is_small
+from shipstop.functions.columns import or_zero, row_hash
+from shipstop.operators.sizing import fits_broadcast, size_of_rows
 from shipstop.session import shuffle_partitions
+from shipstop.storage import materialize_counting
 
 _log = logging.getLogger(__name__)
 
-# A key with more rows than this is cut into pieces of about this size. Pieces are hashed to tasks,
-# so it takes several per task for a huge key to load them evenly.
+# A key that reads and makes more rows than this is cut into pieces of about this size. Pieces are
+# hashed to tasks, so it takes several per task for a huge key to load them evenly.
 PIECE_ROWS = 10_000
-PIECES_PER_TASK = 8
+PIECES_PER_TASK = 16
 
-# Key sizes are estimated from this share of the rows.
+# Where only one side repeats its keys, their sizes are estimated from this share of its rows.
 MEASURED_SHARE = 0.005
 
-# Only so many keys are salted. Adaptive execution is left to split any lighter ones.
-SALTED_KEYS = 64
-
-# The number of pieces for each hot key, by the key's hash.
-HotKeys = Mapping[int, int]
+_HASH, _PIECES = "_key_hash", "_pieces"
 
 
 def find_hot_keys(
     table: DataFrame,
     keys: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> HotKeys:
-    """Estimate which ``keys`` of ``prepare(table)`` need salting.
+) -> DataFrame | None:
+    """A table of the pieces for each hot key of ``prepare(table)``; ``None`` if no key is hot.
 
-    ``table`` should be a plain scan. Costly steps belong in ``prepare``, which sees only the
-    measured rows. A table small enough to broadcast has nothing to spread, and is not measured.
+    This is for a join whose other side has each key once. ``table`` should be a plain scan. Costly
+    steps belong in ``prepare``, which sees only the measured rows.
     """
-    if is_small(table):
-        return {}
     measured = prepare(table.sample(MEASURED_SHARE, seed=0))
-    piece = PIECE_ROWS * MEASURED_SHARE
-    counts = measured.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > piece)
-    hottest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
-    most = PIECES_PER_TASK * shuffle_partitions(table.sparkSession)
-    return {key_hash: min(ceil(rows / piece), most) for key_hash, rows in hottest}
+    counts = measured.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
+    pieces = _pieces(table, F.col("count") / MEASURED_SHARE)
+    return _stored(counts.where(pieces > 1).select(_HASH, pieces.alias(_PIECES)))
+
+
+def find_hot_products(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The pieces for the left and for the right side of a join in which both repeat their keys.
+
+    Keys are counted exactly and judged by m times n. A hot one becomes a grid whose cells are
+    about as wide as high, which copies the fewest rows.
+    """
+    sides = [
+        side.select(_key_hash(left, keys).alias(_HASH), F.lit(is_left).alias("is_left"))
+        for side, is_left in ((left, True), (right, False))
+    ]
+    m, n = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left"))
+    cells = _pieces(left, m * n + m + n)
+    rows = F.least(cells, F.greatest(F.round(F.sqrt(cells * (m + 1) / (n + 1))), F.lit(1)))
+    grids = sides[0].union(sides[1]).groupBy(_HASH)
+    grids = grids.agg(rows.cast("int").alias("rows"), F.ceil(cells / rows).alias("columns"))
+    if (hot := _stored(grids.where("rows * columns > 1"))) is None:
+        return None, None
+    return tuple(hot.select(_HASH, F.col(side).alias(_PIECES)) for side in ("rows", "columns"))
 
 
 def add_salt(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: HotKeys | None, salt: str
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal the ``rows`` of each hot key into pieces, and copy its ``partners`` to every piece.
 
@@ -65,22 +78,36 @@ def add_salt(
     place in the partition, which also parts identical copies. They are first sorted by a hash of
     their values, so a retried task deals the same rows to each piece in whatever order it got them.
     """
-    if not hot:
+    if hot is None:
         return rows, partners, []
-    _log.info("salting %d hot keys of %s into %d pieces", len(hot), keys, sum(hot.values()))
-    pieces_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    # Both sides must hash a key alike, even if one of them holds it in a narrower type.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    pieces = F.try_element_at(pieces_by_key, key_hash)
-    content = F.when(pieces.isNotNull(), F.xxhash64(*map(_never_null, rows.columns)))
+    is_hot, pieces = _key_hash(rows, keys) == F.col(_HASH), F.col(_PIECES).cast("int")
+    content = F.when(pieces.isNotNull(), row_hash(rows.columns))
     piece = or_zero(F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces)).cast("int")
-    return (
-        rows.sortWithinPartitions(content).withColumn(salt, piece),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), or_zero(pieces - 1)))),
-        [salt],
-    )
+    every_piece = F.explode(F.sequence(F.lit(0), or_zero(pieces - 1)))
+    dealt = rows.join(hot, is_hot, "left").sortWithinPartitions(content).withColumn(salt, piece)
+    copied = partners.join(hot, is_hot, "left").withColumn(salt, every_piece)
+    return dealt.drop(_HASH, _PIECES), copied.drop(_HASH, _PIECES), [salt]
+
+
+def spread(salted: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle to a fixed number of tasks, so that adaptive execution cannot merge the pieces."""
+    return salted.repartition(shuffle_partitions(salted.sparkSession), *keys)
+
+
+def _pieces(table: DataFrame, rows: Column) -> Column:
+    most = PIECES_PER_TASK * shuffle_partitions(table.sparkSession)
+    return F.ceil(F.least(rows / PIECE_ROWS, F.lit(most)))
+
+
+def _stored(hot: DataFrame) -> DataFrame | None:
+    stored, count = materialize_counting(hot)
+    if not count:
+        return None
+    _log.info("salting %d hot keys", count)
+    fits = fits_broadcast(hot.sparkSession, size_of_rows(count, len(hot.columns)))
+    return F.broadcast(stored) if fits else stored
 
 
-def _never_null(name: str) -> Column:
-    """Spark's hashes skip nulls, which would make ``(a, null)`` and ``(null, a)`` look alike."""
-    return F.struct(named(name).isNull(), named(name))
+def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides must hash a key alike, even if one of them holds it in a narrower type."""
+    return F.xxhash64(*[F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys])

@@ -65,7 +65,7 @@ def uncovered_conflicts(
 ) -> DataFrame:
     """The conflicts of all time whose due time and creation day no single window holds."""
     dated_orders = cancelled_orders(orders).dropna(subset="created_at")
-    pairs = match_lines(report, dated_lines, dated_orders, items, "created_at")
+    pairs = match_lines(dated_lines(report), dated_orders, items, "created_at")
     due_from, due_to = F.col("requested_date"), day_ceiling(F.col("requested_ts"))
     created = F.col("created_at").cast("date")
     reach = reach_by_day(windows)

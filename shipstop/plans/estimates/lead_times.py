@@ -1,80 +1,42 @@
 """The time from an order's creation to the due times of its lines.
 
 A line has one lead for every order with its number. A number that many orders share would
-therefore multiply its lines, so both its sides are summarised and only the summaries are paired.
+therefore multiply its lines, so both sides of every number are summarised and only the summaries
+are paired. That moves a percentile by at most a quarter of a percent of a store's leads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop.functions.dates import seconds_between
-from shipstop.operators.joins import drop_matches, keep_matches, salted_join, stack
-from shipstop.operators.quantiles import ACCURACY, POINTS, summarise, weighted_percentiles
-from shipstop.operators.salting import find_hot_keys
+from shipstop.operators.joins import salted_join
+from shipstop.operators.quantiles import summarise, weighted_percentiles
 from shipstop.plans.lines import dated_lines, numbered_orders
+from shipstop.session import side_by_side
 from shipstop.sources.tables import Tables
-from shipstop.storage import materialize, materialize_counting
+from shipstop.storage import materialize
 
 PERCENTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 
-# A number is crowded if more orders than this share it.
-SHARING_ORDERS = 16
-
-_NUMBER = ["order_no"]
-
 
 def estimate_lead_times(report: DataFrame, orders: DataFrame) -> DataFrame:
     """Per store, the exact number of leads and their ``PERCENTILES`` in seconds."""
     placed = numbered_orders(orders).select("order_no", "store_id", "created_at").dropna()
-    shared = placed.groupBy(_NUMBER).count().where(F.col("count") > SHARING_ORDERS)
-    crowded, crowded_count = materialize_counting(shared)
-    if not crowded_count:
-        return _sketched_percentiles(_leads(report, placed))
-
-    plain_leads = _leads(report, drop_matches(placed, crowded, _NUMBER))
-    points = [
-        summarise(plain_leads, ["store_id"], "lead", "weight").withColumn(
-            "weight", F.col("weight") * POINTS
-        ),
-        _summarised_leads(
-            keep_matches(dated_lines(report), crowded, _NUMBER),
-            keep_matches(placed, crowded, _NUMBER),
-        ),
-    ]
-    stores = weighted_percentiles(
-        materialize(stack(points)), ["store_id"], "lead", "weight", PERCENTILES
+    lines = dated_lines(report).dropna(subset="order_no")
+    due, created = side_by_side(
+        report.sparkSession,
+        lambda: materialize(summarise(lines, ["order_no"], "requested_ts", "lines")),
+        lambda: materialize(summarise(placed, ["order_no", "store_id"], "created_at", "orders")),
     )
-    return stores.select("store_id", F.expr(f"weight div {POINTS**2} AS pairs"), *PERCENTILES)
+    lead = seconds_between(F.col("created_at"), F.col("requested_ts")).alias("lead")
+    leads = salted_join(due, created, ["order_no"]).groupBy("store_id", lead)
+    points = materialize(leads.agg(F.expr("sum(lines * orders) AS pairs")))
+    return weighted_percentiles(points, ["store_id"], "lead", "pairs", PERCENTILES)
 
 
 def approx_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate lead-time percentiles, to choose how far back the shop side must reach."""
     tables = Tables(spark, data_dir)
     return estimate_lead_times(tables.report, tables.orders)
-
-
-def _lead() -> Column:
-    return seconds_between(F.col("created_at"), F.col("requested_ts")).alias("lead")
-
-
-def _leads(report: DataFrame, placed: DataFrame) -> DataFrame:
-    lines = dated_lines(report).select("order_no", "requested_ts")
-    hot_lines = find_hot_keys(report, _NUMBER, dated_lines)
-    return salted_join(lines, placed, _NUMBER, hot_lines).select("store_id", _lead())
-
-
-def _summarised_leads(lines: DataFrame, placed: DataFrame) -> DataFrame:
-    """Real leads, each weighing ``POINTS`` squared times the number of leads it stands for."""
-    due = summarise(lines, _NUMBER, "requested_ts", "lines")
-    created = summarise(placed, [*_NUMBER, "store_id"], "created_at", "orders")
-    return due.join(created, _NUMBER).select("store_id", _lead(), F.expr("lines * orders weight"))
-
-
-def _sketched_percentiles(leads: DataFrame) -> DataFrame:
-    found = F.percentile_approx("lead", list(PERCENTILES.values()), ACCURACY)
-    return leads.groupBy("store_id").agg(
-        F.count("*").alias("pairs"),
-        *[found[place].alias(name) for place, name in enumerate(PERCENTILES)],
-    )

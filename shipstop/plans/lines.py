@@ -7,10 +7,8 @@ deduplicated: m lines and n items with one key are m times n conflicts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +19,9 @@ from shipstop.functions.dates import parse_due_time
 from shipstop.functions.keys import text_key, whole_quantity
 from shipstop.functions.statuses import CANCELLED, has_status
 from shipstop.operators.joins import ChildJoin, salted_join
-from shipstop.operators.salting import find_hot_keys
 from shipstop.schemas import REPORT_FIELDS
 from shipstop.session import side_by_side
+from shipstop.storage import materialize
 
 KEY = ["order_no", "sku"]
 LINE = ["order_no", "requested_ts", "item_name", "sku", "requested_date"]
@@ -140,27 +138,20 @@ def product_totals(orders: DataFrame, items: DataFrame, *keep: str) -> DataFrame
     )
 
 
-def match_lines(
-    report: DataFrame,
-    lines_of: Callable[[DataFrame], DataFrame],
-    orders: DataFrame,
-    items: DataFrame,
-    *keep: str,
-) -> DataFrame:
-    """Pair the lines that ``lines_of`` takes from the report with the items of ``orders``.
+def match_lines(lines: DataFrame, orders: DataFrame, items: DataFrame, *keep: str) -> DataFrame:
+    """Pair warehouse ``lines`` with the items of ``orders``.
 
-    A row has the line, the item's quantity and the order columns ``keep``. Keys that repeat
-    heavily on either side are salted.
+    A row has the line, the item's quantity and the order columns ``keep``. Each table is read once:
+    the two selections are stored, counted per key and joined with their hot keys salted.
     """
-    join = join_items(orders.select("entity_id", "order_no", *keep), items)
-    hot = side_by_side(
-        report.sparkSession,
-        partial(find_hot_keys, report, KEY, lines_of),
-        partial(join.hot_keys, *KEY),
+    shop_columns = ["item_qty_refunded", *keep]
+    chosen = orders.select("entity_id", "order_no", *keep)
+    sides = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(lines),
+        lambda: materialize(shop_lines(chosen, items).select(*KEY, *shop_columns)),
     )
-    lines, shop_columns = lines_of(report), ["item_qty_refunded", *keep]
-    pairs = salted_join(lines, join.inner().select(*KEY, *shop_columns), KEY, *hot)
-    return pairs.select(*map(named, lines.columns), *shop_columns)
+    return salted_join(*sides, KEY).select(*map(named, lines.columns), *shop_columns)
 
 
 def conflicts(
@@ -172,5 +163,5 @@ def conflicts(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The conflicts of a window: extra report columns, ``CONFLICT``, the order columns ``keep``."""
-    lines_of = partial(due_lines, window=window, rules=rules)
-    return match_lines(report, lines_of, cancelled_orders(orders, window, rules), items, *keep)
+    lines = due_lines(report, window, rules)
+    return match_lines(lines, cancelled_orders(orders, window, rules), items, *keep)

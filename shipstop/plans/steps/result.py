@@ -25,7 +25,7 @@ def all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every warehouse line with every item of its key, whatever the dates and the status."""
     tables = Tables(spark, data_dir)
     orders = numbered_orders(tables.orders)
-    return match_lines(tables.report, typed_lines, orders, tables.items, "status")
+    return match_lines(typed_lines(tables.report), orders, tables.items, "status")
 
 
 def conflict_count(

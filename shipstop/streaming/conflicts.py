@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from contextvars import copy_context
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.functions.dates import plus_days
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.joins import salted_join, stack
-from shipstop.operators.salting import find_hot_keys
 from shipstop.operators.sizing import span
 from shipstop.plans.feed.changes import is_delete
 from shipstop.plans.lines import (
@@ -56,8 +56,7 @@ def match_alerts(cancellations: DataFrame, lines: DataFrame) -> DataFrame:
         cancellations.withColumn("period", F.explode(F.array(period(first), period(last)))),
         lines.withColumn("period", period(due)),
     )
-    hot = [find_hot_keys(side, keys) for side in sides]
-    return salted_join(*sides, keys, *hot).where(due.between(first, last)).drop("period")
+    return salted_join(*sides, keys).where(due.between(first, last)).drop("period")
 
 
 class AlertJoin:
@@ -70,7 +69,10 @@ class AlertJoin:
     def __init__(self, spark: SparkSession, output: Destination) -> None:
         self._lines = AppendTable(spark, output.path("alerts_seen_lines"), _LINES)
         self._cancellations = AppendTable(
-            spark, output.path("alerts_seen_cancellations"), f"{_CHANGE}, order_no string"
+            spark,
+            output.path("alerts_seen_cancellations"),
+            f"{_CHANGE}, order_no string",
+            bucket_by="change_id",
         )
         self.alerts = AppendTable(spark, output.path("alerts"), f"{_CHANGE}, {_LINES}")
 
@@ -107,7 +109,7 @@ def stream_reconcile(
 ) -> DataFrame:
     """Reconcile warehouse lines as they arrive against the shop, appending to a conflict table.
 
-    The shop side is prepared once per run, not once per batch.
+    The shop side is prepared once per run, and not at all if no line has arrived.
     """
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
     found = AppendTable(spark, output.path("conflicts"), schemas.CONFLICTS)
@@ -116,19 +118,18 @@ def stream_reconcile(
         output.path("quarantine", "conflicts", "unreadable_times"),
         schemas.TABLES["open_report"],
     )
-    shop = shop_lines(cancelled_orders(tables.orders, window), tables.items)
-    shop = materialize(shop.select(*KEY, "item_qty_refunded"))
-    hot_in_shop, lines_of = find_hot_keys(shop, KEY), partial(due_lines, window=window)
+    whole_run = copy_context()
 
-    def pairs_of(report: DataFrame) -> DataFrame:
-        hot_in_batch = find_hot_keys(report, KEY, lines_of)
-        return salted_join(lines_of(report), shop, KEY, hot_in_batch, hot_in_shop)
+    @cache
+    def shop() -> DataFrame:
+        lines = shop_lines(cancelled_orders(tables.orders, window), tables.items)
+        return whole_run.run(materialize, lines.select(*KEY, "item_qty_refunded"))
 
     def reconcile_batch(report: DataFrame, batch_id: int) -> None:
         side_by_side(
             spark,
             lambda: quarantine.append(unreadable_times(report), batch_id),
-            lambda: found.append(pairs_of(report), batch_id),
+            lambda: found.append(salted_join(due_lines(report, window), shop(), KEY), batch_id),
         )
 
     arrivals = tables.stream("open_report", files_per_batch)

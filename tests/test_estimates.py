@@ -44,12 +44,18 @@ def test_window_sizes_are_within_five_percent(spark, data_dir):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.05)
 
 
-@pytest.mark.parametrize("sharing_orders", [1, 1000])
-def test_lead_percentiles_lie_close_to_their_ranks(spark, data_dir, monkeypatch, sharing_orders):
-    monkeypatch.setattr(lead_times, "SHARING_ORDERS", sharing_orders)
+def test_lead_percentiles_lie_close_to_their_ranks(spark, data_dir):
     assert_lead_percentiles(spark, data_dir)
 
 
+def test_another_stores_orders_change_no_lead_time(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    number = tables.report.dropna().first().sales_order_no
+    crowd = tables.orders.withColumns({"increment_id": F.lit(number), "store_id": F.lit(-1)})
+    crowded = lead_times.estimate_lead_times(tables.report, tables.orders.union(crowd))
+    assert_rows(crowded.where("store_id != -1"), rows(jobs.approx_lead_times(spark, sample_dir)))
+
+
 def test_a_number_shared_by_a_third_of_both_tables_keeps_its_percentiles(spark, tmp_path):
     draw = Random(19)
 
