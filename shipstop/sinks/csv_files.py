@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,10 +13,16 @@ LINE_END = "\n"
 RECORDS_PER_FILE = 2_000_000
 
 
-def in_fewest_files(df: DataFrame) -> DataFrame:
-    """``df`` in a single partition if it is counted to fit one file, else in as few as it needs."""
+class TooLongForOneFileError(ValueError):
+    """A single file was asked for, but the result has more records than a file may hold."""
+
+
+def in_one_file(df: DataFrame) -> DataFrame:
+    """``df`` in a single partition, once it has been counted to fit one file."""
     stored, rows = materialize_counting(df)
-    return stored.coalesce(max(ceil(rows / RECORDS_PER_FILE), 1))
+    if rows > RECORDS_PER_FILE:
+        raise TooLongForOneFileError(f"{rows} records do not fit one file of {RECORDS_PER_FILE}")
+    return stored.coalesce(1)
 
 
 def write_csv(df: DataFrame, folder: str) -> int:

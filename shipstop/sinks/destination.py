@@ -3,7 +3,8 @@
 ::
 
     <destination>/<name>.csv/part-*.csv         a published result
-    <destination>/summaries/<name>.json         its summary, blank unless the result is whole
+    <destination>/summaries/<name>.json         its summary, written last
+    <destination>/editions/<edition>/<name>.csv a result being written, or one that was replaced
     <destination>/quarantine/<run>/<reason>/    rows that were set aside, as Parquet
     <destination>/<table>/                      other tables, as Parquet
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from shipstop import schemas, storage
 from shipstop.session import side_by_side
-from shipstop.sinks.csv_files import LINE_END, in_fewest_files, write_csv
+from shipstop.sinks.csv_files import LINE_END, in_one_file, write_csv
 from shipstop.sources.csv_files import read_csv
 
 _log = logging.getLogger(__name__)
@@ -43,7 +45,7 @@ class Destination:
     """Publishes under ``uri``, or without one under a new folder in the shared folder.
 
     A result has one part per task. With ``single_file`` it has just one, for a person to open,
-    unless it is too long for a file.
+    and a result that is too long for that is refused.
     """
 
     def __init__(
@@ -60,22 +62,40 @@ class Destination:
                 raise ValueError(f"{name!r} is not a plain file name")
         return storage.child(self.uri, *names)
 
+    def section(self, name: str) -> Destination:
+        """A destination inside this one, for results of another layout under the same names."""
+        return Destination(self._spark, self.path(name), self._single_file)
+
     def publish(self, df: DataFrame, csv_name: str) -> Summary:
         """Publish ``df`` as ``csv_name``, replacing that output and no other.
 
-        An earlier summary is blanked first and the new one is written last. Wherever a run
-        stops, a summary therefore vouches for a whole result.
+        The result is written aside as a new edition. Only when it is whole does it change places
+        with the earlier one, and it counts from the moment its summary is stored. Wherever a run
+        stops, the summary therefore leads to a whole result, and the next run needs no repair.
         """
-        folder, summary_file = self.path(csv_name), self._summary_file(csv_name)
-        if self._single_file:
-            df = in_fewest_files(df)
-        if self.summary(csv_name):
-            storage.write_text(self._spark, summary_file, "")
-        summary = Summary(csv_name, write_csv(df, folder))
-        storage.write_text(self._spark, summary_file, summary.to_json() + "\n")
+        folder, workplace = self.path(csv_name), self.path("editions", uuid.uuid4().hex)
+        draft = storage.child(workplace, csv_name)
+        try:
+            summary = Summary(csv_name, write_csv(in_one_file(df) if self._single_file else df, draft))
+            self._set_aside(csv_name)
+            storage.rename(self._spark, draft, folder)
+        finally:
+            storage.discard(self._spark, workplace)
+        storage.write_text(self._spark, self._summary_file(csv_name), summary.to_json() + "\n")
+        if storage.exists(self._spark, self._note_file(csv_name)):
+            storage.write_text(self._spark, self._note_file(csv_name), "")
         _log.info("published %d records as %s", summary.output_length, folder)
         return summary
 
+    def folder_of(self, csv_name: str) -> str:
+        """Where the edition in force lies: under its name, unless a rerun stopped at the very end."""
+        note = storage.read_json(self._spark, self._note_file(csv_name))
+        if note and Summary(*note["summary"]) == self.summary(csv_name):
+            aside = self.path("editions", note["edition"], csv_name)
+            if storage.exists(self._spark, aside):
+                return aside
+        return self.path(csv_name)
+
     def store(self, df: DataFrame, *names: str) -> DataFrame:
         """Write ``df`` as a Parquet table in place of an earlier one, and reopen it."""
         return storage.write_table(df, self.path(*names))
@@ -112,7 +132,7 @@ class Destination:
         keep_empty_text: bool = False,
     ) -> DataFrame:
         """The records of the given outputs, or of all finished ones, after their ``csv_name``."""
-        folders = [self.path(name) for name in self._finished_names(csv_names)]
+        folders = [self.folder_of(name) for name in self._finished_names(csv_names)]
         records = read_csv(
             self._spark, folders, schema, line_end=LINE_END, keep_empty_text=keep_empty_text
         )
@@ -125,6 +145,20 @@ class Destination:
         """One finished output, exactly as it was handed to ``publish``."""
         return self.read(schema, [csv_name], keep_empty_text=True).drop("csv_name")
 
+    def _note_file(self, csv_name: str) -> str:
+        """Says where the result that the stored summary describes is, while it is being replaced."""
+        return self.path("editions", f"{csv_name}.json")
+
+    def _set_aside(self, csv_name: str) -> None:
+        """Make room under the name. What lies there is kept, whether it is in force or left over."""
+        folder, edition = self.path(csv_name), uuid.uuid4().hex
+        if not storage.exists(self._spark, folder):
+            return
+        if (summary := self.summary(csv_name)) and self.folder_of(csv_name) == folder:
+            note = json.dumps({"edition": edition, "summary": summary})
+            storage.write_text(self._spark, self._note_file(csv_name), note)
+        storage.rename(self._spark, folder, self.path("editions", edition, csv_name))
+
     def _finished_names(self, csv_names: Sequence[str] | None) -> Sequence[str]:
         if csv_names is None:
             return [summary.csv_name for summary in self.finished()]
@@ -138,4 +172,4 @@ class Destination:
 
     def _load_summary(self, file: str) -> Summary | None:
         content = storage.read_json(self._spark, file)
-        return Summary(**content) if content else None
+        return Summary(content["csv_name"], content["output_length"]) if content else None

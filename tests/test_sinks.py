@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipstop import storage
+from shipstop.session import side_by_side
 from shipstop.sinks import csv_files, incremental
 from shipstop.sinks.destination import Destination
 from shipstop.sinks.snapshots import SnapshotTable
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, file_states, frame, rows
 
 
 @pytest.fixture
@@ -20,9 +21,8 @@ def failing_rows(spark):
     return spark.range(6, numPartitions=2).select(value.alias("id"))
 
 
-def test_a_stopped_rerun_leaves_no_summary(spark, tmp_path, failing_rows):
+def test_a_stopped_first_run_leaves_no_output(spark, tmp_path, failing_rows):
     destination = Destination(spark, str(tmp_path))
-    destination.publish(spark.range(3), "Numbers.csv")
     with pytest.raises(Exception, match="stopped"):
         destination.publish(failing_rows, "Numbers.csv")
 
@@ -32,6 +32,48 @@ def test_a_stopped_rerun_leaves_no_summary(spark, tmp_path, failing_rows):
         destination.reopen("id bigint", "Numbers.csv")
 
 
+def test_a_rerun_that_fails_while_writing_touches_nothing(spark, tmp_path, failing_rows):
+    destination = Destination(spark, str(tmp_path))
+    destination.publish(spark.range(3), "Numbers.csv")
+    before = [file_states(tmp_path / name) for name in ("Numbers.csv", "summaries")]
+    with pytest.raises(Exception, match="stopped"):
+        destination.publish(failing_rows, "Numbers.csv")
+    assert [file_states(tmp_path / name) for name in ("Numbers.csv", "summaries")] == before
+
+
+@pytest.mark.parametrize(
+    ("step", "target"),
+    [
+        ("write_text", "editions"),
+        ("rename", "editions"),
+        ("rename", "Numbers.csv"),
+        ("write_text", "summaries"),
+    ],
+)
+def test_a_rerun_that_stops_while_replacing_leaves_the_earlier_result(
+    spark, tmp_path, monkeypatch, step, target
+):
+    destination, take_step = Destination(spark, str(tmp_path)), getattr(storage, step)
+    destination.publish(spark.range(3), "Numbers.csv")
+
+    def stop_at_target(session, first, second):
+        if (second if step == "rename" else first).startswith(destination.path(target)):
+            raise InterruptedError("stopped")
+        take_step(session, first, second)
+
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, step, stop_at_target)
+            destination.publish(spark.range(7, 9), "Numbers.csv")
+        assert destination.finished() == [("Numbers.csv", 3)]
+        assert_rows(destination.read("id bigint"), [("Numbers.csv", each) for each in range(3)])
+
+    destination.publish(spark.range(5, 6), "Numbers.csv")
+    assert destination.finished() == [("Numbers.csv", 1)]
+    assert destination.folder_of("Numbers.csv") == str(tmp_path / "Numbers.csv")
+    assert rows(destination.reopen("id bigint", "Numbers.csv")) == [(5,)]
+
+
 def test_names_and_folders_may_hold_special_characters(spark, tmp_path):
     destination, name = Destination(spark, str(tmp_path / "team [a] {1}")), "50% + more*.csv"
     destination.publish(spark.range(1), name)
@@ -39,13 +81,15 @@ def test_names_and_folders_may_hold_special_characters(spark, tmp_path):
     assert rows(destination.read_summaries()) == [(name, 1)]
 
 
-@pytest.mark.parametrize(("length", "parts"), [(0, 1), (100, 1), (200, 2)])
-def test_a_single_file_is_written_if_the_rows_fit(spark, tmp_path, monkeypatch, length, parts):
+@pytest.mark.parametrize("length", [0, 100])
+def test_a_single_file_is_written_or_refused(spark, tmp_path, monkeypatch, length):
     monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 100)
     destination, numbers = Destination(spark, str(tmp_path), True), spark.range(0, length, 1, 4)
     destination.publish(numbers, "Numbers.csv")
+    with pytest.raises(csv_files.TooLongForOneFileError, match="101 records"):
+        destination.publish(spark.range(101), "Numbers.csv")
 
-    assert len(list((tmp_path / "Numbers.csv").glob("*.csv"))) == parts
+    assert len(list((tmp_path / "Numbers.csv").glob("*.csv"))) == 1
     assert_rows(destination.reopen("id bigint", "Numbers.csv"), rows(numbers))
 
 
@@ -100,6 +144,41 @@ def test_a_keyed_table_replaces_and_clears_keys(spark, tmp_path, monkeypatch, co
         assert_rows(table.read(), expected)
 
 
+def test_old_batches_are_read_from_a_few_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+    table = incremental.AppendTable(spark, str(tmp_path / "log"), "id bigint", bucket_by="id")
+    for batch_id in range(5):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+
+    assert len(table.read().inputFiles()) == 2
+    for before in range(6):
+        assert_rows(table.read(before), [(each,) for each in range(before)])
+
+
+def test_an_old_and_a_new_id_open_only_their_own_buckets(spark, tmp_path):
+    run = incremental.IDS_PER_RUN
+    history, touched = spark.range(0, 10 * run, run), frame(spark, "id bigint", [(1,), (9 * run,)])
+    appended = incremental.AppendTable(spark, str(tmp_path / "log"), "id bigint", "id")
+    keyed = incremental.KeyedTable(spark, str(tmp_path / "keyed"), "id bigint", ["id"], "id")
+    appended.append(history, 0)
+    keyed.upsert(history, 0)
+
+    for table in (appended, keyed):
+        found = table.read(touching=touched)
+        assert {Path(file).parent.name for file in found.inputFiles()} == {"bucket=0", "bucket=9"}
+        assert_rows(found, [(0,), (9 * run,)])
+
+
+def test_scratch_space_frees_only_what_was_stored_inside_it(spark):
+    def stored_file():
+        return storage.materialize(spark.range(1)).inputFiles()[0]
+
+    outside = stored_file()
+    with storage.scratch_space(spark):
+        inside = [stored_file(), *side_by_side(spark, stored_file)]
+    assert [storage.exists(spark, file) for file in (outside, *inside)] == [True, False, False]
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = storage.materialize(spark.range(3)).inputFiles()
