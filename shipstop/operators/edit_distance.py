@@ -55,6 +55,18 @@ def close_pairs_by_signature(
     probes: DataFrame, targets: DataFrame, group: Sequence[str], max_distance: int
 ) -> DataFrame:
     """``close_pairs`` for inputs known to be crowded; ``group`` may be empty."""
+    signed_probes, signed_targets = _signatures(probes, targets, max_distance)
+    pairs = signed_probes.join(signed_targets, [*group, "signature"]).drop("signature")
+    return _verified(pairs, max_distance).distinct()
+
+
+def possibly_close(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
+    """All ``targets`` within ``max_distance`` of some probe and a few more, without making pairs."""
+    signed_probes, signed_targets = _signatures(probes, targets, max_distance)
+    return keep_matches(signed_targets, signed_probes, ["signature"]).drop("signature").distinct()
+
+
+def _signatures(probes: DataFrame, targets: DataFrame, max_distance: int) -> tuple[DataFrame, ...]:
     probe_length, target_length = F.length("probe"), F.length("target")
     short_probes = probes.where(probe_length <= SHORT_TEXT + max_distance)
     long_probes = probes.where(probe_length > SHORT_TEXT - max_distance)
@@ -70,8 +82,7 @@ def close_pairs_by_signature(
             _pieces(targets.where(target_length > SHORT_TEXT), "target", max_distance, slack=0),
         ]
     )
-    pairs = signed_probes.join(signed_targets, [*group, "signature"]).drop("signature")
-    return _verified(pairs, max_distance).distinct()
+    return signed_probes, signed_targets
 
 
 def _verified(pairs: DataFrame, max_distance: int) -> DataFrame:

@@ -1,33 +1,30 @@
 """Linking warehouse lines with a damaged order number or code to their most likely shop line.
 
-No one has labelled such links, so the model teaches itself. Some lines that match exactly are
-mistyped on purpose and sent through the same candidate search as the damaged ones. For these
-*drills* the right candidate is known, and a regression learns from them what it looks like.
+No one has labelled such links, so the model teaches itself. Copies of some lines that match
+exactly are mistyped on purpose and sent through the same candidate search as the damaged ones. For
+these *drills* the right candidate is known, and a regression learns from them what it looks like.
+Drills and real lines never count towards each other's features.
 
-Keys are compared in cleaned form, as ``number`` and ``code``. A candidate agrees with its line
-in one of the two and is close in the other.
+Keys are compared in cleaned form, as ``number`` and ``code``. A candidate is close to its line in
+both.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import or_zero
 from shipstop.functions.keys import clean_key
-from shipstop.operators.edit_distance import close_pairs, close_pairs_by_signature
-from shipstop.operators.joins import lookup, stack
+from shipstop.operators.edit_distance import close_pairs, close_pairs_by_signature, possibly_close
+from shipstop.operators.joins import flag_matches, keep_matches, lookup, stack, stack_labelled
 from shipstop.operators.logistic import fit_logistic, log_odds
 from shipstop.plans.lines import KEY, line_keys, numbered_orders, shop_lines
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize, materialize_counting
 
-MAX_CODE_EDITS = 2
-MAX_NUMBER_EDITS = 1
-
-# Whole orders are drawn as drills, about this many lines in all: plenty to fit five weights.
-DRILL_LINES = 20_000
-
 # How the drills are damaged: the share of orders with a mistyped number, and the chance of each
 # of up to two typos in a code.
 NUMBER_TYPO_SHARE = 0.1
@@ -39,24 +36,64 @@ WITHHELD_SHARE = 0.1
 
 # Rarity is the negative log of a chance. Beyond this, a longer basket adds no more certainty.
 DECISIVE_RARITY = 30.0
+# Each edit that a code needs makes a likeness about ten times as likely to be chance.
+RARITY_PER_EDIT = 2.3
 
 FEATURES = ("code_change", "number_changed", "basket_share", "basket_rarity")
 
 _LINE = ["sales_order_no", "item_code"]
+_BASKET = ["is_drill", "number"]
 _CANDIDATE = [*_LINE, "is_drill", "increment_id", "sku"]
 
 
-def link_lines(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each non-null warehouse key that is no shop key, with its best link.
+@dataclass(frozen=True)
+class Search:
+    """How far a candidate may be from its line, and how much the model is trained on.
 
-    ``increment_id`` and ``sku`` are null, and ``match_probability`` is 0, if no shop line comes
-    close. The probability allows for rival candidates and for none of them being right.
+    Two swapped neighbours in a number are always allowed for. Whole orders are drawn as drills,
+    about ``drill_lines`` lines in all, which is plenty to fit five weights. That bound concerns the
+    training alone: every damaged line is linked, and its features do not depend on it.
+    """
+
+    code_edits: int = 2
+    number_edits: int = 1
+    drill_lines: int = 20_000
+
+
+DEFAULT_SEARCH = Search()
+
+
+def find_candidates(
+    report: DataFrame, orders: DataFrame, items: DataFrame, search: Search = DEFAULT_SEARCH
+) -> tuple[DataFrame, DataFrame]:
+    """The warehouse keys that are no shop keys, and their and the drills' candidates with features.
+
+    A line's own order is searched first, and the orders with a close number if that finds nothing.
     """
     shop_keys = shop_lines(numbered_orders(orders), items).select(KEY).dropna().distinct()
     shop, shop_size = materialize_counting(_with_clean_key(shop_keys))
-    lines = materialize(_describe_lines(report, shop, shop_size))
+    rarities = materialize(shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity")))
+    lines = materialize(_lines_and_drills(report, shop, search.drill_lines))
+    shop = shop.withColumnRenamed("order_no", "increment_id")
+
+    sought = lines.where("is_drill OR NOT is_exact").select(*_LINE, "is_drill", "number", "code")
+    withheld = F.col("is_drill") & (_chance("withheld", "sales_order_no") < WITHHELD_SHARE)
+    at_home = materialize(_close_codes(sought.where(~withheld), shop, search))
+    baskets = lines.groupBy(_BASKET).agg(F.count("*").alias("basket"))
+    strays = materialize(lookup(sought.join(at_home, _LINE, "left_anti"), baskets, _BASKET))
+    candidates = stack([at_home, _in_close_orders(strays, shop, rarities, search)])
+    return lines.where("NOT is_exact"), candidates.select(*_CANDIDATE, *FEATURES).fillna(0, FEATURES)
 
-    candidates = _find_candidates(lines, shop.withColumnRenamed("order_no", "increment_id"))
+
+def link_lines(
+    report: DataFrame, orders: DataFrame, items: DataFrame, search: Search = DEFAULT_SEARCH
+) -> DataFrame:
+    """One row for each non-null warehouse key that is no shop key, with its best link.
+
+    ``increment_id`` and ``sku`` are null, and ``match_probability`` is 0, if no shop line comes
+    close. The probability allows for rival candidates and for none of them being right.
+    """
+    damaged, candidates = find_candidates(report, orders, items, search)
     is_right = F.expr("sales_order_no = increment_id AND item_code = sku")
     drills = candidates.where("is_drill").withColumn("is_right", is_right)
     weights = fit_logistic(drills, FEATURES, "is_right")
@@ -66,23 +103,21 @@ def link_lines(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
         F.min(F.struct(-F.col("odds"), "increment_id", "sku")).alias("best"),
         (F.max("odds") / (1 + F.sum("odds"))).alias("probability"),
     )
-    return (
-        lines.where(~F.col("is_exact"))
-        .join(links, _LINE, "left")
-        .select(
-            *_LINE,
-            "open_rows",
-            "best.increment_id",
-            "best.sku",
-            F.round(or_zero("probability"), 4).alias("match_probability"),
-        )
+    return damaged.join(links, _LINE, "left").select(
+        *_LINE,
+        "open_rows",
+        "best.increment_id",
+        "best.sku",
+        F.round(or_zero("probability"), 4).alias("match_probability"),
     )
 
 
-def learned_line_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_line_linkage(
+    spark: SparkSession, data_dir: str, search: Search = DEFAULT_SEARCH
+) -> DataFrame:
     """Link warehouse lines with damaged keys to their likeliest shop lines, with a probability."""
     tables = Tables(spark, data_dir)
-    return link_lines(tables.report, tables.orders, tables.items)
+    return link_lines(tables.report, tables.orders, tables.items, search)
 
 
 def _with_clean_key(keys: DataFrame) -> DataFrame:
@@ -93,76 +128,78 @@ def _with_clean_key(keys: DataFrame) -> DataFrame:
     return keys.withColumns({"number": cleaned("order_no"), "code": cleaned("sku")})
 
 
-def _describe_lines(report: DataFrame, shop: DataFrame, shop_size: int) -> DataFrame:
-    """Each warehouse key with its cleaned form, mistyped for drills, and its code's ``rarity``."""
+def _lines_and_drills(report: DataFrame, shop: DataFrame, drill_lines: int) -> DataFrame:
+    """Each warehouse key with its cleaned form, followed by mistyped copies of some exact ones."""
     keys = line_keys(report).dropna().groupBy(KEY).agg(F.count("*").alias("open_rows"))
     keys = keys.join(shop.select(*KEY, F.lit(True).alias("is_exact")), KEY, "left").fillna(False)
-    is_drawn = _chance("drill", "order_no") * report.count() < DRILL_LINES
-    keys = _with_clean_key(keys).withColumn("is_drill", F.col("is_exact") & is_drawn)
-    rarities = shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity"))
-    lines = lookup(_mistype_drills(keys), rarities, ["code"])
-    return lines.withColumnsRenamed(dict(zip(KEY, _LINE)))
+    lines, exact_lines = materialize_counting(_with_clean_key(keys), F.col("is_exact"))
+    is_drawn = _chance("drill", "order_no") * exact_lines < drill_lines
+    drills = _mistype_drills(lines.where(F.col("is_exact") & is_drawn))
+    both = stack_labelled({False: lines, True: drills}, "is_drill")
+    return both.withColumnsRenamed(dict(zip(KEY, _LINE)))
 
 
-def _find_candidates(lines: DataFrame, shop: DataFrame) -> DataFrame:
-    """Look in a line's own order first, and in orders with a close number if that finds nothing."""
-    sought = lines.where("is_drill OR NOT is_exact")
-    withheld = F.col("is_drill") & (_chance("withheld", "sales_order_no") < WITHHELD_SHARE)
-    at_home = materialize(_same_number(sought.where(~withheld), shop))
-    # A code that the shop has never sold has no rarity, and speaks for or against no order.
-    baskets = lines.groupBy("number").agg(F.count("rarity").alias("basket"))
-    strays = sought.dropna(subset="rarity").join(at_home, _LINE, "left_anti")
-    elsewhere = _same_code(materialize(lookup(strays, baskets, ["number"])), shop)
-    return stack([at_home, elsewhere]).fillna(0, FEATURES)
-
-
-def _same_number(lines: DataFrame, shop: DataFrame) -> DataFrame:
-    """Candidates in the line's own order, judged by how much of the code would have to change."""
+def _close_codes(lines: DataFrame, shop: DataFrame, search: Search) -> DataFrame:
+    """The shop lines with a line's ``number`` and a close code, and how much of it would change."""
     close = close_pairs(
-        lines.select(*_LINE, "is_drill", "number", F.col("code").alias("probe")),
+        lines.withColumnRenamed("code", "probe"),
         shop.withColumnRenamed("code", "target"),
         ["number"],
-        MAX_CODE_EDITS,
+        search.code_edits,
     )
     change = F.col("distance") / F.greatest(F.length("probe"), F.length("target"), F.lit(1))
-    return close.where(change < 1).select(*_CANDIDATE, change.alias("code_change"))
+    return close.where(change < 1).withColumn("code_change", change)
+
+
+def _close_numbers(strays: DataFrame, shop: DataFrame, edits: int) -> DataFrame:
+    """Pair each stray's number (``probe``) with the other shop numbers close to it (``target``)."""
+    probes = strays.select(F.col("number").alias("probe")).distinct()
+    targets = shop.select(F.col("number").alias("target")).distinct()
+    edited = close_pairs_by_signature(probes, targets, [], edits).drop("distance")
+    places = probes.withColumn("place", F.expr("explode(sequence(1, greatest(length(probe), 1)))"))
+    swap = "overlay(probe PLACING reverse(substr(probe, place, 2)) FROM place) AS target"
+    swapped = keep_matches(places.selectExpr("probe", swap), targets, ["target"])
+    return stack([edited, swapped]).where("probe != target").distinct()
 
 
-def _same_code(strays: DataFrame, shop: DataFrame) -> DataFrame:
-    """Candidates in other orders that have a close number and the same product.
+def _in_close_orders(
+    strays: DataFrame, shop: DataFrame, rarities: DataFrame, search: Search
+) -> DataFrame:
+    """Candidates in other orders that have a close number and the same or a close product.
 
     Order numbers are dense, so closeness proves little. The evidence is the rest of the basket:
-    the share of the warehouse order's products that the shop order has, and how rare they are.
+    the share of the warehouse order's products that the shop order has, and how rare they are. A
+    code that is merely close counts only if it is certainly damaged, since the shop never sold it.
     """
-    close = close_pairs_by_signature(
-        strays.select(F.col("number").alias("probe")).distinct(),
-        shop.select(F.col("number").alias("target")).distinct(),
-        [],
-        MAX_NUMBER_EDITS,
-    )
-    pairs = materialize(
-        strays.join(close.where("distance > 0").withColumnRenamed("probe", "number"), "number")
-        .join(shop.withColumnRenamed("number", "target"), ["target", "code"])
-        .select(*_CANDIDATE, "number", "basket", "rarity")
-    )
-    order_pair = ["number", "increment_id"]
-    evidence = pairs.groupBy(order_pair).agg(
-        F.lit(1.0).alias("number_changed"),
-        F.least(F.count("*") / F.max("basket"), F.lit(1.0)).alias("basket_share"),
-        F.least(F.sum("rarity"), F.lit(DECISIVE_RARITY)).alias("basket_rarity"),
+    stray_codes = strays.select(F.col("code").alias("probe")).distinct()
+    codes = possibly_close(stray_codes, rarities.selectExpr("code AS target"), search.code_edits)
+    shop = materialize(lookup(shop, keep_matches(rarities, codes.toDF("code"), ["code"]), ["code"], "inner"))
+    numbers = _close_numbers(strays, shop, search.number_edits).toDF("written", "number")
+    marked = flag_matches(strays, rarities, ["code"], "is_sold").withColumnRenamed("number", "written")
+    pairs = materialize(_close_codes(materialize(marked.join(numbers, "written")), shop, search))
+
+    order_pair = ["is_drill", "written", "increment_id"]
+    rarity = F.greatest(F.col("rarity") - RARITY_PER_EDIT * F.col("distance"), F.lit(0.0))
+    evidence = (
+        pairs.where("distance = 0 OR NOT is_sold")
+        .groupBy(*order_pair, *_LINE, "basket")
+        .agg(F.max(rarity).alias("rarity"))
+        .groupBy(order_pair)
+        .agg(
+            (F.count("*") / F.max("basket")).alias("basket_share"),
+            F.round(F.least(F.sum("rarity"), F.lit(DECISIVE_RARITY)), 9).alias("basket_rarity"),
+        )
     )
-    return lookup(pairs, evidence, order_pair).drop("number", "basket", "rarity")
+    return lookup(pairs, evidence, order_pair).withColumn("number_changed", F.lit(1.0))
 
 
-def _mistype_drills(keys: DataFrame) -> DataFrame:
+def _mistype_drills(drills: DataFrame) -> DataFrame:
     """Mistype the number of some drills, alike on all lines of an order, and some codes."""
-    is_drill = F.col("is_drill")
-    number_typo = _chance("number", "order_no") < NUMBER_TYPO_SHARE
-    keys = _mistype(keys, "number", is_drill & number_typo, "order_no")
+    drills = _mistype(drills, "number", _chance("number", "order_no") < NUMBER_TYPO_SHARE, "order_no")
     for attempt in ("first", "second"):
         code_typo = _chance(attempt, *KEY) < CODE_TYPO_CHANCE
-        keys = _mistype(keys, "code", is_drill & code_typo, "order_no", "code")
-    return keys
+        drills = _mistype(drills, "code", code_typo, "order_no", "code")
+    return drills
 
 
 def _mistype(keys: DataFrame, column: str, chosen: Column, *seed: str) -> DataFrame:

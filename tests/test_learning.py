@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipstop import jobs
-from shipstop.plans.learning import forecast, risk
+from shipstop.plans.learning import forecast, linkage, risk
 from shipstop.sources.tables import Tables
 from tests.datasets import write_tables
 from tests.support import assert_rows, rows
@@ -76,9 +76,11 @@ def test_linkage_repairs_damaged_keys_and_doubts_strangers(spark, tmp_path):
         lambda number, sku: (number, sku[:-2] + "O" + sku[-1]),
         lambda number, sku: (number, sku[1] + sku[0] + sku[2:]),
         lambda number, sku: (number[:-2] + "l" + number[-1], sku),
+        lambda number, sku: (number[:3] + number[4] + number[3] + number[5:], sku),
+        lambda number, sku: (number[:-1] + "l", sku[:-2] + "O" + sku[-1]),
     ]
     truth = {
-        damages[place % 5](number, sku): (number, sku)
+        damages[place % len(damages)](number, sku): (number, sku)
         for place, number in enumerate(numbers[:200])
         for sku in baskets[number]
     }
@@ -98,6 +100,19 @@ def test_linkage_repairs_damaged_keys_and_doubts_strangers(spark, tmp_path):
     assert len(strangers & set(accepted)) <= 0.05 * len(strangers)
 
 
+def test_the_drills_change_no_feature_of_a_real_line(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+
+    def real_candidates(drill_lines):
+        search = linkage.Search(drill_lines=drill_lines)
+        _, found = linkage.find_candidates(tables.report, tables.orders, tables.items, search)
+        return found.where("NOT is_drill")
+
+    without_drills = rows(real_candidates(0))
+    assert without_drills
+    assert_rows(real_candidates(10**6), without_drills)
+
+
 @pytest.mark.parametrize(
     "name", ["cancellation_risk", "cancellation_forecast", "learned_line_linkage"]
 )
