@@ -51,6 +51,12 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quote is open at the end of a line, so that its record goes on in the next."""
+    is_closed = (F.concat(F.lit('"'), line) if begins_in_quotes else line).rlike(_CLOSED_RECORD)
+    return F.when(line.contains('"'), ~is_closed).otherwise(begins_in_quotes)
+
+
 def field_value(field: Column) -> Column:
     """The text of a raw field. Nothing is trimmed, and only an empty field is null."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))

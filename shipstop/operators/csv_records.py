@@ -1,14 +1,15 @@
-"""Expanding a column of CSV documents into one row per record."""
+"""Turning CSV documents, or the lines of CSV files, into one row per record."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import evaluate_once, is_true, named
-from shipstop.functions.csv_text import field_value, split_fields, split_records
+from shipstop.functions.columns import evaluate_once, is_true, named, or_zero
+from shipstop.functions.csv_text import ends_in_quotes, field_value, split_fields, split_records
+from shipstop.operators.ordering import max_before, ordered_groups, sum_before, sum_of_group
 
 
 def expand_records(documents: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
@@ -18,24 +19,70 @@ def expand_records(documents: DataFrame, column: str, fields: Sequence[str]) ->
     A record with another number of fields, or with a quote left open, is flagged ``malformed``
     and keeps its raw text in ``record``. Null documents have no records. Nothing is shuffled.
     """
-    others = [named(name) for name in documents.columns if name != column]
-    records = (
-        documents.select(
-            *others, F.posexplode(split_records(named(column))).alias("record_no", "record")
-        )
-        .where(F.col("record_no") > 0)
-        .withColumn("_fields", evaluate_once(split_fields(F.col("record"))))
-    )
-    is_malformed = ~is_true(F.size("_fields") == len(fields))
-    return records.select(
+    return parse_records(raw_records(documents, column), fields)
+
+
+def raw_records(documents: DataFrame, column: str) -> DataFrame:
+    """Replace ``column`` by a row with ``record_no`` and ``record`` for all but its header."""
+    records = F.posexplode(split_records(named(column))).alias("record_no", "record")
+    return documents.select("*", records).drop(column).where(F.col("record_no") > 0)
+
+
+def parse_records(
+    records: DataFrame, fields: Sequence[str], layout: Column | None = None
+) -> DataFrame:
+    """Split raw records as ``expand_records`` describes.
+
+    ``layout`` is an array that names, row by row, the fields that a record has. Others are null.
+    """
+    layout = F.lit(list(fields)) if layout is None else layout
+    others = [named(name) for name in records.columns if name not in ("record_no", "record")]
+    is_malformed = ~is_true(F.size("_fields") == F.size(layout))
+
+    def value(name: str) -> Column:
+        return field_value(F.get("_fields", F.array_position(layout, name).cast("int") - 1))
+
+    return records.withColumn("_fields", evaluate_once(split_fields(F.col("record")))).select(
         *others,
         F.col("record_no").cast("bigint"),
         is_malformed.alias("malformed"),
         F.when(is_malformed, F.col("record")).alias("record"),
-        *[field_value(F.get("_fields", place)).alias(name) for place, name in enumerate(fields)],
+        *[value(name).alias(name) for name in fields],
     )
 
 
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of files into rows of ``file``, ``record_no`` (0: the header) and ``record``.
+
+    ``lines`` has ``file``, ``place`` and ``line``. A line either leaves it as it was whether a quote
+    is open, flips that, or settles it. So the state before a line follows from two running totals,
+    and no task needs a whole file. The lines after a quote that never closes are each a malformed
+    part of one record, since they may be all the rest of the file.
+    """
+    opens, stays_open = (ends_in_quotes(F.col("line"), within) for within in (False, True))
+    effects = lines.withColumns(
+        {"flip": (opens & ~stays_open).cast("int"), "settled": F.when(opens == stays_open, opens)}
+    )
+    in_files = ordered_groups(effects, ["file"], ["place"])
+    settling = F.struct("place", (F.col("settled").cast("int") + F.col("flips")).alias("phase"))
+    in_files = in_files.with_running(flips=sum_before(F.col("flip"))).with_running(
+        last=max_before(F.when(F.col("settled").isNotNull(), settling))
+    )
+    is_continued = (or_zero("last.phase") + F.col("flips")) % 2 == 1
+    is_blank = ~is_continued & F.col("line").isin("", "\r")
+    ends_record = ~F.coalesce("settled", is_continued != (F.col("flip") == 1))
+    numbered = in_files.where(~is_blank).with_running(
+        record_no=sum_before(ends_record.cast("int")), records=sum_of_group(ends_record.cast("int"))
+    )
+
+    is_stranded = (F.col("record_no") == F.col("records")) & is_continued
+    line = F.when(is_stranded, F.concat(F.lit('"'), "line")).otherwise(F.col("line")).alias("line")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["line"], "\n")
+    parts = numbered.rows().groupBy("file", "record_no", F.when(is_stranded, F.col("place")))
+    records = parts.agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    return records.select("file", "record_no", "record")
+
+
 def well_formed(records: DataFrame) -> DataFrame:
     """The usable rows of ``expand_records``, without their raw text."""
     return records.where(~F.col("malformed")).drop("record", "malformed")

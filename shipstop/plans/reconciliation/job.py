@@ -21,13 +21,18 @@ from shipstop.plans.lines import (
     join_items,
     unreadable_times,
 )
+from shipstop.plans.reports.warehouse import fetch_records
 from shipstop.session import side_by_side
 from shipstop.sinks.destination import Destination, Summary
 from shipstop.sources.csv_files import read_report_files
+from shipstop.sources.paged_report import PageFetcher
 from shipstop.sources.responses import PULL, latest_complete_pulls, page_records
 from shipstop.sources.tables import Tables
 from shipstop.storage import materialize
 
+# The name under which the report service lists the lines that are still to be shipped.
+OPEN_LINES_REPORT = "Outstanding sales orders"
+
 # The header of the seven-column layout, for readers that expect the report's own titles.
 INDEXED_HEADER = (
     "index",
@@ -127,6 +132,40 @@ def reconcile_files(
     return output.read_summaries([summary.csv_name])
 
 
+def reconcile_from_service(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | date,
+    end: str | date,
+    fetch: PageFetcher,
+    destination: str | None = None,
+    readings: DataFrame | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Ask the report service for a window's lines, reconcile them with the shop and publish.
+
+    ``readings`` has a ``page_count`` for each site; without it one page is fetched. The dates are
+    checked before any fetch, and every page is stored before anything is published. Malformed
+    records and unreadable times are quarantined. Returns the published records, each with the
+    ``output_length`` of the stored summary.
+    """
+    window = DateWindow.parse(start, end)
+    tables, output = Tables(spark, data_dir), Destination(spark, destination)
+    if readings is None:
+        readings = spark.range(1, 2).toDF("page_count")
+    last = f"{window.end} {'23:59:59' if rules.whole_end_day else '00:00:00'}"
+    is_due = f"`{schemas.DUE_TITLE}` BETWEEN TIMESTAMP_NTZ '{window.start}' AND TIMESTAMP_NTZ '{last}'"
+    records = fetch_records(readings, OPEN_LINES_REPORT, fetch, schemas.REPORT_TITLES, is_due)
+
+    origin = [*readings.drop("page_count").columns, "page_num"]
+    output.quarantine(window.csv_name, malformed_records=malformed(records, *origin))
+    report = well_formed(records).withColumnsRenamed(schemas.REPORT_COLUMNS)
+    report = report.select(*schemas.REPORT_FIELDS)
+    run_reconciliation(report, tables.orders, tables.items, window, output, rules)
+    length = F.lit(output.summary(window.csv_name).output_length).cast("bigint")
+    return output.reopen(schemas.CONFLICTS, window.csv_name).withColumn("output_length", length)
+
+
 def reconcile_responses(
     spark: SparkSession,
     data_dir: str,
@@ -136,9 +175,10 @@ def reconcile_responses(
     """Reconcile and publish from the report service's raw replies, site by site.
 
     Each site is read from its latest complete pull, since a pull with a hole would hide lines.
-    Sites without one are listed in the quarantine, as are malformed records.
+    Sites without one are listed in the quarantine, as are malformed records. The result has a
+    column more than that of ``reconcile``, so it goes to the destination's folder ``by_site``.
     """
-    tables, output = Tables(spark, data_dir), Destination(spark, destination)
+    tables, output = Tables(spark, data_dir), Destination(spark, destination).section("by_site")
     pulls = materialize(latest_complete_pulls(tables.responses).select(PULL))
     records = materialize(page_records(tables.responses, pulls))
     report = well_formed(records).select("site_id", *schemas.REPORT_FIELDS)
@@ -161,9 +201,12 @@ def reconcile_indexed_export(
     window: DateWindow = DEFAULT_WINDOW,
     destination: str | None = None,
 ) -> DataFrame:
-    """Publish the conflicts in the seven-column layout, led by a gapless index from 0."""
-    tables, output = Tables(spark, data_dir), Destination(spark, destination)
-    found = conflicts(tables.report, tables.orders, tables.items, window)
+    """Publish the conflicts in the seven-column layout, led by a gapless index from 0.
+
+    It goes to the destination's folder ``indexed``, apart from the six-column results.
+    """
+    tables, output = Tables(spark, data_dir), Destination(spark, destination).section("indexed")
+    found = materialize(conflicts(tables.report, tables.orders, tables.items, window))
     indexed = number_rows(found, INDEX_ORDER, "index")
     output.publish(indexed.toDF(*INDEXED_HEADER), window.csv_name)
     return indexed

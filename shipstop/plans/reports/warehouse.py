@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import evaluate_once, named
+from shipstop.functions.csv_text import first_record, record_equals
 from shipstop.functions.dates import parse_due_time
-from shipstop.operators.csv_records import expand_records, well_formed
+from shipstop.operators.csv_records import malformed, parse_records, raw_records, well_formed
 from shipstop.operators.ordering import Order, desc, number_rows, sort_keys
 from shipstop.operators.paging import LAST_PAGE, take_pages
-from shipstop.schemas import DUE_TITLE, LINE_COLUMNS, REPORT_COLUMNS, REPORT_TITLES
+from shipstop.schemas import DUE_TITLE, LINE_COLUMNS, REPORT_COLUMNS, REPORT_HEADERS, REPORT_TITLES
 from shipstop.sinks.destination import Destination
 from shipstop.sources.csv_files import scan_report_files
 from shipstop.sources.paged_report import PageFetcher, fetch_pages
 from shipstop.sources.tables import Tables
+from shipstop.storage import materialize
 
 KEY_AND_DUE = ("Sales order no.", "Requested delivery date", "Item code")
 DEFAULT_PREDICATE = """
@@ -54,30 +56,58 @@ def query_report(
     return rows.select(*map(named, columns or report.columns))
 
 
-def read_report(
+def fetch_records(
     readings: DataFrame,
     report_name: str,
     fetch: PageFetcher,
-    columns: Sequence[str] | None = None,
-    predicate: str | None = None,
+    columns: Sequence[str],
+    predicate: str | None,
     layout: Sequence[str] = REPORT_TITLES,
-    time_columns: Sequence[str] = (DUE_TITLE,),
     connections: int | None = None,
     **options: object,
 ) -> DataFrame:
-    """Read a named report from its service, fetching all pages of all ``readings`` in parallel.
+    """Fetch all pages of all ``readings`` once, and store their records, malformed ones included.
 
     ``readings`` has a ``page_count`` for each site or other scope; see ``fetch_pages``. The
     fetcher is also given ``report_name``, ``columns``, ``predicate`` and any ``options``, such as
-    a sort and a page size, and returns pages whose fields follow ``layout``. Columns and predicate
-    are applied here in any case, so a fetcher may use them to ask for less, or ignore them.
-    Records that do not fit the layout are dropped.
+    a sort and a page size. A page whose header names exactly ``columns`` is read by them, and any
+    other by ``layout``, so the service may honour the choice or ignore it.
     """
-    columns = tuple(columns or layout)
-    request = {"report_name": report_name, "columns": columns, "predicate": predicate}
+    request = {"report_name": report_name, "columns": tuple(columns), "predicate": predicate}
     pages = fetch_pages(readings, fetch, {**request, **options}, connections)
-    records = _type_times(well_formed(expand_records(pages, "detail", layout)), time_columns)
-    return query_report(records, [*pages.drop("detail").columns, *columns], predicate)
+    spellings = [dict(zip(REPORT_TITLES, header)) for header in REPORT_HEADERS]
+    headers = [[spelled.get(title, title) for title in columns] for spelled in spellings]
+    is_as_asked = record_equals(first_record(F.col("detail")), *headers)
+    own_layout = F.when(F.col("_as_asked"), F.lit(list(columns))).otherwise(F.lit(list(layout)))
+    records = raw_records(pages.withColumn("_as_asked", is_as_asked), "detail")
+    return materialize(parse_records(records, layout, own_layout).drop("_as_asked"))
+
+
+def read_report(
+    readings: DataFrame,
+    report_name: str,
+    fetch: PageFetcher,
+    columns: Sequence[str] | None = None,
+    predicate: str | None = None,
+    layout: Sequence[str] = REPORT_TITLES,
+    time_columns: Sequence[str] = (DUE_TITLE,),
+    destination: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Read a named report from its service, with the pages fetched in parallel.
+
+    Columns and predicate are passed on as ``fetch_records`` describes, and applied here in any
+    case. For that, a column that the predicate names is asked for even if it is not returned.
+    Records that do not fit their page's layout are quarantined in ``destination``.
+    """
+    columns, origin = list(columns or layout), [*readings.drop("page_count").columns, "page_num"]
+    tested = [title for title in layout if title.lower() in (predicate or "").lower()]
+    asked = list(dict.fromkeys(columns + tested))
+    records = fetch_records(readings, report_name, fetch, asked, predicate, layout, **options)
+    output = Destination(readings.sparkSession, destination)
+    output.quarantine("fetched_report", malformed_records=malformed(records, *origin))
+    typed = _type_times(well_formed(records), time_columns)
+    return query_report(typed, origin + columns, predicate)
 
 
 def load_report_files(spark: SparkSession, folder: str, destination: Destination) -> DataFrame:
@@ -120,8 +150,7 @@ def report_page(
     """Return single pages of the sorted report. A page size of 0 means all rows."""
     report = titled_report(Tables(spark, data_dir).report)
     rows = take_pages(report, sort, pages, page_size).withColumnsRenamed(LINE_COLUMNS)
-    # One page that holds the whole report can outgrow a 32-bit row number.
-    row_in_page = F.col("row_in_page").cast("int" if page_size else "bigint")
+    row_in_page = F.col("row_in_page").cast("int")
     return rows.select("page_num", row_in_page, "requested_ts", "order_no", "sku", "item_name")
 
 

@@ -6,14 +6,15 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shipstop.functions.csv_text import first_record, record_equals
-from shipstop.operators.csv_records import expand_records, malformed, well_formed
+from shipstop.functions.csv_text import record_equals
+from shipstop.operators.csv_records import malformed, parse_records, records_from_lines, well_formed
+from shipstop.operators.joins import drop_matches
 from shipstop.schemas import REPORT_COLUMNS, REPORT_FIELDS, REPORT_HEADERS, REPORT_TITLES
-from shipstop.storage import literal_path
+from shipstop.storage import literal_path, materialize
 
 
 def read_csv(
@@ -67,22 +68,20 @@ class ReportScan(NamedTuple):
 def scan_report_files(spark: SparkSession, folder: str) -> ReportScan:
     """Read saved replies of the report service, setting aside what is wrong instead of failing.
 
-    Each file is one reply and is read like one, as a single value, so a record means the same
-    in a file as in the reply table. For files too large for that, use ``read_report_files``.
+    A record means the same in a file as in the reply table. Files are read once, line by line, and
+    a large one is shared among tasks. The reader drops a byte-order mark.
     """
-    files = spark.read.text(literal_path(folder), wholetext=True).select(
-        F.col("_metadata.file_name").alias("file"), F.col("value").alias("document")
+    lines = spark.read.text(literal_path(folder), lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
     )
-    header = first_record(F.col("document"))
-    records = expand_records(files.where(_is_report_header(header)), "document", REPORT_FIELDS)
+    raw = materialize(records_from_lines(materialize(lines)))
+    is_header = F.col("record_no") == 0
+    foreign = raw.where(is_header & ~record_equals(F.col("record"), *REPORT_HEADERS))
+    records = parse_records(drop_matches(raw.where(~is_header), foreign, ["file"]), REPORT_FIELDS)
     return ReportScan(
         rows=well_formed(records).drop("record_no"),
-        rejected_files=files.where(~_is_report_header(header)).select(
-            "file", header.alias("header")
-        ),
+        rejected_files=foreign.select("file", F.col("record").alias("header")),
         malformed_records=malformed(records, "file"),
     )
-
-
-def _is_report_header(record: Column) -> Column:
-    return record_equals(record, *REPORT_HEADERS)

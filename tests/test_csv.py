@@ -2,6 +2,7 @@
 
 import csv
 import io
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -12,7 +13,7 @@ from shipstop.plans.reports.warehouse import load_report_files
 from shipstop.schemas import REPORT_TITLES
 from shipstop.sinks.csv_files import write_csv
 from shipstop.sinks.destination import Destination
-from shipstop.sources.csv_files import read_csv, read_report_files
+from shipstop.sources.csv_files import read_csv, read_report_files, scan_report_files
 from tests.datasets import at
 from tests.support import assert_rows, frame, rows
 
@@ -130,3 +131,25 @@ def test_saved_reports_are_sorted_into_rows_rejects_and_quarantine(spark, tmp_pa
     )
     assert_rows(quarantined("rejected_files"), [("foreign.csv", "w,x,y,z")])
     assert_rows(quarantined("malformed_records"), [("plain.csv", 2, "2,short")])
+
+
+def test_files_split_over_many_tasks_give_the_records_of_whole_documents(
+    spark, tmp_path, configure, force_slices
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
+    draw, fields = Random(3), ["a", "", '""', 'b"c', '"d\n\n,"', '"""\r\n"', '"\n"",""\n"', '"e"f']
+
+    def record():
+        return ",".join(draw.choices(fields, k=draw.choice([0, 3, 4, 4]))) + draw.choice(["\n", "\r\n"])
+
+    files = [(f"{size}.csv", HEADER + "\n" + "".join(record() for _ in range(size))) for size in (0, 300)]
+    files.append(("open.csv", f'\n{HEADER}\na,b,c,d\na,b,c,"never closed\na,b,c,d\n'))
+    for name, content in files:
+        (tmp_path / name).write_bytes(content.encode())
+
+    scan = scan_report_files(spark, str(tmp_path))
+    whole = expand_records(frame(spark, "file string, text string", files), "text", REPORT_TITLES)
+    assert_rows(scan.rows, rows(well_formed(whole).drop("record_no")))
+    assert_rows(
+        scan.malformed_records.drop("record").distinct(), rows(malformed(whole, "file").drop("record"))
+    )

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shipstop import jobs, schemas
+from shipstop import jobs, schemas, storage
 from shipstop.date_window import DEFAULT_WINDOW, DateWindow
 from shipstop.plans.lines import CONFLICT, Rules, conflicts
 from shipstop.plans.reconciliation.job import UnreadableTimeError, reconcile_files
@@ -164,12 +164,29 @@ def test_a_delta_run_shows_only_what_changed_since_the_run_before(spark, edge_di
     assert Destination(spark, str(tmp_path)).summary(MARCH_NAME).output_length == 10
 
 
+@pytest.mark.parametrize("stopped_at", ["Changes to Open", "Open"])
+def test_a_delta_run_that_stops_loses_no_change(spark, edge_dir, tmp_path, monkeypatch, stopped_at):
+    jobs.reconcile(spark, edge_dir, MARCH.start, MARCH.end, str(tmp_path), Rules(whole_end_day=True))
+    write_text = storage.write_text
+
+    def stop_at_summary(session, file, text):
+        if f"/summaries/{stopped_at}" in file:
+            raise InterruptedError("stopped")
+        write_text(session, file, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_text", stop_at_summary)
+        jobs.reconcile_delta(spark, edge_dir, MARCH, str(tmp_path))
+    changes = jobs.reconcile_delta(spark, edge_dir, MARCH, str(tmp_path))
+    assert_rows(changes.select("order_no", "rows_before", "rows_after"), [("1004", 1, 0)])
+
+
 def test_the_indexed_export_has_the_reports_titles(spark, edge_dir, tmp_path):
     for _ in range(2):
         result = jobs.reconcile_indexed_export(spark, edge_dir, MARCH, str(tmp_path))
 
     assert_rows(result, [(index, *conflict) for index, conflict in enumerate(MARCH_CONFLICTS)])
-    assert headers(tmp_path / MARCH_NAME) == {
+    assert headers(tmp_path / "indexed" / MARCH_NAME) == {
         "index,order_no,Requested delivery date,Item_Name,sku,Requested date,item_qty_refunded"
     }
 

@@ -45,7 +45,8 @@ def test_every_page_is_fetched_with_the_callers_request(readings):
     columns, predicate = (NUMBER, "Requested delivery date"), "`Item code` = 'A'"
 
     def fetch(site, page_num, **request):
-        if request != {"report_name": "Open", "columns": columns, "predicate": predicate}:
+        asked = (*columns, "Item code")
+        if request != {"report_name": "Open", "columns": asked, "predicate": predicate}:
             raise ValueError(request)
         return f"header\n{site}-{page_num},'1/3/2021 0:0:0',Mug,A\nother,,Jug,B\ncut,short\n"
 
@@ -54,6 +55,27 @@ def test_every_page_is_fetched_with_the_callers_request(readings):
     assert_rows(found, [(site, page, f"{site}-{page}", at("2021-03-01")) for site, page in pages])
 
 
+def test_a_page_may_hold_just_the_requested_columns(spark, readings, tmp_path):
+    def fetch(page_num, columns, **_):
+        if page_num == 2:
+            return "header\n2,,Mug,A\n"
+        values = {NUMBER: str(page_num), "Item_Name": "Mug", "Item code": "A"}
+        header = ",".join(columns).replace("_", " ")
+        return f"\ufeff{header}\r\n{','.join(map(values.get, columns))}\r\ncut short"
+
+    found = read_report(
+        readings.where("site = 1"),
+        "Open",
+        fetch,
+        ["Item_Name", NUMBER],
+        "`Item code` = 'A'",
+        destination=str(tmp_path),
+    )
+    assert_rows(found, [(1, page, "Mug", str(page)) for page in (1, 2, 3)])
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine/fetched_report/malformed_records"))
+    assert_rows(set_aside, [(1, page, 2, "cut short") for page in (1, 3)])
+
+
 def test_options_reach_the_fetcher_and_connections_limit_its_tasks(readings):
     def fetch(sort, page_size, **_):
         return f"header\n{sort}/{page_size},,,\n"
