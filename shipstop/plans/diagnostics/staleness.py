@@ -19,27 +19,30 @@ def judge_windows(
 ) -> DataFrame:
     """Each window's conflicts as of now, and whether an order among them changed after its run.
 
-    Lines and items are counted per window and key, so the conflicts themselves are never made.
+    Lines and items are counted per key and day, and their products summed per first and last day
+    that a window must hold. Only those sums, which the calendar bounds, are matched to windows.
     """
     windows = parse_requests(requests).dropna(subset=WINDOW).groupBy(WINDOW)
     runs = windows.agg(F.max("submitted_at").alias("last_run_at"))
-    lines = dated_lines(report).select(*KEY, "requested_ts", "requested_date")
-    shop = shop_lines(cancelled_orders(orders), items).select(
-        *KEY, "updated_at", F.col("created_at").cast("date").alias("created_day")
+    due_by = day_ceiling(F.col("requested_ts")).alias("due_by")
+    lines = dated_lines(report).groupBy(*KEY, "requested_date", due_by).count()
+    shop = (
+        shop_lines(cancelled_orders(orders), items)
+        .groupBy(*KEY, F.col("created_at").cast("date").alias("created_day"))
+        .agg(F.count("*").alias("items"), F.max("updated_at").alias("changed_at"))
     )
-    held = join_windows(
-        stack([lines, shop]).dropna(subset=KEY),
-        F.coalesce("requested_date", "created_day"),
-        F.coalesce(day_ceiling(F.col("requested_ts")), "created_day"),
-        runs,
-    )
-    keys = held.groupBy(*WINDOW, *KEY).agg(
-        (F.count("requested_date") * F.count("created_day")).alias("pairs"),
-        F.max("updated_at").alias("changed_at"),
+    spans = (
+        lines.join(shop, KEY)
+        .groupBy(
+            F.least("requested_date", "created_day").alias("first_day"),
+            F.greatest("due_by", "created_day").alias("last_day"),
+        )
+        .agg(F.expr("sum(count * items) AS pairs"), F.max("changed_at").alias("changed_at"))
     )
+    held = join_windows(spans, F.col("first_day"), F.col("last_day"), runs)
     last_run, last_change = F.max("last_run_at"), F.max("changed_at")
     return (
-        stack([runs, keys.where("pairs > 0")])
+        stack([runs, held])
         .groupBy(WINDOW)
         .agg(
             or_zero(F.sum("pairs")).alias("conflicts"),

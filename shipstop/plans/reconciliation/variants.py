@@ -21,7 +21,6 @@ from shipstop.plans.lines import (
     due_lines,
     product_totals,
     shop_lines,
-    typed_items,
 )
 from shipstop.sinks.destination import Destination
 from shipstop.sources.tables import Tables
@@ -81,19 +80,16 @@ def orders_to_refund(lines: DataFrame, orders: DataFrame, items: DataFrame) -> D
     thing gathered per order is the list of distinct skus that the row itself shows.
     """
     first_due = lines.groupBy(KEY).agg(F.min("requested_ts").alias("first_due"))
-    open_products = lookup(product_totals(orders, items, "status"), first_due, KEY, "inner")
-    worklist = open_products.groupBy("entity_id", "order_no", "status").agg(
-        F.array_join(F.sort_array(F.collect_list("sku")), "|").alias("skus"),
+    products = lookup(product_totals(orders, items, "status"), first_due, KEY)
+    is_open = F.col("first_due").isNotNull()
+    open_skus = F.collect_list(F.when(is_open, F.col("sku")))
+    worklist = products.groupBy("entity_id", "order_no", "status").agg(
+        F.array_join(F.sort_array(open_skus), "|").alias("skus"),
         F.min("first_due").alias("first_due"),
-        F.sum("qty").alias("qty"),
-        F.sum("item_rows").alias("open_items"),
-    )
-    sizes = typed_items(items).groupBy("entity_id").agg(F.count("*").alias("all_items"))
-    return (
-        worklist.join(sizes, "entity_id")
-        .withColumn("whole_order", F.col("open_items") == F.col("all_items"))
-        .drop("open_items", "all_items")
+        F.sum(F.when(is_open, F.col("qty"))).alias("qty"),
+        F.every(is_open).alias("whole_order"),
     )
+    return worklist.where(is_open)
 
 
 def reconcile_widened(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shipstop import jobs
 from shipstop.date_window import DEFAULT_WINDOW
 from shipstop.operators import joins, sizing
-from shipstop.operators.salting import find_hot_keys
+from shipstop.plans import lines
 from shipstop.plans.lines import conflicts
+from shipstop.sinks.destination import Destination
 from shipstop.sources.tables import Tables
-from tests.support import assert_rows, executed_plan, frame, rows
+from tests.support import assert_rows, executed_plan, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -27,7 +28,10 @@ def as_if_large(configure):
     )
 
 
-def test_the_reconciliation_pushes_its_filters_and_stays_in_the_jvm(spark, sample_dir, configure):
+def test_the_reconciliation_pushes_its_filters_and_stays_in_the_jvm(
+    spark, sample_dir, configure, monkeypatch
+):
+    monkeypatch.setattr(lines, "materialize", lambda side: side)
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     tables = Tables(spark, sample_dir)
@@ -90,7 +94,7 @@ def test_payloads_are_read_once(spark, sample_dir, name):
     ids=["keep", "drop", "flag", "lookup", "left join", "join then group"],
 )
 def test_a_hot_key_is_split_even_without_salt(spark, as_if_large, monkeypatch, join):
-    monkeypatch.setattr(joins, "find_hot_keys", lambda *_: {})
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *_: None)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     hot = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     other = spark.range(0, 90_000, 2, numPartitions=4).toDF("key")
@@ -99,33 +103,63 @@ def test_a_hot_key_is_split_even_without_salt(spark, as_if_large, monkeypatch, j
 
 def test_the_optimizer_keeps_the_sort_that_makes_salt_repeatable(spark, force_salting):
     hot = spark.range(100).select((F.col("id") % 2).alias("key"), "id")
-    joined = joins.salted_join(hot, hot.select("key"), ["key"], find_hot_keys(hot, ["key"]))
+    joined = joins.salted_join(hot, hot.select("key"), ["key"])
     plan = executed_plan(joined.groupBy("key").count())
     assert re.search(r"monotonically_increasing_id.*\n.* Sort \[CASE", plan)
 
 
-@pytest.mark.parametrize("hot_side", ["report", "items"])
-def test_identical_copies_are_reconciled_by_many_tasks(spark, configure, hot_side):
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"], ids=["broadcasts", "no broadcasts"])
+@pytest.mark.parametrize(
+    ("hot_keys", "m", "n"),
+    [(1, 6_000, 6_000), (1, 300_000, 100), (100, 400, 400), (1, 200_000, 1), (1, 1, 200_000)],
+)
+def test_no_task_makes_more_than_three_times_its_share(spark, configure, broadcasts, hot_keys, m, n):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
 
-    def order_ids(side):
-        copies = (F.col("id") % 3 == 0) & F.lit(side == hot_side)
-        order_id = F.when(copies, 0).otherwise(F.col("id")).alias("id")
-        return spark.range(600_000, numPartitions=32).select(order_id)
+    def order_ids(copies):
+        order_id = F.when(F.col("id") < 0, F.floor(F.col("id") / copies)).otherwise(F.col("id"))
+        return spark.range(-hot_keys * copies, 20_000, numPartitions=4).select(order_id.alias("id"))
 
-    report = order_ids("report").select(
+    report = order_ids(m).select(
         F.col("id").alias("sales_order_no"),
         F.lit("'1/3/2021 0:0:0'").alias("requested_delivery_date"),
         F.lit("Mug").alias("item_name"),
         F.lit("A").alias("item_code"),
     )
-    orders = order_ids("orders").selectExpr(
+    orders = order_ids(1).selectExpr(
         "id entity_id", "id increment_id", "TIMESTAMP_NTZ '2021-3-1' created_at", "'closed' status"
     )
-    items = order_ids("items").selectExpr("id order_id", "'A' sku", "1 qty_ordered")
+    items = order_ids(n).selectExpr("id order_id", "'A' sku", "1 qty_ordered")
 
     found = conflicts(report, orders, items, DEFAULT_WINDOW)
     per_task = [count for _, count in rows(found.groupBy(F.spark_partition_id()).count())]
-    assert sum(per_task) == 600_000
-    assert max(per_task) < 0.15 * 600_000
+    assert sum(per_task) == hot_keys * m * n + 20_000
+    assert max(per_task) < 3 * sum(per_task) / 32
+
+
+@pytest.mark.parametrize("name", ["refund_worklist", "stale_windows"])
+def test_items_are_read_once(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(Destination, "publish", lambda self, df, _: plans.append(executed_plan(df)))
+    monkeypatch.setattr(Destination, "reopen", lambda *_: spark.range(0))
+    plans = []
+    plans.append(executed_plan(getattr(jobs, name)(spark, sample_dir)))
+    assert " ".join(plans).count("ReadSchema: struct<order_id") == 1
+
+
+def test_a_statement_reads_items_only_within_the_ids_of_its_orders(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    calls = [{"start": "2021-3-1", "end": "2021-3-31", "status": "closed"}]
+    plan = physical_plan(jobs.sql_params(spark, sample_dir, calls=calls))
+    scans = re.findall(r"FileScan parquet \[order_id.*", plan)
+    assert sorted("sku" in scan for scan in scans) == [False, True]
+    assert all(re.search(r"order_id#\d+L >= .*order_id#\d+L <= ", scan) for scan in scans)
+
+
+def test_windows_meet_only_sums_per_pair_of_days(spark, sample_dir, as_if_large):
+    plan = executed_plan(jobs.stale_windows(spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning\(.*first_day.*\n.*HashAggregate", plan)
+
+
+def test_payloads_are_parsed_once_for_rows_and_quarantine(spark, sample_dir):
+    assert "detail:string" not in physical_plan(jobs.payload_rows(spark, sample_dir))
