@@ -19,8 +19,10 @@ from shipstop.functions.statuses import CANCELLED
 from shipstop.plans.lines import Rules
 from shipstop.plans.reconciliation.backfill import run_backfill
 from shipstop.plans.reconciliation.job import UnreadableTimeError, run_reconciliation
+from shipstop.plans.reconciliation.register import published_register
 from shipstop.plans.reports.shop import extract_shop
 from shipstop.session import build_session
+from shipstop.sinks.csv_files import TooLongForOneFileError
 from shipstop.sinks.destination import Destination
 from shipstop.sources.csv_files import read_report_files
 from shipstop.sources.databases import Databases, UnknownDatabaseError
@@ -37,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shipstop").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (UnreadableTimeError, UnknownDatabaseError) as error:
+    except (UnreadableTimeError, UnknownDatabaseError, TooLongForOneFileError) as error:
         raise SystemExit(f"shipstop: {error}") from error
 
 
@@ -72,6 +74,12 @@ def _backfill(options: argparse.Namespace) -> None:
         print(summary.to_json())
 
 
+def _register(options: argparse.Namespace) -> None:
+    register = published_register(_session(options), options.destination)
+    totals = register.selectExpr("count(*) AS lines", "count_if(surplus > 0) AS reported_twice")
+    print(json.dumps(totals.first().asDict()))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = getattr(jobs, options.job)
     try:
@@ -138,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("end", type=_day, help="last day, as yyyy-M-d")
     one.add_argument("--report-files", metavar="URI", help="read the report from these CSV files")
     one.add_argument("--database", metavar="NAME", help="read the shop from this database")
-    one.add_argument("--single-file", action="store_true", help="write one part if the rows fit")
+    one.add_argument("--single-file", action="store_true", help="write one part, or fail")
     one.add_argument("--strict", action="store_true", help="fail on an unreadable due time")
     one.add_argument("--status", action="append", help="a status to select; may be repeated")
     one.add_argument("--lenient-status", action="store_true", help="ignore case and end spaces")
@@ -149,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     many.set_defaults(command=_backfill)
     many.add_argument("--resume", action="store_true", help="leave finished windows untouched")
 
+    commands.add_parser(
+        "register", parents=[places], help="consolidate all published windows"
+    ).set_defaults(command=_register)
+
     run = commands.add_parser("run", parents=[places], help="run any job and store its result")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="a name listed by 'jobs'")

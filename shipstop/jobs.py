@@ -16,6 +16,7 @@ from shipstop.plans.estimates.sampling import audit_sample
 from shipstop.plans.estimates.screen import cancelled_key_screen
 from shipstop.plans.estimates.sketches import approx_heavy_skus, approx_window_sizes
 from shipstop.plans.feed.changes import feed_lateness, order_status_history, status_transitions
+from shipstop.plans.feed.compaction import change_log_compaction
 from shipstop.plans.feed.losses import feed_gaps, missed_cancellations
 from shipstop.plans.feed.merges import conflict_ledger_merge, copy_refresh, order_upsert
 from shipstop.plans.graphs.families import item_code_families
@@ -24,6 +25,7 @@ from shipstop.plans.learning.forecast import cancellation_forecast
 from shipstop.plans.learning.linkage import learned_line_linkage
 from shipstop.plans.learning.risk import cancellation_risk
 from shipstop.plans.pulls.audit import page_overlap, payload_rows, pull_audit
+from shipstop.plans.pulls.clearance import cancellation_clearance
 from shipstop.plans.pulls.history import open_line_history, pull_diff, reconcile_as_of
 from shipstop.plans.pulls.sites import site_scorecard
 from shipstop.plans.quality.drift import copy_drift
@@ -88,11 +90,13 @@ __all__ = [
     "approx_window_sizes",
     "audit_sample",
     "backlog_ageing",
+    "cancellation_clearance",
     "cancellation_cohorts",
     "cancellation_forecast",
     "cancellation_risk",
     "cancelled_key_screen",
     "cancelled_lines",
+    "change_log_compaction",
     "chosen_columns",
     "conflict_count",
     "conflict_ledger_merge",

@@ -11,9 +11,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import is_true
+from shipstop.functions.columns import is_true, row_hash
 from shipstop.functions.statuses import is_cancelled
-from shipstop.operators.joins import keep_matches
+from shipstop.operators.joins import keep_matches, stack_labelled
 from shipstop.operators.sizing import near
 from shipstop.plans.feed.changes import is_delete, latest_changes
 from shipstop.plans.lines import KEY, cancelled_orders, line_keys, shop_lines
@@ -112,10 +112,10 @@ def order_upsert(spark: SparkSession, data_dir: str, destination: str | None = N
     """Merge the change feed into a stored order table and return that table."""
     tables = Tables(spark, data_dir)
     folder = Destination(spark, destination).path("orders")
-    table = KeyedTable(spark, folder, _TRACKED_ORDERS, ["entity_id"])
+    table = KeyedTable(spark, folder, _TRACKED_ORDERS, ["entity_id"], bucket_by="entity_id")
     if not table.next_batch():
         table.upsert(tracked_orders(tables.orders), batch_id=0)
-    merged = apply_changes(near(table.read(), tables.changes, "entity_id"), tables.changes)
+    merged = apply_changes(table.read(touching=tables.changes), tables.changes)
     table.upsert(merged.where("applied"), table.next_batch())
     return existing_orders(table.read())
 
@@ -123,21 +123,23 @@ def order_upsert(spark: SparkSession, data_dir: str, destination: str | None = N
 def copy_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Refresh the local order copy by fetching only the orders changed since it was loaded.
 
-    The new mark is stored after the rows. A run that stops in between fetches them once more.
+    The new mark is stored after the rows. A run that stops in between fetches them once more, and
+    compares them with the copy as it was at the old mark.
     """
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
     table = KeyedTable(spark, output.path("order_copy"), _REFRESHED_COPY, ["entity_id"])
     mark_file, refresh_no = output.path("order_copy", "_mark.json"), table.next_batch()
-    stored = read_json(spark, mark_file)
-    mark = stored["mark"] if stored else _latest_update(tables.order_copy)
+    stored = read_json(spark, mark_file) or {"mark": _latest_update(tables.order_copy), "batches": 0}
+    mark, settled = stored["mark"], stored.get("batches", refresh_no)
 
     fetched = changed_since(tables.orders, mark)
-    order_copy = near(table.read(), fetched, "entity_id") if refresh_no else tables.order_copy
-    rows = lay_over(order_copy, fetched, with_kept=not refresh_no)
+    order_copy = near(table.read(settled), fetched, "entity_id") if settled else tables.order_copy
+    rows = lay_over(order_copy, fetched, with_kept=not settled)
     written = table.upsert(rows.withColumn("refresh_no", F.lit(refresh_no)), refresh_no)
-    write_text(spark, mark_file, json.dumps({"mark": _latest_update(written) or mark}))
+    reached = {"mark": _latest_update(written) or mark, "batches": refresh_no + 1}
+    write_text(spark, mark_file, json.dumps(reached))
 
-    outcome = F.when(F.col("refresh_no") == refresh_no, F.col("outcome")).otherwise("kept")
+    outcome = F.when(F.col("refresh_no") >= settled, F.col("outcome")).otherwise("kept")
     return table.read().select("entity_id", *COPIED, outcome.alias("outcome"))
 
 
@@ -146,8 +148,8 @@ def conflict_ledger_merge(
 ) -> DataFrame:
     """Keep a ledger of cancelled but open lines current, marking new, standing and cleared cases.
 
-    A merge is named by ``merge_id``, by default after the extent of the feed. Repeating the
-    latest merge leaves the ledger as it is, so a retry does not age new cases into standing ones.
+    A merge is named by ``merge_id``, by default after the content of all four inputs. Repeating
+    the latest merge leaves the ledger as it is, so a retry does not age new cases into standing.
     """
     tables = Tables(spark, data_dir)
     table = SnapshotTable(spark, Destination(spark, destination).path("conflict_ledger"))
@@ -160,7 +162,7 @@ def conflict_ledger_merge(
         orders = existing_orders(apply_changes(tracked_orders(tables.orders), tables.changes))
         return find_cases(tables.report, materialize(orders.where(is_cancelled())), tables.items)
 
-    stored, merge_id = table.current(), merge_id or _feed_extent(tables.changes)
+    stored, merge_id = table.current(), merge_id or _fingerprint(tables)
     if stored and stored.notes.get("merge_id") == merge_id:
         return stored.rows
     ledger, cases = side_by_side(spark, lambda: stored or first_ledger(), current_cases)
@@ -171,6 +173,14 @@ def _latest_update(orders: DataFrame) -> str | None:
     return orders.agg(F.max("updated_at").cast("string")).first()[0]
 
 
-def _feed_extent(changes: DataFrame) -> str:
-    rows, last_change = changes.agg(F.count("*"), F.max("change_id")).first()
-    return f"{rows} rows up to change {last_change}"
+def _fingerprint(tables: Tables) -> str:
+    """A checksum of each input that a ledger depends on, whatever the order of its rows."""
+    inputs = {
+        "report": line_keys(tables.report),
+        "orders": tables.orders.select(ORDER_COLUMNS),
+        "items": tables.items.select("order_id", "sku"),
+        "changes": tables.changes,
+    }
+    hashes = {name: rows.select(row_hash(rows.columns).alias("hash")) for name, rows in inputs.items()}
+    sums = stack_labelled(hashes, "input").groupBy("input").agg(F.expr("sum(hash::decimal(28, 0))"))
+    return ", ".join(f"{name} {checksum}" for name, checksum in sorted(sums.collect()))

@@ -8,7 +8,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstop import schemas
@@ -106,13 +106,17 @@ def read_windows(destination: Destination) -> DataFrame:
     return destination.read(schemas.CONFLICTS, names)
 
 
-def published_conflicts(destination: Destination) -> DataFrame:
-    """The rows of ``read_windows``, with the window's two dates in place of its name."""
-    bounds = [
+def window_in_name() -> list[Column]:
+    """The two dates of the window that the column ``csv_name`` is named after."""
+    return [
         F.regexp_extract("csv_name", OUTPUT_NAME_PATTERN, group).cast("date").alias(name)
         for group, name in enumerate(WINDOW, start=1)
     ]
-    return read_windows(destination).select(*bounds, *CONFLICT)
+
+
+def published_conflicts(destination: Destination) -> DataFrame:
+    """The rows of ``read_windows``, with the window's two dates in place of its name."""
+    return read_windows(destination).select(*window_in_name(), *CONFLICT)
 
 
 def reconcile_backfill(

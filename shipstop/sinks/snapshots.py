@@ -29,13 +29,14 @@ class SnapshotTable:
     """A folder of numbered snapshots, of which the newest finished one is the table.
 
     A merge reads one snapshot and writes the next. A marker is written after the data, so a run
-    that stops leaves the earlier snapshot in force. One writer may run at a time. Older
-    snapshots are left for the storage's retention rules.
+    that stops leaves the earlier snapshot in force. One writer may run at a time. Snapshots
+    of earlier runs are left for the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._committed: list[int] = []
 
     def current(self) -> Snapshot | None:
         """The newest finished snapshot, if there is one."""
@@ -66,8 +67,14 @@ class SnapshotTable:
         file = storage.child(self._path(number), _MARKER)
         storage.write_text(self._spark, file, json.dumps(marker))
         _log.info("committed %d rows as %s", marker["notes"]["row_count"], self._path(number))
+        self._committed.append(number)
         return self._open(number, marker)
 
+    def free_own_superseded(self) -> None:
+        """Remove the snapshots that this object has committed and then replaced itself."""
+        while len(self._committed) > 1:
+            storage.discard(self._spark, self._path(self._committed.pop(0)))
+
     def _open(self, number: int, marker: dict) -> Snapshot:
         reader = self._spark.read.schema(StructType.fromJson(marker["schema"]))
         return Snapshot(reader.parquet(storage.literal_path(self._path(number))), marker["notes"])

@@ -90,16 +90,22 @@ def force_measuring(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
 
 
+def _supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at the middle scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The supplied tables at the largest scale, for tests of accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

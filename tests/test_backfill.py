@@ -1,16 +1,19 @@
 """Publishing many windows, stopping and resuming."""
 
+from datetime import date
+
 import pytest
 
 from shipstop import jobs, schemas
 from shipstop.date_window import DateWindow
 from shipstop.plans.lines import Rules, conflicts
 from shipstop.plans.reconciliation import backfill
+from shipstop.plans.reconciliation.register import published_register
 from shipstop.sinks.csv_files import write_csv
 from shipstop.sinks.destination import Destination
 from shipstop.sources.tables import Tables
 from tests.datasets import MARCH, at, edge_case_tables, write_tables
-from tests.support import assert_rows, file_states, rows
+from tests.support import assert_rows, file_states, frame, rows
 
 EARLY_MARCH = DateWindow.parse("2021-02-28", "2021-03-06")
 WINDOWS = [MARCH, EARLY_MARCH, DateWindow(MARCH.end, MARCH.start)]
@@ -76,3 +79,33 @@ def test_republishing_replaces_one_window_and_nothing_else(spark, edge_dir, tabl
     assert rows(records.where(records.csv_name == MARCH.csv_name).select("order_no")) == [("1001",)]
     assert destination.summary(MARCH.csv_name).output_length == 1
     assert file_states(destination.path(EARLY_MARCH.csv_name)) == other_files
+
+
+def test_the_three_layouts_share_a_destination(spark, edge_dir, destination):
+    jobs.reconcile_indexed_export(spark, edge_dir, MARCH, destination.uri)
+    jobs.reconcile_responses(spark, edge_dir, MARCH, destination.uri)
+    assert destination.summary(MARCH.csv_name) is None
+
+    records = jobs.republish_window(spark, edge_dir, MARCH, destination.uri, Rules(), [])
+    exported = destination.section("indexed").summary(MARCH.csv_name)
+    assert records.count() == exported.output_length > 0
+
+
+def test_the_register_leaves_out_what_is_unfinished_or_disagrees(spark, destination):
+    def publish(day, *numbers):
+        records = [(number, None, None, "A", None, 1) for number in numbers]
+        name = DateWindow.parse(f"2021-3-{day}", MARCH.end).csv_name
+        return destination.publish(frame(spark, schemas.CONFLICTS, records), name).csv_name
+
+    publish(2, "1", "1", "2", "")
+    publish(1, "1")
+    publish(5)
+    tampered, unfinished = publish(3, "2", "3"), EARLY_MARCH.csv_name
+    for name in (tampered, unfinished):
+        write_csv(destination.reopen(schemas.CONFLICTS, MARCH.csv_name), destination.path(name))
+
+    for _ in range(2):
+        register = published_register(spark, destination.uri).drop("first_end")
+        assert_rows(register, [("1", "A", 2, 3, 1, MARCH.start), ("2", "A", 1, 1, 0, date(2021, 3, 2))])
+    left_out = spark.read.parquet(destination.path("quarantine", "register", "outputs_left_out"))
+    assert_rows(left_out, [(tampered, 2, 1), (unfinished, None, None)])

@@ -4,8 +4,9 @@ import pytest
 
 from shipstop import jobs, storage
 from shipstop.definitions import definition
-from shipstop.plans.feed import merges
+from shipstop.plans.feed import compaction, merges
 from shipstop.sinks.incremental import KeyedTable
+from shipstop.sinks.snapshots import SnapshotTable
 from tests.datasets import add_file, at, edge_case_tables, messy_tables, write_tables
 from tests.support import assert_matches_sql, assert_rows, rows
 
@@ -51,9 +52,8 @@ def test_a_refresh_that_stops_before_its_mark_loses_and_doubles_nothing(
         patch.setattr(merges, "write_text", stop)
         jobs.copy_refresh(spark, messy_dir, str(tmp_path))
 
-    restarted = jobs.copy_refresh(spark, messy_dir, str(tmp_path)).drop("outcome")
-    expected = f"SELECT * EXCLUDE (outcome) FROM ({definition('copy_refresh')})"
-    assert_matches_sql(restarted, messy_dir, expected)
+    restarted = jobs.copy_refresh(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(restarted, messy_dir, definition("copy_refresh"))
 
 
 def test_a_second_refresh_continues_from_the_stored_mark(spark, tmp_path):
@@ -93,3 +93,40 @@ def test_a_case_clears_stays_in_the_ledger_and_returns_as_new(spark, tmp_path):
     assert states() == {1: "cleared", 2: "standing", 7: "new"}
     change(3, 1, "closed")
     assert states() == {1: "new", 2: "standing", 7: "standing"}
+
+
+def test_the_ledger_follows_the_report_while_the_feed_stands_still(spark, tmp_path):
+    tables = edge_case_tables()
+
+    def states(run, *numbers):
+        report = [line for line in tables["open_report"] if line[0] in numbers]
+        data_dir = write_tables(tmp_path / run, {**tables, "open_report": report})
+        ledger = jobs.conflict_ledger_merge(spark, data_dir, str(tmp_path / "out"))
+        return dict(rows(ledger.select("entity_id", "case_state")))
+
+    assert states("first", "1001", "1002") == {1: "standing", 2: "standing"}
+    for run in ("changed", "retried"):
+        assert states(run, "1002", "1003") == {1: "cleared", 2: "standing", 3: "new"}
+
+
+def test_the_log_may_be_compacted_in_pieces_and_again(spark, messy_dir, tmp_path):
+    feed, output = messy_tables(seed=1)["order_changes"], tmp_path / "out"
+    for number, piece in enumerate([feed[0::2], feed[1::2], []]):
+        data_dir = write_tables(tmp_path / str(number), {"order_changes": piece})
+        log = jobs.change_log_compaction(spark, data_dir, destination=str(output))
+    assert_matches_sql(log, messy_dir, definition("change_log_compaction"))
+    kept = sorted(folder.name for folder in (output / "change_log").iterdir())
+    assert kept == [f"snapshot-{number:06}" for number in (2, 4, 6)]
+
+
+def test_a_stopped_compaction_leaves_the_log_and_a_delete_is_kept(spark, tmp_path, monkeypatch):
+    def change(day, kind):
+        return day, kind, at(f"2021-06-0{day}"), at("2021-06-09"), 1, None, None, None
+
+    feed = [change(2, "delete"), change(1, "insert"), change(3, "insert"), change(3, "insert")]
+    data_dir, output = write_tables(tmp_path / "in", {"order_changes": feed}), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(compaction, "compact_changes", stop)
+        jobs.change_log_compaction(spark, data_dir, "2021-06-03", output)
+    assert_rows(SnapshotTable(spark, f"{output}/change_log").require().rows, feed)
+    assert_rows(jobs.change_log_compaction(spark, data_dir, "2021-06-03", output), feed[::2])
