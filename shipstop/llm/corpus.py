@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +15,14 @@ from pyspark.sql import functions as F
 from shipstop.functions.columns import named
 from shipstop.operators.sizing import fits_broadcast, measure
 from shipstop.session import apply_defaults
-from shipstop.storage import child, literal_path, materialize, new_folder, write_bytes
+from shipstop.storage import (
+    child,
+    literal_path,
+    materialize,
+    new_folder,
+    scratch_space,
+    write_bytes,
+)
 
 _LIBRARY = Path(__file__).parent.parent
 _LIBRARY_ARCHIVE = "shipstop.zip"
@@ -50,6 +60,18 @@ def stage(df: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then free everything else that it has stored."""
+
+    @wraps(operator)
+    def apply(table: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        outside = copy_context()
+        with scratch_space(table.sparkSession):
+            return outside.run(stage, operator(table, *arguments, **options))
+
+    return apply
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store a flat table and measure it; hint a broadcast only if it was found to fit one.
 

@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.llm.corpus import broadcast_if_small, stage
+from shipstop.llm.corpus import broadcast_if_small, frees_scratch, stage
 from shipstop.llm.shingle_sets import shingle_sets
 from shipstop.operators.components import connected_components
 from shipstop.operators.joins import lookup
@@ -30,6 +30,7 @@ TILE_PROBES = 1_000_000
 PROBES_PER_POSTING = 16
 
 
+@frees_scratch
 def similarity_classes(
     documents: DataFrame, width: int = 5, percent: int = 75, most_matches: int = 6
 ) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
-from shipstop.llm.corpus import broadcast_if_small, stage
+from shipstop.llm.corpus import broadcast_if_small, frees_scratch, stage
 from shipstop.llm.kneser_ney import KneserNey
 
 # Quantiles are taken from counts per value, with log perplexities rounded to this many places.
 _PLACES = 3
 
 
+@frees_scratch
 def classify_by_perplexity(
     documents: DataFrame,
     trusted: DataFrame,
