@@ -71,7 +71,8 @@ def _grow(bins: np.ndarray, edges: list, gradient: np.ndarray, curvature: np.nda
     for width in (2**level for level in range(depth)):
         places = (node * features * _BINS + cells).ravel()
         shape = (width, features, _BINS)
-        left = [np.bincount(places, each, np.prod(shape)).reshape(shape).cumsum(2) for each in weights]
+        sums = (np.bincount(places, each, np.prod(shape)) for each in weights)
+        left = [each.reshape(shape).cumsum(axis=2) for each in sums]
         whole = [each[:, :, -1:] for each in left]
         right = [total - each for total, each in zip(whole, left)]
         gains = (_merit(*left) + _merit(*right) - _merit(*whole)).reshape(width, -1)

@@ -55,7 +55,9 @@ _BLOCKS = {
     *"address caption center details div fieldset hgroup legend section summary tr".split(),
 }
 # Elements whose content is no running text, and those that have no content.
-_UNREAD = set("button iframe noscript object script select style svg template textarea title".split())
+_UNREAD = set(
+    "button iframe noscript object script select style svg template textarea title".split()
+)
 _VOID = set("area base body br col embed head hr html img input link meta source track wbr".split())
 _CONTROLS = {"button", "input", "select", "textarea"}
 # The open elements that a start tag ends, besides a paragraph.
@@ -137,7 +139,7 @@ class Forest:
             *siblings,
             *(feature[above] for above in (parent, parent[parent]) for feature in context),
             *(feature[root] for feature in [runs, *landmarks]),
-            *(marks & mark > 0 for marks in (self.marks, self.inherited) for mark in MARKS.values()),
+            *(bits & mark > 0 for bits in (self.marks, self.inherited) for mark in MARKS.values()),
         ]
         return np.array(rows, np.float32)
 

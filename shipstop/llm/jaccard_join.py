@@ -52,12 +52,14 @@ def similarity_classes(
         "node", F.coalesce("representative", "doc_id")
     )
     return lookup(represented, classes, ["node"]).select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "node").alias("component_id")
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("root", "node").alias("component_id"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """One row of each of the ``similarity_classes``: that with the least id, with all its columns."""
+    """One row of each of the ``similarity_classes``: that with the least id, with all columns."""
     classes = similarity_classes(documents, width, percent)
     firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     kept = broadcast_if_small(documents.groupBy("doc_id").count().join(firsts, "doc_id"))
@@ -166,13 +168,14 @@ def _against_leaders(postings: DataFrame, precedence: Column) -> DataFrame:
     """Pair each posting (``one``) with the first of its shingle by ``precedence`` (``other``)."""
     first = F.min(F.struct(precedence, _posting().alias("posting")))["posting"]
     leaders = postings.groupBy("shingle").agg(first.alias("other"))
-    return lookup(postings.select("shingle", _posting().alias("one")), leaders, ["shingle"], "inner")
+    everyone = postings.select("shingle", _posting().alias("one"))
+    return lookup(everyone, leaders, ["shingle"], "inner")
 
 
 def _contested(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """The postings of shingles that several classes have, each with its current class.
 
-    Adds the ``largest`` class of the shingle, its ``postings``, and its ``outsiders`` to that class.
+    Adds the shingle's ``largest`` class, its ``postings``, and its ``outsiders`` to that class.
     """
     plain = postings.select("shingle", "doc_id", "size", "oddness", "follow")
     labelled = plain.join(classes, F.col("doc_id") == F.col("node"), "left").select(
@@ -217,13 +220,16 @@ def _candidates(probes: DataFrame, prefixes: DataFrame, percent: int) -> DataFra
     """The probed pairs whose lengthened prefixes have the matches that the larger set requires."""
     # A posting begins with its size and id.
     small, large = F.least("one", "other"), F.greatest("one", "other")
+    needed = _overlap(small["size"], large["size"], percent)
     can_link = probes.where(
         (F.col("one.class") != F.col("other.class"))
-        & (F.least("one.follow", "other.follow") + 1 >= _overlap(small["size"], large["size"], percent))
+        & (F.least("one.follow", "other.follow") + 1 >= needed)
     )
-    pairs = can_link.select(small["doc_id"], large["doc_id"]).toDF("small_id", "large_id").distinct()
+    ids = small["doc_id"].alias("small_id"), large["doc_id"].alias("large_id")
+    pairs = can_link.select(*ids).distinct()
 
-    overlap, matches = _overlap(F.col("small.size"), F.col("large.size"), percent), F.col("large.matches")
+    overlap = _overlap(F.col("small.size"), F.col("large.size"), percent)
+    matches = F.col("large.matches")
     lengthened = [
         F.slice(f"{side}.prefix", 1, (F.col(f"{side}.shared") - overlap + matches).cast("int"))
         for side in ("small", "large")

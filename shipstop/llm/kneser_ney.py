@@ -70,7 +70,7 @@ class _WordTables(NamedTuple):
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model: stored rows of ``shard``, ``bigrams`` and ``weights``, and its word tables."""
+    """A trained model: stored rows of ``shard``, ``bigrams`` and ``weights``, and word tables."""
 
     table: DataFrame
     shards: int
@@ -78,7 +78,7 @@ class KneserNey:
 
     @classmethod
     def train(cls, documents: DataFrame, least_count: int = 2) -> KneserNey:
-        """Count every ``text``. A rarer trigram than ``least_count`` leaves all its mass to bigrams.
+        """Count every ``text``. A trigram rarer than ``least_count`` leaves its mass to bigrams.
 
         Null and blank texts add nothing. Without any text, the model is uniform.
         """
@@ -99,7 +99,8 @@ class KneserNey:
         weights = stage(together.applyInArrow(weigh, PARCELS)).toDF("shard", "weights")
         sums = sum_vectors(bigrams, _word_sums, 5 * VOCABULARY).reshape(5, VOCABULARY)
         words = _word_tables(sums, discounts(spectra[:4]))
-        return cls(stack([bigrams, weights]), shards, texts.sparkSession.sparkContext.broadcast(words))
+        context = texts.sparkSession.sparkContext
+        return cls(stack([bigrams, weights]), shards, context.broadcast(words))
 
     def perplexities(self, documents: DataFrame, passes: int = 4) -> DataFrame:
         """Each ``doc_id`` with words: its ``tokens`` (the words and its end) and ``perplexity``.
@@ -145,7 +146,7 @@ def word_ids(words: Words) -> np.ndarray:
 
 
 def discounts(spectrum: Iterable[int | None]) -> np.ndarray:
-    """What to take off counts of 0, 1, 2 and above, from the numbers of n-grams seen 1 to 4 times."""
+    """What to take off counts of 0, 1, 2 and above, given how many n-grams occur 1 to 4 times."""
     seen = np.array([number or 0 for number in spectrum], float)
     if seen.all():
         counts = np.arange(1, 4)
@@ -225,7 +226,7 @@ def _deal_contexts(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _weights(parcels: pa.Table, shard: pa.Table, by: np.ndarray, shards: int) -> pa.RecordBatch:
-    """The backoff of each context of a shard and the excess of its trigrams, dealt to their shards."""
+    """The backoff of each context of a shard and the excess of its trigrams, dealt to shards."""
     trigrams, counts = unpack(parcels["parcel"], np.int64, np.int64)
     pairs, occurrences, _ = _bigrams(shard["bigrams"])
     contexts, which = np.unique(_context(trigrams), return_inverse=True)

@@ -113,7 +113,9 @@ class _Page:
             "blockquote": lambda: self._kept(40, "p"),
             "figure": lambda: self._kept(12, "figcaption"),
             "ul": lambda: "".join(self._kept(15, "li") for _ in several),
-            "table": lambda: "".join(f"<tr>{self._kept(4, 'td')}{self._kept(6, 'td')}" for _ in several),
+            "table": lambda: "".join(
+                f"<tr>{self._kept(4, 'td')}{self._kept(6, 'td')}" for _ in several
+            ),
             "section": lambda: "".join(self._block() for _ in several),
         }
         if kind in inner:
@@ -154,7 +156,8 @@ class _Page:
 
     def _advert(self, telling: bool = False) -> str:
         inner = self._filler(self._up_to(60), "p span span")
-        return self._part("advert", f'<a href="/">{inner}</a>' if self._maybe(0.3) else inner, telling)
+        inner = f'<a href="/">{inner}</a>' if self._maybe(0.3) else inner
+        return self._part("advert", inner, telling)
 
     def _notice(self, telling: bool = False) -> str:
         return self._part("notice", self._filler(50) + "<input>" * self._maybe(0.6), telling)

@@ -18,7 +18,10 @@ _NAMES = {
     "Apache": {"Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"]},
     "BSD": {f"BSD-{n}-Clause": [f"the BSD {n}-Clause License"] for n in (2, 3)},
     "CC": {
-        f"CC-{code}-4.0": [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
+        f"CC-{code}-4.0": [
+            f"CC {code} 4.0",
+            f"a Creative Commons {terms} 4.0 International License",
+        ]
         for code, terms in {
             "BY": "Attribution",
             "BY-SA": "Attribution-ShareAlike",

@@ -96,7 +96,7 @@ def _shingles(texts: DataFrame) -> DataFrame:
 
 
 def _template_shingles(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Each shingle of each template, with its ``chunk`` and the template's ``size`` and ``reach``."""
+    """Each shingle of each template, with its ``chunk`` and the template's size and reach."""
     rows = [{"template": number, **each._asdict()} for number, each in enumerate(templates)]
     whole = Window.partitionBy("template")
     length = F.count("*").over(whole)
@@ -152,10 +152,15 @@ def _best_stretches(shared: DataFrame) -> DataFrame:
 
 
 def _per_document(verified: DataFrame) -> DataFrame:
-    """Drop matches that a better one of their family overlaps, and keep the best of each license."""
+    """Drop matches that a better one of their family overlaps, and keep each license's best."""
     merit = F.struct("containment", "size")
     placed = verified.select(
-        "doc_id", "family", "license", "end_word", merit.alias("merit"), F.expr("end_word - size AS start")
+        "doc_id",
+        "family",
+        "license",
+        "end_word",
+        merit.alias("merit"),
+        F.expr("end_word - size AS start"),
     )
     rivals = placed.toDF(*(f"rival_{name}" for name in placed.columns))
     is_beaten = F.expr(

@@ -56,7 +56,7 @@ def train_extractor(
     examples = [*labelled, *marked_up, *(compose(words, seed) for seed in range(layouts))]
 
     forest = Forest(html for html, _ in examples)
-    blocks = {root: set(text.split(BLOCK_SEPARATOR)) for root, (_, text) in zip(forest.roots, examples)}
+    blocks = dict(zip(forest.roots, (set(text.split(BLOCK_SEPARATOR)) for _, text in examples)))
     is_main = [text in blocks[root] for text, root in zip(forest.texts, forest.root)]
     return fit_trees(forest.features(), forest.subtree_sums(forest.is_run & is_main) > 0)
 

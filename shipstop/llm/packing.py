@@ -51,10 +51,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into rows of ``sequence_id``, ``ids`` and the ``offsets`` of the pieces."""
+    """Join placed pieces into rows of ``sequence_id``, ``ids`` and the pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return placed.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
         in_order["offset"].alias("offsets"),
     )
 

@@ -42,7 +42,8 @@ def classify_by_perplexity(
         )
     )
     model = KneserNey.train(documents.join(roles.where("NOT held_out"), "doc_id", "left_semi"))
-    scored = documents.select("doc_id", "lang").join(model.perplexities(documents), "doc_id", "left")
+    perplexities = model.perplexities(documents)
+    scored = documents.select("doc_id", "lang").join(perplexities, "doc_id", "left")
     scored = stage(scored.join(roles, "doc_id", "left"))
 
     level = F.round(F.log("perplexity"), _PLACES)

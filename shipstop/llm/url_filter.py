@@ -77,7 +77,8 @@ def _fold(host: Column) -> Column:
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     def fit(rule: Rule) -> Column:
         is_within = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        found = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        found = F.struct(name.alias("rule"), verdict.alias("verdict"))
         return F.when(is_within & F.col("path").startswith(rule.path), found)
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))

@@ -49,7 +49,9 @@ def brute_force(text):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 4), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(symbols, phrase):
     closed = [*symbols, 0]
     in_order = sorted(range(len(closed)), key=lambda start: closed[start:])

@@ -84,7 +84,8 @@ def test_odd_rows_and_exact_ties(spark):
 def test_a_large_group_of_near_copies_is_gathered_without_pairing_it(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_across_classes", lambda _: pytest.fail("paired a group"))
     text = F.concat_ws(" ", F.lit(numbered(0, 50)), "id", F.lit(numbered(50, 100)))
-    classes = similarity_classes(spark.range(5000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    copies = spark.range(5000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    classes = similarity_classes(copies)
     assert rows(classes.groupBy("component_id").count()) == [(0, 5000)]
 
 

@@ -33,7 +33,12 @@ def test_the_bands_bound_the_chance_of_a_miss():
 
 def test_every_notice_gives_its_own_license_and_odd_rows_none(spark, monkeypatch):
     plans, stage = [], license_scan.stage
-    monkeypatch.setattr(license_scan, "stage", lambda df: plans.append(physical_plan(df)) or stage(df))
+
+    def record_and_stage(df):
+        plans.append(physical_plan(df))
+        return stage(df)
+
+    monkeypatch.setattr(license_scan, "stage", record_and_stage)
     cases = [
         (number, f"{prose(number, number)}\n{notice.text.upper()} {prose(1, 5)}", notice.license)
         for number, notice in enumerate(NOTICES)
@@ -55,7 +60,8 @@ def test_damaged_notices_match_exactly_where_enough_is_left(spark):
     templates = [Template(f"L{size}", f"L{size}", prose(size, size)) for size in (3, 6, 20, 70)]
     texts = []
     for doc_id in range(200):
-        words = [w if chance.random() > 0.1 else "x y" for w in chance.choice(templates).text.split()]
+        intact = chance.choice(templates).text.split()
+        words = [word if chance.random() > 0.1 else "x y" for word in intact]
         texts.append((doc_id, " ".join([prose(-doc_id, doc_id % 17), *words, prose(doc_id, 9)])))
     expected = [
         (doc_id, template.license, share)

@@ -67,14 +67,15 @@ def test_handwritten_layouts(trees):
 def test_odd_pages(spark, trees):
     many = [prose(seed, 40) for seed in range(5000)]
     cases = [
-        *[("<article><p> a&amp;b \n<b>c</b>d<br>&#233;&lt;p&gt;<p>1 < 2", "a&b cd é<p>\n\n1 < 2")] * 2,
+        *[("<article><p> a&amp;b \n<b>c</b>d<br>&#233;&lt;p&gt;<p>1<2", "a&b cd é<p>\n\n1<2")] * 2,
         (f"<nav>{LINKS}</nav><article><p>" + "<p>".join(many), "\n\n".join(many)),
         (f"</p></div><![if x]><![odd[<article>{'<span>' * 5000}<p>{ONE}</i></b>", ONE),
         (ONE, ONE),
         *[(None, ""), ("", ""), ("<script>never closed", ""), (f"<nav><ul>{LINKS}</ul></nav>", "")],
     ]
     pages = frame(spark, f"{PAGES}, text bigint", [(None, None, page, 0) for page, _ in cases])
-    assert_rows(extract_main_text(with_clashing_columns(pages), trees).select("html", "text"), cases)
+    extracted = extract_main_text(with_clashing_columns(pages), trees)
+    assert_rows(extracted.select("html", "text"), cases)
 
 
 def test_no_pages_still_train_a_model(spark):

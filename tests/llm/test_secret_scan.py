@@ -21,6 +21,7 @@ from tests.llm.support import documents, prose
 from tests.support import assert_rows, rows
 
 SECRET = "password=made-up-value"
+FRAGMENTS = ["toKen", "ſecret", "=", ": '", " ", "AKIA", "AB12" * 2, "abc123" * 2]
 
 
 def in_base64(compress=bytes, encode=base64.b64encode):
@@ -34,7 +35,7 @@ WRAPPERS = [
     lambda text: "".join(f"&#{ord(character)};" for character in text),
     in_base64(),
     in_base64(encode=base64.urlsafe_b64encode),
-    *map(in_base64, [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]),
+    *(in_base64(codec.compress) for codec in (gzip, zlib, bz2, lzma, zstandard)),
 ]
 
 
@@ -46,11 +47,11 @@ def plain_spans(text):
         *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text)),
     ]
     least = {"assign": 0, "access": 20, "hex": 24}
-    return [(kind, start, end) for start, _, kind, end in sorted(found) if end - start >= least[kind]]
+    return [(kind, at, end) for at, _, kind, end in sorted(found) if end - at >= least[kind]]
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from(["toKen", "ſecret", "=", ": '", " ", "AKIA", "AB12" * 2, "abc123" * 2])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_unencoded_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [found[:3] for found in scan(text) if not found.encodings] == plain_spans(text)

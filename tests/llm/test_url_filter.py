@@ -15,7 +15,7 @@ from tests.support import assert_rows, frame, rows
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("http://A.Example.COM/en/x?q=/", "a.example.com", "/en/x", "example.com/en/", BLOCK),
-        ("http://x.www.example.com/en/#", "x.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        ("a://x.www.example.com/en/#", "x.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", ALLOW),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
         ("http://plain.com?next=http://net/es/", "plain.com", "", None, ALLOW),
@@ -42,14 +42,15 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
         "bad": ('<a href="http://victim.test/">', BLOCK),
     }
     pages = frame(spark, PAGES, [(1, f"http://{name}.test/", sites[name][0]) for name in sites])
-    rules = [Rule(ALLOW, "good.test", "/"), Rule(ALLOW, "bad.test", "/"), Rule(BLOCK, "bad.test", "/")]
+    rules = [Rule(ALLOW, "good.test", "/"), *(Rule(tie, "bad.test", "/") for tie in (ALLOW, BLOCK))]
     expected = [(f"{name}.test", verdict) for name, (_, verdict) in sites.items()]
     assert_rows(filter_urls(pages, rules).select("host", "verdict"), expected)
 
 
 def test_propagation_reaches_personalised_pagerank(spark):
     chance, size, damping = random.Random(1), 30, 0.4
-    links = [(chance.randrange(size), chance.choice([0, chance.randrange(size)])) for _ in range(120)]
+    targets = [0] * size + list(range(size))
+    links = [(chance.randrange(size), chance.choice(targets)) for _ in range(120)]
     seeds = {"trust": [1, 2], "distrust": [0]}
     linked = np.zeros((size, size))
     linked[tuple(zip(*links))] = 1
