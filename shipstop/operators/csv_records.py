@@ -54,7 +54,7 @@ def parse_records(
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of files into rows of ``file``, ``record_no`` (0: the header) and ``record``.
 
-    ``lines`` has ``file``, ``place`` and ``line``. A line either leaves it as it was whether a quote
+    ``lines`` has ``file``, ``place`` and ``line``. A line either leaves unchanged whether a quote
     is open, flips that, or settles it. So the state before a line follows from two running totals,
     and no task needs a whole file. The lines after a quote that never closes are each a malformed
     part of one record, since they may be all the rest of the file.

@@ -61,7 +61,7 @@ def close_pairs_by_signature(
 
 
 def possibly_close(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
-    """All ``targets`` within ``max_distance`` of some probe and a few more, without making pairs."""
+    """All ``targets`` within ``max_distance`` of some probe and a few more, without any pairs."""
     signed_probes, signed_targets = _signatures(probes, targets, max_distance)
     return keep_matches(signed_targets, signed_probes, ["signature"]).drop("signature").distinct()
 

@@ -54,7 +54,8 @@ class ChildJoin:
         """Each child of the parents, with its parent's columns."""
         if self._is_broadcast:
             return F.broadcast(self._parents).join(self._children, self._keys)
-        parents, children = (side.dropna(subset=self._keys) for side in (self._parents, self._children))
+        parents = self._parents.dropna(subset=self._keys)
+        children = self._children.dropna(subset=self._keys)
         return _grid_join(parents, children, self._keys, None, find_hot_keys(children, self._keys))
 
     def left(self) -> DataFrame:

@@ -129,7 +129,8 @@ def copy_refresh(spark: SparkSession, data_dir: str, destination: str | None = N
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
     table = KeyedTable(spark, output.path("order_copy"), _REFRESHED_COPY, ["entity_id"])
     mark_file, refresh_no = output.path("order_copy", "_mark.json"), table.next_batch()
-    stored = read_json(spark, mark_file) or {"mark": _latest_update(tables.order_copy), "batches": 0}
+    stored = read_json(spark, mark_file)
+    stored = stored or {"mark": _latest_update(tables.order_copy), "batches": 0}
     mark, settled = stored["mark"], stored.get("batches", refresh_no)
 
     fetched = changed_since(tables.orders, mark)
@@ -181,6 +182,6 @@ def _fingerprint(tables: Tables) -> str:
         "items": tables.items.select("order_id", "sku"),
         "changes": tables.changes,
     }
-    hashes = {name: rows.select(row_hash(rows.columns).alias("hash")) for name, rows in inputs.items()}
+    hashes = {name: df.select(row_hash(df.columns).alias("hash")) for name, df in inputs.items()}
     sums = stack_labelled(hashes, "input").groupBy("input").agg(F.expr("sum(hash::decimal(28, 0))"))
     return ", ".join(f"{name} {checksum}" for name, checksum in sorted(sums.collect()))

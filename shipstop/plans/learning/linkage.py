@@ -72,7 +72,8 @@ def find_candidates(
     """
     shop_keys = shop_lines(numbered_orders(orders), items).select(KEY).dropna().distinct()
     shop, shop_size = materialize_counting(_with_clean_key(shop_keys))
-    rarities = materialize(shop.groupBy("code").agg(F.log(shop_size / F.count("*")).alias("rarity")))
+    rarity = F.log(shop_size / F.count("*")).alias("rarity")
+    rarities = materialize(shop.groupBy("code").agg(rarity))
     lines = materialize(_lines_and_drills(report, shop, search.drill_lines))
     shop = shop.withColumnRenamed("order_no", "increment_id")
 
@@ -82,7 +83,8 @@ def find_candidates(
     baskets = lines.groupBy(_BASKET).agg(F.count("*").alias("basket"))
     strays = materialize(lookup(sought.join(at_home, _LINE, "left_anti"), baskets, _BASKET))
     candidates = stack([at_home, _in_close_orders(strays, shop, rarities, search)])
-    return lines.where("NOT is_exact"), candidates.select(*_CANDIDATE, *FEATURES).fillna(0, FEATURES)
+    described = candidates.select(*_CANDIDATE, *FEATURES).fillna(0, FEATURES)
+    return lines.where("NOT is_exact"), described
 
 
 def link_lines(
@@ -173,9 +175,11 @@ def _in_close_orders(
     """
     stray_codes = strays.select(F.col("code").alias("probe")).distinct()
     codes = possibly_close(stray_codes, rarities.selectExpr("code AS target"), search.code_edits)
-    shop = materialize(lookup(shop, keep_matches(rarities, codes.toDF("code"), ["code"]), ["code"], "inner"))
+    wanted = keep_matches(rarities, codes.toDF("code"), ["code"])
+    shop = materialize(lookup(shop, wanted, ["code"], "inner"))
     numbers = _close_numbers(strays, shop, search.number_edits).toDF("written", "number")
-    marked = flag_matches(strays, rarities, ["code"], "is_sold").withColumnRenamed("number", "written")
+    marked = flag_matches(strays, rarities, ["code"], "is_sold")
+    marked = marked.withColumnRenamed("number", "written")
     pairs = materialize(_close_codes(materialize(marked.join(numbers, "written")), shop, search))
 
     order_pair = ["is_drill", "written", "increment_id"]
@@ -195,7 +199,8 @@ def _in_close_orders(
 
 def _mistype_drills(drills: DataFrame) -> DataFrame:
     """Mistype the number of some drills, alike on all lines of an order, and some codes."""
-    drills = _mistype(drills, "number", _chance("number", "order_no") < NUMBER_TYPO_SHARE, "order_no")
+    number_typo = _chance("number", "order_no") < NUMBER_TYPO_SHARE
+    drills = _mistype(drills, "number", number_typo, "order_no")
     for attempt in ("first", "second"):
         code_typo = _chance(attempt, *KEY) < CODE_TYPO_CHANCE
         drills = _mistype(drills, "code", code_typo, "order_no", "code")

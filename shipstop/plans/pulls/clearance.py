@@ -46,7 +46,8 @@ def clearance_cases(responses: DataFrame, orders: DataFrame) -> DataFrame:
 def survival_curves(cases: DataFrame) -> DataFrame:
     """Each site's Kaplan-Meier curve. Its windows see one row per number of days, not per case."""
     counts = cases.groupBy("site_id", "days").agg(
-        F.count_if("is_cleared").alias("cleared"), F.count_if(~F.col("is_cleared")).alias("censored")
+        F.count_if("is_cleared").alias("cleared"),
+        F.count_if(~F.col("is_cleared")).alias("censored"),
     )
     site = Window.partitionBy("site_id")
     at_risk = F.sum(F.col("cleared") + F.col("censored")).over(site.orderBy(F.desc("days")))

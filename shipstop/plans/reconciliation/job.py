@@ -154,7 +154,8 @@ def reconcile_from_service(
     if readings is None:
         readings = spark.range(1, 2).toDF("page_count")
     last = f"{window.end} {'23:59:59' if rules.whole_end_day else '00:00:00'}"
-    is_due = f"`{schemas.DUE_TITLE}` BETWEEN TIMESTAMP_NTZ '{window.start}' AND TIMESTAMP_NTZ '{last}'"
+    bounds = f"TIMESTAMP_NTZ '{window.start}' AND TIMESTAMP_NTZ '{last}'"
+    is_due = f"`{schemas.DUE_TITLE}` BETWEEN {bounds}"
     records = fetch_records(readings, OPEN_LINES_REPORT, fetch, schemas.REPORT_TITLES, is_due)
 
     origin = [*readings.drop("page_count").columns, "page_num"]

@@ -76,7 +76,8 @@ class Destination:
         folder, workplace = self.path(csv_name), self.path("editions", uuid.uuid4().hex)
         draft = storage.child(workplace, csv_name)
         try:
-            summary = Summary(csv_name, write_csv(in_one_file(df) if self._single_file else df, draft))
+            records = in_one_file(df) if self._single_file else df
+            summary = Summary(csv_name, write_csv(records, draft))
             self._set_aside(csv_name)
             storage.rename(self._spark, draft, folder)
         finally:
@@ -88,7 +89,7 @@ class Destination:
         return summary
 
     def folder_of(self, csv_name: str) -> str:
-        """Where the edition in force lies: under its name, unless a rerun stopped at the very end."""
+        """Where the edition in force lies: under its name, unless a rerun stopped at its end."""
         note = storage.read_json(self._spark, self._note_file(csv_name))
         if note and Summary(*note["summary"]) == self.summary(csv_name):
             aside = self.path("editions", note["edition"], csv_name)
@@ -146,11 +147,11 @@ class Destination:
         return self.read(schema, [csv_name], keep_empty_text=True).drop("csv_name")
 
     def _note_file(self, csv_name: str) -> str:
-        """Says where the result that the stored summary describes is, while it is being replaced."""
+        """Says where the result that the stored summary describes is while it is replaced."""
         return self.path("editions", f"{csv_name}.json")
 
     def _set_aside(self, csv_name: str) -> None:
-        """Make room under the name. What lies there is kept, whether it is in force or left over."""
+        """Make room under the name. What lies there is kept, be it in force or left over."""
         folder, edition = self.path(csv_name), uuid.uuid4().hex
         if not storage.exists(self._spark, folder):
             return

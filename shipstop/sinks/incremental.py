@@ -51,7 +51,8 @@ class _Batches:
             if self._bucket is not None:
                 bucketed = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
                 writer = bucketed.write.partitionBy(_BUCKET)
-            writer.option("partitionOverwriteMode", "static").parquet(self._path(batch_id), "overwrite")
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(self._path(batch_id))
             storage.write_text(self._spark, marker, "")
         return self.read([batch_id]).drop(_BATCH)
 
@@ -114,7 +115,8 @@ class AppendTable:
     def _read(self, before: int | None, buckets: set[str] | None) -> DataFrame:
         tier, groups_before = self._next_tier(), before and before // COMPACT_EVERY
         merged = set(tier._batches.finished(groups_before))
-        loose = [each for each in self._batches.finished(before) if each // COMPACT_EVERY not in merged]
+        finished = self._batches.finished(before)
+        loose = [each for each in finished if each // COMPACT_EVERY not in merged]
         rows = self._batches.read(loose, buckets).drop(_BATCH)
         return stack([tier._read(groups_before, buckets), rows]) if merged else rows
 

@@ -87,7 +87,7 @@ def stream_hourly_cancellations(
     """Count changes and cancellations per hour of event time; late changes correct their hour."""
     output = Destination(spark, destination)
     seen = AppendTable(
-        spark, output.path("hourly_seen_changes"), f"{_CHANGE}, status string", bucket_by="change_id"
+        spark, output.path("hourly_seen_changes"), f"{_CHANGE}, status string", "change_id"
     )
     hourly = KeyedTable(spark, output.path("hourly_cancellations"), _HOURLY, ["hour_start"])
 

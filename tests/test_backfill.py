@@ -106,6 +106,8 @@ def test_the_register_leaves_out_what_is_unfinished_or_disagrees(spark, destinat
 
     for _ in range(2):
         register = published_register(spark, destination.uri).drop("first_end")
-        assert_rows(register, [("1", "A", 2, 3, 1, MARCH.start), ("2", "A", 1, 1, 0, date(2021, 3, 2))])
+        assert_rows(
+            register, [("1", "A", 2, 3, 1, MARCH.start), ("2", "A", 1, 1, 0, date(2021, 3, 2))]
+        )
     left_out = spark.read.parquet(destination.path("quarantine", "register", "outputs_left_out"))
     assert_rows(left_out, [(tampered, 2, 1), (unfinished, None, None)])

@@ -140,9 +140,10 @@ def test_files_split_over_many_tasks_give_the_records_of_whole_documents(
     draw, fields = Random(3), ["a", "", '""', 'b"c', '"d\n\n,"', '"""\r\n"', '"\n"",""\n"', '"e"f']
 
     def record():
-        return ",".join(draw.choices(fields, k=draw.choice([0, 3, 4, 4]))) + draw.choice(["\n", "\r\n"])
+        chosen = draw.choices(fields, k=draw.choice([0, 3, 4, 4]))
+        return ",".join(chosen) + draw.choice(["\n", "\r\n"])
 
-    files = [(f"{size}.csv", HEADER + "\n" + "".join(record() for _ in range(size))) for size in (0, 300)]
+    files = [(f"{n}.csv", HEADER + "\n" + "".join(record() for _ in range(n))) for n in (0, 300)]
     files.append(("open.csv", f'\n{HEADER}\na,b,c,d\na,b,c,"never closed\na,b,c,d\n'))
     for name, content in files:
         (tmp_path / name).write_bytes(content.encode())
@@ -151,5 +152,6 @@ def test_files_split_over_many_tasks_give_the_records_of_whole_documents(
     whole = expand_records(frame(spark, "file string, text string", files), "text", REPORT_TITLES)
     assert_rows(scan.rows, rows(well_formed(whole).drop("record_no")))
     assert_rows(
-        scan.malformed_records.drop("record").distinct(), rows(malformed(whole, "file").drop("record"))
+        scan.malformed_records.drop("record").distinct(),
+        rows(malformed(whole, "file").drop("record")),
     )

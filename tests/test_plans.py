@@ -113,7 +113,7 @@ def test_the_optimizer_keeps_the_sort_that_makes_salt_repeatable(spark, force_sa
     ("hot_keys", "m", "n"),
     [(1, 6_000, 6_000), (1, 300_000, 100), (100, 400, 400), (1, 200_000, 1), (1, 1, 200_000)],
 )
-def test_no_task_makes_more_than_three_times_its_share(spark, configure, broadcasts, hot_keys, m, n):
+def test_no_task_makes_three_times_its_share(spark, configure, broadcasts, hot_keys, m, n):
     configure({"spark.sql.shuffle.partitions": "32"})
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
 

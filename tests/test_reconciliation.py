@@ -166,7 +166,7 @@ def test_a_delta_run_shows_only_what_changed_since_the_run_before(spark, edge_di
 
 @pytest.mark.parametrize("stopped_at", ["Changes to Open", "Open"])
 def test_a_delta_run_that_stops_loses_no_change(spark, edge_dir, tmp_path, monkeypatch, stopped_at):
-    jobs.reconcile(spark, edge_dir, MARCH.start, MARCH.end, str(tmp_path), Rules(whole_end_day=True))
+    jobs.reconcile_delta(spark, edge_dir, MARCH, str(tmp_path), Rules(whole_end_day=True))
     write_text = storage.write_text
 
     def stop_at_summary(session, file, text):

@@ -1,4 +1,4 @@
-"""Jobs held to rows that were worked out by hand. All inputs are made up, some damaged on purpose."""
+"""Jobs held to rows worked out by hand. All inputs are made up, some damaged on purpose."""
 
 from datetime import date
 
@@ -24,7 +24,8 @@ def order(entity_id, status, updated_day):
 
 
 def reply(response_id, site, day, *records, page_count=1, result_code=0):
-    return response_id, site, june(day), 1, 0, page_count, result_code, 0, "\n".join(["h", *records])
+    detail = "\n".join(["header", *records])
+    return response_id, site, june(day), 1, 0, page_count, result_code, 0, detail
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_a_window_is_stale_if_an_order_in_conflict_changed_after_its_last_run(ru
             (3, "2021-6-1", "2021-6-6", june(9)),
             (4, "2021-6-2", "2021-6-6", june(3)),
         ],
-        open_report=[("1", "'5/6/2021 0:0:0'", None, "A")] * 2 + [("2", "'5/6/2021 0:0:1'", None, "A")],
+        open_report=[(str(1 + late), f"'5/6/2021 0:0:{late}'", None, "A") for late in (0, 0, 1)],
         sales_order=[order(1, "closed", 8), order(2, "canceled", 10)],
         sales_order_item=[(1, "A", None)] * 3 + [(2, "A", None)],
     )
