@@ -99,7 +99,16 @@ def scan(text: str, growth: int = 32 * 2**20) -> list[Secret]:
                 room -= size
                 seen.add(identity)
                 worklist.append((inner.text, deeper))
-    return sorted(found, key=lambda secret: (secret.start, _KINDS.index(secret.kind), secret.end))
+    return sorted(_whole(found), key=lambda each: (each.start, _KINDS.index(each.kind), each.end))
+
+
+def _whole(found: list[Secret]) -> Iterator[Secret]:
+    """Leave out the parts of a secret that were decoded before the whole of it could be."""
+    reached: dict[str, int] = defaultdict(int)
+    for secret in sorted(found, key=lambda each: (each.start, -each.end)):
+        if not secret.encodings or secret.end > reached[secret.kind]:
+            yield secret
+        reached[secret.kind] = max(reached[secret.kind], secret.end)
 
 
 def _matches(text: str) -> Iterator[tuple[str, Span]]:
