@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import named
+from shipstop.functions.columns import is_true, named
 from shipstop.operators.sizing import fits_broadcast, measure
 from shipstop.session import apply_defaults
 from shipstop.storage import (
@@ -83,9 +83,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits else stored
 
 
+def flag_ids(documents: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Set the column ``name`` to whether a row's ``doc_id`` is among ``ids``, which may repeat.
+
+    The ids are joined as a bitmap, 64 neighbours to a row. Up to that many times more of them then
+    fit a broadcast, and the texts stay where they are.
+    """
+    word, place = F.shiftright("doc_id", 6), F.pmod("doc_id", F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    key, bits = (_unused_name(documents) + part for part in ("word", "bits"))
+    bitmap = broadcast_if_small(ids.groupBy(word.alias(key)).agg(F.bit_or(bit).alias(bits)))
+    joined = documents.join(bitmap, word == F.col(key), "left")
+    return joined.withColumn(name, is_true(F.bit_get(bits, place) == 1)).drop(key, bits)
+
+
+def keep_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that ``flag_ids`` would flag, with their own columns."""
+    flag = _unused_name(documents)
+    return flag_ids(documents, ids, flag).where(F.col(flag)).drop(flag)
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of ``struct`` as columns, in place of any columns of the same names."""
-    holder = "_" * (1 + max(map(len, df.columns)))
+    holder = _unused_name(df)
     held = df.withColumn(holder, struct)
     fields = held.schema[holder].dataType.names
     return held.withColumns({field: named(holder)[field] for field in fields}).drop(holder)
@@ -103,3 +123,7 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
         lambda start, end: F.when(start <= end, text.substr(start + 1, end - start)),
     )
     return F.when(F.size(spans) > 0, F.array_join(gaps, filler)).otherwise(text)
+
+
+def _unused_name(df: DataFrame) -> str:
+    return "_" * (1 + max(map(len, df.columns)))

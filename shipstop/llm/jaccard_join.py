@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.llm.corpus import broadcast_if_small, frees_scratch, stage
+from shipstop.llm.corpus import broadcast_if_small, frees_scratch, keep_ids, stage
 from shipstop.llm.shingle_sets import shingle_sets
 from shipstop.operators.components import connected_components
 from shipstop.operators.joins import lookup
@@ -62,10 +62,10 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75
     """One row of each of the ``similarity_classes``: that with the least id, with all columns."""
     classes = similarity_classes(documents, width, percent)
     firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = broadcast_if_small(documents.groupBy("doc_id").count().join(firsts, "doc_id"))
-    single = documents.join(kept.where(F.col("count") == 1), "doc_id", "left_semi")
-    repeated = documents.join(kept.where(F.col("count") > 1), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+    kept = stage(documents.groupBy("doc_id").count().join(firsts, "doc_id"))
+    single = keep_ids(documents, kept.where(F.col("count") == 1))
+    repeated = keep_ids(documents, kept.where(F.col("count") > 1))
+    return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def required_matches(percent: int, most_matches: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
-from shipstop.llm.corpus import broadcast_if_small, frees_scratch, stage
+from shipstop.llm.corpus import broadcast_if_small, frees_scratch, keep_ids, stage
 from shipstop.llm.kneser_ney import KneserNey
 
 # Quantiles are taken from counts per value, with log perplexities rounded to this many places.
@@ -36,12 +36,12 @@ def classify_by_perplexity(
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("digest"))
     distinct = texts.join(trusted.select("doc_id"), "doc_id", "left_semi").groupBy("digest")
-    roles = broadcast_if_small(
+    roles = stage(
         distinct.agg(F.min("doc_id").alias("doc_id")).select(
             "doc_id", (F.pmod("digest", F.lit(folds)) == 0).alias("held_out")
         )
     )
-    model = KneserNey.train(documents.join(roles.where("NOT held_out"), "doc_id", "left_semi"))
+    model = KneserNey.train(keep_ids(documents, roles.where("NOT held_out")))
     perplexities = model.perplexities(documents)
     scored = documents.select("doc_id", "lang").join(perplexities, "doc_id", "left")
     scored = stage(scored.join(roles, "doc_id", "left"))
@@ -61,5 +61,4 @@ def classify_by_perplexity(
 
 def keep_likely_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows that ``classify_by_perplexity`` keeps, with all their columns."""
-    kept = classify_by_perplexity(documents, trusted).where("kept").select("doc_id")
-    return documents.join(broadcast_if_small(kept), "doc_id", "left_semi")
+    return keep_ids(documents, classify_by_perplexity(documents, trusted).where("kept"))

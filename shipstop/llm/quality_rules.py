@@ -18,8 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import is_true
-from shipstop.llm.corpus import broadcast_if_small, with_fields
+from shipstop.llm.corpus import flag_ids, with_fields
 from shipstop.llm.parcels import sum_vectors
 from shipstop.llm.words import WHITE_SPACE, Words, covered, scramble, text_slices, text_udf
 
@@ -57,9 +56,7 @@ def apply_quality_rules(
 
     A null text has no words and fails. Repeated rows are each counted and get the same verdict.
     """
-    ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-    marked = documents.drop("is_trusted").join(broadcast_if_small(ids), "doc_id", "left")
-    marked = marked.withColumn("is_trusted", is_true(F.col("is_trusted")))
+    marked = flag_ids(documents, trusted, "is_trusted")
     counts = sum_vectors(marked.select("text", "is_trusted"), _bucket_counts, 2 * BUCKETS)
     others, target = counts.reshape(2, BUCKETS)
     multinomials = documents.sparkSession.sparkContext.broadcast((target, others + target))
