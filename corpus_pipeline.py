@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstop.functions.columns import named
 from shipstop.llm.corpus import prepare_session, read_table, stage
 from shipstop.llm.decontamination import remove_contamination
 from shipstop.llm.jaccard_join import drop_near_duplicates
@@ -20,13 +19,13 @@ from shipstop.llm.secret_scan import redact_secrets
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too unlikely for their language, or have no words or no id."""
-    return keep_likely_documents(docs, trusted_ids(spark, sf_dir)).select(*map(named, docs.columns))
+    return keep_likely_documents(docs, trusted_ids(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies, that with the least id."""
     prepare_session(spark)
-    return drop_near_duplicates(docs).select(*map(named, docs.columns))
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
