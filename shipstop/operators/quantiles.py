@@ -23,7 +23,8 @@ def summarise(rows: DataFrame, group: Sequence[str], value: str, weight: str) ->
     counted = materialize(rows.groupBy(*group, value).agg(F.count("*").alias(weight)))
     point = F.floor(F.col("_below") / F.col("_total") * POINTS).alias("_point")
     points = _ranked(counted, group, value, weight).groupBy(*group, point)
-    return points.agg(F.min(value).alias(value), F.sum(weight).alias(weight)).drop("_point")
+    # Only the last value of a point can be a heavy one, so that is the one to keep.
+    return points.agg(F.max(value).alias(value), F.sum(weight).alias(weight)).drop("_point")
 
 
 def weighted_percentiles(

@@ -27,7 +27,7 @@ def judge_windows(
     due_by = day_ceiling(F.col("requested_ts")).alias("due_by")
     lines = dated_lines(report).groupBy(*KEY, "requested_date", due_by).count()
     shop = (
-        shop_lines(cancelled_orders(orders), items)
+        shop_lines(cancelled_orders(orders).dropna(subset="created_at"), items)
         .groupBy(*KEY, F.col("created_at").cast("date").alias("created_day"))
         .agg(F.count("*").alias("items"), F.max("updated_at").alias("changed_at"))
     )

@@ -23,6 +23,6 @@ WITH listed AS (
     GROUP BY site_id, cases.days
 )
 SELECT *, list_reduce(
-    list(1 - cleared / at_risk) OVER (PARTITION BY site_id ORDER BY days), (a, b) -> a * b
+    list(1 - cleared / at_risk) OVER (PARTITION BY site_id ORDER BY days), lambda a, b: a * b
 ) AS still_listed
 FROM counts
