@@ -36,10 +36,10 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 def fit_trees(
     features: np.ndarray,
     labels: np.ndarray,
-    count: int = 80,
-    depth: int = 6,
-    rate: float = 0.25,
-    examples_per_tree: int = 6000,
+    count: int = 100,
+    depth: int = 5,
+    rate: float = 0.3,
+    examples_per_tree: int = 3000,
 ) -> list[Tree]:
     """Newton boosting of the logistic loss on binned features, repeatable for the same input.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -46,6 +46,11 @@ MARKS = {
     for bit, name in enumerate([*_TAG_MARKS, *_ATTRIBUTE_MARKS, "hidden", "link", "run"])
 }
 
+ARTICLE_MARKS = MARKS["article"] | MARKS["main"] | MARKS["content"]
+BOILERPLATE_MARKS = sum(
+    map(MARKS.get, "aside footer form menu bottom side advert notice comment hidden".split())
+)
+
 _MARK_OF_TAG = {tag: MARKS[name] for name, tags in _TAG_MARKS.items() for tag in tags.split()}
 _MARK_OF_WORD = {
     word: MARKS[name] for name, words in _ATTRIBUTE_MARKS.items() for word in words.split()
@@ -96,52 +101,65 @@ class Forest:
         before = np.append(0, np.cumsum(values))
         return before[self.end] - before[:-1]
 
-    def features(self) -> np.ndarray:
-        """A row per feature and a column per node: density, place, siblings and marks."""
-        parent, root, nodes = self.parent, self.root, np.arange(len(self.parent))
+    def features(self, block: int = 20_000) -> Iterator[np.ndarray]:
+        """A row per feature and a column per node, for a ``block`` of nodes at a time.
+
+        A node is described by its subtree, its place, its siblings and its marks, and by the
+        subtrees of its parent, its grandparent and the nearest ancestors that look like the
+        article, look like boilerplate or hold a title.
+        """
         own = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
-        chars, runs = self.subtree_sums(own) + 1, self.subtree_sums(self.is_run)
-        in_paragraphs = own * (self.inherited & MARKS["paragraph"] > 0)
-        density = [
-            chars,
-            runs,
-            chars / (self.end - nodes),
-            chars / chars[root],
-            self.subtree_sums(self._linked) / chars,
-            self.subtree_sums(self._stops) / chars,
-            self.subtree_sums(in_paragraphs) / chars,
-            self.subtree_sums(self._controls),
-        ]
-        landmarks = [
-            self.subtree_sums(self.marks & mark > 0)
-            for mark in (MARKS["title"], MARKS["article"] | MARKS["main"], MARKS["content"])
+        chars, titles = self.subtree_sums(own) + 1, self.subtree_sums(self._has(MARKS["title"]))
+        subtree = [*self._densities(own, chars), titles, *self._siblings(chars)]
+        subtree += [self.subtree_sums(self._has(marks)) for marks in (ARTICLE_MARKS, MARKS["run"])]
+
+        kinds = [self._has(ARTICLE_MARKS), self._has(BOILERPLATE_MARKS), titles > 0]
+        article, boilerplate, titled = landmarks = [self._nearest(kind) for kind in kinds]
+        ancestors = [self.parent, self.parent[self.parent], *landmarks]
+        direct = [
+            *subtree,
+            *(feature[self.root] for feature in (titles, *subtree[-2:])),
+            *self._places(own, chars),
+            *kinds,
+            *(kind[at] / (1 + self.depth - self.depth[at]) for kind, at in zip(kinds, landmarks)),
+            np.sign(article - boilerplate),
+            np.sign(titled - boilerplate),
+            *(bits & mark > 0 for bits in (self.marks, self.inherited) for mark in MARKS.values()),
         ]
-        chars_before = np.cumsum(own) - own
-        titles_so_far = np.cumsum(self.marks & MARKS["title"] > 0)
-        place = [
-            self.depth,
-            (chars_before - chars_before[root]) / chars[root],
-            (chars_before - chars_before[parent]) / chars[parent],
-            titles_so_far - titles_so_far[root],
+        for nodes in (slice(start, start + block) for start in range(0, len(own), block)):
+            above = [feature[ancestor[nodes]] for ancestor in ancestors for feature in subtree]
+            yield np.array([*(feature[nodes] for feature in direct), *above], np.float32)
+
+    def _has(self, marks: int) -> np.ndarray:
+        return self.marks & marks > 0
+
+    def _nearest(self, is_wanted: np.ndarray) -> np.ndarray:
+        """For each node, itself or its nearest ancestor that is wanted, or else its root."""
+        nearest = np.where(is_wanted, np.arange(len(is_wanted)), self.parent)
+        for _ in range(int(self.depth.max(initial=0)).bit_length()):
+            nearest = nearest[nearest]
+        return nearest
+
+    def _densities(self, own: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+        in_paragraphs = own * (self.inherited & MARKS["paragraph"] > 0)
+        shares = (self._linked, self._stops, self._controls, in_paragraphs)
+        return [
+            chars / (self.end - np.arange(len(chars))),
+            chars / chars[self.root],
+            *(self.subtree_sums(each) / chars for each in shares),
         ]
-        is_child = self.depth > 0
-        children = np.bincount(parent, is_child, len(nodes))
-        longest = np.ones(len(nodes), np.int64)
+
+    def _siblings(self, chars: np.ndarray) -> list[np.ndarray]:
+        parent, is_child, longest = self.parent, self.depth > 0, np.ones_like(chars)
         np.maximum.at(longest, parent, chars * is_child)
-        paragraphs = np.bincount(parent, self.marks & MARKS["paragraph"] > 0, len(nodes))
-        siblings = [children, children[parent], paragraphs, paragraphs[parent]]
-        siblings += [chars / chars[parent], chars / longest[parent]]
-        context = [*density[2:5], *landmarks, *siblings[-2:]]
-        rows = [
-            *density,
-            *landmarks,
-            *place,
-            *siblings,
-            *(feature[above] for above in (parent, parent[parent]) for feature in context),
-            *(feature[root] for feature in [runs, *landmarks]),
-            *(bits & mark > 0 for bits in (self.marks, self.inherited) for mark in MARKS.values()),
-        ]
-        return np.array(rows, np.float32)
+        children = np.bincount(parent, is_child, len(chars))
+        paragraphs = np.bincount(parent, self._has(MARKS["paragraph"]), len(chars))
+        return [children, paragraphs, chars / longest[parent]]
+
+    def _places(self, own: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+        before, titles = np.cumsum(own) - own, np.cumsum(self._has(MARKS["title"]))
+        within = [(before - before[above]) / chars[above] for above in (self.root, self.parent)]
+        return [self.depth, titles - titles[self.root], *within]
 
 
 @lru_cache(maxsize=4096)
@@ -194,6 +212,8 @@ class _Builder(HTMLParser):
                 inline.append((tag, marks | inline[-1][1]))
 
     def handle_endtag(self, tag: str) -> None:
+        if self._unread in ("button", "select") and tag in ("form", "nav", "header", "footer"):
+            self._unread = None
         if self._unread:
             self._unread = None if tag == self._unread else self._unread
         elif tag in _BLOCKS:

@@ -131,7 +131,7 @@ class _Page:
         block = self._block if self._maybe(0.9) else lambda: self._kept(self._longest, "div")
         body = [
             block() + (self._chance.choice(inserts)(True) if self._maybe(0.08) else "")
-            for _ in range(self._up_to(100 if self._maybe(0.05) else 14))
+            for _ in range(self._up_to(100 if self._maybe(0.05) else 14) - self._maybe(0.05))
         ]
         body = f"<div>{''.join(body)}</div>" if self._maybe(0.25) else "".join(body)
         ending = "".join(part(True) for part in (self._footer, self._comments) if self._maybe(0.12))

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 
 from shipstop.llm.boosting import Tree, fit_trees, log_odds
 from shipstop.llm.corpus import with_fields
-from shipstop.llm.dom import MARKS, Forest
+from shipstop.llm.dom import BOILERPLATE_MARKS, MARKS, Forest
 from shipstop.llm.layouts import compose
 from shipstop.llm.words import text_udf
 
 BLOCK_SEPARATOR = "\n\n"
 
-_NOT_ARTICLE = sum(
-    MARKS[name] for name in "aside footer form menu side advert notice comment hidden".split()
-)
 _PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusmod tempor."
 _PAGES_AT_A_TIME = 200
 
@@ -45,7 +42,7 @@ def train_extractor(
     bounded = pages.select("html").where(F.octet_length("html") <= sample_page_bytes)
     sample = [html for (html,) in bounded.orderBy(F.xxhash64("html")).take(sample_pages)]
     crawl = Forest(sample)
-    in_article = crawl.inherited & (MARKS["article"] | _NOT_ARTICLE) == MARKS["article"]
+    in_article = crawl.inherited & (MARKS["article"] | BOILERPLATE_MARKS) == MARKS["article"]
     articles = crawl.subtree_sums(crawl.marks & MARKS["article"] > 0)[crawl.roots]
     marked_up = [
         (html, text)
@@ -58,7 +55,8 @@ def train_extractor(
     forest = Forest(html for html, _ in examples)
     blocks = dict(zip(forest.roots, (set(text.split(BLOCK_SEPARATOR)) for _, text in examples)))
     is_main = [text in blocks[root] for text, root in zip(forest.texts, forest.root)]
-    return fit_trees(forest.features(), forest.subtree_sums(forest.is_run & is_main) > 0)
+    holds_main = forest.subtree_sums(forest.is_run & is_main) > 0
+    return fit_trees(np.hstack(list(forest.features())), holds_main)
 
 
 def extract_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
@@ -74,7 +72,8 @@ def extract_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
 def main_texts(trees: list[Tree], pages: Sequence[str]) -> list[str]:
     """The main text of each of some pages."""
     forest = Forest(pages)
-    return _texts(forest, decode(forest.parent, log_odds(trees, forest.features())))
+    odds = np.concatenate([log_odds(trees, block) for block in forest.features()])
+    return _texts(forest, decode(forest.parent, odds))
 
 
 def decode(parent: np.ndarray, odds: np.ndarray) -> np.ndarray:
