@@ -53,10 +53,15 @@ class Decoded(NamedTuple):
 
 
 def unwrap(text: str, limit: int) -> Iterator[Decoded]:
-    """All that one step of decoding makes of ``text``; no stream inflates past ``limit`` bytes."""
+    """All that one step of decoding makes of ``text``; no stream inflates past ``limit`` bytes.
+
+    A step undoes one kind of escape and leaves the other kinds to later steps. Trying them in every
+    order would multiply the layers of a text that has several.
+    """
     for encoding, pattern, decode in _ESCAPES:
-        if pattern.search(text):
-            yield _unescape(encoding, text, pattern, decode)
+        if (unescaped := _unescape(encoding, text, pattern, decode)).text != text:
+            yield unescaped
+            break
     for run in _BASE64.finditer(text):
         yield from _from_base64(run)
     if _bytes(text[:6]).startswith(_MAGICS):

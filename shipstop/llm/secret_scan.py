@@ -66,7 +66,7 @@ def scan(text: str, growth: int = 32 * 2**20) -> list[Secret]:
 
     A secret behind escapes is mapped to its own characters, one in base64 or compressed data to
     the whole encoded run. Nesting may be of any depth. A layer that has been seen for the same
-    span is not taken up again, which ends cycles and merges decoders that commute.
+    span is not taken up again, which ends cycles.
 
     The layers of a text may together hold ``growth`` characters more than sixteen copies of it.
     What would unfold further, such as a decompression bomb, is reported as of kind ``opaque``, so

@@ -102,6 +102,10 @@ def test_a_bomb_is_reported_instead_of_unpacked():
     assert scan(bomb, growth=1000) == [Secret("opaque", 0, len(bomb), ["base64", "compressed"])]
 
 
+def test_many_kinds_of_escape_do_not_multiply_the_layers():
+    assert scan("%252541 &amp;amp;lt; \\u005cu0041 ｘ " * 100, growth=0) == []
+
+
 def test_the_query_digests_the_plain_spans(spark, sample_dir):
     def digest(text):
         spans = plain_spans(text)
