@@ -8,6 +8,7 @@ from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ _LIBRARY = Path(__file__).parent.parent
 _LIBRARY_ARCHIVE = "shipstop.zip"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_shipping = Lock()
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open ``<table>.parquet`` in ``folder``, in a session that is ready for the operators."""
@@ -38,15 +41,12 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def prepare_session(spark: SparkSession) -> None:
     """Apply the library's settings, and send it to the executors unless ``--py-files`` has."""
     context = apply_defaults(spark).sparkContext
-    if any(file.endswith(_LIBRARY_ARCHIVE) for file in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _LIBRARY.rglob("*.py"):
-            archive.writestr(str(module.relative_to(_LIBRARY.parent)), module.read_bytes())
-    file = child(new_folder(spark, "code"), _LIBRARY_ARCHIVE)
-    write_bytes(spark, file, content.getvalue())
-    context.addPyFile(file)
+    with _shipping:
+        is_there = any(file.endswith(_LIBRARY_ARCHIVE) for file in context.listFiles)
+        if _LIBRARY.is_dir() and not is_there:
+            file = child(new_folder(spark, "code"), _LIBRARY_ARCHIVE)
+            write_bytes(spark, file, _zipped_library())
+            context.addPyFile(file)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -127,3 +127,11 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
 
 def _unused_name(df: DataFrame) -> str:
     return "_" * (1 + max(map(len, df.columns)))
+
+
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _LIBRARY.rglob("*.py"):
+            archive.writestr(str(module.relative_to(_LIBRARY.parent)), module.read_bytes())
+    return content.getvalue()
