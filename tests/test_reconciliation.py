@@ -144,7 +144,8 @@ def test_only_a_sites_latest_complete_pull_is_reconciled(spark, tmp_path):
     result = jobs.reconcile_responses(spark, data_dir, MARCH, str(tmp_path / "out"))
 
     def quarantined(reason):
-        return rows(spark.read.parquet(str(tmp_path / "out" / "quarantine" / MARCH_NAME / reason)))
+        folder = tmp_path / "out" / "by_site" / "quarantine" / MARCH_NAME / reason
+        return rows(spark.read.parquet(str(folder)))
 
     assert rows(result.select("site_id", "order_no")) == [(1, "1003")]
     assert quarantined("sites_without_complete_pull") == [(2,)]
