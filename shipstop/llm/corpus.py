@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true, named
 from shipstop.operators.sizing import fits_broadcast, measure
-from shipstop.session import apply_defaults
+from shipstop.session import RUNTIME_DEFAULTS, apply_defaults
 from shipstop.storage import (
     child,
     literal_path,
@@ -25,6 +25,9 @@ from shipstop.storage import (
     write_bytes,
 )
 
+# A batch of texts is held both by the JVM, outside its heap, and by the Python worker.
+TEXT_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _LIBRARY = Path(__file__).parent.parent
 _LIBRARY_ARCHIVE = "shipstop.zip"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,7 +43,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def prepare_session(spark: SparkSession) -> None:
     """Apply the library's settings, and send it to the executors unless ``--py-files`` has."""
-    context = apply_defaults(spark).sparkContext
+    context = apply_defaults(spark, {**RUNTIME_DEFAULTS, **TEXT_DEFAULTS}).sparkContext
     with _shipping:
         is_there = any(file.endswith(_LIBRARY_ARCHIVE) for file in context.listFiles)
         if _LIBRARY.is_dir() and not is_there:

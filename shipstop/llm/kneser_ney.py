@@ -43,10 +43,10 @@ BOUNDARY = 0
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # A shard holds the counts of about this much training text.
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 3 * 2**20
 MOST_SHARDS = 2**22
 # A shard is copied into as many lanes as it takes for each to score about this many positions.
-LANE_POSITIONS = 1_500_000
+LANE_POSITIONS = 800_000
 # The load of the shards is estimated from this share of the rows. It decides only where they go.
 MEASURED_SHARE = 0.05
 

@@ -23,7 +23,7 @@ from shipstop.llm.parcels import PARCELS, deal, identified_slices, shard_of_id,
 from shipstop.llm.words import Words, look_up, offsets, run_bounds, scramble
 
 # The occurrences of shingles that one task holds at a time.
-SHARD_SHINGLES = 1_000_000
+SHARD_SHINGLES = 750_000
 # A shingle is hot if it makes up one in this many occurrences, so no more than this many can be.
 MOST_HOT = 2**20
 

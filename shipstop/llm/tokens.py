@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from shipstop.llm.words import text_slices
+from shipstop.llm.words import Words, offsets, ranges, text_slices
 from shipstop.storage import read_bytes
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
@@ -78,7 +78,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # The n-th known word has the ids from the n-th bound up to the next.
+        self._known = pa.array([], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
     def whole(self, texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
@@ -86,23 +88,33 @@ class _Encoder:
             yield np.array(found.ids, ID_TYPE).tobytes()
 
     def by_word(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        words = Words(texts)
+        found = pc.index_in(self._known, words.vocabulary).fill_null(-1).to_numpy()
+        entries = np.full(len(words.vocabulary), -1)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._learn(words.vocabulary.take(new))
+
+        starts, ends = self._bounds[entries][words.ids], self._bounds[entries + 1][words.ids]
+        ids = self._ids[ranges(starts, ends - starts)]
         # Common words turn up early, so the latest ones are the ones to forget.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        found = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        first_ids = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        bounds = (first_ids * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
+        self._known = self._known[:REMEMBERED_WORDS]
+        self._bounds = self._bounds[: REMEMBERED_WORDS + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+        return [own.tobytes() for own in np.split(ids, offsets(ends - starts)[words.first[1:-1]])]
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, bounds = [self._ids], [self._bounds]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            spelled = [word.decode(errors="replace") for word in some]
+            found = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(found.word_ids, np.arange(len(some)), side="right")
+            ids.append(np.array(found.ids, ID_TYPE))
+            bounds.append(bounds[-1][-1] + ends)
+        self._known = pa.concat_arrays([self._known, words])
+        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
 
 
 @lru_cache(maxsize=1)

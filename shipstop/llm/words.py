@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 # A task works on about this much text at a time. A longer text is never cut.
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -26,10 +26,13 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Runs of consecutive rows with their texts in UTF-8. A null text is empty."""
     binary = texts.cast(pa.large_binary()).fill_null(b"")
-    before = offsets(pc.binary_length(binary).to_numpy())[:-1]
-    bounds = run_bounds(before // SLICE_BYTES).tolist()
+    before = offsets(pc.binary_length(binary).to_numpy())
+    slices = max(round(before[-1] / SLICE_BYTES), 1)
+    bounds = run_bounds(before[:-1] * slices // (before[-1] + 1)).tolist()
     for start, end in zip(bounds, bounds[1:]):
         yield slice(start, end), binary[start:end].to_pylist()
+    # Workers outlive their tasks, and Arrow would keep what numpy and Python need next.
+    pa.default_memory_pool().release_unused()
 
 
 def text_udf(compute: Callable[..., Sequence], fields: str):
