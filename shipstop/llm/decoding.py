@@ -26,7 +26,7 @@ _PERCENT = re.compile(r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89ABab][0-9
 _BACKSLASH = re.compile(
     r"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|u\{[0-9A-Fa-f]{1,5}\}|[\\/\"'])"
 )
-_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
+_ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
 # No-break space, invisible characters, and the full-width and mathematical forms of ASCII.
 _LOOK_ALIKE = re.compile("[\xa0\xad\u200b-\u200d\u2060\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
 # Either base64 alphabet. A run goes on in the next line after a line of 60 or more characters.
@@ -92,7 +92,7 @@ def _from_look_alike(character: str) -> str:
 _ESCAPES = (
     ("url", _PERCENT, lambda escape: _text(unquote_to_bytes(escape))),
     ("unicode", _BACKSLASH, _from_backslash),
-    ("unicode", _REFERENCE, html.unescape),
+    ("unicode", _ENTITY, html.unescape),
     ("unicode", _LOOK_ALIKE, _from_look_alike),
 )
 

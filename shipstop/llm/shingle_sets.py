@@ -28,7 +28,7 @@ SHARD_SHINGLES = 750_000
 MOST_HOT = 2**20
 
 _REPEATS_IN_SLICE = 3
-_SURVEY = "doc_id array<long>, size array<long>, shingle array<long>, count array<long>"
+_TALLIES = "doc_id array<long>, size array<long>, shingle array<long>, count array<long>"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -57,11 +57,11 @@ def shingle_sets(documents: DataFrame, width: int, percent: int) -> ShingleSets:
     counted beforehand, task by task, and their occurrences are spread by document instead.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    survey = stage(texts.mapInArrow(partial(_survey, width), _SURVEY))
-    sizes = survey.select(F.inline(F.arrays_zip("doc_id", "size")))
+    tallies = stage(texts.mapInArrow(partial(_tally, width), _TALLIES))
+    sizes = tallies.select(F.inline(F.arrays_zip("doc_id", "size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     sizes = sizes.groupBy("doc_id").agg(F.max("size").alias("size"))
-    hot, shards = _hot_shingles(survey, total), total // SHARD_SHINGLES + 1
+    hot, shards = _hot_shingles(tallies, total), total // SHARD_SHINGLES + 1
 
     def count(parcels):
         return pa.Table.from_batches([_count(parcels, hot, shards)])
@@ -94,7 +94,7 @@ def _shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[is_first], hashes[is_first].view(np.int64)
 
 
-def _survey(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per slice: the sizes of its sets, and the shingles that several of them have."""
     for doc_ids, texts in identified_slices(batches):
         rows, shingles = _shingles(texts, width)
@@ -105,12 +105,12 @@ def _survey(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch(columns, names=["doc_id", "size", "shingle", "count"])
 
 
-def _hot_shingles(survey: DataFrame, total: int) -> Broadcast:
+def _hot_shingles(tallies: DataFrame, total: int) -> Broadcast:
     """The hot shingles, sorted, with a lower bound of the frequency of each."""
-    repeated = survey.select(F.inline(F.arrays_zip("shingle", "count")))
+    repeated = tallies.select(F.inline(F.arrays_zip("shingle", "count")))
     counts = repeated.groupBy("shingle").agg(F.sum("count").alias("count"))
     hot = counts.where(F.col("count") >= total / MOST_HOT).toArrow().sort_by("shingle")
-    return survey.sparkSession.sparkContext.broadcast([each.to_numpy() for each in hot.columns])
+    return tallies.sparkSession.sparkContext.broadcast([each.to_numpy() for each in hot.columns])
 
 
 def _occurrences(width: int, hot: Broadcast, shards: int, batches: Iterable[pa.RecordBatch]):
