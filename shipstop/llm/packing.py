@@ -39,7 +39,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     before = sizes.select("length", "part", (so_far - F.col("count")).alias("before"))
     in_part = Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece")
-    ranked = rows.join(before, ["length", "part"], "left").withColumn(
+    # The ranking shuffles by these keys anyway, so the join shares that shuffle.
+    ranked = rows.join(before.hint("shuffle_hash"), ["length", "part"], "left").withColumn(
         "rank", F.col("before") + F.row_number().over(in_part) - 1
     )
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
