@@ -12,7 +12,7 @@ raises the similarity of a window to its chunk and leaves nothing to hash in mos
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -153,21 +153,20 @@ def _best_stretches(shared: DataFrame) -> DataFrame:
 
 def _per_document(verified: DataFrame) -> DataFrame:
     """Drop matches that a better one of their family overlaps, and keep each license's best."""
-    merit = F.struct("containment", "size")
-    placed = verified.select(
-        "doc_id",
-        "family",
-        "license",
-        "end_word",
-        merit.alias("merit"),
-        F.expr("end_word - size AS start"),
-    )
-    rivals = placed.toDF(*(f"rival_{name}" for name in placed.columns))
-    is_beaten = F.expr(
-        "doc_id = rival_doc_id AND family = rival_family AND merit < rival_merit"
-        " AND start < rival_end_word AND rival_start < end_word"
-    )
-    match = F.struct("license", F.col("merit.containment").alias("containment"), "end_word")
-    standing = placed.join(rivals, is_beaten, "left_anti")
-    best = standing.groupBy("doc_id", "license").agg(F.max(match).alias("match"))
-    return best.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    start = F.expr("end_word - size AS start")
+    match = F.struct("license", "containment", "size", "end_word", start, "family")
+    # A document has at most one match per template.
+    gathered = verified.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("all"))
+
+    def beats(rival: Column, own: Column) -> Column:
+        overlaps = (own["start"] < rival["end_word"]) & (rival["start"] < own["end_word"])
+        merit, rival_merit = (F.array(each["containment"], each["size"]) for each in (own, rival))
+        return (rival["family"] == own["family"]) & overlaps & (rival_merit > merit)
+
+    def without(matches: Column | str, wins: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(matches, lambda own: ~F.exists(matches, lambda rival: wins(rival, own)))
+
+    standing = gathered.select("doc_id", without("all", beats).alias("standing"))
+    best = without("standing", lambda rival, own: (rival.license == own.license) & (rival > own))
+    matches = F.transform(best, lambda each: each.dropFields("size", "start", "family"))
+    return standing.select("doc_id", matches.alias("matches"))
