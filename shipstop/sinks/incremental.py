@@ -65,11 +65,7 @@ class _Batches:
         """The rows of the given batches, each with its ``batch``, from all or some ``buckets``."""
         folders = [self._path(each) for each in batch_ids]
         if buckets is not None:
-            folders = [
-                storage.child(folder, bucket)
-                for folder in folders
-                for bucket in buckets.intersection(storage.list_names(self._spark, folder))
-            ]
+            folders = [path for folder in folders for path in self._bucket_paths(folder, buckets)]
         reader = self._spark.read.schema(f"{self._schema}, {_BATCH} bigint")
         if folders:
             reader = reader.option("basePath", self._folder)
@@ -81,6 +77,12 @@ class _Batches:
             return None
         return {f"{_BUCKET}={each}" for (each,) in rows.select(self._bucket).distinct().collect()}
 
+    def _bucket_paths(self, folder: str, buckets: set[str]) -> list[str]:
+        names = storage.list_names(self._spark, folder)
+        if any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{folder} was written without buckets; rebuild in a new destination")
+        return [storage.child(folder, name) for name in names if name in buckets]
+
     def _path(self, batch_id: int) -> str:
         return storage.child(self._folder, f"{_BATCH}={batch_id}")
 

@@ -169,6 +169,13 @@ def test_an_old_and_a_new_id_open_only_their_own_buckets(spark, tmp_path):
         assert_rows(found, [(0,), (9 * run,)])
 
 
+def test_history_without_buckets_is_refused_instead_of_overlooked(spark, tmp_path):
+    incremental.AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(1), 0)
+    bucketed = incremental.AppendTable(spark, str(tmp_path), "id bigint", bucket_by="id")
+    with pytest.raises(ValueError, match="without buckets"):
+        bucketed.read(touching=spark.range(1))
+
+
 def test_scratch_space_frees_only_what_was_stored_inside_it(spark):
     def stored_file():
         return storage.materialize(spark.range(1)).inputFiles()[0]
