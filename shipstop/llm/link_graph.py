@@ -7,6 +7,8 @@ for where it links and not for who links to it (Krishnan and Raj, "Anti-Trust Ra
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,12 @@ def propagate(
     ``links`` has ``source`` and ``target``; repeats, nulls and links of a host to itself are
     ignored. ``seeds`` has ``host`` and ``score``, the name of what it sends out. Every seed sends
     one unit, so a threshold means the same in a graph of any size. A host keeps ``1 - damping`` of
-    what arrives and shares the rest among its links, until less than ``tolerance`` of the whole is
-    under way. Each step is stored, and what flows into a hub is summed before it is shuffled.
+    what arrives and shares the rest among its links, until no seed can have more than ``tolerance``
+    of its unit under way. A score therefore depends only on the hosts that it flowed through. Each
+    step is stored, and what flows into a hub is summed before it is shuffled.
     """
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must lie between 0 and 1")
     distinct = stage(links.where("source != target").select("source", "target").distinct())
     edges = distinct.selectExpr(
         "stack(2, 'trust', source, target, 'distrust', target, source) AS (score, host, onward)"
@@ -46,20 +51,15 @@ def propagate(
     edges = stage(lookup(edges, degrees, ["score", "host"], "inner"))
 
     arrivals = [stage(seeds.select("score", "host").distinct().withColumn("mass", F.lit(1.0)))]
-    moving = sent = _mass(arrivals[0])
-    while moving > tolerance * sent:
+    steps = math.ceil(math.log(tolerance, damping))
+    while len(arrivals) <= steps and not arrivals[-1].isEmpty():
         passed_on = edges.join(arrivals[-1], ["score", "host"])
         receivers = passed_on.groupBy("score", F.col("onward").alias("host"))
         share = damping * F.col("mass") / F.col("degree")
         arrivals.append(stage(receivers.agg(F.sum(share).alias("mass"))))
-        moving = _mass(arrivals[-1])
 
     def kept(score: str) -> Column:
         mass = F.when(F.col("score") == score, F.col("mass")).otherwise(0.0)
         return F.round((1 - damping) * F.sum(mass), 12).alias(score)
 
     return stack(arrivals).groupBy("host").agg(*map(kept, SCORES))
-
-
-def _mass(arrived: DataFrame) -> float:
-    return arrived.agg(F.sum("mass")).first()[0] or 0.0

@@ -69,6 +69,21 @@ def test_propagation_reaches_personalised_pagerank(spark):
         assert [scores.get(host, 0) for host in range(size)] == pytest.approx(expected, abs=1e-3)
 
 
+def test_unrelated_seeds_change_no_score(spark):
+    chain = frame(spark, "source bigint, target bigint", [(1, 0), (2, 1), (3, 2)])
+    seeds = [("distrust", 0), *(("trust", host) for host in range(10, 5000))]
+    found = propagate(chain, frame(spark, "score string, host bigint", seeds), damping=0.5)
+    expected = [(host, 0.5 ** (host + 1)) for host in range(4)]
+    assert_rows(found.where("host < 10").select("host", "distrust"), expected)
+
+
+@pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_under_which_propagation_would_not_end_are_refused(spark, options):
+    links = frame(spark, "source bigint, target bigint", [])
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        propagate(links, frame(spark, "score string, host bigint", []), **options)
+
+
 def test_the_query_judges_every_page_and_no_pages_give_no_rows(spark, sample_dir):
     verdicts = dict(rows(queries.url_verdicts(spark, sample_dir).groupBy("verdict").count()))
     assert set(verdicts) == {ALLOW, BLOCK}
