@@ -15,13 +15,16 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
-from urllib.parse import unquote_to_bytes
+from urllib.parse import unquote_plus, unquote_to_bytes
 
 import zstandard
 
 Span = tuple[int, int]
 
+# Form data writes a space as a plus, which is sure only beside an escaped colon or equals sign.
+_FORM_SPACE = re.compile(r"\+(?:\+{0,15}(?=%3[ADad])|(?<=%3[ADad]\+)\+{0,15}(?=%2[27]))")
 _PERCENT = re.compile(r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){0,3}")
 _BACKSLASH = re.compile(
     r"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|u\{[0-9A-Fa-f]{1,5}\}|[\\/\"'])"
@@ -29,19 +32,24 @@ _BACKSLASH = re.compile(
 _ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
 # No-break space, invisible characters, and the full-width and mathematical forms of ASCII.
 _LOOK_ALIKE = re.compile("[\xa0\xad\u200b-\u200d\u2060\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
+# ASCII in UTF-16 of either byte order, from its first zero byte to its last.
+_WIDE = re.compile(r"\x00(?:[\t\n\r -~]\x00){10,}")
 # Either base64 alphabet. A run goes on in the next line after a line of 60 or more characters.
 _BASE64 = re.compile(r"[\w+/-]{15,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
-_READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xe2\xef][\x80-\xbf]{2}){12}")
+_READABLE = re.compile(rb"(?:[\t\n\r -~]\x00?|[\xe2\xef][\x80-\xbf]{2}){12}")
 
+_ZSTANDARD = b"\x28\xb5\x2f\xfd"
 # The first bytes of gzip, zlib at its four levels, bzip2, xz and Zstandard streams.
 _DECOMPRESSORS = {
     (b"\x1f\x8b\x08",): lambda: zlib.decompressobj(31),
     (b"x\x01", b"x\x5e", b"x\x9c", b"x\xda"): zlib.decompressobj,
     (b"BZh",): bz2.BZ2Decompressor,
     (b"\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=2**27),
+    (_ZSTANDARD,): lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
-_ZSTANDARD = b"\x28\xb5\x2f\xfd"
-_MAGICS = (*(magic for magics in _DECOMPRESSORS for magic in magics), _ZSTANDARD)
+_MAGICS = tuple(magic for magics in _DECOMPRESSORS for magic in magics)
+# Zstandard takes no limit on its output, but makes at most a few megabytes of this many bytes.
+_FEED_BYTES = 128
 
 
 class Decoded(NamedTuple):
@@ -90,6 +98,8 @@ def _from_look_alike(character: str) -> str:
 
 
 _ESCAPES = (
+    ("unicode", _WIDE, lambda run: run[1::2]),
+    ("url", _FORM_SPACE, unquote_plus),
     ("url", _PERCENT, lambda escape: _text(unquote_to_bytes(escape))),
     ("unicode", _BACKSLASH, _from_backslash),
     ("unicode", _ENTITY, html.unescape),
@@ -129,11 +139,26 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
 
 
 def _decompress(data: bytes, limit: int) -> bytes:
-    """At most ``limit`` bytes of a stream, which may be cut short; none of a corrupt one."""
-    try:
-        for magics, decompressor in _DECOMPRESSORS.items():
-            if data.startswith(magics):
-                return decompressor().decompress(data, limit)
-        return zstandard.ZstdDecompressor().stream_reader(data).read(limit)
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return b""
+    """At most ``limit`` bytes of the streams in ``data``, up to where one is damaged or cut short.
+
+    A decompressor that fails withholds the output of that call, so then it is fed byte by byte.
+    """
+    for feed in (_FEED_BYTES, 1):
+        inflated = bytearray()
+        with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            for part in _inflate(data, limit, feed):
+                inflated += part
+            break
+    return bytes(inflated[:limit])
+
+
+def _inflate(data: bytes, room: int, feed: int) -> Iterator[bytes]:
+    place = 0
+    while room > 0 and data.startswith(_MAGICS, place):
+        (stream,) = (new() for each, new in _DECOMPRESSORS.items() if data.startswith(each, place))
+        takes_limit = not data.startswith(_ZSTANDARD, place)
+        while room > 0 and not stream.eof and (chunk := data[place : place + feed]):
+            part = stream.decompress(chunk, room) if takes_limit else stream.decompress(chunk)
+            place, room = place + len(chunk), room - len(part)
+            yield part
+        place -= len(stream.unused_data)

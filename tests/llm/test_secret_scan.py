@@ -7,7 +7,7 @@ import hashlib
 import lzma
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -21,6 +21,7 @@ from tests.llm.support import documents, prose
 from tests.support import assert_rows, rows
 
 SECRET = "password=made-up-value"
+CODECS = (gzip, zlib, bz2, lzma, zstandard)
 FRAGMENTS = ["toKen", "ſecret", "=", ": '", " ", "AKIA", "AB12" * 2, "abc123" * 2]
 
 
@@ -35,7 +36,9 @@ WRAPPERS = [
     lambda text: "".join(f"&#{ord(character)};" for character in text),
     in_base64(),
     in_base64(encode=base64.urlsafe_b64encode),
-    *(in_base64(codec.compress) for codec in (gzip, zlib, bz2, lzma, zstandard)),
+    in_base64(lambda data: data.decode().encode("utf-16")),
+    in_base64(lambda data: data.decode().encode("utf-16-be")),
+    *(in_base64(codec.compress) for codec in CODECS),
 ]
 
 
@@ -72,6 +75,8 @@ def test_a_secret_is_found_under_any_nesting_and_mapped_back(wrappers):
     "hidden",
     [
         "tok%65n%3Dabcdef",
+        quote_plus("token  = abcdef"),
+        quote_plus('token: "abcdef'),
         "to\u200bken=abcdef",
         "ｔｏｋｅｎ＝abcdef",
         'token\\": \\"abcdef',
@@ -83,6 +88,32 @@ def test_a_partly_hidden_secret_is_mapped_to_its_own_characters(hidden):
     assert [found[:3] for found in scan(f"%41 {hidden} %42")] == [("assign", 4, 4 + len(hidden))]
 
 
+@pytest.mark.parametrize("codec", CODECS, ids=lambda codec: codec.__name__)
+def test_streams_that_follow_each_other_are_read_as_one(codec):
+    parts = [f"{prose(1, 500)} ", "", SECRET[:5], SECRET[5:]]
+    hidden = base64.b64encode(b"".join(codec.compress(part.encode()) for part in parts)).decode()
+    assert scan(hidden) == [Secret("assign", 0, len(hidden), ["base64", "compressed"])]
+
+
+@pytest.mark.parametrize(
+    "compress",
+    [
+        *(codec.compress for codec in (gzip, zlib, bz2, lzma)),
+        zstandard.ZstdCompressor(write_checksum=True).compress,
+    ],
+)
+def test_a_damaged_trailer_hides_nothing(compress):
+    # The trailer is corrupted on purpose for this test.
+    stream = bytearray(compress(f"{prose(1, 500)} {SECRET}".encode()))
+    stream[-2] ^= 0xFF
+    hidden = base64.b64encode(stream).decode()
+    assert scan(hidden) == [Secret("assign", 0, len(hidden), ["base64", "compressed"])]
+
+
+def test_a_plus_outside_form_data_is_no_space():
+    assert scan("token+=suffix %41") == []
+
+
 def test_equal_runs_are_each_reported_and_a_plain_secret_only_once():
     hidden = in_base64()(SECRET)
     found = scan(f"{hidden} %20 {SECRET} {hidden}")
@@ -97,8 +128,9 @@ def test_layers_that_decode_to_each_other_end(monkeypatch):
     assert scan(f"{SECRET[::-1]} x") == [Secret("assign", 0, len(SECRET), ["mirror"])]
 
 
-def test_a_bomb_is_reported_instead_of_unpacked():
-    bomb = in_base64(gzip.compress)(" " * 10_000_000)
+@pytest.mark.parametrize("codec", CODECS, ids=lambda codec: codec.__name__)
+def test_a_bomb_is_reported_instead_of_unpacked(codec):
+    bomb = in_base64(codec.compress)(" " * 10_000_000)
     assert scan(bomb, growth=1000) == [Secret("opaque", 0, len(bomb), ["base64", "compressed"])]
 
 
