@@ -8,7 +8,7 @@ of copies can overload a task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,8 @@ from shipstop.llm.corpus import replace_spans, stage, with_fields
 from shipstop.llm.fm_index import NO_SYMBOL, FMIndex
 from shipstop.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered, ranges, text_udf
 
+BLOCK_BYTES = 8 * 2**20
+
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
 _FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
 
@@ -30,7 +32,7 @@ _BETWEEN_DOCUMENTS, _ABSENT, _FIRST_WORD = 1, 2, 3
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 * 2**20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Mark where the ``text`` of documents repeats ``window`` consecutive words of a test item.
 
@@ -46,29 +48,40 @@ def find_contamination(
     benchmark hits nothing. The benchmark is broadcast in blocks of about ``block_bytes``, with one
     pass over the documents for each.
     """
-    marked = documents.withColumns(
-        {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = documents.sparkSession.sparkContext.broadcast(_Phrases(items, window))
-        search = text_udf(partial(_search_shard, phrases), _FINDINGS)
-        marked = stage(marked) if number else marked
-        marked = with_fields(marked, search("text", "spans", "item_ids"))
-    return marked
+    blocks = _blocks(benchmark, window, block_bytes)
+    return _mark(documents, [partial(_search_shard, block) for block in blocks])
 
 
-def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def remove_contamination(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``find_contamination``, with a line break in ``text`` in place of each span.
 
-    A document that consists of benchmark words alone goes. Texts without a hit stay as they are.
+    A document goes if it consists of benchmark words alone, or if the words on the two sides of a
+    cut would form a window. No text that is left has one, and texts without a hit stay as they are.
     """
-    marked = find_contamination(documents, benchmark, window)
+    *earlier, last = _blocks(benchmark, window, block_bytes)
+    # The cuts are known only with the last block, so the earlier ones get a second look.
+    searches = [partial(_search_shard, block) for block in earlier]
+    searches += [partial(_search_shard, block, across_cuts=True) for block in (last, *earlier)]
+    marked = _mark(documents, searches)
     remaining = marked.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
     return remaining.withColumn("text", replace_spans(F.col("text"), F.col("spans"), "\n"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The items, a block of measured size at a time."""
+def _mark(documents: DataFrame, searches: list[Callable]) -> DataFrame:
+    """Apply the searches in turn, each to the findings of those before it."""
+    marked = documents.withColumns(
+        {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    )
+    for number, search in enumerate(searches):
+        marked = stage(marked) if number else marked
+        marked = with_fields(marked, text_udf(search, _FINDINGS)("text", "spans", "item_ids"))
+    return marked
+
+
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The phrases of the items, broadcast in blocks of measured size."""
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.col("text").cast("binary"),
@@ -76,7 +89,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0]
     count = math.ceil((size or 1) / block_bytes)
     for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
+        yield benchmark.sparkSession.sparkContext.broadcast(_Phrases(own.collect(), window))
 
 
 def _words(texts: list[bytes]) -> Words:
@@ -117,20 +131,38 @@ class _Phrases:
         return {self._item_ids[owner] for owner in np.unique(owners)}
 
 
-def _search_shard(block: Broadcast, texts: list[bytes], spans: pa.Array, item_ids: pa.Array):
-    """Search one shard for one block of phrases, adding to what earlier blocks have found."""
+def _occurrences(phrases: np.ndarray, words: Words, chosen: np.ndarray):
+    """The phrase and the first word of every occurrence in the texts that ``chosen`` words form."""
+    places = np.arange(len(chosen)) + words.text[chosen]
+    symbols = np.full(len(chosen) + len(words.counts), _BETWEEN_DOCUMENTS, np.int32)
+    symbols[places] = words.ids[chosen] + _FIRST_WORD
+    found, positions = FMIndex(symbols, alphabet=len(words.vocabulary) + _FIRST_WORD).find(phrases)
+    return found, chosen[np.searchsorted(places, positions)]
+
+
+def _search_shard(
+    block: Broadcast,
+    texts: list[bytes],
+    spans: pa.Array,
+    item_ids: pa.Array,
+    across_cuts: bool = False,
+):
+    """Search one shard for one block of phrases, adding to what earlier blocks have found.
+
+    With ``across_cuts``, a text whose remaining words still hold a phrase is hit as a whole.
+    """
     phrases, words = block.value, _words(texts)
-    places = np.arange(len(words)) + words.text
-    symbols = np.full(len(words) + len(texts), _BETWEEN_DOCUMENTS, np.int32)
-    symbols[places] = words.ids + _FIRST_WORD
-    index = FMIndex(symbols, alphabet=len(words.vocabulary) + _FIRST_WORD)
-    found, positions = index.find(phrases.in_symbols_of(words))
-    starts = np.searchsorted(places, positions)
+    spelled = phrases.in_symbols_of(words)
+    found, starts = _occurrences(spelled, words, np.arange(len(words)))
 
     hit = covered(starts, starts + phrases.lengths[found], len(words))
     for first, earlier in zip(words.first, spans.to_pylist()):
         for span in earlier:
             hit[first + span["first_word"] : first + span["end_word"]] = True
+    if across_cuts and hit.any():
+        remaining = np.flatnonzero(np.isin(words.text, words.text[hit]) & ~hit)
+        _, joined = _occurrences(spelled, words, remaining)
+        hit |= np.isin(words.text, words.text[joined])
 
     items = item_ids.to_pylist()
     pairs = np.unique(words.text[starts].astype(np.int64) << 32 | found)

@@ -88,6 +88,21 @@ def test_merged_spans_are_cut_out_and_the_rest_stays(spark):
     )
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 80], ids=["one block", "several blocks"])
+def test_no_cut_joins_its_two_sides_into_a_window(spark, block_bytes):
+    halves = " ".join(ITEM.split()[:7]), " ".join(ITEM.split()[7:])
+    texts = [
+        (1, f"a short {ITEM} item"),
+        (2, "so " + " anonymous ".join(halves)),
+        (3, "so " + " short item ".join(halves)),
+        (4, "anonymous short"),
+        (5, "item anonymous"),
+    ]
+    benchmark = frame(spark, BENCHMARK, ITEMS)
+    cleaned = remove_contamination(documents(spark, texts), benchmark, block_bytes=block_bytes)
+    assert_rows(cleaned.select("doc_id", "text"), [(4, "\n short"), (5, "item \n")])
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).isEmpty()
     found = find_contamination(documents(spark, TEXTS[1:2]), frame(spark, BENCHMARK, []))
