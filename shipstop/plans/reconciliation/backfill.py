@@ -68,8 +68,10 @@ def publish_windows(
     sizes = dict(staged.groupBy("window_no").count().collect())
 
     def publish(number: int) -> Summary:
+        if number not in sizes:
+            return destination.publish_empty(CONFLICT, windows[number].csv_name)
         rows = staged.where(F.col("window_no") == number).select(CONFLICT)
-        parts = sizes.get(number, 0) // ROWS_PER_PART + 1
+        parts = sizes[number] // ROWS_PER_PART + 1
         return destination.publish(rows.coalesce(parts), windows[number].csv_name)
 
     writes = [partial(publish, number) for number in range(len(windows))]

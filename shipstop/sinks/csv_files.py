@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import csv
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shipstop.storage import materialize_counting
+from shipstop.storage import child, materialize_counting, write_text
 
 LINE_END = "\n"
 
@@ -45,3 +49,12 @@ def write_csv(df: DataFrame, folder: str) -> int:
         ignoreTrailingWhiteSpace=False,
     )
     return written.get["rows"]
+
+
+def write_header(spark: SparkSession, columns: Sequence[str], folder: str) -> int:
+    """Write into a new ``folder`` what ``write_csv`` does for no rows, but without a Spark job."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator=LINE_END).writerow(columns)
+    write_text(spark, child(folder, "part-00000.csv"), header.getvalue())
+    write_text(spark, child(folder, "_SUCCESS"), "")
+    return 0

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from shipstop import schemas, storage
 from shipstop.session import side_by_side
-from shipstop.sinks.csv_files import LINE_END, in_one_file, write_csv
+from shipstop.sinks.csv_files import LINE_END, in_one_file, write_csv, write_header
 from shipstop.sources.csv_files import read_csv
 
 _log = logging.getLogger(__name__)
@@ -73,20 +73,12 @@ class Destination:
         with the earlier one, and it counts from the moment its summary is stored. Wherever a run
         stops, the summary therefore leads to a whole result, and the next run needs no repair.
         """
-        folder, workplace = self.path(csv_name), self.path("editions", uuid.uuid4().hex)
-        draft = storage.child(workplace, csv_name)
-        try:
-            records = in_one_file(df) if self._single_file else df
-            summary = Summary(csv_name, write_csv(records, draft))
-            self._set_aside(csv_name)
-            storage.rename(self._spark, draft, folder)
-        finally:
-            storage.discard(self._spark, workplace)
-        storage.write_text(self._spark, self._summary_file(csv_name), summary.to_json() + "\n")
-        if storage.exists(self._spark, self._note_file(csv_name)):
-            storage.write_text(self._spark, self._note_file(csv_name), "")
-        _log.info("published %d records as %s", summary.output_length, folder)
-        return summary
+        records = in_one_file(df) if self._single_file else df
+        return self._publish(partial(write_csv, records), csv_name)
+
+    def publish_empty(self, columns: Sequence[str], csv_name: str) -> Summary:
+        """``publish`` for a result that is known to have no rows, which takes no Spark job."""
+        return self._publish(partial(write_header, self._spark, columns), csv_name)
 
     def folder_of(self, csv_name: str) -> str:
         """Where the edition in force lies: under its name, unless a rerun stopped at its end."""
@@ -146,6 +138,22 @@ class Destination:
         """One finished output, exactly as it was handed to ``publish``."""
         return self.read(schema, [csv_name], keep_empty_text=True).drop("csv_name")
 
+    def _publish(self, write: Callable[[str], int], csv_name: str) -> Summary:
+        """``write`` fills the folder that it is given and returns the number of records."""
+        folder, workplace = self.path(csv_name), self.path("editions", uuid.uuid4().hex)
+        draft = storage.child(workplace, csv_name)
+        try:
+            summary = Summary(csv_name, write(draft))
+            self._set_aside(csv_name)
+            storage.rename(self._spark, draft, folder)
+        finally:
+            storage.discard(self._spark, workplace)
+        storage.write_text(self._spark, self._summary_file(csv_name), summary.to_json() + "\n")
+        if storage.exists(self._spark, self._note_file(csv_name)):
+            storage.write_text(self._spark, self._note_file(csv_name), "")
+        _log.info("published %d records as %s", summary.output_length, folder)
+        return summary
+
     def _note_file(self, csv_name: str) -> str:
         """Says where the result that the stored summary describes is while it is replaced."""
         return self.path("editions", f"{csv_name}.json")

@@ -1,6 +1,8 @@
 """Publishing many windows, stopping and resuming."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -52,6 +54,19 @@ def test_a_backfill_equals_a_run_per_window(spark, tables, destination, monkeypa
     assert rows(invalid.select("run_id", "start_date")) == [(4, "today")]
 
 
+def test_an_empty_window_gets_its_header_without_a_write_job(spark, tables, destination):
+    def parts(name):
+        return [part.read_bytes() for part in Path(destination.path(name)).glob("part-*.csv")]
+
+    destination.publish(frame(spark, schemas.CONFLICTS, []), "written by a job.csv")
+    destination.publish = Mock(wraps=destination.publish)
+    *_, empty = backfill.publish_windows(tables, WINDOWS, destination)
+
+    assert destination.publish.call_count == 2
+    assert destination.summary(empty.csv_name).output_length == 0
+    assert parts(empty.csv_name) == parts("written by a job.csv") != []
+
+
 def test_a_restart_finishes_only_what_is_unfinished(tables, destination):
     backfill.publish_windows(tables, [MARCH], destination)
     # A stopped run left records for this window, but no summary.
