@@ -13,6 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A sequence is opened with all the openers that fit, or up to three fewer to widen its gap.
+_OPENINGS_TRIED = 4
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` that each hold pieces of these ``lengths``."""
@@ -24,20 +27,33 @@ class Pattern(NamedTuple):
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use every piece of ``histogram`` (length to count) exactly once.
 
-    The longest piece left opens a sequence, and one, two or three others fill its gap exactly.
+    Pieces of one length open a sequence, and one, two or three others fill its gap exactly.
     Pieces whose gap has no such complement are placed afterwards, by best fit.
+
+    Exact fills can use up the short pieces that the rest would have needed, and no order of the
+    openers suits every corpus. So the longest, the shortest and the commonest each get to go
+    first, alone and several at a time, and the plan with the fewest sequences is taken.
     """
     if not all(1 <= length <= capacity for length in histogram):
         raise ValueError(f"the length of a piece must be from 1 to {capacity}")
-    stock, exact, residuals = _Stock(histogram, capacity), [], {}
-    for longest in sorted(histogram, reverse=True):
-        while stock.counts[longest]:
-            complement = stock.complement(longest, capacity - longest)
-            if complement is None:
-                residuals[longest] = stock.take((longest,)).sequences
-            else:
-                exact.append(stock.take((longest, *complement)))
-    return exact + _best_fit(residuals, capacity)
+    longest_first = sorted(histogram, reverse=True)
+    commonest_first = sorted(longest_first, key=histogram.get, reverse=True)
+    plans = (
+        _plan(histogram, capacity, openers, most_openers)
+        for openers in (longest_first, longest_first[::-1], commonest_first)
+        for most_openers in (1, capacity)
+    )
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _plan(
+    histogram: Mapping[int, int], capacity: int, openers: list[int], most_openers: int
+) -> list[Pattern]:
+    stock, exact = _Stock(histogram, capacity), []
+    for opener in openers:
+        while lengths := stock.exact_fill(opener, most_openers):
+            exact.append(stock.take(lengths))
+    return exact + _best_fit({length: int(stock.counts[length]) for length in openers}, capacity)
 
 
 class _Stock:
@@ -48,17 +64,27 @@ class _Stock:
     """
 
     def __init__(self, histogram: Mapping[int, int], capacity: int) -> None:
+        self._capacity = capacity
         self.counts = np.zeros(capacity + 1, np.int64)
         self.counts[list(histogram)] = list(histogram.values())
         singles = (self.counts > 0).astype(np.int64)
         pairs = np.convolve(singles, singles)[: capacity + 1]
         self._ways = {1: singles, 2: pairs, 3: np.convolve(pairs, singles)[: capacity + 1]}
 
-    def complement(self, opener: int, gap: int) -> tuple[int, ...] | None:
-        """The fewest available pieces, besides one ``opener``, that add up to ``gap``."""
+    def exact_fill(self, opener: int, most_openers: int) -> tuple[int, ...] | None:
+        """A full sequence, with the most pieces of length ``opener`` whose gap can be filled."""
+        most = min(most_openers, self._capacity // opener, int(self.counts[opener]))
+        for times in range(most, 0, -1)[:_OPENINGS_TRIED]:
+            held = (opener,) * times
+            if (complement := self._complement(held, self._capacity - opener * times)) is not None:
+                return held + complement
+        return None
+
+    def _complement(self, held: tuple[int, ...], gap: int) -> tuple[int, ...] | None:
+        """The fewest available pieces, besides those ``held``, that add up to ``gap``."""
         if not gap:
             return ()
-        choices = (self._choose(size, gap, (opener,)) for size in self._ways)
+        choices = (self._choose(size, gap, held) for size in self._ways)
         return next(filter(None, choices), None)
 
     def _choose(self, size: int, total: int, held: tuple[int, ...]) -> tuple[int, ...] | None:

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -72,6 +73,27 @@ def test_exact_complements_beat_best_fit():
     assert plan_sequences({5: 3, 1: 1}, 10) == [Pattern((5, 5), 1), Pattern((5, 1), 1)]
 
 
+def test_short_pieces_are_filled_exactly_too():
+    assert plan_sequences({4: 400, 3: 300}, 25) == [Pattern((4, 4, 4, 4, 3, 3, 3), 100)]
+
+
+def plain_best_fit(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(place) if place < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("mean, spread", [(300, 30), (420, 60), (600, 60), (750, 100), (850, 200)])
+def test_pieces_of_similar_lengths_take_fewer_sequences_than_by_best_fit(mean, spread):
+    chance = random.Random(mean)
+    lengths = [max(round(chance.gauss(mean, spread)), 1) for _ in range(10_000)]
+    plan = plan_sequences(Counter(lengths), 2048)
+    assert sum(pattern.sequences for pattern in plan) < plain_best_fit(lengths, 2048)
+    assert plan == plan_sequences(Counter(reversed(lengths)), 2048)
+
+
 def test_a_plan_for_a_trillion_pieces_is_small_and_tight():
     chance = random.Random(1)
     histogram = {n: int(chance.uniform(1, 2) * 10**9 * 0.998**n) for n in range(20, 2049)}
