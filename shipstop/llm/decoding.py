@@ -26,12 +26,22 @@ Span = tuple[int, int]
 # Form data writes a space as a plus, which is sure only beside an escaped colon or equals sign.
 _FORM_SPACE = re.compile(r"\+(?:\+{0,15}(?=%3[ADad])|(?<=%3[ADad]\+)\+{0,15}(?=%2[27]))")
 _PERCENT = re.compile(r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){0,3}")
+# A character of UTF-16, which may be a pair of surrogates, after the sign put in place of the @.
+_CODE_UNITS = r"@u[Dd][89ABab][0-9A-Fa-f]{2}@u[Dd][C-Fc-f][0-9A-Fa-f]{2}|@u[0-9A-Fa-f]{4}"
+_PERCENT_UNITS = re.compile(_CODE_UNITS.replace("@", "%"))
 _BACKSLASH = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|u\{[0-9A-Fa-f]{1,5}\}|[\\/\"'])"
+    _CODE_UNITS.replace("@", r"\\")
+    + r"|\\x[89A-Fa-f][0-9A-Fa-f](?:\\x[89ABab][0-9A-Fa-f]){0,3}"
+    + r"|\\(?:x[0-7][0-9A-Fa-f]|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|[\\/\"'nrt])"
 )
+# A sign that was escaped over and over. Undone level by level, each would copy the whole text.
+_PERCENT_CHAIN = re.compile(r"%2525(?:25)+")
+_AMPERSAND_CHAIN = re.compile(r"&amp;amp;(?:amp;)+")
 _ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
 # No-break space, invisible characters, and the full-width and mathematical forms of ASCII.
 _LOOK_ALIKE = re.compile("[\xa0\xad\u200b-\u200d\u2060\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
+# No-break space and soft hyphen as Latin-1 bytes, where text follows and not binary data.
+_LATIN_1_BLANK = re.compile("[\udca0\udcad](?=[ -~\udca0\udcad]{6})")
 # ASCII in UTF-16 of either byte order, from its first zero byte to its last.
 _WIDE = re.compile(r"\x00(?:[\t\n\r -~]\x00){10,}")
 # Either base64 alphabet. A run goes on in the next line after a line of 60 or more characters.
@@ -48,6 +58,11 @@ _DECOMPRESSORS = {
     (_ZSTANDARD,): lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 _MAGICS = tuple(magic for magics in _DECOMPRESSORS for magic in magics)
+_MAGIC = re.compile(b"|".join(map(re.escape, _MAGICS)))
+_BINARY = re.compile("[\x00-\x08\udc80-\udcff]")
+# As many characters as the shortest secret has, none of them a control code or a stray byte.
+_TEXT_REACH = 12
+_TEXT = re.compile(f"[^\x01-\x08\x0e-\x1f\udc80-\udc9f\udca1-\udcac\udcae-\udcff]{{{_TEXT_REACH}}}")
 # Zstandard takes no limit on its output, but makes at most a few megabytes of this many bytes.
 _FEED_BYTES = 128
 
@@ -64,17 +79,25 @@ def unwrap(text: str, limit: int) -> Iterator[Decoded]:
     """All that one step of decoding makes of ``text``; no stream inflates past ``limit`` bytes.
 
     A step undoes one kind of escape and leaves the other kinds to later steps. Trying them in every
-    order would multiply the layers of a text that has several.
+    order would multiply the layers of a text that has several. Binary data has every kind by
+    chance, so there a kind is undone only if it also occurs in a stretch of text.
     """
+    is_binary = _BINARY.search(text)
     for encoding, pattern, decode in _ESCAPES:
+        if is_binary and not any(map(_is_amid_text, pattern.finditer(text))):
+            continue
         if (unescaped := _unescape(encoding, text, pattern, decode)).text != text:
             yield unescaped
             break
     for run in _BASE64.finditer(text):
         yield from _from_base64(run)
-    if _bytes(text[:6]).startswith(_MAGICS):
-        inflated = _decompress(_bytes(text), limit)
-        yield Decoded("compressed", _text(inflated), lambda start, end: (0, len(text)))
+    if is_binary:
+        yield from _from_streams(text, limit)
+
+
+def _is_amid_text(escape: re.Match) -> bool:
+    start, end = escape.span()
+    return bool(_TEXT.search(escape.string, max(start - _TEXT_REACH, 0), end + _TEXT_REACH))
 
 
 def _text(data: bytes) -> str:
@@ -85,9 +108,17 @@ def _bytes(text: str) -> bytes:
     return text.encode(errors="surrogateescape")
 
 
+def _from_code_units(escape: str) -> str:
+    return bytes.fromhex(escape[2:6] + escape[8:]).decode("utf-16-be", "replace")
+
+
 def _from_backslash(escape: str) -> str:
     if len(escape) == 2:
-        return escape[1]
+        return {"n": "\n", "r": "\r", "t": "\t"}.get(escape[1], escape[1])
+    if escape[1] == "x":
+        return _text(bytes.fromhex(escape.replace("\\x", "")))
+    if escape[1] == "u" and escape[2] != "{":
+        return _from_code_units(escape)
     character = chr(int(escape[2:].strip("{}"), 16))
     return "\ufffd" if unicodedata.category(character) == "Cs" else character
 
@@ -100,10 +131,14 @@ def _from_look_alike(character: str) -> str:
 _ESCAPES = (
     ("unicode", _WIDE, lambda run: run[1::2]),
     ("url", _FORM_SPACE, unquote_plus),
+    ("url", _PERCENT_CHAIN, lambda chain: "%"),
     ("url", _PERCENT, lambda escape: _text(unquote_to_bytes(escape))),
-    ("unicode", _BACKSLASH, _from_backslash),
+    ("url", _PERCENT_UNITS, _from_code_units),
+    ("unicode", _AMPERSAND_CHAIN, lambda chain: "&"),
     ("unicode", _ENTITY, html.unescape),
+    ("unicode", _BACKSLASH, _from_backslash),
     ("unicode", _LOOK_ALIKE, _from_look_alike),
+    ("unicode", _LATIN_1_BLANK, lambda byte: _from_look_alike(_bytes(byte).decode("latin-1"))),
 )
 
 
@@ -134,31 +169,45 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
     for skipped in range(4):
         aligned = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
         data = base64.urlsafe_b64decode(aligned + "==")
-        if data.startswith(_MAGICS) or _READABLE.search(data):
+        if _MAGIC.search(data) or _READABLE.search(data):
             yield Decoded("base64", _text(data), lambda start, end: run.span())
 
 
-def _decompress(data: bytes, limit: int) -> bytes:
-    """At most ``limit`` bytes of the streams in ``data``, up to where one is damaged or cut short.
+def _from_streams(text: str, limit: int) -> Iterator[Decoded]:
+    """Inflate the compressed streams of ``text``, wherever in it they begin."""
+    data = _bytes(text)
+    place = first_byte = start = 0
+    while magic := _MAGIC.search(data, place):
+        start, first_byte = start + len(_text(data[first_byte : magic.start()])), magic.start()
+        inflated, end, is_whole = _decompress(data, first_byte, limit)
+        if inflated:
+            span = start, min(start + len(_text(data[first_byte:end])), len(text))
+            yield Decoded("compressed", _text(inflated), lambda *_, span=span: span)
+        # What only looked like the start of a stream may have run a little into a real one.
+        place = end if is_whole else max(magic.end(), end - _FEED_BYTES)
+
+
+def _decompress(data: bytes, start: int, limit: int) -> tuple[bytes, int, bool]:
+    """At most ``limit`` bytes of the streams from ``start`` on, their end, and if they are whole.
 
-    A decompressor that fails withholds the output of that call, so then it is fed byte by byte.
+    One that is damaged or cut short ends where it can be read no further. A decompressor that fails
+    withholds the output of that call, so then it is fed byte by byte.
     """
     for feed in (_FEED_BYTES, 1):
-        inflated = bytearray()
+        inflated, end, is_whole = bytearray(), start, False
         with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            for part in _inflate(data, limit, feed):
+            for part, end, is_whole in _inflate(data, start, limit, feed):
                 inflated += part
             break
-    return bytes(inflated[:limit])
+    return bytes(inflated[:limit]), end, is_whole
 
 
-def _inflate(data: bytes, room: int, feed: int) -> Iterator[bytes]:
-    place = 0
+def _inflate(data: bytes, place: int, room: int, feed: int) -> Iterator[tuple[bytes, int, bool]]:
+    """The output of each call, the place it reached, and whether a stream ended there."""
     while room > 0 and data.startswith(_MAGICS, place):
         (stream,) = (new() for each, new in _DECOMPRESSORS.items() if data.startswith(each, place))
         takes_limit = not data.startswith(_ZSTANDARD, place)
         while room > 0 and not stream.eof and (chunk := data[place : place + feed]):
             part = stream.decompress(chunk, room) if takes_limit else stream.decompress(chunk)
-            place, room = place + len(chunk), room - len(part)
-            yield part
-        place -= len(stream.unused_data)
+            place, room = place + len(chunk) - len(stream.unused_data), room - len(part)
+            yield part, place, stream.eof

@@ -74,15 +74,18 @@ def scan(text: str, growth: int = 32 * 2**20) -> list[Secret]:
     """
     found: list[Secret] = []
     claimed: dict[str, bytearray] = defaultdict(lambda: bytearray(len(text)))
+    judged: set[tuple[str, int, int]] = set()
     room = growth + 16 * len(text)
     seen = {(text, (0, len(text)))}
     worklist: deque[tuple[str, tuple[Decoded, ...]]] = deque([(text, ())])
 
     def report(kind: str, span: Span, path: tuple[Decoded, ...]) -> None:
         start, end = _in_original(span, path)
-        if 0 in claimed[kind][start:end]:
+        if (kind, start, end) not in judged and 0 in claimed[kind][start:end]:
             claimed[kind][start:end] = b"\1" * (end - start)
             found.append(Secret(kind, start, end, [layer.encoding for layer in path]))
+        # All secrets of one encoded run have its span, which may be long.
+        judged.add((kind, start, end))
 
     while worklist:
         layer, path = worklist.popleft()

@@ -5,6 +5,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from urllib.parse import quote, quote_plus
@@ -80,6 +81,10 @@ def test_a_secret_is_found_under_any_nesting_and_mapped_back(wrappers):
         "to\u200bken=abcdef",
         "ｔｏｋｅｎ＝abcdef",
         'token\\": \\"abcdef',
+        "token%u003Dabcdef",
+        r"\ud835\udc2doken=abcdef",
+        r"to\xe2\x80\x8bken=abcdef",
+        r"token\xa0=abcdef",
         "files/" + in_base64()(SECRET),
         in_base64(encode=base64.encodebytes)("." * 50 + SECRET),
     ],
@@ -110,6 +115,42 @@ def test_a_damaged_trailer_hides_nothing(compress):
     assert scan(hidden) == [Secret("assign", 0, len(hidden), ["base64", "compressed"])]
 
 
+@pytest.mark.parametrize("codec", CODECS, ids=lambda codec: codec.__name__)
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda stream: quote(stream, safe=""),
+        lambda stream: "".join(f"\\x{byte:02x}" for byte in stream),
+        lambda stream: base64.b64encode(b"\x00v1 x^" + stream + b"tail").decode(),
+        lambda stream: base64.encodebytes(stream).decode().strip().replace("\n", "\\n"),
+    ],
+    ids=["url", "byte escapes", "in a container", "lines in a JSON string"],
+)
+def test_a_stream_is_found_wherever_it_begins(codec, write):
+    hidden = write(codec.compress(f"{prose(1, 200)} {SECRET}".encode()))
+    (found,) = scan(f"é😀 {hidden} end")
+    assert found[:3] == ("assign", 3, 3 + len(hidden)) and "compressed" in found.encodings
+
+
+def test_a_long_run_with_many_secrets_is_one_span():
+    hidden = in_base64()(f"{SECRET} " * 50_000)
+    assert scan(hidden) == [Secret("assign", 0, len(hidden), ["base64"])]
+
+
+@pytest.mark.parametrize("equals", ["&" + "amp;" * 500 + "#61;", "%" + "25" * 500 + "3D"], ids=len)
+def test_a_sign_escaped_over_and_over_does_not_make_its_whole_text_opaque(equals):
+    before, hidden = prose(1, 2000), f"token{equals}abcdef"
+    found = [secret[:3] for secret in scan(f"{before} {hidden}", growth=0) if secret.kind != "hex"]
+    assert found == [("assign", len(before) + 1, len(before) + 1 + len(hidden))]
+
+
+def test_an_embedded_image_is_not_opaque_and_its_metadata_is_read():
+    pixels = random.Random(1).randbytes(500_000)
+    assert scan(base64.b64encode(pixels).decode(), growth=0) == []
+    (found,) = scan(base64.b64encode(pixels + b"\xfftoken%3Dabcdef\xff").decode(), growth=0)
+    assert (found.kind, found.encodings) == ("assign", ["base64", "url"])
+
+
 def test_a_plus_outside_form_data_is_no_space():
     assert scan("token+=suffix %41") == []
 
