@@ -64,6 +64,9 @@ _UNREAD = set(
     "button iframe noscript object script select style svg template textarea title".split()
 )
 _VOID = set("area base body br col embed head hr html img input link meta source track wbr".split())
+# Of the former, those that can hold their like, and those that end with a block around them.
+_NESTING = {"object", "svg", "template"}
+_ENDED_BY_BLOCK = {"button", "object", "select", "svg"}
 _CONTROLS = {"button", "input", "select", "textarea"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -74,6 +77,9 @@ _ENDS = {
 }
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits after any zeros are enough to tell that a reference is beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Forest:
@@ -171,6 +177,17 @@ def _attribute_marks(name: str, value: str | None) -> int:
     return MARKS["hidden"] if is_hidden else MARKS["link"] if name == "href" else 0
 
 
+def _parseable(html: str) -> str:
+    """The page as a browser takes it, in the places where the parser would fail or stall.
+
+    A marked section is a comment, a numeric reference may have any number of digits, and a tag
+    that the end of the page cuts short is no text.
+    """
+    if unfinished := _MARKUP_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    return _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff").replace("<![", "<!-["))
+
+
 class _Builder(HTMLParser):
     """Appends a row per node: parent, depth, marks, inherited marks, links, stops and controls."""
 
@@ -185,8 +202,9 @@ class _Builder(HTMLParser):
         # The open blocks, each with the tags and accumulated marks of the inline elements in it.
         self._blocks, self._open, self._unread = [("", root, [("", 0)])], Counter(), None
         self._pieces, self._linked, self._common = [], 0, -1
-        # A marked section is a comment to a browser, but can be an error to this parser.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+        # The open inline elements by block and tag, and the open tags of an unread element.
+        self._open_inline, self._open_unread = Counter(), Counter()
+        self.feed(_parseable(html))
         self.close()
         self._end_run()
         while self._blocks:
@@ -197,6 +215,7 @@ class _Builder(HTMLParser):
             self.nodes[self._blocks[-1][1]][-1] += 1
         if self._unread or tag in _UNREAD:
             self._unread = self._unread or tag
+            self._open_unread[tag] += 1
         elif tag == "hr":
             self._end_run()
         elif tag == "br":
@@ -208,24 +227,26 @@ class _Builder(HTMLParser):
             if tag in _BLOCKS:
                 self._start_block(tag, marks)
             else:
-                inline = self._blocks[-1][2]
+                _, block, inline = self._blocks[-1]
                 inline.append((tag, marks | inline[-1][1]))
+                self._open_inline[block, tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread in ("button", "select") and tag in ("form", "nav", "header", "footer"):
-            self._unread = None
+        if self._unread in _ENDED_BY_BLOCK and self._open[tag] and not self._open_unread[tag]:
+            self._end_unread()
         if self._unread:
-            self._unread = None if tag == self._unread else self._unread
+            self._open_unread[tag] = max(self._open_unread[tag] - 1, 0)
+            if tag == self._unread and not (tag in _NESTING and self._open_unread[tag]):
+                self._end_unread()
         elif tag in _BLOCKS:
             self._end_run()
             while self._open[tag] and self._end_block() != tag:
                 pass
         else:
-            inline = self._blocks[-1][2]
-            for place in range(len(inline) - 1, 0, -1):
-                if inline[place][0] == tag:
-                    del inline[place:]
-                    break
+            (_, block, inline), ended = self._blocks[-1], None
+            while ended != tag and self._open_inline[block, tag]:
+                ended, _ = inline.pop()
+                self._open_inline[block, ended] -= 1
 
     def handle_data(self, data: str) -> None:
         if self._unread:
@@ -251,6 +272,10 @@ class _Builder(HTMLParser):
         self.ends[node] = len(self.nodes)
         return tag
 
+    def _end_unread(self) -> None:
+        self._unread = None
+        self._open_unread.clear()
+
     def _end_run(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):

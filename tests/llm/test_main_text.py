@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shipstop.llm.boosting import fit_trees, log_odds
+from shipstop.llm.dom import Forest
 from shipstop.llm.layouts import compose
 from shipstop.llm.main_text import decode, extract_main_text, main_texts, train_extractor
 from tests.llm.support import PAGES, prose, with_clashing_columns
@@ -78,6 +79,24 @@ def test_odd_pages(spark, trees):
     assert_rows(extracted.select("html", "text"), cases)
 
 
+BROKEN_MARKUP = {
+    "unclosed button": ("<div><button>Accept</div><p>story", ["story"]),
+    "unclosed drawing": ('<div><svg><path d="x"></div><p>story', ["story"]),
+    "block in a button": ("<div><button><div>Accept</div> all</button>story</div>", ["story"]),
+    "nested drawings": ("<p>a <svg><svg></svg><text>label</text></svg>b", ["a b"]),
+    "endless reference": (f"<p id='&#{'9' * 5000};'>a &#{'9' * 5000}; b", ["a \ufffd b"]),
+    "padded reference": (f"<p>&#{'0' * 5000}65;", ["A"]),
+    "cut inside a tag": ('<p>story <a href="/ne', ["story"]),
+    "tags that never end": ("<p>story" + "<a " * 50_000, ["story"]),
+    "stray end tags": ("<p>" + "<b>x" * 30_000 + "</i>" * 30_000, ["x" * 30_000]),
+}
+
+
+@pytest.mark.parametrize("page, blocks", BROKEN_MARKUP.values(), ids=list(BROKEN_MARKUP))
+def test_broken_markup_neither_hides_text_nor_becomes_it(page, blocks):
+    assert list(filter(None, Forest([page, "<p>next page"]).texts)) == [*blocks, "next page"]
+
+
 def test_no_pages_still_train_a_model(spark):
     pages = frame(spark, PAGES, [])
     assert extract_main_text(pages, train_extractor(pages, layouts=20)).isEmpty()
