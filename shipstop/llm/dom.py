@@ -76,6 +76,10 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names of style sheets, in which "top", "bottom" and "text" name no part of the page.
+_STYLE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:align|border|margin|padding|rounded)-|text-(?:center|justify|left|right))\S*"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits after any zeros are enough to tell that a reference is beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -171,7 +175,7 @@ class Forest:
 @lru_cache(maxsize=4096)
 def _attribute_marks(name: str, value: str | None) -> int:
     if name in ("class", "id", "role", "itemprop", "aria-label"):
-        words = _ATTRIBUTE_WORD.findall(value or "")
+        words = _ATTRIBUTE_WORD.findall(_STYLE_CLASS.sub("", value or ""))
         return sum({_MARK_OF_WORD.get(word.lower(), 0) for word in words})
     is_hidden = name == "hidden" or name == "style" and _INVISIBLE.search(value or "")
     return MARKS["hidden"] if is_hidden else MARKS["link"] if name == "href" else 0

@@ -89,10 +89,22 @@ class _Page:
         tag = self._chance.choice(tags if is_semantic else ["div", "div", "section"])
         must_name = not is_semantic and (telling or self._semantic == 1)
         name = self._chance.choice(names) if must_name or self._maybe(self._named) else ""
+        if part != "article" and (is_semantic or name) and self._maybe(0.06):
+            inner = inner * self._maybe(0.5) + self._bulk()
         if telling and not is_semantic and inner.startswith("<span>") and inner.count("<") == 2:
             tag = self._chance.choice([tag, "p"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _bulk(self) -> str:
+        """Prose that may well outweigh the article, so that length alone proves nothing."""
+        tag = self._chance.choice(["p", "p", "span"])
+        count = 1 if tag == "span" else self._up_to(12)
+        prose = "".join(self._filler(self._up_to(1200 // count) + 40, tag) for _ in range(count))
+        prose = self._filler(4, "h2 h3") * self._maybe(0.4) + prose
+        if self._maybe(0.7):
+            return prose
+        return self._part("article", prose)
+
     def _kept(self, most: int, tag: str) -> str:
         text = self._text(most)
         self.blocks.append(text)
@@ -135,6 +147,8 @@ class _Page:
         ]
         body = f"<div>{''.join(body)}</div>" if self._maybe(0.25) else "".join(body)
         ending = "".join(part(True) for part in (self._footer, self._comments) if self._maybe(0.12))
+        if self._named and self._maybe(0.15):
+            return self._chance.choice(["{}", "<div>{}</div>"]).format(title + body + ending)
         if self._maybe(0.05):
             return f"<div>{title}{self._part('article', body + ending)}</div>"
         return self._part("article", title + body + ending)

@@ -42,20 +42,21 @@ def train_extractor(
     bounded = pages.select("html").where(F.octet_length("html") <= sample_page_bytes)
     sample = [html for (html,) in bounded.orderBy(F.xxhash64("html")).take(sample_pages)]
     crawl = Forest(sample)
-    in_article = crawl.inherited & (MARKS["article"] | BOILERPLATE_MARKS) == MARKS["article"]
     articles = crawl.subtree_sums(crawl.marks & MARKS["article"] > 0)[crawl.roots]
     marked_up = [
         (html, text)
-        for html, text, count in zip(sample, _texts(crawl, in_article), articles)
+        for html, text, count in zip(sample, _texts(crawl, _in_article(crawl)), articles)
         if count == 1 and text
     ]
     words = " ".join([_PLACEHOLDER, *crawl.texts]).split()
-    examples = [*labelled, *marked_up, *(compose(words, seed) for seed in range(layouts))]
+    examples = [*marked_up, *labelled, *(compose(words, seed) for seed in range(layouts))]
 
     forest = Forest(html for html, _ in examples)
     blocks = dict(zip(forest.roots, (set(text.split(BLOCK_SEPARATOR)) for _, text in examples)))
     is_main = [text in blocks[root] for text, root in zip(forest.texts, forest.root)]
-    holds_main = forest.subtree_sums(forest.is_run & is_main) > 0
+    # An advert or a menu may repeat a block of the article, which only the markup can tell apart.
+    is_echo = np.isin(forest.root, forest.roots[: len(marked_up)]) & ~_in_article(forest)
+    holds_main = forest.subtree_sums(forest.is_run & is_main & ~is_echo) > 0
     return fit_trees(np.hstack(list(forest.features())), holds_main)
 
 
@@ -92,6 +93,10 @@ def decode(parent: np.ndarray, odds: np.ndarray) -> np.ndarray:
     return np.array(kept, bool)
 
 
+def _in_article(forest: Forest) -> np.ndarray:
+    return forest.inherited & (MARKS["article"] | BOILERPLATE_MARKS) == MARKS["article"]
+
+
 def _extract_slice(trees: list[Tree], pages: list[bytes]):
     texts = []
     for start in range(0, len(pages), _PAGES_AT_A_TIME):

@@ -65,6 +65,31 @@ def test_handwritten_layouts(trees):
     assert main_texts(trees, HANDWRITTEN) == [f"Title\n\n{ONE}\n\n{TWO}"] * len(HANDWRITTEN)
 
 
+def test_marked_boilerplate_goes_even_if_it_outweighs_the_article(trees):
+    body, bulk = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"<p>{OTHER}</p>" * 20
+    pages = [
+        f'<article>{body}<div class="ad"><p>{OTHER * 12}</p></div></article>',
+        f'<article>{body}<section class="comments">{bulk}</section></article>',
+        f"<aside><h2>More</h2>{bulk}</aside><div>{body}</div>",
+        f"<div>{body}</div><footer>{bulk}</footer>",
+        f'<div id="consent"><div class="modal-body">{bulk}</div></div><div id="post">{body}</div>',
+    ]
+    found = main_texts(trees, [f"<nav><ul>{LINKS}</ul></nav>{page}" for page in pages])
+    assert found == [f"Title\n\n{ONE}\n\n{TWO}"] * len(pages)
+
+
+def test_style_classes_are_no_hints():
+    styled, plain = Forest(['<p class="margin-bottom text-center ad">x']), Forest(["<p id=ad>x"])
+    assert styled.marks.tolist() == plain.marks.tolist()
+
+
+def test_an_advert_that_repeats_the_article_is_not_learnt_as_main_text(spark):
+    texts = [prose(seed, 30) for seed in range(30)]
+    crawl = [f'<div class="ad">{text}</div><article><p>{text}</article>' for text in texts]
+    pages = frame(spark, PAGES, [(None, None, page) for page in crawl])
+    assert main_texts(train_extractor(pages, layouts=100), crawl) == texts
+
+
 def test_odd_pages(spark, trees):
     many = [prose(seed, 40) for seed in range(5000)]
     cases = [
