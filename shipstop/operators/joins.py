@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from shipstop.functions.columns import is_true
 from shipstop.operators.salting import add_salt, find_hot_keys, find_hot_products, spread
-from shipstop.operators.sizing import fits_broadcast, is_small, measure, size_of_rows
+from shipstop.operators.sizing import (
+    fits_broadcast,
+    is_small,
+    measure,
+    share_out,
+    size_of_rows,
+    tasks_for,
+)
 
 _KEY = "_lookup_key"
 _WORD_BITS = 64
@@ -35,7 +42,8 @@ class ChildJoin:
     2. A bitmap of their keys is broadcast, and only their own children are shuffled.
     3. Both sides are shuffled.
 
-    Before a shuffle, the parents with the most children are salted.
+    Before a shuffle, the parents with the most children are salted. The children are counted, and
+    get as many tasks as keep the join, and any grouping within an order, small in each.
     """
 
     def __init__(self, parents: DataFrame, children: DataFrame, key: str) -> None:
@@ -56,7 +64,8 @@ class ChildJoin:
             return F.broadcast(self._parents).join(self._children, self._keys)
         parents = self._parents.dropna(subset=self._keys)
         children = self._children.dropna(subset=self._keys)
-        return _grid_join(parents, children, self._keys, None, find_hot_keys(children, self._keys))
+        hot = find_hot_keys(children, self._keys)
+        return _grid_join(parents, children, self._keys, None, hot, children.count())
 
     def left(self) -> DataFrame:
         """``inner``, followed by the parents without children.
@@ -133,12 +142,15 @@ def _grid_join(
     keys: Sequence[str],
     hot_left: DataFrame | None,
     hot_right: DataFrame | None,
+    rows: int = 0,
 ) -> DataFrame:
     left, right, row = add_salt(left, right, keys, hot_left, "_row")
     right, left, column = add_salt(right, left, keys, hot_right, "_column")
     cell = [*keys, *row, *column]
     if row or column:
-        left, right = spread(left, *cell), spread(right, *cell)
+        left, right = (spread(side, *cell, at_least=tasks_for(rows)) for side in (left, right))
+    else:
+        left, right = (share_out(side, rows, *cell) for side in (left, right))
     return left.join(right, cell).drop(*row, *column)
 
 

@@ -89,9 +89,9 @@ def add_salt(
     return dealt.drop(_HASH, _PIECES), copied.drop(_HASH, _PIECES), [salt]
 
 
-def spread(salted: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(salted: DataFrame, *keys: str | Column, at_least: int = 1) -> DataFrame:
     """Shuffle to a fixed number of tasks, so that adaptive execution cannot merge the pieces."""
-    return salted.repartition(shuffle_partitions(salted.sparkSession), *keys)
+    return salted.repartition(max(shuffle_partitions(salted.sparkSession), at_least), *keys)
 
 
 def _pieces(table: DataFrame, rows: Column) -> Column:

@@ -7,6 +7,7 @@ the files and row groups outside it, and a database can use its index.
 from __future__ import annotations
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ _log = logging.getLogger(__name__)
 # A table is broadcast if its rows were measured to take no more memory than this.
 BROADCAST_BYTES = 128 * 2**20
 
+# A task that hashes or sorts its share of a large table gets about this many rows.
+TASK_ROWS = 500_000
+
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
@@ -50,6 +54,22 @@ def size_of_rows(rows: int, fields: int) -> int:
     return rows * (_ROW_BYTES + fields * _FIELD_BYTES)
 
 
+def tasks_for(rows: int) -> int:
+    """The number of tasks that share ``rows`` rows at no more than ``TASK_ROWS`` each."""
+    return math.ceil(rows / TASK_ROWS)
+
+
+def share_out(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` for a step that works on up to ``rows`` rows, if they are many.
+
+    Adaptive execution fills a task by compressed bytes, which is millions of narrow rows, and never
+    makes more tasks than the session's shuffle partitions. Here their number grows with the rows.
+    """
+    if (tasks := tasks_for(rows)) <= 1:
+        return df
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def measure(df: DataFrame, key: str) -> Extent:
     """Find the ``Extent`` of a table of flat columns in one pass. Without keys its ends are null.
 

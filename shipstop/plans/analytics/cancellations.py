@@ -9,6 +9,7 @@ from shipstop.functions.columns import or_zero
 from shipstop.functions.dates import seconds_between, week_start
 from shipstop.functions.statuses import is_cancelled
 from shipstop.operators.ordering import ordered_groups, sum_before, sum_of_group
+from shipstop.operators.sizing import share_out
 from shipstop.plans.lines import shop_lines
 from shipstop.sources.tables import Tables
 
@@ -79,7 +80,7 @@ def find_spikes(orders: DataFrame, items: DataFrame) -> DataFrame:
         .orderBy(F.unix_date("week_start"))
         .rangeBetween(-7 * BASE_WEEKS, -7)
     )
-    compared = weekly.withColumns(
+    compared = share_out(weekly, items.count(), "sku").withColumns(
         {
             "base_orders": F.sum("order_count").over(weeks_before),
             "base_cancelled": F.sum("cancelled").over(weeks_before),

@@ -9,6 +9,7 @@ from shipstop import jobs
 from shipstop.date_window import DEFAULT_WINDOW
 from shipstop.operators import joins, sizing
 from shipstop.plans import lines
+from shipstop.plans.analytics.cancellations import find_spikes
 from shipstop.plans.lines import conflicts
 from shipstop.sinks.destination import Destination
 from shipstop.sources.tables import Tables
@@ -69,6 +70,39 @@ def test_only_what_was_measured_to_fit_is_broadcast(
     assert_rows(joined, [(*parent, copy) for parent in parents[1:] for copy in range(2)])
 
 
+@pytest.mark.parametrize("hot_children", [0, 40_000], ids=["plain", "salted"])
+def test_more_children_make_more_tasks_and_not_larger_ones(
+    spark, configure, monkeypatch, hot_children
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(sizing, "TASK_ROWS", 20_000, raising=False)
+    children = spark.range(-hot_children, 400_000).selectExpr("greatest(id, 0) div 4 AS key")
+    joined = joins.ChildJoin(spark.range(100_000).toDF("key"), children, "key").inner()
+
+    per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 400_000 + hot_children
+    assert max(per_task) < 50_000
+
+
+def test_spikes_are_sought_in_as_many_tasks_as_the_items_need(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(sizing, "TASK_ROWS", 20, raising=False)
+    products = spark.sparkContext.defaultParallelism + 5
+    orders = spark.range(10).selectExpr(
+        "id entity_id",
+        "IF(id < 5, TIMESTAMP_NTZ '2021-3-1', TIMESTAMP_NTZ '2021-3-8') created_at",
+        "IF(id < 5, 'complete', 'closed') status",
+    )
+    items = spark.range(20 * products).selectExpr(
+        "id % 10 order_id", "id div 20 sku", "1 qty_ordered"
+    )
+
+    spikes = find_spikes(orders, items)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)\)", executed_plan(spikes))
+    assert set(shuffles) == {("entity_id", str(products)), ("sku", str(products))}
+    assert_rows(spikes.drop("week_start"), [(str(sku), 5, 5, 5, 0) for sku in range(products)])
+
+
 def test_items_are_read_only_within_the_ids_of_their_orders(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
