@@ -1,4 +1,4 @@
-"""A Bloom filter kept as a table, so that no single process ever holds all of it.
+"""A Bloom filter kept as a table, so that no single process has to hold all of it.
 
 The filter is blocked: a key sets all its bits in one 64-bit word. Building it is one grouped
 ``bit_or``, and probing it is one equi-join on the word's number.
@@ -13,13 +13,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipstop.operators.joins import lookup
+from shipstop.functions.columns import evaluate_once
+from shipstop.operators.joins import keep_matches, lookup
+from shipstop.operators.salting import key_hash
+from shipstop.operators.sizing import fits_broadcast, size_of_rows
 from shipstop.storage import materialize_counting
 
 # Sixteen bits per key, of which a key sets six, let through about 0.4% of absent keys.
 KEYS_PER_WORD = 4
 BITS_SET = 6
 
+# To be broadcast, a filter may be this many times as full. About 0.4, 4 or 25% then get through.
+_CROWDING = (1, 2, 4)
+
 
 class BloomFilter(NamedTuple):
     """The non-zero words of a filter, as ``word`` and ``bits``, and its length in words."""
@@ -33,21 +39,46 @@ class BloomFilter(NamedTuple):
         hashes = rows.select(F.xxhash64(*keys).alias("hash")).distinct()
         hashes, count = materialize_counting(hashes)
         length = count // KEYS_PER_WORD + 1
-        by_word = hashes.groupBy(F.pmod("hash", F.lit(length)).alias("word"))
-        return cls(by_word.agg(F.bit_or(_mask(F.col("hash"))).alias("bits")), length)
+        return cls(_words(hashes, length), length)
 
     def passing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All ``rows`` whose key was put into the filter, and a few others."""
-        key_hash = F.xxhash64(*keys)
-        probes = rows.withColumn("word", F.pmod(key_hash, F.lit(self.length)))
-        unset = _mask(key_hash).bitwiseAND(F.bitwise_not("bits"))
+        hashed = F.xxhash64(*keys)
+        probes = rows.withColumn("word", F.pmod(hashed, F.lit(self.length)))
+        unset = _mask(hashed).bitwiseAND(F.bitwise_not("bits"))
         return lookup(probes, self.words, ["word"], "inner").where(unset == 0).select(rows.columns)
 
 
-def _mask(key_hash: Column) -> Column:
+def likely_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``other`` and a few more, to go before an exact join.
+
+    A filter of the keys is broadcast, so ``rows`` are thinned out where they are. If none fits,
+    this is ``keep_matches``. Null keys match nothing. ``other`` is read more than once.
+    """
+    hashed = key_hash(rows, keys)
+    hashes = other.dropna(subset=list(keys)).select(hashed.alias("hash"))
+    count = hashes.agg(F.approx_count_distinct("hash")).first()[0]
+    lengths = (count // (KEYS_PER_WORD * crowding) + 1 for crowding in _CROWDING)
+    fitting = (each for each in lengths if fits_broadcast(rows.sparkSession, size_of_rows(each, 2)))
+    if (length := next(fitting, None)) is None:
+        return keep_matches(rows, other, keys)
+
+    words = F.broadcast(_words(hashes, length).toDF("_word", "_bits"))
+    unset = _mask(F.col("_hash")).bitwiseAND(F.bitwise_not("_bits"))
+    passes = (F.pmod("_hash", F.lit(length)) == F.col("_word")) & (unset == 0)
+    probes = rows.dropna(subset=list(keys)).withColumn("_hash", evaluate_once(hashed))
+    return probes.join(words, passes, "left_semi").drop("_hash")
+
+
+def _words(hashes: DataFrame, length: int) -> DataFrame:
+    by_word = hashes.groupBy(F.pmod("hash", F.lit(length)).alias("word"))
+    return by_word.agg(F.bit_or(_mask(F.col("hash"))).alias("bits"))
+
+
+def _mask(hashed: Column) -> Column:
     """The key's bits, each placed by six bits of a second hash."""
     places = [
-        F.shiftrightunsigned(F.xxhash64(key_hash), 6 * bit).bitwiseAND(63).cast("int")
+        F.shiftrightunsigned(F.xxhash64(hashed), 6 * bit).bitwiseAND(63).cast("int")
         for bit in range(BITS_SET)
     ]
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]

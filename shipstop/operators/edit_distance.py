@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipstop.functions.columns import evaluate_once
+from shipstop.operators.bloom import likely_matches
 from shipstop.operators.joins import drop_matches, keep_matches, stack
 from shipstop.storage import materialize, materialize_counting
 
@@ -32,7 +33,7 @@ def close_pairs(
     that close texts always do. No pair is lost either way.
     """
     group = list(group)
-    targets = materialize(keep_matches(targets, probes, group))
+    targets = materialize(likely_matches(targets, probes, group))
     sizes = stack([probes, targets]).groupBy(*group)
     smaller_side = F.least(F.count("probe"), F.count("target")).alias("texts")
     crowded, crowded_count = materialize_counting(
@@ -56,14 +57,16 @@ def close_pairs_by_signature(
 ) -> DataFrame:
     """``close_pairs`` for inputs known to be crowded; ``group`` may be empty."""
     signed_probes, signed_targets = _signatures(probes, targets, max_distance)
-    pairs = signed_probes.join(signed_targets, [*group, "signature"]).drop("signature")
-    return _verified(pairs, max_distance).distinct()
+    keys = [*group, "signature"]
+    pairs = signed_probes.join(likely_matches(signed_targets, signed_probes, keys), keys)
+    return _verified(pairs.drop("signature"), max_distance).distinct()
 
 
 def possibly_close(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
     """All ``targets`` within ``max_distance`` of some probe and a few more, without any pairs."""
     signed_probes, signed_targets = _signatures(probes, targets, max_distance)
-    return keep_matches(signed_targets, signed_probes, ["signature"]).drop("signature").distinct()
+    likely = likely_matches(signed_targets, signed_probes, ["signature"])
+    return keep_matches(likely, signed_probes, ["signature"]).drop("signature").distinct()
 
 
 def _signatures(probes: DataFrame, targets: DataFrame, max_distance: int) -> tuple[DataFrame, ...]:

@@ -56,7 +56,7 @@ def find_hot_products(
     about as wide as high, which copies the fewest rows.
     """
     sides = [
-        side.select(_key_hash(left, keys).alias(_HASH), F.lit(is_left).alias("is_left"))
+        side.select(key_hash(left, keys).alias(_HASH), F.lit(is_left).alias("is_left"))
         for side, is_left in ((left, True), (right, False))
     ]
     m, n = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left"))
@@ -80,7 +80,7 @@ def add_salt(
     """
     if hot is None:
         return rows, partners, []
-    is_hot, pieces = _key_hash(rows, keys) == F.col(_HASH), F.col(_PIECES).cast("int")
+    is_hot, pieces = key_hash(rows, keys) == F.col(_HASH), F.col(_PIECES).cast("int")
     content = F.when(pieces.isNotNull(), row_hash(rows.columns))
     piece = or_zero(F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces)).cast("int")
     every_piece = F.explode(F.sequence(F.lit(0), or_zero(pieces - 1)))
@@ -94,6 +94,11 @@ def spread(salted: DataFrame, *keys: str | Column, at_least: int = 1) -> DataFra
     return salted.repartition(max(shuffle_partitions(salted.sparkSession), at_least), *keys)
 
 
+def key_hash(typed_like: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides must hash a key alike, even if one of them holds it in a narrower type."""
+    return F.xxhash64(*[F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys])
+
+
 def _pieces(table: DataFrame, rows: Column) -> Column:
     most = PIECES_PER_TASK * shuffle_partitions(table.sparkSession)
     return F.ceil(F.least(rows / PIECE_ROWS, F.lit(most)))
@@ -106,8 +111,3 @@ def _stored(hot: DataFrame) -> DataFrame | None:
     _log.info("salting %d hot keys", count)
     fits = fits_broadcast(hot.sparkSession, size_of_rows(count, len(hot.columns)))
     return F.broadcast(stored) if fits else stored
-
-
-def _key_hash(typed_like: DataFrame, keys: Sequence[str]) -> Column:
-    """Both sides must hash a key alike, even if one of them holds it in a narrower type."""
-    return F.xxhash64(*[F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys])

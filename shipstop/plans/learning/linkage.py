@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shipstop.functions.columns import or_zero
 from shipstop.functions.keys import clean_key
+from shipstop.operators.bloom import likely_matches
 from shipstop.operators.edit_distance import close_pairs, close_pairs_by_signature, possibly_close
 from shipstop.operators.joins import flag_matches, keep_matches, lookup, stack, stack_labelled
 from shipstop.operators.logistic import fit_logistic, log_odds
@@ -69,18 +70,21 @@ def find_candidates(
     """The warehouse keys that are no shop keys, and their and the drills' candidates with features.
 
     A line's own order is searched first, and the orders with a close number if that finds nothing.
+    The shop's keys are stored once, and each search moves only those that it may need.
     """
-    shop_keys = shop_lines(numbered_orders(orders), items).select(KEY).dropna().distinct()
-    shop, shop_size = materialize_counting(_with_clean_key(shop_keys))
+    keys, shop_size = materialize_counting(_all_keys(report, orders, items), F.col("is_exact"))
+    shop = keys.where("is_exact").select(*KEY, "number", "code")
     rarity = F.log(shop_size / F.count("*")).alias("rarity")
     rarities = materialize(shop.groupBy("code").agg(rarity))
-    lines = materialize(_lines_and_drills(report, shop, search.drill_lines))
+    lines = materialize(_lines_and_drills(keys.where("open_rows > 0"), search.drill_lines))
     shop = shop.withColumnRenamed("order_no", "increment_id")
 
     sought = lines.where("is_drill OR NOT is_exact").select(*_LINE, "is_drill", "number", "code")
+    sought = materialize(sought)
     withheld = F.col("is_drill") & (_chance("withheld", "sales_order_no") < WITHHELD_SHARE)
     at_home = materialize(_close_codes(sought.where(~withheld), shop, search))
-    baskets = lines.groupBy(_BASKET).agg(F.count("*").alias("basket"))
+    basket_lines = likely_matches(lines, sought, _BASKET)
+    baskets = basket_lines.groupBy(_BASKET).agg(F.count("*").alias("basket"))
     strays = materialize(lookup(sought.join(at_home, _LINE, "left_anti"), baskets, _BASKET))
     candidates = stack([at_home, _in_close_orders(strays, shop, rarities, search)])
     described = candidates.select(*_CANDIDATE, *FEATURES).fillna(0, FEATURES)
@@ -130,11 +134,19 @@ def _with_clean_key(keys: DataFrame) -> DataFrame:
     return keys.withColumns({"number": cleaned("order_no"), "code": cleaned("sku")})
 
 
-def _lines_and_drills(report: DataFrame, shop: DataFrame, drill_lines: int) -> DataFrame:
+def _all_keys(report: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each key of either side once, with its ``open_rows``; it ``is_exact`` if the shop has it."""
+    shop_keys = shop_lines(numbered_orders(orders), items).select(KEY)
+    both = stack_labelled({False: line_keys(report), True: shop_keys}, "in_shop").dropna()
+    keys = both.groupBy(KEY).agg(
+        F.count_if(~F.col("in_shop")).alias("open_rows"), F.bool_or("in_shop").alias("is_exact")
+    )
+    return _with_clean_key(keys)
+
+
+def _lines_and_drills(lines: DataFrame, drill_lines: int) -> DataFrame:
     """Each warehouse key with its cleaned form, followed by mistyped copies of some exact ones."""
-    keys = line_keys(report).dropna().groupBy(KEY).agg(F.count("*").alias("open_rows"))
-    keys = keys.join(shop.select(*KEY, F.lit(True).alias("is_exact")), KEY, "left").fillna(False)
-    lines, exact_lines = materialize_counting(_with_clean_key(keys), F.col("is_exact"))
+    exact_lines = lines.where("is_exact").count()
     is_drawn = _chance("drill", "order_no") * exact_lines < drill_lines
     drills = _mistype_drills(lines.where(F.col("is_exact") & is_drawn))
     both = stack_labelled({False: lines, True: drills}, "is_drill")
@@ -155,12 +167,13 @@ def _close_codes(lines: DataFrame, shop: DataFrame, search: Search) -> DataFrame
 
 def _close_numbers(strays: DataFrame, shop: DataFrame, edits: int) -> DataFrame:
     """Pair each stray's number (``probe``) with the other shop numbers close to it (``target``)."""
-    probes = strays.select(F.col("number").alias("probe")).distinct()
-    targets = shop.select(F.col("number").alias("target")).distinct()
+    probes = materialize(strays.select(F.col("number").alias("probe")).distinct())
+    targets = materialize(shop.select(F.col("number").alias("target")).distinct())
     edited = close_pairs_by_signature(probes, targets, [], edits).drop("distance")
     places = probes.withColumn("place", F.expr("explode(sequence(1, greatest(length(probe), 1)))"))
     swap = "overlay(probe PLACING reverse(substr(probe, place, 2)) FROM place) AS target"
-    swapped = keep_matches(places.selectExpr("probe", swap), targets, ["target"])
+    swaps = places.selectExpr("probe", swap)
+    swapped = keep_matches(swaps, likely_matches(targets, swaps, ["target"]), ["target"])
     return stack([edited, swapped]).where("probe != target").distinct()
 
 
@@ -175,8 +188,8 @@ def _in_close_orders(
     """
     stray_codes = strays.select(F.col("code").alias("probe")).distinct()
     codes = possibly_close(stray_codes, rarities.selectExpr("code AS target"), search.code_edits)
-    wanted = keep_matches(rarities, codes.toDF("code"), ["code"])
-    shop = materialize(lookup(shop, wanted, ["code"], "inner"))
+    wanted = materialize(keep_matches(rarities, codes.toDF("code"), ["code"]))
+    shop = likely_matches(shop, wanted, ["code"])
     numbers = _close_numbers(strays, shop, search.number_edits).toDF("written", "number")
     marked = flag_matches(strays, rarities, ["code"], "is_sold")
     marked = marked.withColumnRenamed("number", "written")
@@ -184,8 +197,9 @@ def _in_close_orders(
 
     order_pair = ["is_drill", "written", "increment_id"]
     rarity = F.greatest(F.col("rarity") - RARITY_PER_EDIT * F.col("distance"), F.lit(0.0))
+    telling = pairs.where("distance = 0 OR NOT is_sold")
     evidence = (
-        pairs.where("distance = 0 OR NOT is_sold")
+        lookup(telling, wanted.withColumnRenamed("code", "target"), ["target"])
         .groupBy(*order_pair, *_LINE, "basket")
         .agg(F.max(rarity).alias("rarity"))
         .groupBy(order_pair)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipstop import jobs
 from shipstop.date_window import DEFAULT_WINDOW
-from shipstop.operators import joins, sizing
+from shipstop.operators import bloom, edit_distance, joins, sizing
 from shipstop.plans import lines
 from shipstop.plans.analytics.cancellations import find_spikes
 from shipstop.plans.lines import conflicts
@@ -103,6 +103,43 @@ def test_spikes_are_sought_in_as_many_tasks_as_the_items_need(spark, configure,
     assert_rows(spikes.drop("week_start"), [(str(sku), 5, 5, 5, 0) for sku in range(products)])
 
 
+@pytest.mark.parametrize(
+    ("memory", "others"),
+    [(100_000, 400), (8_000, 2_500), (4_000, 12_000), (100, 0)],
+    ids=["roomy", "crowded", "very crowded", "no filter fits"],
+)
+def test_likely_matches_lose_no_row_however_little_may_be_broadcast(
+    spark, monkeypatch, memory, others
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", memory)
+    table = frame(spark, "key bigint", [(key,) for key in [None, *range(20_000)] * 2])
+    sought = [(key,) for key in range(0, 20_000, 20)] * 2
+    found = rows(bloom.likely_matches(table, frame(spark, "key int", [(None,), *sought]), ["key"]))
+
+    assert (None,) not in found
+    assert sorted(row for row in found if row[0] % 20 == 0) == sorted(sought)
+    assert len(found) <= len(sought) + others
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        lambda probes, targets: edit_distance.close_pairs_by_signature(probes, targets, [], 1),
+        lambda probes, targets: edit_distance.possibly_close(probes, targets, 1),
+    ],
+    ids=["pairs", "possibly close"],
+)
+def test_signatures_that_no_probe_has_are_not_shuffled(spark, force_measuring, search):
+    targets = spark.range(5_000).selectExpr("substr(md5(string(id)), 1, 12) AS target")
+    probes = spark.range(10).selectExpr("substr(md5(string(id)), 1, 11) AS probe")
+    found = search(probes, targets).select("target")
+
+    assert sorted(found.collect()) == sorted(targets.limit(10).collect())
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)
+    assert 10 <= sum(map(float, shuffled)) < 5_000
+
+
 def test_items_are_read_only_within_the_ids_of_their_orders(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
